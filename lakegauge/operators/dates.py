@@ -1,0 +1,25 @@
+"""Select from dated tables in ways that prune partitions."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lakegauge.functions.dates import as_day
+from lakegauge.schemas import DATE
+
+
+def days_in(rows: DataFrame) -> list[date]:
+    """The different dates of a table, oldest first. The calendar bounds how many there are."""
+    return sorted(day for (day,) in rows.select(DATE).dropna().distinct().collect())
+
+
+def between_days(rows: DataFrame, first: date | str | None, last: date | str | None) -> DataFrame:
+    """The rows dated from ``first`` through ``last``; either end may be left open."""
+    if first is not None:
+        rows = rows.where(F.col(DATE) >= as_day(first))
+    if last is not None:
+        rows = rows.where(F.col(DATE) <= as_day(last))
+    return rows
