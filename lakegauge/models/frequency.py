@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakegauge.functions.scores import FREQUENCY_BY_SUFFIX, update_age
-from lakegauge.operators.quality import row_counts
-from lakegauge.schemas import DATE, TABLE_DAY, TABLE_KEY
+from lakegauge.operators.days import table_series
+from lakegauge.schemas import DATE, TABLE_KEY
 from lakegauge.sources.scratch import materialize
 
 CODES = sorted(FREQUENCY_BY_SUFFIX.values())
@@ -32,8 +32,7 @@ def behaviour(meta: DataFrame, counts: DataFrame) -> DataFrame:
         return (F.col(name) != F.lag(name).over(by_date)).cast("int")
 
     described = (
-        meta.select(*TABLE_DAY, "freq", "total_fize_size", seconds.alias("updated"))
-        .distinct()
+        table_series(meta.withColumn("updated", seconds), "freq", "total_fize_size", "updated")
         .withColumns(
             {
                 "age": update_age(F.col("updated"), F.col(DATE)),
@@ -52,7 +51,7 @@ def behaviour(meta: DataFrame, counts: DataFrame) -> DataFrame:
         )
     )
     counted = (
-        row_counts(counts)
+        table_series(counts, "row_cnt")
         .withColumn("was_recounted", changed("row_cnt"))
         .groupBy(*TABLE_KEY)
         .agg(F.avg("was_recounted").alias("recount_rate"))

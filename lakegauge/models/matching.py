@@ -8,8 +8,11 @@ agrees and disagrees with it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 from itertools import product
+from operator import and_
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
@@ -46,22 +49,24 @@ FEATURES = (
 
 
 def candidate_pairs(staging: DataFrame, master: DataFrame) -> DataFrame:
-    """Each record with each ``candidate`` key that one of its clues proposes, and their ``FEATURES``."""
-    records = staging.select("record_id", DATE, *_usable_values()).distinct()
-    known = master.select(*_usable_values()).dropna(subset=[PERSON_KEY])
-    holders = _clues(known, PERSON_KEY).groupBy("clue", "value").agg(sole(PERSON_KEY).alias("candidate"))
-    proposals = (
+    """Each record with each ``candidate`` key that its clues propose, and the pair's ``FEATURES``."""
+    records = materialize(staging.select("record_id", DATE, *_comparable_values()).distinct())
+    known = master.select(*_comparable_values()).dropna(subset=[PERSON_KEY])
+    known = known.withColumn("person", F.xxhash64(PERSON_KEY))
+    holders = _clues(known, "person").groupBy("clue", "value").agg(sole("person").alias("person"))
+    found_by = [F.bool_or(F.col("clue") == n).alias(f"found_by_{c}") for n, c in enumerate(CLUES)]
+    proposals = materialize(
         lookup_join(_clues(records, "record_id"), holders.dropna(), ["clue", "value"], "inner")
-        .groupBy("record_id", "candidate")
-        .agg(*(F.bool_or(F.col("clue") == clue).alias(f"found_by_{clue}") for clue in CLUES))
+        .groupBy("record_id", "person")
+        .agg(*found_by)
+        .join(records, "record_id")
     )
-    people = known.groupBy(F.col(PERSON_KEY).alias("candidate")).agg(
-        F.struct(*(F.max(name).alias(name) for name in PERSON_ATTRIBUTES)).alias("person")
-    )
-    pairs = lookup_join(proposals.join(records, "record_id"), people, ["candidate"], "inner")
-    return pairs.withColumns(_comparisons()).select(
-        "record_id", DATE, PERSON_KEY, "candidate", *(F.col(f).cast("int") for f in FEATURES)
+    people = known.groupBy("person", F.col(PERSON_KEY).alias("candidate")).agg(
+        F.struct(*(F.max(name).alias(name) for name in PERSON_ATTRIBUTES)).alias("known")
     )
+    pairs = lookup_join(proposals, people, ["person"], "inner").withColumns(_comparisons())
+    features = [F.col(name).cast("int") for name in FEATURES]
+    return pairs.select("record_id", DATE, PERSON_KEY, "candidate", *features)
 
 
 def fit_confidence(pairs: DataFrame) -> Column:
@@ -85,7 +90,8 @@ def match_records(staging: DataFrame, master: DataFrame, from_day: date) -> Data
     the model, it also gives the record's own real ``stated_key`` and the ``baseline_key`` of a
     plain rule: the only holder of its health card, or failing that of its phone.
     """
-    pairs = materialize(candidate_pairs(staging, master))
+    is_needed = real(F.col(PERSON_KEY)).isNotNull() | (F.col(DATE) >= from_day)
+    pairs = materialize(candidate_pairs(staging.where(is_needed), master))
     confidence = fit_confidence(pairs.where(F.col(DATE) < from_day))
     likely = F.when(F.col("confidence") > 0.5, F.struct("confidence", "candidate"))
 
@@ -121,25 +127,26 @@ def match_report(matches: DataFrame) -> DataFrame:
     )
 
 
-def _usable_values() -> list[Column]:
-    """The person columns with fillers as null, and names without their padding."""
+def _comparable_values() -> list[Column]:
+    """The real key, and each attribute as a hash, since only equality matters; fillers are null."""
 
-    def usable(name: str) -> Column:
-        if name not in NAME_COLUMNS:
-            return real(F.col(name))
-        return F.when(~F.trim(name).isin("", "N/A"), F.trim(name))
+    def hashed(name: str) -> Column:
+        text = F.trim(name)
+        usable = ~text.isin("", "N/A") if name in NAME_COLUMNS else real(text).isNotNull()
+        return F.when(usable, F.xxhash64(name)).alias(name)
 
-    return [usable(name).alias(name) for name in PERSON_COLUMNS]
+    return [real(F.col(PERSON_KEY)).alias(PERSON_KEY), *map(hashed, PERSON_ATTRIBUTES)]
 
 
 def _clues(rows: DataFrame, owner: str) -> DataFrame:
-    """One row per clue that ``owner`` holds, its value hashed so that long names stay narrow."""
+    """One row per clue that ``owner`` holds: the clue's position in ``CLUES``, and its value."""
+
+    def value(columns: Sequence[str]) -> Column:
+        return F.when(reduce(and_, map(F.isnotnull, columns)), F.xxhash64(*columns))
+
     clues = [
-        F.struct(
-            F.lit(clue).alias("clue"),
-            F.when(F.concat(*columns).isNotNull(), F.xxhash64(*columns)).alias("value"),
-        )
-        for clue, fields in CLUES.items()
+        F.struct(F.lit(position).alias("clue"), value(columns).alias("value"))
+        for position, fields in enumerate(CLUES.values())
         for columns in product(*(FIELDS[field] for field in fields))
     ]
     return rows.select(owner, F.inline(F.array(*clues))).dropna()
@@ -150,7 +157,7 @@ def _comparisons() -> dict[str, Column]:
     outcomes = {}
     for field, columns in FIELDS.items():
         own = [F.col(name) for name in columns]
-        known = [F.col(f"person.{name}") for name in columns]
+        known = [F.col(f"known.{name}") for name in columns]
         same = F.array_max(F.array(*(left == right for left, right in product(own, known))))
         outcomes[f"same_{field}"] = same.eqNullSafe(True)
         outcomes[f"other_{field}"] = same.eqNullSafe(False)

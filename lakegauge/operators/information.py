@@ -34,8 +34,12 @@ def class_entropy(rows: DataFrame, by: Sequence[str], label: str) -> DataFrame:
 def column_entropy(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The filled cells, different values, entropy and commonest value of each text column."""
     value = F.col("value")
+    # A row of nulls adds to no figure, but lets the columns of an empty table appear.
+    nulls = rows.sparkSession.range(1).select(*(F.lit(None) for _ in columns))
     tallies = (
-        rows.unpivot([], list(map(column, columns)), "column_name", "value")
+        rows.select(*map(column, columns))
+        .union(nulls)
+        .unpivot([], None, "column_name", "value")
         .groupBy("column_name", "value")
         .agg(F.count_if(is_filled(value)).alias("size"))
     )

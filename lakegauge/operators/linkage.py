@@ -19,6 +19,7 @@ from lakegauge.schemas import PERSON_DOCUMENTS, PERSON_KEY
 from lakegauge.sources.scratch import materialize
 
 KEY_LENGTH = 18
+SEGMENT_LENGTH = 6
 LINKING_COLUMNS = (PERSON_KEY, *PERSON_DOCUMENTS)
 
 
@@ -81,7 +82,8 @@ def near_duplicate_keys(staging: DataFrame, master: DataFrame) -> DataFrame:
     """Every pair of a new and a known national id that differ in exactly one character.
 
     Two keys are such a pair exactly if they are equal once that position is cut out, so an
-    equi-join finds all the pairs and nothing else.
+    equi-join finds all the pairs and nothing else. Only the positions of a segment are tried
+    without which the key has a partner at all, and most keys have none.
     """
     whole = F.length(PERSON_KEY) == KEY_LENGTH
     staged = staging.where(whole).select(F.col(PERSON_KEY).alias("new_key"), "xm")
@@ -89,9 +91,10 @@ def near_duplicate_keys(staging: DataFrame, master: DataFrame) -> DataFrame:
     known_keys = known.select("known_key").distinct()
     new_keys = staged.select("new_key").distinct()
     new_keys = new_keys.join(known_keys, F.col("new_key") == F.col("known_key"), "left_anti")
+    new_cuts, known_cuts = _segments_cut_out(new_keys), _segments_cut_out(known_keys)
     pairs = materialize(
-        _with_one_cut_out(new_keys, "new_key")
-        .join(_with_one_cut_out(known_keys, "known_key"), ["differs_at", "rest"])
+        _positions_cut_out(new_cuts, known_cuts)
+        .join(_positions_cut_out(known_cuts, new_cuts), ["differs_at", "rest"])
         .select("new_key", "known_key", "differs_at")
     )
     new_names, known_names = (s.where(is_filled(F.col("xm"))).distinct() for s in (staged, known))
@@ -151,11 +154,26 @@ def phone_chains(staging: DataFrame) -> DataFrame:
     )
 
 
-def _with_one_cut_out(keys: DataFrame, key: str) -> DataFrame:
-    position = F.col("differs_at")
-    positions = F.explode(F.sequence(F.lit(1), F.lit(KEY_LENGTH)))
-    rest = F.concat(F.left(key, position - 1), F.substr(key, position + 1))
-    return keys.withColumn("differs_at", positions).withColumn("rest", rest)
+def _without(key: str, start: Column, length: int) -> Column:
+    return F.concat(F.left(key, start - 1), F.substr(key, start + length))
+
+
+def _segments_cut_out(keys: DataFrame) -> DataFrame:
+    """Each key once per segment, with the ``rest`` that is left without that segment."""
+    (key,) = keys.columns
+    starts = F.explode(F.lit(list(range(1, KEY_LENGTH, SEGMENT_LENGTH))))
+    rest = _without(key, F.col("start"), SEGMENT_LENGTH)
+    return keys.withColumn("start", starts).withColumn("rest", rest)
+
+
+def _positions_cut_out(cuts: DataFrame, other_cuts: DataFrame) -> DataFrame:
+    """For the cuts that the other side has too, the ``rest`` without each single position."""
+    key, start = cuts.columns[0], F.col("start")
+    return (
+        cuts.join(other_cuts, ["start", "rest"], "left_semi")
+        .select(key, F.explode(F.sequence(start, start + SEGMENT_LENGTH - 1)).alias("differs_at"))
+        .withColumn("rest", _without(key, F.col("differs_at"), 1))
+    )
 
 
 def _tag(position: int) -> str:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lakegauge.functions.cells import whole_number
 from lakegauge.functions.dates import SECONDS_PER_DAY, day_start
+from lakegauge.operators.days import table_series
 from lakegauge.operators.joins import lookup_join
 from lakegauge.operators.listing import property_value
 from lakegauge.operators.ordering import so_far
@@ -49,8 +50,7 @@ def metadata_versions(meta: DataFrame) -> DataFrame:
     changes = ~F.struct(*tracked).eqNullSafe(F.lag(F.struct(*tracked)).over(by_date))
     next_start = F.lead("valid_from").over(Window.partitionBy(*TABLE_KEY).orderBy("version_no"))
     return (
-        meta.select(*TABLE_DAY, *tracked)
-        .distinct()
+        table_series(meta, *tracked)
         .withColumn("version_no", F.count_if(changes).over(so_far(by_date)).cast("int"))
         .groupBy(*TABLE_KEY, "version_no", *tracked)
         .agg(F.min(DATE).alias("valid_from"), F.count("*").alias("snapshot_cnt"))
@@ -121,7 +121,7 @@ def latest_indicators(counts: DataFrame, meta: DataFrame) -> DataFrame:
         "freq",
     )
     newest = counts.groupBy(*TABLE_KEY).agg(F.max(counted).alias("counted"))
-    snapshots = meta.select(*TABLE_DAY, "owner", "cols_cnt", "total_fize_size", "freq").distinct()
+    snapshots = table_series(meta, "owner", "cols_cnt", "total_fize_size", "freq")
     in_force = F.when(F.col(DATE) <= F.col("counted.counted_on"), described)
     return (
         newest.join(snapshots, list(TABLE_KEY), "left")

@@ -20,9 +20,10 @@ from lakegauge.functions.scores import (
     timeliness,
     update_age,
 )
+from lakegauge.operators.days import between_days, table_days, table_series
 from lakegauge.operators.features import finite_values
 from lakegauge.operators.ordering import so_far
-from lakegauge.operators.quality import STABILITY_DAYS, row_counts, trailing_days
+from lakegauge.operators.quality import STABILITY_DAYS, trailing_days
 from lakegauge.schemas import COUNT_COLUMNS, DATE, PROJECT, SCORE_COLUMNS, TABLE_DAY, TABLE_KEY
 
 
@@ -64,7 +65,7 @@ def timeliness_matrix(meta: DataFrame) -> DataFrame:
     """Count each day's tables by declared and by observed update frequency."""
     same_declaration = Window.partitionBy(DATE, "freq")
     return (
-        _update_ages(meta)
+        _with_age(table_days(meta, "freq", "last_update_time"))
         .groupBy(DATE, "freq", observed_frequency(F.col("age")).alias("observed_freq"))
         .agg(F.count("*").alias("table_cnt"), F.count_if(F.isnull("age")).alias("unknown_cnt"))
         .withColumn("freq_share", F.col("table_cnt") / F.sum("table_cnt").over(same_declaration))
@@ -77,10 +78,11 @@ def overdue_streaks(meta: DataFrame) -> DataFrame:
 
     A streak is known by how many punctual snapshots follow it; an ongoing one has none.
     """
+    timed = meta.where(F.isnotnull("last_update_time"))
     overdue = observed_frequency(F.col("age")) > F.col("freq")
     from_here_on = so_far(Window.partitionBy(*TABLE_KEY).orderBy(F.desc(DATE)))
     return (
-        _update_ages(meta.where(F.col("last_update_time").isNotNull()))
+        _with_age(table_series(timed, "freq", "last_update_time"))
         .withColumn("punctual_later", F.count_if(~overdue).over(from_here_on))
         .where(overdue)
         .groupBy(*TABLE_KEY, "punctual_later")
@@ -107,7 +109,7 @@ def row_count_anomalies(
         rows > (1 + tolerance) * baseline, "surge"
     )
     return (
-        row_counts(counts)
+        table_series(counts, "row_cnt")
         .withColumn("history", history)
         .withColumns({"history_cnt": size.cast("bigint"), "baseline": (lower + upper) / 2})
         .drop("history")
@@ -147,12 +149,10 @@ def scoring_gaps(counts: DataFrame, meta: DataFrame, first: date, last: date) ->
 
 def score_drops(scores: DataFrame, threshold: float = 0.05) -> DataFrame:
     """Scores that are worse by more than ``threshold`` than the table's previous finite one."""
-    scored = scores.select(*TABLE_DAY, *SCORE_COLUMNS).distinct()
     series = Window.partitionBy(*TABLE_KEY, "score_name").orderBy(DATE)
     rise = F.col("new_score") - F.col("old_score")
-    # Gathering each table before its scores become rows shuffles a quarter as many of them.
     return (
-        finite_values(scored.repartition(*TABLE_KEY), SCORE_COLUMNS, "score_name", keep=TABLE_DAY)
+        finite_values(table_series(scores, *SCORE_COLUMNS), SCORE_COLUMNS, "score_name", TABLE_DAY)
         .select(
             *TABLE_KEY,
             "score_name",
@@ -173,7 +173,7 @@ def row_count_trends(counts: DataFrame, first: date, last: date, horizon: date)
     forecast = F.when(moves, F.regr_intercept(rows, day)).otherwise(F.min(rows))
     explained = F.when(F.regr_r2(rows, day) >= NEGLIGIBLE, F.regr_r2(rows, day)).otherwise(0.0)
     return (
-        row_counts(counts.where(F.col(DATE).between(first, last) & (rows >= 0)))
+        table_series(between_days(counts, first, last).where(rows >= 0), "row_cnt")
         .groupBy(*TABLE_KEY)
         .agg(
             F.count("*").alias("day_cnt"),
@@ -186,10 +186,9 @@ def row_count_trends(counts: DataFrame, first: date, last: date, horizon: date)
 
 
 def _with_width(counts: DataFrame, meta: DataFrame, how: str) -> DataFrame:
-    widths = meta.select(*TABLE_DAY, "cols_cnt").distinct()
-    return counts.select(*TABLE_DAY, *COUNT_COLUMNS).distinct().join(widths, list(TABLE_DAY), how)
+    widths = table_days(meta, "cols_cnt")
+    return table_days(counts, *COUNT_COLUMNS).join(widths, list(TABLE_DAY), how)
 
 
-def _update_ages(meta: DataFrame) -> DataFrame:
-    snapshots = meta.select(*TABLE_DAY, "freq", "last_update_time").distinct()
+def _with_age(snapshots: DataFrame) -> DataFrame:
     return snapshots.withColumn("age", update_age(F.col("last_update_time"), F.col(DATE)))

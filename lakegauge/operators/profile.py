@@ -41,7 +41,7 @@ def for_each_column(
 
 
 def profile(table: DataFrame, by: Sequence[str] = (), count_nan: bool = False) -> DataFrame:
-    """``row_cnt``, ``distinct_cnt`` and ``null_cnt`` of a table, or of each of its groups ``by``.
+    """``row_cnt``, ``distinct_cnt`` and ``null_cnt`` of a table, or of its other columns per ``by``.
 
     All three come from one scan and one shuffle. Copies of a row collapse before that shuffle, and
     long texts cross it as digests. With ``count_nan``, NaN is a blank too.
@@ -52,12 +52,12 @@ def profile(table: DataFrame, by: Sequence[str] = (), count_nan: bool = False) -
         if field.name not in by
     ]
     rows = table.select(*map(column, by), *cells)
-    copies = F.col("_copies")
+    copies, blanks = F.col("_copies"), blank_cells(rows.schema[len(by) :], count_nan)
     different = rows.groupBy(*map(column, rows.columns)).agg(F.count("*").alias("_copies"))
     return different.groupBy(*map(column, by)).agg(
         F.zeroifnull(F.sum(copies)).alias("row_cnt"),
         F.count_if(copies > 0).alias("distinct_cnt"),
-        F.zeroifnull(F.sum(copies * blank_cells(rows.schema, count_nan))).alias("null_cnt"),
+        F.zeroifnull(F.sum(copies * blanks)).alias("null_cnt"),
     )
 
 

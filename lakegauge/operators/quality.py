@@ -22,12 +22,14 @@ from lakegauge.functions.scores import (
     update_age,
     variation,
 )
+from lakegauge.operators.days import between_days, table_days, table_series
 from lakegauge.operators.profile import profile
 from lakegauge.schemas import COUNT_COLUMNS, DATE, PERSON_COLUMNS, TABLE_DAY, TABLE_KEY
 
 STABILITY_DAYS = 30
 STABILITY_PERIODS = {"week": 7, "month": STABILITY_DAYS, "all": None}
 SCORED_METADATA = ("cols_cnt", "last_update_time", "freq")
+SCORED_FIGURES = (*COUNT_COLUMNS, *SCORED_METADATA)
 
 
 def in_period(day: date, days: int | None) -> Column:
@@ -40,11 +42,6 @@ def trailing_days(series: tuple[str, ...], first: int, last: int) -> WindowSpec:
     return Window.partitionBy(*series).orderBy(F.unix_date(DATE)).rangeBetween(first, last)
 
 
-def row_counts(counts: DataFrame) -> DataFrame:
-    """One ``row_cnt`` per table and day."""
-    return counts.select(*TABLE_DAY, "row_cnt").distinct()
-
-
 def stab_score() -> Column:
     return stability(F.col("stddev_rows"), F.col("mean_rows")).alias("stab_score")
 
@@ -62,16 +59,22 @@ def time_score() -> Column:
     return timeliness(observed_frequency(F.col("act_freq")), F.col("freq")).alias("time_score")
 
 
+def side_by_side(counts_and_meta: DataFrame) -> DataFrame:
+    """Fold a union of counts and metadata into one row per table and day, null where one lacks."""
+    figures = [F.max(name).alias(name) for name in SCORED_FIGURES]
+    return counts_and_meta.groupBy(*TABLE_DAY).agg(*figures)
+
+
 def daily_ratios(counts: DataFrame, meta: DataFrame, day: date) -> DataFrame:
     """What one day alone says about each table that has both counts and metadata on it."""
-    counted = counts.where(F.col(DATE) == day).select(*TABLE_DAY, *COUNT_COLUMNS).distinct()
-    paired = counted.join(_described(meta, day, day), list(TABLE_DAY))
-    return paired.select(*TABLE_DAY, "freq", *ratio_columns())
+    counted = table_days(between_days(counts, day, day), *COUNT_COLUMNS)
+    described = table_days(between_days(meta, day, day), *SCORED_METADATA)
+    return counted.join(described, list(TABLE_DAY)).select(*TABLE_DAY, "freq", *ratio_columns())
 
 
 def count_variation(counts: DataFrame, day: date, days: int | None = STABILITY_DAYS) -> DataFrame:
     """Mean and population deviation of each table's row count over the period up to ``day``."""
-    history = row_counts(counts.where(in_period(day, days)))
+    history = table_series(counts.where(in_period(day, days)), "row_cnt")
     return history.groupBy(*TABLE_KEY).agg(*variation(F.col("row_cnt")))
 
 
@@ -85,23 +88,23 @@ def score_days(
 ) -> DataFrame:
     """The four scores on every day from ``first`` to ``last``, each with its own trailing period.
 
-    Any number of days takes one pass over the counts.
+    Any number of days takes one shuffle, which gathers each table's counts and metadata.
     """
-    history = counts.where(F.col(DATE).between(first - timedelta(days), last))
-    counted = (
-        history.select(*TABLE_DAY, *COUNT_COLUMNS)
-        .distinct()
+    history = between_days(counts, first - timedelta(days), last)
+    both = history.unionByName(between_days(meta, first, last), allowMissingColumns=True)
+    return _scores(
+        side_by_side(table_series(both, *SCORED_FIGURES))
         .select("*", *variation(F.col("row_cnt"), trailing_days(TABLE_KEY, -days, 0)))
+        .dropna(subset=["row_cnt", "freq"])
+        .select("*", *ratio_columns())
     )
-    paired = counted.join(_described(meta, first, last), list(TABLE_DAY))
-    return _scores(paired.select("*", *ratio_columns()))
 
 
 def stability_by_period(counts: DataFrame, day: date) -> DataFrame:
     """Each table's stability over a week, a month and its whole history."""
     periods = names_where({name: in_period(day, days) for name, days in STABILITY_PERIODS.items()})
     return (
-        row_counts(counts)
+        table_series(counts, "row_cnt")
         .withColumn("period_name", F.explode(periods))
         .groupBy(*TABLE_KEY, "period_name")
         .agg(F.count("*").alias("day_cnt"), *variation(F.col("row_cnt")))
@@ -113,7 +116,7 @@ def current_stability(counts: DataFrame, days: int = STABILITY_DAYS) -> DataFram
     """Each table's stability as of its own latest count, with the ``recent`` counts behind it."""
     latest = F.max(DATE).over(Window.partitionBy(*TABLE_KEY))
     return (
-        row_counts(counts)
+        table_series(counts, "row_cnt")
         .withColumn("latest_date", latest)
         .where(F.datediff("latest_date", DATE) <= days)
         .groupBy(*TABLE_KEY, "latest_date")
@@ -145,11 +148,6 @@ def score_feeds(staging: DataFrame) -> DataFrame:
     )
 
 
-def _described(meta: DataFrame, first: date, last: date) -> DataFrame:
-    in_range = meta.where(F.col(DATE).between(first, last))
-    return in_range.select(*TABLE_DAY, *SCORED_METADATA).distinct()
-
-
 def _scores(measured: DataFrame) -> DataFrame:
     return measured.select(
         *TABLE_KEY,

@@ -29,25 +29,29 @@ PERCENTILES = (5, 25, 50, 75, 95)
 
 def estimate_profile(table: DataFrame, count_nan: bool = False) -> DataFrame:
     """Exact rows and blank cells, with the different rows estimated to about 0.4%."""
-    rows = F.count("*")
-    different = _estimate(F.hll_sketch_agg(fingerprint(table.schema), ROW_SKETCH_BITS), rows)
-    return table.agg(
-        rows.alias("row_cnt"),
-        F.zeroifnull(F.sum(blank_cells(table.schema, count_nan))).alias("null_cnt"),
-        different.alias("distinct_est"),
+    # Hashed in a projection of its own, since Spark does not compile the arguments of a sketch.
+    hashed = table.select(
+        fingerprint(table.schema).alias("hash"), blank_cells(table.schema, count_nan).alias("blanks")
+    )
+    return hashed.agg(
+        F.count("*").alias("row_cnt"),
+        F.zeroifnull(F.sum("blanks")).alias("null_cnt"),
+        _estimate(F.hll_sketch_agg("hash", ROW_SKETCH_BITS), F.count("*")).alias("distinct_est"),
     ).withColumn("uniq_est", or_zero(distinct_ratio(F.col("distinct_est"), F.col("row_cnt"))))
 
 
 def estimate_cardinalities(table: DataFrame) -> DataFrame:
     """Each column's filled cells, with the different values among them estimated to about 0.8%."""
 
-    def measure(cell: Column, field: StructField) -> list[Column]:
-        filled = ~is_blank(cell, field.dataType)
-        value = F.when(filled, fingerprint(StructType([field])))
-        different = _estimate(F.hll_sketch_agg(value, VALUE_SKETCH_BITS), F.count_if(filled))
-        return [F.count_if(filled).alias("filled_cnt"), different.alias("distinct_est")]
+    def hashed(field: StructField) -> Column:
+        filled = ~is_blank(column(field.name), field.dataType)
+        return F.when(filled, fingerprint(StructType([field]))).alias(field.name)
+
+    def measure(cell: Column, _: StructField) -> list[Column]:
+        different = _estimate(F.hll_sketch_agg(cell, VALUE_SKETCH_BITS), F.count(cell))
+        return [F.count(cell).alias("filled_cnt"), different.alias("distinct_est")]
 
-    return for_each_column(table, measure)
+    return for_each_column(table.select(*map(hashed, table.schema)), measure)
 
 
 def frequent_values(table: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:

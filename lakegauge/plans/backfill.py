@@ -9,7 +9,7 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakegauge.operators.dates import between_days, days_in
+from lakegauge.operators.days import between_days, days_in
 from lakegauge.operators.quality import STABILITY_DAYS, score_days
 from lakegauge.operators.value import value_tables
 from lakegauge.schemas import DATE

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lakegauge.functions.dates import as_day
 from lakegauge.operators import identity, master_care
-from lakegauge.operators.dates import between_days, days_in
+from lakegauge.operators.days import between_days, days_in
 from lakegauge.operators.identity import first_free_id, has_key, newest_snapshot
 from lakegauge.operators.linkage import tag_with_oneid
 from lakegauge.schemas import (

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakegauge.operators.dates import days_in
+from lakegauge.operators.days import days_in
 from lakegauge.operators.metadata import latest_indicators
 from lakegauge.operators.monitoring import check_counts
 from lakegauge.operators.profile import count_copies

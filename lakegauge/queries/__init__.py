@@ -10,11 +10,24 @@ from __future__ import annotations
 import inspect
 import re
 from collections.abc import Callable
+from importlib import import_module
 from pathlib import Path
 
+DOMAINS = ("catalog", "profile", "quality", "value", "identity", "features", "streams")
 FRAGMENTS = Path(__file__).parent / "fragments"
 
 
+def all_queries() -> dict[str, Callable]:
+    """Every ready-made run by name: the public functions of the domain packages."""
+    modules = [import_module(f"{__name__}.{domain}") for domain in DOMAINS]
+    return {
+        name: query
+        for module in modules
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def sql_for(query: Callable) -> str | None:
     """The DuckDB SQL that states a query's result over tables of the same names, if there is any."""
     path = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")

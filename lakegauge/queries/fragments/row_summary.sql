@@ -1,4 +1,3 @@
 coalesce(sum(copies), 0)::BIGINT AS row_cnt, count(*) AS distinct_cnt,
-coalesce(sum(
-    copies * len([cell FOR cell IN [UNPACK(COLUMNS(*)::VARCHAR)] IF coalesce(cell, '') = ''])
-), 0)::BIGINT AS null_cnt
+coalesce(sum(copies * list_sum([UNPACK(if(COLUMNS(*)::VARCHAR <> '', 0, 1))])), 0)::BIGINT
+    AS null_cnt

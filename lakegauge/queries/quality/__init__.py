@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from lakegauge.operators import monitoring, quality
-from lakegauge.operators.dates import between_days
+from lakegauge.operators.days import between_days
 from lakegauge.operators.sketches import score_quantiles
 from lakegauge.plans import learning, upkeep
 from lakegauge.plans.assets import score_quality

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakegauge.models import tiers
 from lakegauge.models.value_model import ValueModel
 from lakegauge.operators import listing, quality, value
-from lakegauge.operators.dates import between_days
+from lakegauge.operators.days import between_days
 from lakegauge.plans.assets import value_assets
 from lakegauge.plans.backfill import backfill_values
 from lakegauge.plans.daily import run_daily

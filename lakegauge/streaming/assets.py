@@ -10,7 +10,7 @@ from lakegauge import schemas
 from lakegauge.functions.rows import blank_cells, row_digest
 from lakegauge.functions.scores import blank_ratio, distinct_ratio, or_zero
 from lakegauge.operators import quality
-from lakegauge.operators.dates import days_in
+from lakegauge.operators.days import days_in
 from lakegauge.schemas import BIGINT, COUNT_COLUMNS, DATE, DAY, DOUBLE, TABLE_DAY, TABLE_KEY, schema
 from lakegauge.sources.store import Store
 from lakegauge.sources.tables import BATCH, BatchLog, UpsertTable
@@ -87,9 +87,7 @@ def track_scores(store: Store, counts_path: str, meta_path: str, pace: Pace = CA
     counts = arriving(spark, counts_path, schemas.TABLE_COUNTS, pace)
     meta = arriving(spark, meta_path, schemas.TABLE_META, pace)
     scored = (
-        counts.unionByName(meta.select(*TABLE_DAY, *quality.SCORED_METADATA), True)
-        .groupBy(*TABLE_DAY)
-        .agg(*(F.max(name).alias(name) for name in (*COUNT_COLUMNS, *quality.SCORED_METADATA)))
+        quality.side_by_side(counts.unionByName(meta, allowMissingColumns=True))
         .dropna(subset=["row_cnt", "freq"])
         .select(*TABLE_DAY, "freq", *quality.ratio_columns())
         .withColumns({name: or_zero(F.col(name)) for name in ("null_score", "uniq_score")})
