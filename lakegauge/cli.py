@@ -10,15 +10,22 @@ from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
+from lakegauge.operators.identity import newest_snapshot
 from lakegauge.operators.quality import STABILITY_DAYS
 from lakegauge.plans import assets, backfill, identity
 from lakegauge.plans.daily import StageFailed, run_daily
-from lakegauge.schemas import CATALOG_LINES
+from lakegauge.queries import all_queries
+from lakegauge.schemas import CATALOG_LINES, TABLE_COUNTS
 from lakegauge.session import build_session
 from lakegauge.sources.database import Database
 from lakegauge.sources.lake import DEFAULT_PROJECT, CatalogLake, FolderLake, Lake
+from lakegauge.sources.scratch import scratch_scope
 from lakegauge.sources.store import Store
+from lakegauge.streaming.assets import track_catalog, track_profile, track_scores, track_stability
+from lakegauge.streaming.identity import track_intake, track_master
+from lakegauge.streaming.runner import Pace
 
 log = logging.getLogger(__name__)
 
@@ -29,6 +36,14 @@ ARGUMENTS = {
     "first": {"type": date.fromisoformat, "help": "the first date, as yyyy-MM-dd"},
     "last": {"type": date.fromisoformat, "help": "the last date, as yyyy-MM-dd"},
     "project": {"nargs": "?", "default": DEFAULT_PROJECT, "help": "default: %(default)s"},
+    "table": {"help": "name of a table of the project"},
+    "counts": {"help": "folder in which the daily counts arrive"},
+    "metadata": {"help": "folder in which the daily metadata arrives"},
+    "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of %(choices)s"},
+    "tables": {"help": "folder of the Parquet tables that the report reads"},
+    "--every": {"help": "keep running, with a batch every so often, such as '1 minute'"},
+    "--max-files": {"type": int, "default": Pace.max_files, "help": "most files in one batch"},
+    "--history": {"help": "Parquet table of earlier counts; default: the stored ones"},
     "--all-projects": {"action": "store_true", "help": "take all projects together"},
     "--listings": {"help": "Parquet table of raw listing lines; default: ask the lake itself"},
     "--exclude": {"action": "append", "default": [], "help": "pattern of tables to skip"},
@@ -45,6 +60,8 @@ ARGUMENTS = {
     "--hive": {"action": "store_true", "help": "connect to the Hive metastore"},
 }
 COMMON_ARGUMENTS = ("--results", "--register-in", "--lake", "--hive")
+ONE_RUN = ("run_date", "project")
+PACE = ("--every", "--max-files")
 
 
 def daily(store: Store, args: Namespace) -> None:
@@ -54,7 +71,8 @@ def daily(store: Store, args: Namespace) -> None:
         _lake(store, args),
         args.run_date,
         args.project,
-        lines=_listings(store, args),
+        lines=_optional_table(store, args.listings, CATALOG_LINES),
+        history=_optional_table(store, args.history, TABLE_COUNTS),
         database=_database(args),
         exclude=args.exclude,
         again=args.again,
@@ -63,7 +81,7 @@ def daily(store: Store, args: Namespace) -> None:
 
 def harvest(store: Store, args: Namespace) -> None:
     """Store each table's owner, width, files, bytes, times and declared frequency."""
-    lines = _listings(store, args)
+    lines = _optional_table(store, args.listings, CATALOG_LINES)
     if lines is None:
         assets.describe_project(store, _lake(store, args), args.run_date, args.project)
     else:
@@ -116,17 +134,70 @@ def repair_identities(store: Store, args: Namespace) -> None:
     identity.repair_identities(store, _lake(store, args), args.run_date, args.project)
 
 
+def stamp_records(store: Store, args: Namespace) -> None:
+    """Store every staged record, completed from the master and stamped with a unified id."""
+    identity.stamp_records(store, _lake(store, args), args.project)
+
+
+def report(store: Store, args: Namespace) -> None:
+    """Run a ready-made report and store it as the table report_NAME."""
+    with scratch_scope(store.spark):
+        store.replace(f"report_{args.name}", all_queries()[args.name](store.spark, args.tables))
+
+
+def follow_people(store: Store, args: Namespace) -> None:
+    """Keep a live identity master as the project's person records arrive."""
+    staging, snapshots = _person_feed(store, args)
+    track_master(store, staging, snapshots, _pace(args)).finish()
+
+
+def follow_intake(store: Store, args: Namespace) -> None:
+    """Keep hourly counts of keyless, known, new and late records as they arrive."""
+    staging, snapshots = _person_feed(store, args)
+    track_intake(store, staging, newest_snapshot(snapshots), _pace(args)).finish()
+
+
+def follow_profile(store: Store, args: Namespace) -> None:
+    """Keep the profile of each load day of a table as its rows arrive."""
+    lake, table = _lake(store, args), (args.project, args.table)
+    fields = lake.table(*table).schema
+    track_profile(store, "_".join(table), lake.location(*table), fields, _pace(args)).finish()
+
+
+def follow_scores(store: Store, args: Namespace) -> None:
+    """Score each table's day as soon as both its counts and its metadata have arrived."""
+    track_scores(store, args.counts, args.metadata, _pace(args)).finish()
+
+
+def follow_stability(store: Store, args: Namespace) -> None:
+    """Keep each table's stability score as its counts arrive."""
+    track_stability(store, args.counts, _pace(args)).finish()
+
+
+def follow_catalog(store: Store, args: Namespace) -> None:
+    """Keep one current metadata row per table as snapshots arrive."""
+    track_catalog(store, args.metadata, _pace(args)).finish()
+
+
 JOBS: dict[Job, Sequence[str]] = {
-    daily: ("run_date", "project", "--listings", "--exclude", "--export-to", "--again"),
-    harvest: ("run_date", "project", "--listings"),
-    profile: ("run_date", "project", "--exclude", "--count-nan", "--approximate"),
-    score: ("run_date", "project", "--all-projects", "--compat"),
-    value: ("run_date", "project", "--all-projects", "--compat"),
+    daily: (*ONE_RUN, "--listings", "--history", "--exclude", "--export-to", "--again"),
+    harvest: (*ONE_RUN, "--listings"),
+    profile: (*ONE_RUN, "--exclude", "--count-nan", "--approximate"),
+    score: (*ONE_RUN, "--all-projects", "--compat"),
+    value: (*ONE_RUN, "--all-projects", "--compat"),
     export: ("run_date", "export_to"),
     catch_up: ("first", "last", "--again"),
-    merge_identities: ("run_date", "project", "--drop-unmatched"),
+    merge_identities: (*ONE_RUN, "--drop-unmatched"),
     replay_identities: ("first", "last", "project"),
-    repair_identities: ("run_date", "project"),
+    repair_identities: ONE_RUN,
+    stamp_records: ("project",),
+    report: ("name", "tables"),
+    follow_people: ("project", *PACE),
+    follow_intake: ("project", *PACE),
+    follow_profile: ("table", "project", *PACE),
+    follow_scores: ("counts", "metadata", *PACE),
+    follow_stability: ("counts", *PACE),
+    follow_catalog: ("metadata", *PACE),
 }
 
 
@@ -161,8 +232,19 @@ def _lake(store: Store, args: Namespace) -> Lake:
     return FolderLake(store.spark, {args.project: f"{args.lake}/{args.project}"})
 
 
-def _listings(store: Store, args: Namespace) -> DataFrame | None:
-    return store.spark.read.schema(CATALOG_LINES).parquet(args.listings) if args.listings else None
+def _optional_table(store: Store, path: str | None, fields: StructType) -> DataFrame | None:
+    return store.spark.read.schema(fields).parquet(path) if path else None
+
+
+def _person_feed(store: Store, args: Namespace) -> tuple[str, DataFrame]:
+    """Where the project's person records arrive, and its master snapshots."""
+    lake = _lake(store, args)
+    snapshots = identity.all_snapshots(store, lake, args.project)
+    return lake.location(args.project, identity.STAGING_TABLE), snapshots
+
+
+def _pace(args: Namespace) -> Pace:
+    return Pace(args.max_files, args.every)
 
 
 def _database(args: Namespace) -> Database | None:

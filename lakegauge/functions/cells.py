@@ -23,6 +23,11 @@ def quoted(*names: str) -> str:
     return ".".join("`" + name.replace("`", "``") + "`" for name in names)
 
 
+def text_literal(text: str) -> str:
+    """An SQL string literal with exactly this content."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def is_text(kind: DataType) -> bool:
     return isinstance(kind, StringType)
 
@@ -36,15 +41,6 @@ def is_filled(text: Column) -> Column:
     return text.isNotNull() & (text != "")
 
 
-def is_blank(cell: Column, kind: DataType, count_nan: bool = False) -> Column:
-    """True for null and for empty text, and with ``count_nan`` for NaN too."""
-    if is_text(kind):
-        return cell.isNull() | (F.octet_length(cell) == 0)
-    if count_nan and is_floating(kind):
-        return cell.isNull() | F.isnan(cell)
-    return cell.isNull()
-
-
 def is_finite(number: Column) -> Column:
     """False for NaN, which Spark orders above infinity, and for the infinities."""
     return F.abs(number.cast("double")) < math.inf

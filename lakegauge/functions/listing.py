@@ -27,6 +27,9 @@ NUMERIC_KEYS = (
 )
 BLOCK_KEYS = TEXT_KEYS + NUMERIC_KEYS
 
+# Column types that nest no deeper than this are read by a pattern.
+USUAL_NESTING = 6
+
 
 def line_key(line: Column) -> Column:
     """The text before the line's first colon; null without a colon."""
@@ -54,25 +57,16 @@ def comma_count(column_list: Column) -> Column:
 def column_entries(column_list: Column) -> Column:
     """The trimmed, non-empty entries of ``struct columns { i64 id, decimal(10,2) fee}``.
 
-    The text is cut at every comma, and a piece is put back onto the one before it while a bracket
-    is open, so types may nest to any depth. Null if the list lacks a brace.
+    A pattern reads the usual lists in one pass; a slower way reads those that nest more deeply or
+    leave a bracket open. Null if the list lacks a brace.
     """
-    pieces = F.split(F.regexp_substr(column_list, F.lit(r"(?s)(?<=\{).*(?=\})")), ",")
-    start = F.struct(F.array().cast("array<string>").alias("entries"), F.lit(0).alias("depth"))
-
-    def take(state: Column, piece: Column) -> Column:
-        entries, depth = state["entries"], state["depth"]
-        rejoined = F.concat_ws(",", F.try_element_at(entries, F.lit(-1)), piece)
-        extended = F.array_append(F.slice(entries, 1, F.size(entries) - 1), rejoined)
-        opened = F.regexp_count(piece, F.lit("[(<]")) - F.regexp_count(piece, F.lit("[)>]"))
-        return F.struct(
-            F.when(depth > 0, extended).otherwise(F.concat(entries, F.array(piece))).alias("entries"),
-            F.greatest(depth + opened, F.lit(0)).alias("depth"),
-        )
-
-    entries = F.aggregate(F.coalesce(pieces, F.array()), start, take)["entries"]
-    trimmed = F.array_remove(F.transform(entries, lambda entry: F.trim(entry)), "")
-    return F.when(column_list.contains("{") & column_list.contains("}"), trimmed)
+    listed = F.regexp_extract(column_list, r"(?s)\{(.*)\}", 1)
+    bracketed = _bracketed(USUAL_NESTING)
+    is_usual = listed.rlike(rf"\A(?:[^()<>]++|{bracketed})*+\z")
+    word = rf"(?:[^ ,()<>]++|{bracketed})"
+    entries = F.when(is_usual, F.regexp_extract_all(listed, F.lit(f"{word}(?: *+{word})*+"), 0))
+    is_whole = column_list.contains("{") & column_list.contains("}")
+    return F.when(is_whole, entries.otherwise(_entries_at_any_depth(listed)))
 
 
 def entry_name(entry: Column) -> Column:
@@ -84,3 +78,27 @@ def entry_type(entry: Column) -> Column:
     """The column type in an entry: whatever precedes its last space; null without one."""
     length = F.length(entry) - F.length(entry_name(entry)) - 1
     return F.when(entry.contains(" "), F.left(entry, length))
+
+
+def _bracketed(depth: int) -> str:
+    """A pattern for text in round or angle brackets, which may nest ``depth`` levels deep."""
+    nested = f"|{_bracketed(depth - 1)}" if depth > 1 else ""
+    return f"[(<](?:[^()<>]++{nested})*+[)>]"
+
+
+def _entries_at_any_depth(listed: Column) -> Column:
+    """Cut at every comma, and put a piece back onto the one before it while a bracket is open."""
+    start = F.expr("struct(cast(array() AS array<string>) AS entries, 0 AS depth)")
+
+    def take(state: Column, piece: Column) -> Column:
+        entries, depth = state["entries"], state["depth"]
+        rejoined = F.concat_ws(",", F.try_element_at(entries, F.lit(-1)), piece)
+        extended = F.array_append(F.slice(entries, 1, F.size(entries) - 1), rejoined)
+        opened = F.regexp_count(piece, F.lit("[(<]")) - F.regexp_count(piece, F.lit("[)>]"))
+        return F.struct(
+            F.when(depth > 0, extended).otherwise(F.array_append(entries, piece)).alias("entries"),
+            F.greatest(depth + opened, F.lit(0)).alias("depth"),
+        )
+
+    entries = F.aggregate(F.split(listed, ","), start, take)["entries"]
+    return F.array_remove(F.transform(entries, lambda entry: F.trim(entry)), "")

@@ -86,7 +86,7 @@ def propose_frequencies(meta: DataFrame, counts: DataFrame) -> DataFrame:
 
 
 def accuracy_report(proposals: DataFrame) -> DataFrame:
-    """One row: accuracy on the test tables, beside that of guessing the commonest training label."""
+    """One row: the test accuracy, beside that of guessing the commonest training label."""
     declared = F.col("declared_freq")
     training = proposals.where(F.col("split_name") == "train")
     commonest = training.agg(F.mode(declared, deterministic=True)).scalar()

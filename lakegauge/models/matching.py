@@ -49,7 +49,7 @@ FEATURES = (
 
 
 def candidate_pairs(staging: DataFrame, master: DataFrame) -> DataFrame:
-    """Each record with each ``candidate`` key that its clues propose, and the pair's ``FEATURES``."""
+    """Each record with each ``candidate`` key that its clues propose, and their ``FEATURES``."""
     records = materialize(staging.select("record_id", DATE, *_comparable_values()).distinct())
     known = master.select(*_comparable_values()).dropna(subset=[PERSON_KEY])
     known = known.withColumn("person", F.xxhash64(PERSON_KEY))

@@ -26,7 +26,10 @@ class FeatureScaler:
     bin_means: dict[str, list[float | None]]
 
     @classmethod
-    def fit(cls, rows: DataFrame, scale: Sequence[str], smooth: Mapping[str, Cuts]) -> FeatureScaler:
+    def fit(
+        cls, rows: DataFrame, scale: Sequence[str], smooth: Mapping[str, Cuts]
+    ) -> FeatureScaler:
+        """Fit the ranges of the ``scale`` features and the bin means of the ``smooth`` ones."""
         cuts = {feature: [float(cut) for cut in at] for feature, at in smooth.items()}
         means = {feature: fit_bins(rows, feature, at)["mean"] for feature, at in cuts.items()}
         return cls(fit_ranges(rows, scale) if scale else {}, cuts, means)

@@ -62,7 +62,7 @@ def _starting_centres(points: DataFrame) -> list[Point]:
 
 
 def _assign(points: DataFrame, centres: Sequence[Point]) -> DataFrame:
-    """Add each point's nearest centre as ``group``, and its squared distance from it as ``cost``."""
+    """Add each point's nearest centre as ``group``, and the squared distance to it as ``cost``."""
     costs = points.withColumn("costs", F.transform(_points(centres), _squared_distance))
     nearest = F.array_position("costs", F.array_min("costs"))
     return costs.withColumns({"group": nearest, "cost": F.array_min("costs")})

@@ -28,7 +28,7 @@ class ValueModel:
 
     @classmethod
     def fit(cls, scores: DataFrame, last_day: date) -> ValueModel:
-        """Fit on all the scores up to and including ``last_day``, pooled over dates and projects."""
+        """Fit on the scores up to and including ``last_day``, pooled over dates and projects."""
         base = scores.where(F.col(DATE) <= last_day)
         first_day = base.agg(F.min(DATE)).first()[0]
         return cls(fit_weights(valued_scores(base), VALUED_SCORES), first_day, last_day)

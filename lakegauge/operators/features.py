@@ -7,9 +7,11 @@ NaN or infinite stays, with a null result.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from datetime import date
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ CUT_ACCURACY = 10_000
 def finite_values(
     rows: DataFrame, columns: Sequence[str], label: str, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per finite cell of ``columns``: ``keep``, the column's name as ``label``, ``value``."""
+    """A row per finite cell of ``columns``: ``keep``, its column's name as ``label``, ``value``."""
     cells = [F.struct(F.lit(n).alias(label), finite(column(n)).alias("value")) for n in columns]
     return rows.select(*keep, F.inline(F.array(*cells))).where(F.col("value").isNotNull())
 
@@ -93,11 +95,18 @@ def scaled_value(feature: str, fitted: Range) -> Column:
 
 
 def min_max_scale(
-    rows: DataFrame, features: Sequence[str], output: str = "norm_features"
+    rows: DataFrame, features: Sequence[str], output: str = "norm_features", as_vector: bool = False
 ) -> DataFrame:
-    """Add the features, each scaled to the range 0 to 1, as one list per row."""
+    """Add the features, each scaled to the range 0 to 1, as one list per row.
+
+    ``as_vector`` gives an MLlib vector instead, ready for an estimator, with NaN in place of null.
+    """
     ranges = fit_ranges(rows, features)
-    return rows.withColumn(output, F.array(*(scaled_value(n, ranges[n]) for n in features)))
+    scaled = [scaled_value(name, ranges[name]) for name in features]
+    if not as_vector:
+        return rows.withColumn(output, F.array(*scaled))
+    filled = [F.coalesce(value, F.lit(math.nan)) for value in scaled]
+    return rows.withColumn(output, array_to_vector(F.array(*filled)))
 
 
 def weighted_sum(

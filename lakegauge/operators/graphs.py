@@ -70,10 +70,11 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
 
 def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
     """The different edges that remain between the merged nodes."""
+    moved = edges
     for end in ("src", "dst"):
-        edges = lookup_join(edges, merged.toDF(end, f"new_{end}"), [end], "inner")
+        moved = lookup_join(moved, merged.toDF(end, f"new_{end}"), [end], "inner", source=edges)
     ends = ("new_src", "new_dst")
-    remaining = edges.where(F.col("new_src") != F.col("new_dst"))
+    remaining = moved.where(F.col("new_src") != F.col("new_dst"))
     return remaining.select(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst")).distinct()
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lakegauge.functions.cells import is_filled
 from lakegauge.functions.identifiers import USABLE_VERDICTS, key_verdict, tidy_key
-from lakegauge.operators.joins import lookup_join
+from lakegauge.operators.joins import is_small, lookup_join, pairing_join
 from lakegauge.operators.ordering import number_rows, runs, so_far
 from lakegauge.schemas import DATE, PERSON_ATTRIBUTES, PERSON_COLUMNS, PERSON_KEY
 
@@ -36,8 +36,8 @@ def recency() -> Column:
 
 
 def newest_snapshot(master: DataFrame) -> DataFrame:
-    """The rows of the master's greatest date."""
-    return master.where(F.col(DATE) == master.agg(F.max(DATE)).scalar())
+    """The rows of the master's greatest date, which is fetched once so that every scan prunes."""
+    return master.where(F.col(DATE) == F.lit(master.agg(F.max(DATE)).first()[0]))
 
 
 def latest_records(
@@ -66,13 +66,17 @@ def issue_ids(people: DataFrame, order_by: Sequence[str], first_id: int) -> Data
     return numbered.withColumn("oneid", _id_text(first_id, F.col("oneid")))
 
 
-def unknown_people(staging: DataFrame, master: DataFrame) -> DataFrame:
+def unknown_people(arrivals: DataFrame, master: DataFrame) -> DataFrame:
     """Of rows with one per key, those whose key is not in the master."""
-    return staging.join(master.select(PERSON_KEY).distinct(), PERSON_KEY, "left_anti")
+    known = master.select(PERSON_KEY)
+    if not is_small(known) and is_small(arrivals):
+        # An anti join cannot broadcast its left side, and would shuffle every key of the master.
+        known = known.join(arrivals, PERSON_KEY, "left_semi")
+    return arrivals.join(known.distinct(), PERSON_KEY, "left_anti")
 
 
 def assign_ids(staging: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """Gap-free ids for the keys that the newest snapshot lacks, after the highest id ever issued."""
+    """Gap-free ids for the keys that the newest snapshot lacks, after the highest ever issued."""
     records = staging.where(has_key()).select(PERSON_KEY, "record_id").distinct()
     keys = records.groupBy(PERSON_KEY).agg(F.count("*").alias("record_cnt"))
     new = unknown_people(keys, newest_snapshot(snapshots))
@@ -97,7 +101,7 @@ def merge_master(
     keys = staging.where(has_key()).select(PERSON_KEY).distinct()
     people = _admit(master, keys.withColumn("added_on", F.lit(day)), first_id, promised)
     how = "left" if keep_unmatched else "inner"
-    merged = lookup_join(people, latest_records(staging), [PERSON_KEY], how)
+    merged = lookup_join(people, latest_records(staging), [PERSON_KEY], how, source=master)
     seen_on = F.when(F.col("staged").isNotNull(), F.lit(day))
     return _snapshot_rows(merged.withColumns({DATE: F.lit(day), "seen_on": seen_on}))
 
@@ -131,7 +135,7 @@ def replay_loads(
         (day < F.col("seen_next")) | F.isnull("seen_next")
     )
     return _snapshot_rows(
-        lookup_join(_admit(master, arrivals, first_id), states, [PERSON_KEY])
+        lookup_join(_admit(master, arrivals, first_id), states, [PERSON_KEY], source=master)
         .withColumn(DATE, F.explode(F.lit(list(days))))
         .where(stands & (has_begun | F.isnotnull("prior_oneid")))
         .withColumns({name: F.when(has_begun, F.col(name)) for name in ("staged", "seen_on")})
@@ -147,7 +151,7 @@ def merge_by_record(master: DataFrame, staging: DataFrame, first_id: int) -> Dat
     known = master.where(has_key()).select(*PERSON_COLUMNS, F.col("oneid").alias("prior_oneid"))
     records = staging.select("record_id", PERSON_KEY, F.struct(*PERSON_ATTRIBUTES).alias("staged"))
     fresh = _id_text(first_id, F.monotonically_increasing_id())
-    return lookup_join(records, known, [PERSON_KEY]).select(
+    return pairing_join(records, known, PERSON_KEY).select(
         "record_id",
         PERSON_KEY,
         *overlaid(),

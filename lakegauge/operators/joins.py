@@ -13,6 +13,8 @@ from lakegauge.schemas import DATE
 HOT_SHARE = 0.005
 
 SALT = "_salt"
+PART = "_part"
+FOUND = "_found"
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -22,12 +24,16 @@ def is_small(rows: DataFrame) -> bool:
 
 
 def join_daily(rows: DataFrame, daily: DataFrame) -> DataFrame:
-    """Attach figures that have one row per date. The calendar bounds them, so they are broadcast."""
+    """Attach figures with one row per date. The calendar bounds them, so they are broadcast."""
     return rows.join(F.broadcast(daily), DATE)
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which a key may be very frequent, to a lookup with few rows per key.
 
@@ -35,24 +41,53 @@ def lookup_join(
     rows are spread over all reducers, and only their lookup rows are repeated to meet them. The
     salt is the number of the input partition: unlike a random number it is the same when a task
     is retried, and unlike a hash of the row it also splits exact copies.
+
+    Where ``rows`` are costly to compute, name the ``source`` table that they come from. The sketch
+    then reads only that table's key columns. The result is the same whichever keys it finds.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined as {how!r}")
-    hot = [] if is_small(rows) or is_small(lookup) else hot_key_hashes(rows, keys)
+    source = rows if source is None else source
+    key_hash = F.xxhash64(*keys)
+    hot = [] if is_small(source) or is_small(lookup) else hot_values(source, key_hash)
     if not hot:
         return rows.join(lookup, list(keys), how)
-    reducers = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(F.xxhash64(*keys).isin(hot), reducers).otherwise(1)
-    spread = rows.withColumn(SALT, F.spark_partition_id() % salts)
-    repeated = lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    spread, repeated = _salt(rows, lookup, key_hash.isin(hot), SALT)
     return spread.join(repeated, [*keys, SALT], how).drop(SALT)
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of the keys, null included, that hold at least ``HOT_SHARE`` of the rows."""
+def pairing_join(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
+    """A left join in which a key may be very frequent on either side, or on both.
+
+    The partners of a hot key are dealt into parts, and its rows are repeated once per part. Such a
+    key is known to have partners, so a repeat that meets an empty part is no unmatched row.
+    """
+    hot = [] if is_small(partners) else hot_values(partners, F.col(key))
+    if not hot:
+        return lookup_join(rows, partners, [key])
+    is_hot = F.isnotnull(key) & F.col(key).isin(hot)
+    dealt, repeated = _salt(partners.withColumn(FOUND, F.lit(True)), rows, is_hot, PART)
+    paired = lookup_join(repeated, dealt, [key, PART])
+    return paired.where(F.isnotnull(FOUND) | ~is_hot).drop(FOUND, PART)
+
+
+def hot_values(rows: DataFrame, value: Column) -> list:
+    """The non-null values that hold at least ``HOT_SHARE`` of the rows."""
     frequent, row_cnt = (
-        rows.select(F.xxhash64(*keys).alias("key_hash"))
-        .agg(F.expr(f"approx_top_k(key_hash, {int(1 / HOT_SHARE)})"), F.count("*"))
+        rows.select(value.alias("value"))
+        .agg(F.expr(f"approx_top_k(value, {int(1 / HOT_SHARE)})"), F.count("*"))
         .first()
     )
-    return [key_hash for key_hash, count in frequent if count >= HOT_SHARE * row_cnt]
+    return [item for item, count in frequent if item is not None and count >= HOT_SHARE * row_cnt]
+
+
+def _salt(
+    spread: DataFrame, repeated: DataFrame, is_hot: Column, name: str
+) -> tuple[DataFrame, DataFrame]:
+    """Give each hot row of one side one of the salts, and each hot row of the other all of them."""
+    reducers = int(spread.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(is_hot, reducers).otherwise(1)
+    return (
+        spread.withColumn(name, F.spark_partition_id() % salts),
+        repeated.withColumn(name, F.explode(F.sequence(F.lit(0), salts - 1))),
+    )

@@ -62,11 +62,14 @@ def match_keyless(staging: DataFrame, master: DataFrame) -> DataFrame:
         .agg(sole("oneid").alias("holder"))
     )
     keyless = staging.where(real(F.col(PERSON_KEY)).isNull())
+    shown = keyless.select("record_id", documents.alias(*document)).dropna()
     deciding = F.min(F.when(F.isnotnull("holder"), F.col("kind")))
     matched = F.isnotnull("oneid")
-    status = F.when(matched, "matched").when(F.isnull("deciding"), "unmatched").otherwise("conflict")
+    undecided = F.isnull("deciding")
+    status = F.when(matched, "matched").when(undecided, "unmatched").otherwise("conflict")
     return (
-        lookup_join(keyless.select("record_id", documents.alias(*document)), holders, document)
+        lookup_join(shown, holders, document, "inner")
+        .unionByName(keyless.select("record_id"), allowMissingColumns=True)
         .groupBy("record_id")
         .agg(sole("holder").alias("oneid"), deciding.alias("deciding"))
         .select(
@@ -99,7 +102,7 @@ def near_duplicate_keys(staging: DataFrame, master: DataFrame) -> DataFrame:
     )
     new_names, known_names = (s.where(is_filled(F.col("xm"))).distinct() for s in (staged, known))
     namesakes = (
-        lookup_join(new_names, pairs, ["new_key"], "inner")
+        lookup_join(new_names, pairs, ["new_key"], "inner", source=staged)
         .join(known_names, ["known_key", "xm"], "left_semi")
         .select(*pairs.columns, F.lit(True).alias("same_name"))
     )
@@ -114,13 +117,13 @@ def cluster_records(staging: DataFrame) -> DataFrame:
     """Group records into people through any chain of shared national ids and documents.
 
     Each record is first represented by its best identifier, its anchor. That alone merges most of
-    a person's records, so only the few identifiers found under several anchors form a graph.
+    a person's records, so only the few documents found under several anchors form a graph.
     """
-    identifiers = _tagged_identifiers(LINKING_COLUMNS)
-    anchor = F.coalesce(*identifiers, F.concat(F.lit("#"), "record_id")).alias("anchor")
+    key, *documents = _tagged_identifiers(LINKING_COLUMNS)
+    anchor = F.coalesce(key, *documents, F.concat(F.lit("#"), "record_id")).alias("anchor")
     records = materialize(staging.select("record_id", anchor).distinct())
-    holdings = staging.select(anchor, F.explode(F.array(*identifiers)).alias("identifier"))
-    components = connected_components(_shared_identifiers(holdings.dropna().distinct()))
+    holdings = staging.select(anchor, F.explode(F.array(*documents)).alias("document"))
+    components = connected_components(_shared_documents(holdings.dropna()))
     anchors = materialize(
         records.groupBy("anchor")
         .agg(F.min("record_id").alias("first_record"), F.count("*").alias("records"))
@@ -139,7 +142,7 @@ def cluster_records(staging: DataFrame) -> DataFrame:
 
 
 def phone_chains(staging: DataFrame) -> DataFrame:
-    """Lead each former phone number to the current one, by its latest recorded change and onward."""
+    """Lead each former phone number to the current one, along the latest recorded changes."""
     links = (
         staging.where(real(F.col("cysjhm")) != real(F.col("sjhm")))
         .groupBy(F.col("cysjhm").alias("node"))
@@ -181,16 +184,17 @@ def _tag(position: int) -> str:
 
 
 def _tagged_identifiers(columns: Sequence[str]) -> list[Column]:
-    """The real identifiers, marked with their column so that equal text in another does not link."""
+    """The real identifiers, marked with their column: equal text in another does not link."""
     return [F.concat(F.lit(_tag(n)), real(F.col(name))) for n, name in enumerate(columns)]
 
 
-def _shared_identifiers(holdings: DataFrame) -> DataFrame:
-    """Edges from each anchor that holds an identifier to its first holder: a star, not all pairs."""
+def _shared_documents(holdings: DataFrame) -> DataFrame:
+    """Edges from each anchor that holds a document to its first holder: a star, not all pairs."""
+    different = holdings.distinct()
     shared = (
-        holdings.groupBy("identifier")
+        different.groupBy("document")
         .agg(F.min("anchor").alias("dst"), F.count("*").alias("holders"))
         .where(F.col("holders") > 1)
     )
-    edges = lookup_join(holdings, shared, ["identifier"], "inner")
+    edges = lookup_join(different, shared, ["document"], "inner", source=holdings)
     return edges.select(F.col("anchor").alias("src"), "dst").where("src != dst")

@@ -30,6 +30,7 @@ from lakegauge.operators.ordering import before, so_far
 from lakegauge.schemas import DATE, PROJECT, TABLE_DAY, TABLE_KEY
 
 LISTING = (PROJECT, DATE)
+CHUNK = (*LISTING, "chunk")
 LINES_PER_CHUNK = 8192
 HARVESTED_KEYS = (
     "owner",
@@ -46,27 +47,20 @@ HARVESTED_KEYS = (
 def block_lines(lines: DataFrame) -> DataFrame:
     """Each different non-empty line within a block, with its ``table_name`` and ``first_line``.
 
-    One listing may be much of the input, so it is read in chunks of line numbers. A chunk's first
-    lines get their block from a summary that holds only the last opening line of every chunk.
+    One listing may be much of the input, so it is gathered in chunks of ``LINES_PER_CHUNK`` line
+    numbers. That takes one shuffle, before which copies of a line collapse.
     """
-    chunk = [*LISTING, "chunk"]
-    line = F.col("result")
-    opening = F.when(line.startswith(f"{OPENING_KEY}:"), F.struct("line_no", "result"))
-    chunked = lines.where(is_filled(line)).select(
-        *LISTING, F.expr(f"line_no div {LINES_PER_CHUNK}").alias("chunk"), "line_no", "result"
-    )
-    earlier_chunks = before(Window.partitionBy(*LISTING).orderBy("chunk"))
-    carried = (
-        chunked.groupBy(chunk)
-        .agg(F.max(opening).alias("opening"))
-        .select(*chunk, F.last("opening", ignorenulls=True).over(earlier_chunks).alias("carried"))
+    chunked = lines.where(is_filled(F.col("result"))).withColumn(
+        "chunk", F.expr(f"line_no div {LINES_PER_CHUNK}")
     )
-    own = F.last(opening, ignorenulls=True).over(so_far(Window.partitionBy(chunk).orderBy("line_no")))
+    earlier_lines = so_far(Window.partitionBy(*CHUNK).orderBy("line_no"))
+    block = F.coalesce(F.last(_opening(), ignorenulls=True).over(earlier_lines), "carried")
     return (
-        chunked.distinct()
-        .withColumn("own", own)
-        .join(carried, chunk)
-        .withColumn("block", F.coalesce("own", "carried"))
+        chunked.groupBy(*CHUNK)
+        .agg(F.collect_set(F.struct("line_no", "result")).alias("lines"))
+        .join(_carried_openings(chunked), list(CHUNK))
+        .select(*CHUNK, "carried", F.inline("lines"))
+        .withColumn("block", block)
         .where(F.col("block").isNotNull())
         .select(
             *LISTING,
@@ -225,5 +219,21 @@ def schema_changes(lines: DataFrame, old_day: date, new_day: date) -> DataFrame:
     )
 
 
+def _opening() -> Column:
+    """The line if it opens a block, and else null."""
+    return F.when(F.col("result").startswith(f"{OPENING_KEY}:"), F.struct("line_no", "result"))
+
+
+def _carried_openings(chunked: DataFrame) -> DataFrame:
+    """For each chunk, the last opening line before it, from a summary of one row per chunk."""
+    earlier_chunks = before(Window.partitionBy(*LISTING).orderBy("chunk"))
+    return (
+        chunked.select(*CHUNK, _opening().alias("opening"))
+        .groupBy(*CHUNK)
+        .agg(F.max("opening").alias("opening"))
+        .select(*CHUNK, F.last("opening", ignorenulls=True).over(earlier_chunks).alias("carried"))
+    )
+
+
 def _entry_count(key: str) -> Column:
     return F.array_size(column_entries(F.col(key)))

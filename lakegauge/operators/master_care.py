@@ -17,7 +17,7 @@ HOLDER_OF = {PERSON_KEY: "oneid", **dict.fromkeys(("oneid", *PERSON_DOCUMENTS),
 
 
 def audit_master(snapshots: DataFrame) -> DataFrame:
-    """Breaches of one person, one id: keys with several ids, and ids or documents with several keys."""
+    """Breaches of one person, one id: keys with several ids, and shared ids or documents."""
     claims = [
         F.struct(
             F.lit(name).alias("column_name"),

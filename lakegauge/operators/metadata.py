@@ -35,7 +35,7 @@ def typed_properties(props: DataFrame) -> DataFrame:
         props.distinct()
         .groupBy(*TABLE_KEY)
         .agg(
-            *(whole_number(property_value(k)).alias(name) for name, k in NUMERIC_PROPERTIES.items()),
+            *(whole_number(property_value(key)).alias(n) for n, key in NUMERIC_PROPERTIES.items()),
             property_value("comment").alias("table_comment"),
             F.coalesce(external, F.lit(False)).alias("is_external"),
             F.count("*").alias("prop_cnt"),
@@ -85,22 +85,20 @@ def storage_rollup(meta: DataFrame) -> DataFrame:
 
 def idle_tables(meta: DataFrame, day: date, min_days: int = QUARTER_DAYS) -> DataFrame:
     """Tables neither read nor updated for ``min_days``, with their share of the project's bytes."""
-    snapshot = (
-        meta.where(F.col(DATE) == day)
-        .select(
-            *TABLE_KEY,
-            "owner",
-            F.greatest("last_access_time", "last_update_time").alias("last_used"),
-            F.col("total_fize_size").alias("total_bytes"),
-        )
-        .distinct()
-    )
+    described = meta.where(F.col(DATE) == day)
+    snapshot = described.select(
+        *TABLE_KEY,
+        "owner",
+        F.greatest("last_access_time", "last_update_time").alias("last_used"),
+        F.col("total_fize_size").alias("total_bytes"),
+    ).distinct()
     projects = snapshot.groupBy(PROJECT).agg(
         F.sum(F.col("total_bytes").cast("double")).alias("project_bytes")
     )
     idle_seconds = day_start(F.lit(day)) - F.when(F.col("last_used") > 0, F.col("last_used"))
     idle = snapshot.withColumn("idle_days", F.floor(idle_seconds / SECONDS_PER_DAY))
-    return lookup_join(idle.where(F.col("idle_days") >= min_days), projects, [PROJECT]).select(
+    idle = idle.where(F.col("idle_days") >= min_days)
+    return lookup_join(idle, projects, [PROJECT], source=described).select(
         *TABLE_KEY,
         "owner",
         "last_used",

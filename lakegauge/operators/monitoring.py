@@ -100,7 +100,7 @@ def overdue_streaks(meta: DataFrame) -> DataFrame:
 def row_count_anomalies(
     counts: DataFrame, days: int = STABILITY_DAYS, min_history: int = 7, tolerance: float = 0.5
 ) -> DataFrame:
-    """Days on which a row count is further than ``tolerance`` from the median of the days before."""
+    """Days on which a row count is over ``tolerance`` away from the median of the days before."""
     history = F.sort_array(F.collect_list("row_cnt").over(trailing_days(TABLE_KEY, -days, -1)))
     size = F.size("history")
     lower, upper = (F.get("history", F.shiftright(size - n, 1)).cast("double") for n in (1, 0))

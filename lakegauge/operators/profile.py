@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from lakegauge.functions.cells import column, is_floating, is_text
+from lakegauge.functions.cells import column, is_floating, is_text, quoted, text_literal
 from lakegauge.functions.rows import blank_cells, grouping_form
 from lakegauge.functions.scores import or_zero
 from lakegauge.operators.joins import lookup_join
@@ -24,56 +24,67 @@ def for_each_table(
 ) -> DataFrame:
     """Measure one or more tables in a single plan, so that their scans run side by side."""
     measured = (
-        measure(table).select(F.lit(name).alias("table_name"), "*") for name, table in tables.items()
+        measure(table).select(F.lit(name).alias("table_name"), "*")
+        for name, table in tables.items()
     )
     return reduce(DataFrame.unionByName, measured)
 
 
 def for_each_column(
-    table: DataFrame, measure: Callable[[Column, StructField], Sequence[Column]]
+    table: DataFrame, measure: Callable[[StructField], Mapping[str, str]]
 ) -> DataFrame:
-    """Aggregate all top-level columns in one pass, and give each ``column_name`` its own row."""
-    figures = [
-        F.struct(F.lit(field.name).alias("column_name"), *measure(column(field.name), field))
-        for field in table.schema
-    ]
-    return table.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
+    """Aggregate all top-level columns in one pass, and give each ``column_name`` its own row.
+
+    ``measure`` names a column's figures and gives their aggregates as SQL text.
+    """
+
+    def figures(field: StructField) -> str:
+        named = {"column_name": text_literal(field.name), **measure(field)}
+        return "struct({})".format(", ".join(f"{sql} AS {name}" for name, sql in named.items()))
+
+    if not table.columns:
+        # No rows result, but a stand-in column gives the figures their types.
+        return for_each_column(table.selectExpr("0L AS stand_in"), measure).limit(0)
+    every_column = ", ".join(map(figures, table.schema))
+    return table.selectExpr(f"array({every_column}) AS figures").select(F.inline("figures"))
 
 
 def profile(table: DataFrame, by: Sequence[str] = (), count_nan: bool = False) -> DataFrame:
-    """``row_cnt``, ``distinct_cnt`` and ``null_cnt`` of a table, or of its other columns per ``by``.
+    """``row_cnt``, ``distinct_cnt`` and ``null_cnt`` of a table, or of the rest of it per ``by``.
 
     All three come from one scan and one shuffle. Copies of a row collapse before that shuffle, and
     long texts cross it as digests. With ``count_nan``, NaN is a blank too.
     """
-    cells = [
-        grouping_form(column(field.name), field.dataType).alias(f"_cell_{position}")
-        for position, field in enumerate(table.schema)
-        if field.name not in by
-    ]
-    rows = table.select(*map(column, by), *cells)
-    copies, blanks = F.col("_copies"), blank_cells(rows.schema[len(by) :], count_nan)
-    different = rows.groupBy(*map(column, rows.columns)).agg(F.count("*").alias("_copies"))
-    return different.groupBy(*map(column, by)).agg(
-        F.zeroifnull(F.sum(copies)).alias("row_cnt"),
-        F.count_if(copies > 0).alias("distinct_cnt"),
-        F.zeroifnull(F.sum(copies * blanks)).alias("null_cnt"),
+    group = [quoted(name) for name in by]
+    fields = [field for field in table.schema if field.name not in by]
+    # The cells go into one struct, since Spark cannot plan a shuffle on a thousand separate keys.
+    cells = ", ".join(f"{grouping_form(field)} AS c{n}" for n, field in enumerate(fields))
+    return (
+        table.selectExpr(
+            *group, f"struct({cells}) AS _row", f"{blank_cells(fields, count_nan)} AS _blanks"
+        )
+        .groupBy(*group, "_row")
+        .agg(F.count("*").alias("_copies"), F.sum("_blanks").alias("_blanks"))
+        .groupBy(*group)
+        .agg(
+            F.zeroifnull(F.sum("_copies")).alias("row_cnt"),
+            F.count("*").alias("distinct_cnt"),
+            F.zeroifnull(F.sum("_blanks")).alias("null_cnt"),
+        )
     )
 
 
 def column_blanks(table: DataFrame) -> DataFrame:
     """The null, empty and NaN cells of each column, and their share of its rows."""
 
-    def measure(cell: Column, field: StructField) -> list[Column]:
-        none = F.lit(0).cast("bigint")
-        empty = F.count_if(F.octet_length(cell) == 0) if is_text(field.dataType) else none
-        nan = F.count_if(F.isnan(cell)) if is_floating(field.dataType) else none
-        return [
-            F.count("*").alias("row_cnt"),
-            (F.count("*") - F.count(cell)).alias("null_cells"),
-            empty.alias("empty_cells"),
-            nan.alias("nan_cells"),
-        ]
+    def measure(field: StructField) -> dict[str, str]:
+        cell, kind = quoted(field.name), field.dataType
+        return {
+            "row_cnt": "count(*)",
+            "null_cells": f"count(*) - count({cell})",
+            "empty_cells": f"count_if(octet_length({cell}) = 0)" if is_text(kind) else "0L",
+            "nan_cells": f"count_if(isnan({cell}))" if is_floating(kind) else "0L",
+        }
 
     blanks = F.col("null_cells") + F.col("empty_cells") + F.col("nan_cells")
     ratio = or_zero(F.try_divide(blanks, "row_cnt"))
@@ -94,5 +105,5 @@ def count_copies(table: DataFrame, id_column: str) -> DataFrame:
     """Each different row once, with its ``copies`` and the number of ``id_versions`` of its id."""
     different = table.groupBy(*map(column, table.columns)).agg(F.count("*").alias("copies"))
     versions = different.groupBy(id_column).agg(F.count("copies").alias("id_versions"))
-    counted = lookup_join(different, versions, [id_column])
+    counted = lookup_join(different, versions, [id_column], source=table)
     return counted.select(*map(column, table.columns), "copies", "id_versions")

@@ -33,7 +33,7 @@ SCORED_FIGURES = (*COUNT_COLUMNS, *SCORED_METADATA)
 
 
 def in_period(day: date, days: int | None) -> Column:
-    """Rows dated ``day`` or up to ``days`` before it; without ``days``, all rows, later ones too."""
+    """Rows dated ``day`` or up to ``days`` before it; without ``days`` all, later ones too."""
     return F.lit(True) if days is None else F.col(DATE).between(day - timedelta(days), day)
 
 

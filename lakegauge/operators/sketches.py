@@ -7,10 +7,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructField
 
-from lakegauge.functions.cells import column, is_blank, is_filled
-from lakegauge.functions.rows import blank_cells, fingerprint
+from lakegauge.functions.cells import column, is_filled, quoted
+from lakegauge.functions.rows import blank_cells, fingerprint, is_blank
 from lakegauge.functions.scores import distinct_ratio, or_zero
 from lakegauge.operators.features import finite_values
 from lakegauge.operators.joins import join_daily
@@ -30,8 +30,8 @@ PERCENTILES = (5, 25, 50, 75, 95)
 def estimate_profile(table: DataFrame, count_nan: bool = False) -> DataFrame:
     """Exact rows and blank cells, with the different rows estimated to about 0.4%."""
     # Hashed in a projection of its own, since Spark does not compile the arguments of a sketch.
-    hashed = table.select(
-        fingerprint(table.schema).alias("hash"), blank_cells(table.schema, count_nan).alias("blanks")
+    hashed = table.selectExpr(
+        f"{fingerprint(table.schema)} AS hash", f"{blank_cells(table.schema, count_nan)} AS blanks"
     )
     return hashed.agg(
         F.count("*").alias("row_cnt"),
@@ -43,15 +43,17 @@ def estimate_profile(table: DataFrame, count_nan: bool = False) -> DataFrame:
 def estimate_cardinalities(table: DataFrame) -> DataFrame:
     """Each column's filled cells, with the different values among them estimated to about 0.8%."""
 
-    def hashed(field: StructField) -> Column:
-        filled = ~is_blank(column(field.name), field.dataType)
-        return F.when(filled, fingerprint(StructType([field]))).alias(field.name)
+    def hashed(field: StructField) -> str:
+        return f"if({is_blank(field)}, NULL, {fingerprint([field])}) AS {quoted(field.name)}"
 
-    def measure(cell: Column, _: StructField) -> list[Column]:
-        different = _estimate(F.hll_sketch_agg(cell, VALUE_SKETCH_BITS), F.count(cell))
-        return [F.count(cell).alias("filled_cnt"), different.alias("distinct_est")]
+    def measure(field: StructField) -> dict[str, str]:
+        cell = quoted(field.name)
+        sketch = f"hll_sketch_agg({cell}, {VALUE_SKETCH_BITS})"
+        return {"filled_cnt": f"count({cell})", "sketch": sketch}
 
-    return for_each_column(table.select(*map(hashed, table.schema)), measure)
+    sketched = for_each_column(table.selectExpr(*map(hashed, table.schema)), measure)
+    different = _estimate(F.col("sketch"), F.col("filled_cnt"))
+    return sketched.select("column_name", "filled_cnt", different.alias("distinct_est"))
 
 
 def frequent_values(table: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
@@ -63,9 +65,9 @@ def frequent_values(table: DataFrame, columns: Sequence[str], share: float = 0.0
     places = math.ceil(2 / share) + 1
     tracked = max(TRACKED_VALUES, 16 * places)
 
-    def measure(cell: Column, _: StructField) -> list[Column]:
-        top = F.call_function("approx_top_k", cell, F.lit(places), F.lit(tracked))
-        return [top.alias("top"), F.count(cell).alias("cell_cnt")]
+    def measure(field: StructField) -> dict[str, str]:
+        cell = quoted(field.name)
+        return {"top": f"approx_top_k({cell}, {places}, {tracked})", "cell_cnt": f"count({cell})"}
 
     return (
         for_each_column(table.select(*map(column, columns)), measure)

@@ -59,7 +59,10 @@ def value_tables(
     group = [PROJECT, DATE] if per_project else [DATE]
     weights = weigh(rows, VALUED_SCORES, group, "null_score" if compat else None)
     weights = weights.select(*group, "weights")
-    weighed = lookup_join(rows, weights, group, "inner") if per_project else join_daily(rows, weights)
+    if per_project:
+        weighed = lookup_join(rows, weights, group, "inner", source=scores)
+    else:
+        weighed = join_daily(rows, weights)
     return weighed.select(*TABLE_KEY, *index_columns(F.col("weights"), emphasis), DATE, *keep)
 
 
@@ -81,7 +84,7 @@ def explain_weights(scores: DataFrame) -> DataFrame:
 
 
 def score_shares(scores: DataFrame) -> DataFrame:
-    """Each table's share of its day's total of each valued score: what the entropies are made of."""
+    """Each table's share of its day's total of each valued score, as the entropies see it."""
     rows = valued_scores(scores)
     totals = weigh(rows, VALUED_SCORES, [DATE]).select(DATE, "totals")
     shares = [

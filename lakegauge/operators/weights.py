@@ -14,7 +14,7 @@ from lakegauge.functions.entropy import entropy_weights, normalised_entropy, sig
 def weigh(
     rows: DataFrame, indicators: Sequence[str], by: Sequence[str] = (), shares_of: str | None = None
 ) -> DataFrame:
-    """One row per group with its ``row_cnt`` and lists of ``totals``, ``entropies`` and ``weights``.
+    """Each group's ``row_cnt`` and its lists of ``totals``, ``entropies`` and ``weights``.
 
     The indicators must be finite and not negative. It takes a single aggregation. An indicator
     that is 0 throughout has entropy 0 and so draws weight, and a lone row gets equal weights.

@@ -6,7 +6,7 @@ A stage reads what the stage before it stored, unless it is handed its input.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -55,7 +55,8 @@ def describe_project(
             {"num_files": "toal_num_files", "total_bytes": "total_fize_size"}
         )
         unknown = dict.fromkeys(("owner", "partitioned", "last_access_time"), F.lit(None))
-        return _publish(store.metadata, stored.withColumns({**unknown, DATE: F.lit(day)}), day, project)
+        described = stored.withColumns({**unknown, DATE: F.lit(day)})
+        return _publish(store.metadata, described, day, project)
 
 
 def profile_project(
@@ -77,7 +78,7 @@ def profile_project(
 
     def count(names: Sequence[str]) -> DataFrame:
         if not names:
-            return store.counts.read().limit(0)
+            return store.counts.read_dates([])
         counts = for_each_table(lake.tables(project, names), measure)
         counts = counts.withColumnRenamed("distinct_est", "distinct_cnt")
         return counts.withColumns({PROJECT: F.lit(project), DATE: F.lit(day)})
@@ -101,8 +102,8 @@ def score_quality(
     behind the scores are kept in the side tables ``score_ratios`` and ``count_variation``.
     """
     day = as_day(run_date)
-    counts = _of_project(store.counts.read() if counts is None else counts, project)
-    meta = _of_project(store.metadata.read() if meta is None else meta, project)
+    counts = _of_project(_stored_counts(store, day, days) if counts is None else counts, project)
+    meta = _of_project(store.metadata.read(day) if meta is None else meta, project)
     ratios, variations = concurrently(
         store.spark,
         [
@@ -122,7 +123,7 @@ def value_assets(
 ) -> DataFrame:
     """Store the value indices of the tables scored on ``run_date``, weighed among themselves."""
     day = as_day(run_date)
-    scores = _of_project(store.scores.read() if scores is None else scores, project)
+    scores = _of_project(store.scores.read(day) if scores is None else scores, project)
     valued = value.value_tables(scores.where(F.col(DATE) == day), compat=compat)
     return _publish(store.values, valued, day, project)
 
@@ -134,6 +135,12 @@ def export_results(store: Store, database: Database, run_date: date | str) -> No
     database.replace_dates(store.values.read(day), "table_values")
 
 
+def _stored_counts(store: Store, day: date, days: int | None) -> DataFrame:
+    if days is None:
+        return store.counts.read()
+    return store.counts.read_dates(day - timedelta(back) for back in range(days + 1))
+
+
 def _of_project(rows: DataFrame, project: str | None) -> DataFrame:
     return rows if project is None else rows.where(F.col(PROJECT) == project)
 

@@ -22,6 +22,7 @@ from lakegauge.schemas import (
     TABLE_KEY,
     VALUE_COLUMNS,
 )
+from lakegauge.session import concurrently
 from lakegauge.sources import files
 from lakegauge.sources.database import Database
 from lakegauge.sources.lake import DEFAULT_PROJECT, Lake
@@ -44,41 +45,52 @@ def run_daily(
     run_date: date | str,
     project: str = DEFAULT_PROJECT,
     lines: DataFrame | None = None,
+    history: DataFrame | None = None,
     database: Database | None = None,
     exclude: Sequence[str] = (),
     again: bool = False,
 ) -> DataFrame:
     """Assess a project's tables for one date and return everything known about each.
 
-    Metadata comes from the listing ``lines`` if given, and else from the lake itself. Each stage is
-    marked as done once it has stored its result, so calling this again finishes only what is
-    missing; ``again`` starts a new attempt that does everything afresh.
+    Metadata comes from the listing ``lines`` if given, and else from the lake itself. The counts
+    of earlier days come from ``history`` if given, and else from the store. Each stage is marked
+    as done once it has stored its result, so calling this again finishes only what is missing;
+    ``again`` starts a new attempt that does everything afresh.
     """
     day = as_day(run_date)
-    if lines is None:
-        harvest = partial(assets.describe_project, store, lake, day, project)
-    else:
-        harvest = partial(assets.harvest_metadata, store, lines, day, project)
-    stages: dict[str, Callable[[], object]] = {
-        "harvest": harvest,
-        "profile": partial(assets.profile_project, store, lake, day, project, exclude),
-        "score": partial(assets.score_quality, store, day, project),
-        "value": partial(assets.value_assets, store, day, project),
-    }
-    if database is not None:
-        stages["export"] = partial(assets.export_results, store, database, day)
-
     attempt = _attempt_folder(store, day, project, again)
-    for name, stage in stages.items():
-        if files.exists(store.spark, f"{attempt}/{name}"):
-            log.info("%s of %s on %s is already done", name, project, day)
-            continue
+
+    def run(stage: str, work: Callable[[], object]) -> None:
+        if files.exists(store.spark, f"{attempt}/{stage}"):
+            log.info("%s of %s on %s is already done", stage, project, day)
+            return
         try:
-            stage()
+            work()
         except Exception as error:
-            raise StageFailed(name, project, day) from error
-        files.touch(store.spark, f"{attempt}/{name}")
-        log.info("%s of %s on %s is done", name, project, day)
+            raise StageFailed(stage, project, day) from error
+        files.touch(store.spark, f"{attempt}/{stage}")
+        log.info("%s of %s on %s is done", stage, project, day)
+
+    def harvest() -> None:
+        if lines is None:
+            assets.describe_project(store, lake, day, project)
+        else:
+            assets.harvest_metadata(store, lines, day, project)
+
+    def score() -> None:
+        if history is None:
+            assets.score_quality(store, day, project)
+        else:
+            counts = history.where(F.col(DATE) < day).unionByName(store.counts.read(day))
+            assets.score_quality(store, day, project, counts)
+
+    # Neither of the first two stages reads the other's result, so they overlap.
+    profile = partial(assets.profile_project, store, lake, day, project, exclude)
+    concurrently(store.spark, [partial(run, "harvest", harvest), partial(run, "profile", profile)])
+    run("score", score)
+    run("value", partial(assets.value_assets, store, day, project))
+    if database is not None:
+        run("export", partial(assets.export_results, store, database, day))
     return assessment(store, day, project)
 
 

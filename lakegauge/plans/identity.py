@@ -7,6 +7,7 @@ stopped run leaves the previous master as it was.
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
 from datetime import date
 from functools import partial
 from itertools import batched, takewhile
@@ -57,13 +58,11 @@ def merge_identities(
     day = as_day(run_date)
     stored = store.master(project)
     staging = lake.table(project, STAGING_TABLE, PERSON_STAGING)
-    snapshots = all_snapshots(store, lake, project)
-    is_rerun = any(written >= day for written in stored.dates())
-    promised = between_days(stored.read(), day, None) if is_rerun else None
+    later = [written for written in stored.dates() if written >= day]
+    promised = stored.read_dates(later) if later else None
 
     def merge() -> None:
-        master = newest_snapshot(snapshots.where(F.col(DATE) < day))
-        first_id = first_free_id(snapshots)
+        master, first_id = _starting_point(store, lake, project, before=day)
         merged = identity.merge_master(master, staging, day, first_id, promised, keep_unmatched)
         stored.replace_dates(merged, also=[day])
 
@@ -84,34 +83,40 @@ def replay_identities(
 ) -> DataFrame:
     """Catch up on a backlog with one snapshot per load day, and return the last.
 
-    Days that already have their snapshot are skipped, so a restart goes on after them.
+    Days that already have their snapshot are skipped, so a restart goes on after them. A backlog
+    from before a stored snapshot is refused, since that snapshot would not reflect it.
     """
     stored = store.master(project)
     staging = between_days(lake.table(project, STAGING_TABLE, PERSON_STAGING), first, last)
     days = days_in(staging)
-    done = len(list(takewhile(set(stored.dates()).__contains__, days)))
-    for step in batched(days[done:], days_per_step):
-        snapshots = all_snapshots(store, lake, project, stored_before=step[0])
-        master = stored.read(days[done - 1]) if done else newest_snapshot(snapshots)
+    written = set(stored.dates())
+    done = list(takewhile(lambda day: day in written, days))
+    pending = days[len(done) :]
+    if pending and any(day > pending[0] for day in written - set(pending)):
+        raise ValueError(f"project {project} already has a snapshot later than {pending[0]}")
+
+    def replay(step: Sequence[date]) -> None:
+        newest, first_id = _starting_point(store, lake, project, redoing=days[len(done) :])
+        master = stored.read(done[-1]) if done else newest
+        stored.replace_dates(identity.replay_loads(master, staging, step, first_id))
+
+    for step in batched(pending, days_per_step):
+        # A snapshot marks its day as done, so the day's rejected records are stored before it.
         rejected = _rejected(staging.where(F.col(DATE).isin(*step)))
+        quarantine(store, project).replace_dates(rejected, also=step)
         with scratch_scope(store.spark):
-            replayed, _ = concurrently(
-                store.spark,
-                [
-                    partial(_replayed, master, staging, step, snapshots),
-                    partial(quarantine(store, project).replace_dates, rejected, step),
-                ],
-            )
-            stored.replace_dates(replayed)
-        done += len(step)
-    return stored.read(days[-1]) if days else newest_snapshot(all_snapshots(store, lake, project))
+            replay(step)
+        done += step
+    if not days:
+        return newest_snapshot(all_snapshots(store, lake, project)).distinct()
+    return stored.read(days[-1])
 
 
 def stamp_records(store: Store, lake: Lake, project: str = DEFAULT_PROJECT) -> DataFrame:
     """Replace the table of staged records that are completed from the master and given an id."""
     staging = lake.table(project, STAGING_TABLE, PERSON_STAGING)
-    snapshots = all_snapshots(store, lake, project)
-    stamped = identity.merge_by_record(newest_snapshot(snapshots), staging, first_free_id(snapshots))
+    master, first_id = _starting_point(store, lake, project)
+    stamped = identity.merge_by_record(master, staging, first_id)
     return store.replace(f"{project}_stamped_records", stamped, tidy=False)
 
 
@@ -123,21 +128,24 @@ def repair_identities(
     Also stores the mapping from old to final ids, and the rows without a key in a quarantine.
     """
     day = as_day(run_date)
-    snapshots = all_snapshots(store, lake, project, stored_before=day)
-    master = newest_snapshot(snapshots.where(F.col(DATE) < day))
+    master, first_id = _starting_point(store, lake, project, before=day, redoing=[day])
     with scratch_scope(store.spark):
-        repaired = master_care.repair_master(master, first_free_id(snapshots))
+        repaired = master_care.repair_master(master, first_id)
         repaired = store.replace(f"{project}_repair", repaired, tidy=False)
-    tracking = master.where(has_key()).groupBy(PERSON_KEY)
-    tracking = tracking.agg(F.min("added_on").alias("added_on"), F.max("last_seen").alias("last_seen"))
+    tracking = (
+        master.where(has_key())
+        .groupBy(PERSON_KEY)
+        .agg(F.min("added_on").alias("added_on"), F.max("last_seen").alias("last_seen"))
+    )
     status = F.when(F.col("reissued"), "reissued").otherwise("kept")
     snapshot = repaired.join(tracking, PERSON_KEY).withColumns(
         {"prior_oneid": F.col("claimed_oneid"), "status": status}
     )
     mapping = master_care.id_mapping(master, repaired)
+    dated_mapping = schema(mapping.schema, statis_date=DAY)
     results = {
         store.master(project): snapshot,
-        store.dated(f"{project}_id_mapping", schema(mapping.schema, statis_date=DAY), False): mapping,
+        store.dated(f"{project}_id_mapping", dated_mapping, tidy=False): mapping,
         store.dated(f"{project}_keyless_people", PERSON_MASTER): master.where(~has_key()),
     }
     concurrently(
@@ -172,25 +180,22 @@ def validate_keys(store: Store, staging: DataFrame) -> DataFrame:
 
 
 def tag_table(
-    store: Store, name: str, rows: DataFrame, master: DataFrame, link_column: str, master_column: str
+    store: Store,
+    name: str,
+    rows: DataFrame,
+    master: DataFrame,
+    link_column: str,
+    master_column: str,
 ) -> DataFrame:
     """Replace ``<name>_tagged`` with a business table's rows, stamped with the unified id."""
     tagged = tag_with_oneid(rows, master, link_column, master_column)
     return store.replace(f"{name}_tagged", tagged, tidy=False)
 
 
-def all_snapshots(
-    store: Store, lake: Lake, project: str = DEFAULT_PROJECT, stored_before: date | None = None
-) -> DataFrame:
+def all_snapshots(store: Store, lake: Lake, project: str = DEFAULT_PROJECT) -> DataFrame:
     """The project's own snapshots and the stored ones; on the same date, the stored one counts."""
     stored = store.master(project)
-    days = [day for day in stored.dates() if stored_before is None or day < stored_before]
-    if MASTER_TABLE in lake.table_names(project):
-        imported = lake.table(project, MASTER_TABLE, PERSON_MASTER)
-    else:
-        imported = small_frame(store.spark, [], PERSON_MASTER)
-    is_stored = F.col(DATE).isin(days)
-    return stored.read().where(is_stored).unionByName(imported.where(~is_stored), True)
+    return _snapshots(_imported(lake, project), stored, stored.dates())
 
 
 def quarantine(store: Store, project: str = DEFAULT_PROJECT) -> DatedTable:
@@ -202,7 +207,35 @@ def _rejected(staging: DataFrame) -> DataFrame:
     return staging.where(~has_key()).withColumn("loaded_on", F.col(DATE))
 
 
-def _replayed(
-    master: DataFrame, staging: DataFrame, days: tuple[date, ...], snapshots: DataFrame
-) -> DataFrame:
-    return identity.replay_loads(master, staging, days, first_free_id(snapshots))
+def _imported(lake: Lake, project: str) -> DataFrame:
+    if lake.table_names(project, include=[MASTER_TABLE]):
+        return lake.table(project, MASTER_TABLE, PERSON_MASTER)
+    return small_frame(lake.spark, [], PERSON_MASTER)
+
+
+def _snapshots(imported: DataFrame, stored: DatedTable, days: list[date]) -> DataFrame:
+    imported = imported.where(~F.col(DATE).isin(days))
+    return stored.read_dates(days).unionByName(imported, allowMissingColumns=True)
+
+
+def _starting_point(
+    store: Store,
+    lake: Lake,
+    project: str,
+    before: date | None = None,
+    redoing: Collection[date] = (),
+) -> tuple[DataFrame, int]:
+    """The newest snapshot, if need be ``before`` a date, and the first id above any ever issued.
+
+    The stored snapshots that the job is ``redoing`` do not count, so that it issues the same ids.
+    """
+    stored, imported = store.master(project), _imported(lake, project)
+    days = [day for day in stored.dates() if day not in redoing]
+    snapshots = _snapshots(imported, stored, days)
+    if before is not None:
+        snapshots = snapshots.where(F.col(DATE) < before)
+    issued = imported.select("oneid").union(stored.read_dates(days).select("oneid"))
+    master, first_id = concurrently(
+        store.spark, [partial(newest_snapshot, snapshots), partial(first_free_id, issued)]
+    )
+    return master, first_id

@@ -1,4 +1,4 @@
-"""Summaries of date-partitioned tables that are kept per load day, so old days are read only once."""
+"""Summaries of dated tables that are kept per load day, so that old days are read only once."""
 
 from __future__ import annotations
 
@@ -22,19 +22,20 @@ FEED_SKETCHES = schema(source_system=TEXT, statis_date=DAY, row_cnt=BIGINT, peop
 def profile_loads(
     store: Store, tables: Mapping[str, DataFrame], rerun: Collection[date] = ()
 ) -> DataFrame:
-    """Profile each table's new load days, and those in ``rerun``; return all with running totals."""
+    """Profile each table's new load days and those in ``rerun``; return all, with totals."""
     stored = store.dated("load_counts", LOAD_COUNTS)
     own = F.col("table_name").isin(list(tables))
     done: dict[str, list[date]] = {}
     if stored.dates():
-        done = dict(stored.read().where(own).groupBy("table_name").agg(F.collect_set(DATE)).collect())
+        profiled = stored.read().where(own).groupBy("table_name").agg(F.collect_set(DATE))
+        done = dict(profiled.collect())
     pending = {name: _without(table, done.get(name, ()), rerun) for name, table in tables.items()}
     stored.replace_groups(for_each_table(pending, partial(profile, by=[DATE])), "table_name")
     return with_running_totals(stored.read().where(own))
 
 
 def estimate_reach(store: Store, staging: DataFrame, rerun: Collection[date] = ()) -> DataFrame:
-    """Sketch each feed's people on new load days, and estimate its reach from all stored sketches."""
+    """Sketch each feed's people on new load days, and estimate its reach from all sketches."""
     stored = store.dated("feed_sketches", FEED_SKETCHES)
     stored.replace_dates(daily_key_sketches(_without(staging, stored.dates(), rerun)), also=rerun)
     return people_reach(stored.read())

@@ -18,7 +18,8 @@ log = logging.getLogger(__name__)
 def propose_frequencies(store: Store, meta: DataFrame, counts: DataFrame) -> DataFrame:
     """Store an update frequency for every table, and the accuracy in ``frequency_report``."""
     with scratch_scope(store.spark):
-        proposed = store.replace("proposed_frequencies", frequency.propose_frequencies(meta, counts))
+        proposed = frequency.propose_frequencies(meta, counts)
+        proposed = store.replace("proposed_frequencies", proposed)
     _report(store, "frequency_report", frequency.accuracy_report(proposed))
     return proposed
 
@@ -26,7 +27,7 @@ def propose_frequencies(store: Store, meta: DataFrame, counts: DataFrame) -> Dat
 def match_records(
     store: Store, staging: DataFrame, master: DataFrame, from_day: date | str
 ) -> DataFrame:
-    """Store the likely person of each record from ``from_day`` on, and the tally in ``match_report``."""
+    """Store the likely person of each record from ``from_day`` on, and a ``match_report``."""
     with scratch_scope(store.spark):
         matches = matching.match_records(staging, master, as_day(from_day))
         matches = store.replace("record_matches", matches, tidy=False)

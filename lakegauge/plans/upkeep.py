@@ -18,7 +18,7 @@ from lakegauge.sources.store import Store
 
 
 def publish_counts(store: Store, counts: DataFrame) -> DataFrame:
-    """Load counts into the store, as an import or a correction. Only their own dates are replaced."""
+    """Load counts into the store, as an import or a correction, replacing only their dates."""
     store.counts.replace_dates(counts.distinct())
     return store.counts.read()
 

@@ -29,7 +29,7 @@ def all_queries() -> dict[str, Callable]:
 
 
 def sql_for(query: Callable) -> str | None:
-    """The DuckDB SQL that states a query's result over tables of the same names, if there is any."""
+    """The DuckDB SQL that states a query's result over tables of the same names, if any."""
     path = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
     return _expanded(path) if path.exists() else None
 

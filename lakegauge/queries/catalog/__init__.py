@@ -16,7 +16,8 @@ from lakegauge.sources.store import Store
 
 def metadata_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Harvest every raw listing into the stored daily metadata table."""
-    return harvest_metadata(Store.scratch(spark), read_input(spark, data_dir, "catalog_lines"), None)
+    lines = read_input(spark, data_dir, "catalog_lines")
+    return harvest_metadata(Store.scratch(spark), lines, run_date=None)
 
 
 def metadata_harvest_legacy(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,7 +89,8 @@ def date_round_trip(spark: SparkSession, data_dir: str, day: date = LOAD_DAY) ->
 def feature_entropy_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """One index per complete checkup: glucose smoothed, all scaled, then entropy-weighted."""
     measured = [finite(F.col(name)).alias(name) for name in INDEXED]
-    complete = materialize(_checkups(spark, data_dir).select("check_id", *measured).dropna().distinct())
+    checkups = _checkups(spark, data_dir).select("check_id", *measured)
+    complete = materialize(checkups.dropna().distinct())
     smoothed = features.smooth_feature(complete, "glucose", CUTS["glucose"], "glucose")
     indexed = features.entropy_index(smoothed, INDEXED, "feature_index")
     return indexed.select("check_id", "feature_index")

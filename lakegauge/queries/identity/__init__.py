@@ -32,7 +32,9 @@ def identity_merge(spark: SparkSession, data_dir: str, day: date = LOAD_DAY) ->
     return merged.drop(*identity.HISTORY_COLUMNS)
 
 
-def identity_merge_staged_only(spark: SparkSession, data_dir: str, day: date = LOAD_DAY) -> DataFrame:
+def identity_merge_staged_only(
+    spark: SparkSession, data_dir: str, day: date = LOAD_DAY
+) -> DataFrame:
     """The merge for feeds that send everyone each time: people who are not staged drop out."""
     store, lake = Store.scratch(spark), open_lake(spark, data_dir)
     merged = jobs.merge_identities(store, lake, day, keep_unmatched=False)

@@ -52,7 +52,7 @@ def column_blank_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the counts of each load day of the dated tables, and return them with running totals."""
+    """Store the counts of each load day of the dated tables, and give their running totals."""
     tables = project_tables(spark, data_dir)
     dated = {name: table for name, table in tables.items() if DATE in table.columns}
     return profile_loads(Store.scratch(spark), dated)

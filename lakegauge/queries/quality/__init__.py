@@ -75,7 +75,8 @@ def row_count_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scoring_gaps(spark: SparkSession, data_dir: str, day: date = SCORING_DAY) -> DataFrame:
     """The table-days of the month so far that get no score, and what they lack."""
-    return monitoring.scoring_gaps(first=day.replace(day=1), last=day, **_indicators(spark, data_dir))
+    month_start = day.replace(day=1)
+    return monitoring.scoring_gaps(first=month_start, last=day, **_indicators(spark, data_dir))
 
 
 def project_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,9 +14,8 @@ from lakegauge.operators.days import between_days
 from lakegauge.plans.assets import value_assets
 from lakegauge.plans.backfill import backfill_values
 from lakegauge.plans.daily import run_daily
-from lakegauge.plans.upkeep import publish_counts
 from lakegauge.queries.warehouse import LOAD_DAY, VALUING_DAY, open_lake
-from lakegauge.schemas import DATE, PROJECT
+from lakegauge.schemas import DATE
 from lakegauge.sources.lake import DEFAULT_PROJECT, read_input
 from lakegauge.sources.scratch import materialize
 from lakegauge.sources.store import Store
@@ -28,12 +27,10 @@ def daily_asset_run(
     spark: SparkSession, data_dir: str, day: date = LOAD_DAY, project: str = DEFAULT_PROJECT
 ) -> DataFrame:
     """Harvest, profile, score and value one project, on top of its counts of the days before."""
-    store = Store.scratch(spark)
-    counts = read_input(spark, data_dir, "table_counts").where(F.col(PROJECT) == project)
-    earlier = quality.in_period(day, quality.STABILITY_DAYS) & (F.col(DATE) < day)
-    publish_counts(store, counts.where(earlier))
+    store, lake = Store.scratch(spark), open_lake(spark, data_dir)
     lines = read_input(spark, data_dir, "catalog_lines")
-    return run_daily(store, open_lake(spark, data_dir), day, project, lines)
+    history = read_input(spark, data_dir, "table_counts")
+    return run_daily(store, lake, day, project, lines, history)
 
 
 def asset_value(spark: SparkSession, data_dir: str, day: date = VALUING_DAY) -> DataFrame:

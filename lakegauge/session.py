@@ -14,6 +14,15 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# The jobs run many short plans in one session. Call-site capture triples the time to build them,
+# and a class loader per session or a small cache has their generated code compiled over and over.
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def build_session(
     master: str | None = None,
@@ -24,7 +33,7 @@ def build_session(
 
     Results depend on neither the session time zone nor ANSI mode, so any other session works too.
     """
-    builder = SparkSession.builder.appName("lakegauge").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("lakegauge").config(map=DEFAULT_SETTINGS)
     if master:
         builder = builder.master(master)
     if hive:

@@ -37,7 +37,7 @@ DESCRIBED = schema(
 
 
 def file_inventory(lake: Lake, project: str, exclude: Sequence[str] = ()) -> DataFrame:
-    """Columns, files, bytes, last update and declared frequency of each table, from storage alone."""
+    """Each table's columns, files, bytes, last update and declared frequency, from storage."""
 
     def inventory(names: Sequence[str]) -> DataFrame:
         widths = [
@@ -141,7 +141,8 @@ def _column_list(label: str, fields: Sequence[StructField]) -> str:
 
 def _lines(tables: DataFrame) -> DataFrame:
     # The catalog prints times as "Sat Mar 02 08:00:00 UTC 2024", or "UNKNOWN".
-    accessed = F.try_to_timestamp(F.substr("last_access", F.lit(5)), F.lit("MMM dd HH:mm:ss z yyyy"))
+    without_weekday = F.substr("last_access", F.lit(5))
+    accessed = F.try_to_timestamp(without_weekday, F.lit("MMM dd HH:mm:ss z yyyy"))
     figures = {
         "totalNumberFiles": F.zeroifnull("num_files"),
         "totalFileSize": F.zeroifnull("total_bytes"),

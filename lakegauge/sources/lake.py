@@ -37,7 +37,7 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 class Lake(ABC):
-    """A set of projects, each a database of tables whose names and columns are found at run time."""
+    """A set of projects, each a database whose tables and columns are found at run time."""
 
     def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
@@ -124,7 +124,8 @@ class CatalogLake(Lake):
         """The sections of a table's extended description, each as names and values."""
         sections: dict[str, dict[str, str]] = {"Columns": {}, "Partition Information": {}}
         section = sections["Columns"]
-        for label, value, _ in self.spark.sql(f"DESCRIBE EXTENDED {quoted(project, name)}").collect():
+        described = self.spark.sql(f"DESCRIBE EXTENDED {quoted(project, name)}")
+        for label, value, _ in described.collect():
             if label.startswith("# ") and not value:
                 section = sections.setdefault(label.removeprefix("# "), {})
             elif label and label != "# col_name":

@@ -10,7 +10,7 @@ from lakegauge.functions.cells import quoted
 from lakegauge.schemas import BIGINT, DAY, DOUBLE, TEXT, schema
 from lakegauge.sources.lake import DEFAULT_PROJECT, RESULT_PREFIX
 from lakegauge.sources.scratch import scratch_folder
-from lakegauge.sources.tables import DatedTable, ReplacedTable
+from lakegauge.sources.tables import DatedTable, ReplacedTable, open_table
 
 METADATA = schema(schemas.TABLE_NAMES, schemas.metadata_fields(BIGINT), statis_date=DAY)
 VALUES = schema(
@@ -51,10 +51,16 @@ class Store:
     def path(self, name: str) -> str:
         return f"{self.root}/{RESULT_PREFIX}{name}"
 
+    def read(self, name: str) -> DataFrame:
+        """The current rows of any table that a batch or streaming job has written here."""
+        return open_table(self.spark, self.path(name)).read()
+
     def dated(self, name: str, fields: StructType, tidy: bool = True) -> DatedTable:
+        """A table that is written one date at a time."""
         return DatedTable(self.spark, self.path(name), fields, self._catalog_name(name), tidy)
 
     def replaced(self, name: str, fields: StructType, tidy: bool = True) -> ReplacedTable:
+        """A table that is written as a whole."""
         return ReplacedTable(self.spark, self.path(name), fields, self._catalog_name(name), tidy)
 
     def replace(self, name: str, rows: DataFrame, tidy: bool = True) -> DataFrame:

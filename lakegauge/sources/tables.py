@@ -7,21 +7,22 @@ Spark's dynamic partition overwrite does.
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from lakegauge import schemas
-from lakegauge.functions.cells import column
+from lakegauge.functions.cells import column, quoted, text_literal
 from lakegauge.schemas import DATE, PROJECT
 from lakegauge.sources import files
 from lakegauge.sources.scratch import materialize, scratch_scope
 
 COMPLETE_MARKER = "_SUCCESS"
 BATCH = "batch_id"
+KEY_MARK = "upsert_key"
 
 
 class ParquetTable:
@@ -47,10 +48,13 @@ class ParquetTable:
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns, in its order and types, with their comments."""
-        return rows.select([column(name) for name in self.schema.names]).to(self.schema)
+        # Comments reach the files only if they are set on an alias.
+        named = [column(f.name).alias(f.name, metadata=f.metadata) for f in self.schema]
+        return rows.select(named).to(self.schema)
 
-    def _scan(self, *folders: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*map(files.literal, folders))
+    def _scan(self, *folders: str, **options: str) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).options(**options)
+        return reader.parquet(*map(files.literal, folders))
 
     def _empty(self) -> DataFrame:
         return self.spark.range(0).select().to(self.schema).limit(0)
@@ -58,7 +62,7 @@ class ParquetTable:
     def _register(self, location: str, partitioning: str = "") -> None:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.catalog_name} ({self.schema.toDDL()}) "
-            f"USING parquet {partitioning} LOCATION {_sql_text(location)}"
+            f"USING parquet {partitioning} LOCATION {text_literal(location)}"
         )
 
     def _numbers(self, label: str) -> list[int]:
@@ -101,9 +105,14 @@ class DatedTable(ParquetTable):
 
     def read(self, day: date | None = None) -> DataFrame:
         """The whole table, or one date of it; empty before the first write."""
-        rows = self._scan(self.path) if files.exists(self.spark, self.path) else self._empty()
-        rows = rows.select([column(name) for name in self.schema.names])
-        return rows if day is None else rows.where(F.col(DATE) == day)
+        return self.read_dates(self.dates() if day is None else [day])
+
+    def read_dates(self, days: Iterable[date]) -> DataFrame:
+        """The given dates of the table. The files of other dates are not even listed."""
+        folders = [self._partition(day) for day in sorted(set(days) & set(self.dates()))]
+        if not folders:
+            return self._empty()
+        return self._scan(*folders, basePath=self.path).selectExpr(*map(quoted, self.schema.names))
 
     def replace_dates(self, rows: DataFrame, also: Collection[date] = ()) -> None:
         """Replace the dates present in ``rows``. Dates in ``also`` are emptied if they get none."""
@@ -121,8 +130,8 @@ class DatedTable(ParquetTable):
         with scratch_scope(self.spark):
             fresh = materialize(self._conform(rows))
             days = [day for (day,) in fresh.select(DATE).distinct().collect()]
-            kept = self.read().where(F.col(DATE).isin(days))
-            kept = kept.join(fresh.select(DATE, group).distinct(), [DATE, group], "left_anti")
+            replaced = fresh.select(DATE, group).distinct()
+            kept = self.read_dates(days).join(replaced, [DATE, group], "left_anti")
             self.replace_dates(fresh.unionByName(kept))
 
     def replace_run(self, rows: DataFrame, day: date, project: str | None) -> None:
@@ -180,7 +189,7 @@ class ReplacedTable(ParquetTable):
         if self.catalog_name:
             folder = self._subfolder("version", version)
             self._register(folder)
-            self.spark.sql(f"ALTER TABLE {self.catalog_name} SET LOCATION {_sql_text(folder)}")
+            self.spark.sql(f"ALTER TABLE {self.catalog_name} SET LOCATION {text_literal(folder)}")
 
 
 class UpsertTable(ParquetTable):
@@ -199,7 +208,12 @@ class UpsertTable(ParquetTable):
         key: Sequence[str],
         fold_every: int = 16,
     ) -> None:
-        super().__init__(spark, path, schema, tidy=False)
+        # The files name their own key, so that a reader needs nothing but the path.
+        marked = [
+            StructField(f.name, f.dataType, metadata={**f.metadata, KEY_MARK: f.name in key})
+            for f in schema
+        ]
+        super().__init__(spark, path, StructType(marked), tidy=False)
         self.key = list(key)
         self.fold_every = fold_every
         self._own = files.OwnFolders(spark)
@@ -258,5 +272,15 @@ class UpsertTable(ParquetTable):
             self._own.release(self._subfolder(*step))
 
 
-def _sql_text(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def open_table(spark: SparkSession, path: str) -> DatedTable | ReplacedTable | UpsertTable:
+    """A table that has been written, of whichever kind and schema its files show."""
+    parts = files.children(spark, path)
+    if any(part.startswith(f"{DATE}=") for part in parts):
+        return DatedTable(spark, path, spark.read.parquet(files.literal(path)).schema)
+    for part in reversed(parts):
+        if files.exists(spark, f"{path}/{part}/{COMPLETE_MARKER}"):
+            fields = spark.read.parquet(files.literal(f"{path}/{part}")).schema
+            if key := [field.name for field in fields if field.metadata.get(KEY_MARK)]:
+                return UpsertTable(spark, path, fields, key)
+            return ReplacedTable(spark, path, fields)
+    raise FileNotFoundError(f"nothing has been written to {path}")

@@ -50,8 +50,8 @@ def track_profile(
     # Each row counts towards its own digest and, under a null digest, towards its date's total.
     rows = arriving(store.spark, path, fields, pace).select(
         DATE,
-        blank_cells(fields).alias("blanks"),
-        F.explode(F.array(row_digest(fields), F.lit(None))).alias("digest"),
+        F.expr(blank_cells(fields)).alias("blanks"),
+        F.explode(F.array(F.expr(row_digest(fields)), F.lit(None))).alias("digest"),
     )
     tallies = remember(
         rows, [DATE, "digest"], F.count("*").alias("rows"), F.sum("blanks").alias("blanks")
@@ -76,7 +76,9 @@ def track_profile(
     return StreamJob(start(tallies, table, apply_batch, pace), table.read)
 
 
-def track_scores(store: Store, counts_path: str, meta_path: str, pace: Pace = CATCH_UP) -> StreamJob:
+def track_scores(
+    store: Store, counts_path: str, meta_path: str, pace: Pace = CATCH_UP
+) -> StreamJob:
     """Score each table's day once, as soon as both its counts and its metadata have arrived.
 
     The two streams meet in one aggregation, which needs a single small state row per table and day

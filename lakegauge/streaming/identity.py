@@ -136,7 +136,7 @@ def _updated_people(people: DataFrame, records: DataFrame, first_id: int) -> Dat
 
 def _intake_counts(records: DataFrame, master: DataFrame) -> DataFrame:
     """Hourly counts of different records, tallied per key first so that a hot key joins lightly."""
-    known_keys = master.where(has_key()).select(PERSON_KEY, F.lit(True).alias("is_known")).distinct()
+    known_keys = master.where(has_key()).groupBy(PERSON_KEY).agg(F.lit(True).alias("is_known"))
     kinds = {
         "keyless_cnt": ~has_key(),
         "known_cnt": F.isnotnull("is_known"),

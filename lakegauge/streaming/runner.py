@@ -60,7 +60,8 @@ def arriving(spark: SparkSession, path: str, schema: StructType, pace: Pace) ->
         # The file source takes folders and patterns only, so the file becomes a pattern of one.
         folder, _, name = source.rpartition("/")
         source = f"{folder}/{{{name}}}"
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", pace.max_files).parquet(source)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", pace.max_files)
+    return reader.parquet(source)
 
 
 def start(
@@ -86,13 +87,14 @@ def start(
 
 
 def remember(stream: DataFrame, key: list[str], *figures: Column) -> DataFrame:
-    """Aggregate a stream by ``key``, marking the groups that no earlier batch brought as ``is_new``.
+    """Aggregate a stream by ``key``; ``is_new`` marks the groups that no earlier batch brought.
 
     This does the work of ``dropDuplicates``, but copies collapse before the shuffle, so a flood of
     them does not land on one task. In a stream, the current timestamp is that of the batch.
     """
     is_new = (F.min("_batch_time") == F.max("_batch_time")).alias("is_new")
-    return stream.withColumn("_batch_time", F.current_timestamp()).groupBy(key).agg(is_new, *figures)
+    timed = stream.withColumn("_batch_time", F.current_timestamp())
+    return timed.groupBy(key).agg(is_new, *figures)
 
 
 def settle(spark: SparkSession, batch: DataFrame) -> DataFrame:

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -35,6 +37,12 @@ def assert_same_rows(
         assert _same(got_row, wanted_row), f"{got_row} instead of {wanted_row}"
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def _in_order(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
     """Rows sorted by their exact cells first, so that noise in a double cannot reorder them."""
 

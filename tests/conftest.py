@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -12,12 +13,28 @@ from pyspark.sql import SparkSession
 from lakegauge.session import build_session
 from lakegauge.sources.scratch import scratch_scope
 from lakegauge.sources.store import Store
+from tests.event_log import event_log_settings
 from tests.odd_warehouse import write_odd_warehouse
 from tests.tables import LARGE_PLANS, settings
 
+# Thousands of tiny jobs never repay the JVM's optimising compiler.
+SHORT_RUNS = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
+}
+
+
+@pytest.fixture(scope="session")
+def event_log_dir(tmp_path_factory: pytest.TempPathFactory) -> Path:
+    return tmp_path_factory.mktemp("events")
+
 
 @pytest.fixture(scope="session")
-def session(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
+def session(
+    tmp_path_factory: pytest.TempPathFactory, event_log_dir: Path
+) -> Iterator[SparkSession]:
     """A session in a zone with daylight saving, so that any dependence on the zone shows."""
     spark = build_session(
         "local[*]",
@@ -26,6 +43,8 @@ def session(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
+            **SHORT_RUNS,
+            **event_log_settings(event_log_dir),
         },
     )
     spark.sparkContext.setLogLevel("ERROR")
@@ -44,6 +63,14 @@ def store(spark: SparkSession, tmp_path: Path) -> Store:
     return Store(spark, str(tmp_path / "results"))
 
 
+@pytest.fixture
+def database(spark: SparkSession) -> str:
+    """The name of a new database in the session's catalog."""
+    name = f"project_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {name}")
+    return name
+
+
 @pytest.fixture
 def large_plans(spark: SparkSession) -> Iterator[None]:
     """Make small inputs take the paths of large ones: salted joins and many slices."""

@@ -29,7 +29,8 @@ TABLES = [
     ("shared", "gone"),
     ("lone", "only_d"),
 ]
-NUMBER_TEXTS = ["0", "7", "007", "1709251200999", "9" * 15, "9" * 19, "-1", "1.2E7", "", " 5", "5\n", "５"]
+NUMBER_TEXTS = ["0", "7", "007", "1709251200999", "9" * 15, "9" * 19]
+NUMBER_TEXTS += ["-1", "1.2E7", "", " 5", "5\n", "５"]
 COLUMN_LISTS = [
     "struct columns { i64 id, decimal(10,2) fee}",
     "struct columns { i32 id, string id, map<string,struct<n:i32, amt:decimal(18,4)>> fee}",
@@ -149,7 +150,8 @@ def _metadata(random: Random) -> list[tuple]:
 
 
 def _counts(random: Random) -> list[tuple]:
-    habits = [[7], [0], [2**62 + 1], [100, 100, 100, 50, 49, 150, 151], [-5, 5], [7, -(2**31), 2**40]]
+    habits = [[7], [0], [2**62 + 1], [100, 100, 100, 50, 49, 150, 151]]
+    habits += [[-5, 5], [7, -(2**31), 2**40]]
     habit = {table: habits[n % len(habits)] for n, table in enumerate(TABLES)}
     return [
         (*table, *_pick(random, habit[table], [0, 7, 100, -1], [0, 21, 22, 2**40, -1]), day)
@@ -217,7 +219,8 @@ def _checkups(random: Random) -> list[tuple]:
 
 def _corps(random: Random) -> list[tuple]:
     founded = [None, "", " ", "2024-02-29", "2023-02-29", "2024-3-1", "2024/03/01", "0000-01-01"]
-    founded += ["0001-01-01", "1582-10-10", "9999-12-31", "2024-03-01 ", "2024-03-01\n", "２０２４-03-01"]
+    founded += ["0001-01-01", "1582-10-10", "9999-12-31"]
+    founded += ["2024-03-01 ", "2024-03-01\n", "２０２４-03-01"]
     rows = [
         (*_pick(random, range(20), NAMES, KEYS), None, "", random.choice(founded), None, 1)
         for _ in range(60)

@@ -44,8 +44,18 @@ def write_table(path: Path, fields: StructType, rows: Rows) -> None:
     pq.write_table(pa.Table.from_pylist(_as_dicts(fields, rows), to_arrow_schema(fields)), path)
 
 
+def data_files(folder: str | Path) -> set[Path]:
+    """The Parquet files below a folder. Every write gives its files new names."""
+    return set(Path(folder).rglob("*.parquet"))
+
+
+def stop(*_args: object, **_options: object) -> None:
+    """Stands in for a step during which the process is stopped."""
+    raise InterruptedError("stopped")
+
+
 def record(record_id: int, key: str | None, day: int = 1, hour: int | None = 0, **values) -> dict:
-    """A made-up staged person record, loaded on a day of March and changed at an hour of the 1st."""
+    """A made-up staged record, loaded on a day of March and changed at an hour of the 1st."""
     return {
         "record_id": record_id,
         "jmsfzh": key,
@@ -63,14 +73,17 @@ def person(key: str | None, oneid: str, **values) -> dict:
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in values}
+    before = {name: spark.conf.get(name, None) for name in values}
     for name, value in values.items():
         spark.conf.set(name, value)
     try:
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def _as_dicts(fields: StructType, rows: Rows) -> list[dict]:
