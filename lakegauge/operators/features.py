@@ -19,6 +19,7 @@ from lakegauge.functions.cells import add_up, column, finite, is_filled
 from lakegauge.functions.dates import format_date, parse_date
 from lakegauge.functions.features import bin_number, cuts_reached, rescaled
 from lakegauge.operators.ordering import exact_medians
+from lakegauge.operators.sizing import for_sketching
 from lakegauge.operators.weights import fit_weights, weighted_index
 
 Cuts = Sequence[float]
@@ -137,7 +138,8 @@ def quantile_bins(rows: DataFrame, features: Sequence[str], bins: int = 10) -> D
     fractions = [step / bins for step in range(1, bins)]
     # Fetched once, as a second estimate could cut elsewhere.
     estimates = [F.percentile_approx(finite(column(n)), fractions, CUT_ACCURACY) for n in features]
-    fitted = {name: cuts for name, cuts in zip(features, rows.agg(*estimates).first()) if cuts}
+    estimated = for_sketching(rows).agg(*estimates).first()
+    fitted = {name: cuts for name, cuts in zip(features, estimated) if cuts}
     by_feature = F.create_map(*(F.lit(part) for entry in fitted.items() for part in entry))
     by_feature = by_feature.cast("map<string,array<double>>")
     cuts, number = by_feature[F.col("feature_name")], F.col("bin_no")

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from lakegauge.functions.cells import is_filled
 from lakegauge.functions.identifiers import USABLE_VERDICTS, key_verdict, tidy_key
-from lakegauge.operators.joins import is_small, lookup_join, pairing_join
+from lakegauge.operators.joins import lookup_join, pairing_join
 from lakegauge.operators.ordering import number_rows, runs, so_far
+from lakegauge.operators.sizing import is_small
 from lakegauge.schemas import DATE, PERSON_ATTRIBUTES, PERSON_COLUMNS, PERSON_KEY
 
 # Ids are counted in decimals of 38 digits, which leaves room after any id of up to 37.
@@ -43,9 +44,13 @@ def newest_snapshot(master: DataFrame) -> DataFrame:
 def latest_records(
     staging: DataFrame, columns: Sequence[str] = PERSON_ATTRIBUTES, per: Sequence[str] = ()
 ) -> DataFrame:
-    """The ``columns`` of each key's latest record, as the struct ``staged``."""
-    latest = F.max_by(F.struct(*columns), recency()).alias("staged")
-    return staging.where(has_key()).groupBy(PERSON_KEY, *per).agg(latest)
+    """The ``columns`` of each key's latest record, as the struct ``staged``.
+
+    In a feed without times or record numbers the values break the tie, so that reruns agree.
+    """
+    record = F.struct(recency(), F.struct(*columns).alias("staged")).alias("record")
+    records = staging.where(has_key()).select(PERSON_KEY, *per, record)
+    return records.groupBy(PERSON_KEY, *per).agg(F.max("record")["staged"].alias("staged"))
 
 
 def overlaid() -> list[Column]:

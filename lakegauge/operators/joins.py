@@ -1,28 +1,33 @@
-"""Joins that stay balanced when one key holds much of a table."""
+"""Joins that stay balanced when one key holds much of a table.
+
+Unless a side is small, a sketch finds the hot keys and each gets salts in proportion to its share.
+Which keys the sketch finds affects only the balance of a join, never its result.
+"""
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakegauge.functions.cells import column
+from lakegauge.operators.sizing import for_sketching, is_small, reducer_count
 from lakegauge.schemas import DATE
 
-# A key is hot from this share of the rows on, so there are never more than 1 / HOT_SHARE of them.
-HOT_SHARE = 0.005
+# A hot key is cut into pieces of which about this many make up one reducer's fair share.
+PIECES_PER_REDUCER = 4
+
+# Keys below this share of the rows are not worth tracking, which bounds the sketch.
+LEAST_HOT_SHARE = 0.0005
 
 SALT = "_salt"
 PART = "_part"
 FOUND = "_found"
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the frame's size is within the session's broadcast limit."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
 def join_daily(rows: DataFrame, daily: DataFrame) -> DataFrame:
     """Attach figures with one row per date. The calendar bounds them, so they are broadcast."""
     return rows.join(F.broadcast(daily), DATE)
@@ -37,22 +42,18 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows``, in which a key may be very frequent, to a lookup with few rows per key.
 
-    If either side is small, this is a plain join. Otherwise a sketch finds the hot keys, their
-    rows are spread over all reducers, and only their lookup rows are repeated to meet them. The
-    salt is the number of the input partition: unlike a random number it is the same when a task
-    is retried, and unlike a hash of the row it also splits exact copies.
-
-    Where ``rows`` are costly to compute, name the ``source`` table that they come from. The sketch
-    then reads only that table's key columns. The result is the same whichever keys it finds.
+    The rows of hot keys, null included, are spread out, and only their lookup rows are repeated.
+    Where ``rows`` are costly to compute, name the ``source`` table that they come from: the sketch
+    then reads just that table's key columns.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined as {how!r}")
     source = rows if source is None else source
-    key_hash = F.xxhash64(*keys)
-    hot = [] if is_small(source) or is_small(lookup) else hot_values(source, key_hash)
-    if not hot:
+    is_light = is_small(source) or is_small(lookup)
+    salts = None if is_light else salt_counts(source, F.xxhash64(*keys))
+    if salts is None:
         return rows.join(lookup, list(keys), how)
-    spread, repeated = _salt(rows, lookup, key_hash.isin(hot), SALT)
+    spread, repeated = _spread(rows, salts, SALT), _repeat(lookup, salts, SALT)
     return spread.join(repeated, [*keys, SALT], how).drop(SALT)
 
 
@@ -62,32 +63,46 @@ def pairing_join(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
     The partners of a hot key are dealt into parts, and its rows are repeated once per part. Such a
     key is known to have partners, so a repeat that meets an empty part is no unmatched row.
     """
-    hot = [] if is_small(partners) else hot_values(partners, F.col(key))
-    if not hot:
+    parts = None if is_small(partners) else salt_counts(partners, F.col(key))
+    if parts is None:
         return lookup_join(rows, partners, [key])
-    is_hot = F.isnotnull(key) & F.col(key).isin(hot)
-    dealt, repeated = _salt(partners.withColumn(FOUND, F.lit(True)), rows, is_hot, PART)
-    paired = lookup_join(repeated, dealt, [key, PART])
-    return paired.where(F.isnotnull(FOUND) | ~is_hot).drop(FOUND, PART)
-
-
-def hot_values(rows: DataFrame, value: Column) -> list:
-    """The non-null values that hold at least ``HOT_SHARE`` of the rows."""
-    frequent, row_cnt = (
-        rows.select(value.alias("value"))
-        .agg(F.expr(f"approx_top_k(value, {int(1 / HOT_SHARE)})"), F.count("*"))
+    dealt = _spread(partners, parts, PART).withColumn(FOUND, F.lit(True))
+    paired = lookup_join(_repeat(rows, parts, PART), dealt, [key, PART])
+    return paired.where(F.isnotnull(FOUND) | (parts == 1)).drop(FOUND, PART)
+
+
+def salt_counts(rows: DataFrame, key: Column) -> Column | None:
+    """Into how many pieces to cut each value of ``key``; None if no value is hot."""
+    pieces = PIECES_PER_REDUCER * reducer_count(rows)
+    by_count = defaultdict(list)
+    for value, share in _frequent(rows, key, max(1 / pieces, LEAST_HOT_SHARE)).items():
+        # Rounded up to a power of two, so that a few set lookups cover all the hot values.
+        by_count[2 ** math.ceil(math.log2(max(share * pieces, 2)))].append(value)
+    counts = [F.when(key.isin(values), count) for count, values in by_count.items()]
+    return F.coalesce(*counts, F.lit(1)) if counts else None
+
+
+def _frequent(rows: DataFrame, key: Column, least_share: float) -> dict[object, float]:
+    """The non-null values that hold at least that share of the rows, with their shares."""
+    places = math.ceil(1 / least_share)
+    top, row_cnt = (
+        for_sketching(rows.select(key.alias("value")))
+        .agg(F.expr(f"approx_top_k(value, {places}, {8 * places})"), F.count("*"))
         .first()
     )
-    return [item for item, count in frequent if item is not None and count >= HOT_SHARE * row_cnt]
-
-
-def _salt(
-    spread: DataFrame, repeated: DataFrame, is_hot: Column, name: str
-) -> tuple[DataFrame, DataFrame]:
-    """Give each hot row of one side one of the salts, and each hot row of the other all of them."""
-    reducers = int(spread.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(is_hot, reducers).otherwise(1)
-    return (
-        spread.withColumn(name, F.spark_partition_id() % salts),
-        repeated.withColumn(name, F.explode(F.sequence(F.lit(0), salts - 1))),
-    )
+    shares = {value: count / row_cnt for value, count in top if value is not None}
+    return {value: share for value, share in shares.items() if share >= least_share}
+
+
+def _spread(rows: DataFrame, salts: Column, name: str) -> DataFrame:
+    """Give each row one of its key's salts: unlike a random one, the same when a task is retried.
+
+    The row's own values spread different rows, and the number of its partition spreads copies.
+    """
+    exact = [column(cell) for cell, kind in rows.dtypes if kind in ("string", "int", "bigint")]
+    return rows.withColumn(name, F.pmod(F.hash(F.spark_partition_id(), *exact), salts))
+
+
+def _repeat(rows: DataFrame, salts: Column, name: str) -> DataFrame:
+    """Repeat each row for every one of its key's salts."""
+    return rows.withColumn(name, F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -88,18 +88,17 @@ def near_duplicate_keys(staging: DataFrame, master: DataFrame) -> DataFrame:
     equi-join finds all the pairs and nothing else. Only the positions of a segment are tried
     without which the key has a partner at all, and most keys have none.
     """
-    whole = F.length(PERSON_KEY) == KEY_LENGTH
-    staged = staging.where(whole).select(F.col(PERSON_KEY).alias("new_key"), "xm")
-    known = master.where(whole).select(F.col(PERSON_KEY).alias("known_key"), "xm")
-    known_keys = known.select("known_key").distinct()
-    new_keys = staged.select("new_key").distinct()
-    new_keys = new_keys.join(known_keys, F.col("new_key") == F.col("known_key"), "left_anti")
-    new_cuts, known_cuts = _segments_cut_out(new_keys), _segments_cut_out(known_keys)
-    pairs = materialize(
-        _positions_cut_out(new_cuts, known_cuts)
-        .join(_positions_cut_out(known_cuts, new_cuts), ["differs_at", "rest"])
-        .select("new_key", "known_key", "differs_at")
+    staged, known = (
+        rows.where(F.length(PERSON_KEY) == KEY_LENGTH).select(F.col(PERSON_KEY).alias(name), "xm")
+        for name, rows in (("new_key", staging), ("known_key", master))
     )
+    keys = materialize(
+        staged.select(F.col("new_key").alias("key"), F.lit(False).alias("is_known"))
+        .union(known.select("known_key", F.lit(True)))
+        .groupBy("key")
+        .agg(F.bool_or("is_known").alias("is_known"))
+    )
+    pairs = materialize(_one_character_apart(keys))
     new_names, known_names = (s.where(is_filled(F.col("xm"))).distinct() for s in (staged, known))
     namesakes = (
         lookup_join(new_names, pairs, ["new_key"], "inner", source=staged)
@@ -157,26 +156,29 @@ def phone_chains(staging: DataFrame) -> DataFrame:
     )
 
 
-def _without(key: str, start: Column, length: int) -> Column:
-    return F.concat(F.left(key, start - 1), F.substr(key, start + length))
-
-
-def _segments_cut_out(keys: DataFrame) -> DataFrame:
-    """Each key once per segment, with the ``rest`` that is left without that segment."""
-    (key,) = keys.columns
-    starts = F.explode(F.lit(list(range(1, KEY_LENGTH, SEGMENT_LENGTH))))
-    rest = _without(key, F.col("start"), SEGMENT_LENGTH)
-    return keys.withColumn("start", starts).withColumn("rest", rest)
+def _one_character_apart(keys: DataFrame) -> DataFrame:
+    """Pair the different keys that are not known with the known ones that differ at one place."""
+    start = F.col("start")
+    segments = keys.withColumn("start", F.explode(F.lit([*range(1, KEY_LENGTH, SEGMENT_LENGTH)])))
+    # Two hashes that collide only let more keys on to the exact comparison.
+    segments = segments.withColumn("outside", F.xxhash64(start, _without(start, SEGMENT_LENGTH)))
+    mixed = (
+        segments.groupBy("outside")
+        .agg((F.bool_or("is_known") & ~F.bool_and("is_known")).alias("is_mixed"))
+        .where("is_mixed")
+    )
+    cuts = (
+        lookup_join(segments, mixed, ["outside"], "left_semi")
+        .withColumn("differs_at", F.explode(F.sequence(start, start + SEGMENT_LENGTH - 1)))
+        .select("key", "is_known", "differs_at", _without(F.col("differs_at"), 1).alias("rest"))
+    )
+    new = cuts.where("not is_known").withColumnRenamed("key", "new_key")
+    known = cuts.where("is_known").withColumnRenamed("key", "known_key")
+    return new.join(known, ["differs_at", "rest"]).select("new_key", "known_key", "differs_at")
 
 
-def _positions_cut_out(cuts: DataFrame, other_cuts: DataFrame) -> DataFrame:
-    """For the cuts that the other side has too, the ``rest`` without each single position."""
-    key, start = cuts.columns[0], F.col("start")
-    return (
-        cuts.join(other_cuts, ["start", "rest"], "left_semi")
-        .select(key, F.explode(F.sequence(start, start + SEGMENT_LENGTH - 1)).alias("differs_at"))
-        .withColumn("rest", _without(key, F.col("differs_at"), 1))
-    )
+def _without(start: Column, length: int) -> Column:
+    return F.concat(F.left("key", start - 1), F.substr("key", start + length))
 
 
 def _tag(position: int) -> str:

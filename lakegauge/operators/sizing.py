@@ -1,0 +1,29 @@
+"""What an operator needs to know about the size of its input and of the cluster."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+MAX_PARTIAL_SKETCHES = 8192
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the frame's size is within the session's broadcast limit."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+
+
+def reducer_count(rows: DataFrame) -> int:
+    """How many partitions a shuffle of the frame starts with."""
+    settings = rows.sparkSession.conf
+    adaptive = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or settings.get("spark.sql.shuffle.partitions"))
+
+
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """The same rows in no more than ``MAX_PARTIAL_SKETCHES`` tasks, without a shuffle.
+
+    Each task builds a sketch and a single one merges them, so their number must not grow with the
+    table. A table with fewer partitions keeps them.
+    """
+    return rows.coalesce(MAX_PARTIAL_SKETCHES)

@@ -1,4 +1,4 @@
-"""Estimates from mergeable summaries of fixed size. No rows are shuffled, so skew cannot hurt."""
+"""Estimates from mergeable summaries of fixed size. They merge cheaply, however skewed the rows."""
 
 from __future__ import annotations
 
@@ -16,6 +16,7 @@ from lakegauge.operators.features import finite_values
 from lakegauge.operators.joins import join_daily
 from lakegauge.operators.ordering import so_far
 from lakegauge.operators.profile import for_each_column
+from lakegauge.operators.sizing import for_sketching
 from lakegauge.schemas import DATE, PERSON_KEY, SCORE_COLUMNS, TABLE_DAY
 
 # A HyperLogLog sketch of 2^bits buckets has a standard error of 1.04 / sqrt(2^bits).
@@ -33,11 +34,13 @@ def estimate_profile(table: DataFrame, count_nan: bool = False) -> DataFrame:
     hashed = table.selectExpr(
         f"{fingerprint(table.schema)} AS hash", f"{blank_cells(table.schema, count_nan)} AS blanks"
     )
-    return hashed.agg(
+    counts = for_sketching(hashed).agg(
         F.count("*").alias("row_cnt"),
         F.zeroifnull(F.sum("blanks")).alias("null_cnt"),
         _estimate(F.hll_sketch_agg("hash", ROW_SKETCH_BITS), F.count("*")).alias("distinct_est"),
-    ).withColumn("uniq_est", or_zero(distinct_ratio(F.col("distinct_est"), F.col("row_cnt"))))
+    )
+    uniqueness = distinct_ratio(F.col("distinct_est"), F.col("row_cnt"))
+    return counts.withColumn("uniq_est", or_zero(uniqueness))
 
 
 def estimate_cardinalities(table: DataFrame) -> DataFrame:
@@ -51,7 +54,7 @@ def estimate_cardinalities(table: DataFrame) -> DataFrame:
         sketch = f"hll_sketch_agg({cell}, {VALUE_SKETCH_BITS})"
         return {"filled_cnt": f"count({cell})", "sketch": sketch}
 
-    sketched = for_each_column(table.selectExpr(*map(hashed, table.schema)), measure)
+    sketched = for_each_column(for_sketching(table.selectExpr(*map(hashed, table.schema))), measure)
     different = _estimate(F.col("sketch"), F.col("filled_cnt"))
     return sketched.select("column_name", "filled_cnt", different.alias("distinct_est"))
 
@@ -70,7 +73,7 @@ def frequent_values(table: DataFrame, columns: Sequence[str], share: float = 0.0
         return {"top": f"approx_top_k({cell}, {places}, {tracked})", "cell_cnt": f"count({cell})"}
 
     return (
-        for_each_column(table.select(*map(column, columns)), measure)
+        for_each_column(for_sketching(table.select(*map(column, columns))), measure)
         .select("column_name", F.inline("top").alias("frequent_value", "count_est"), "cell_cnt")
         .where(F.col("frequent_value").isNotNull())
         .where(F.try_divide("count_est", "cell_cnt") >= share)
@@ -80,7 +83,7 @@ def frequent_values(table: DataFrame, columns: Sequence[str], share: float = 0.0
 def daily_key_sketches(staging: DataFrame) -> DataFrame:
     """Summarise the people that each feed delivered on each day in at most 16 KB."""
     return (
-        staging.where(is_filled(F.col(PERSON_KEY)))
+        for_sketching(staging.where(is_filled(F.col(PERSON_KEY))))
         .groupBy("source_system", DATE)
         .agg(
             F.count("*").alias("row_cnt"),
@@ -113,7 +116,7 @@ def score_quantiles(scores: DataFrame, percentiles: Sequence[int] = PERCENTILES)
     fractions = [pct / 100 for pct in percentiles]
     scored = scores.select(*TABLE_DAY, *SCORE_COLUMNS).distinct()
     return (
-        finite_values(scored, SCORE_COLUMNS, "score_name", keep=[DATE])
+        for_sketching(finite_values(scored, SCORE_COLUMNS, "score_name", keep=[DATE]))
         .groupBy(DATE, "score_name")
         .agg(
             F.count("*").alias("value_cnt"),

@@ -7,7 +7,8 @@ WITH lines AS (
     FROM (${block_lines})
 ), blocks AS (
     SELECT project_name, statis_date, first_line, table_name, expected, list(prop_key) AS found,
-           count(*) FILTER (prop_key IS NULL OR NOT list_contains(expected, prop_key)) AS stray_lines,
+           count(*) FILTER (prop_key IS NULL OR NOT list_contains(expected, prop_key))
+               AS stray_lines,
            count(*) FILTER (list_contains(numeric_keys, prop_key)
                AND NOT regexp_full_match(prop_value, '[0-9]{1,18}')) AS bad_numbers
     FROM lines

@@ -4,7 +4,8 @@ WITH counted AS (
     WHERE statis_date = DATE '2024-02-29'
 ), claimed AS (
     SELECT project_name, table_name, max(try_cast(prop_value AS BIGINT))
-        FILTER (prop_key = 'numRows' AND regexp_full_match(prop_value, '[0-9]{1,18}')) AS claimed_rows
+        FILTER (prop_key = 'numRows' AND regexp_full_match(prop_value, '[0-9]{1,18}'))
+        AS claimed_rows
     FROM table_props
     GROUP BY ALL
 )

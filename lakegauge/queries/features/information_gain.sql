@@ -2,7 +2,8 @@ WITH cells AS (
     SELECT risk_class,
            unnest(['age', 'height_cm', 'weight_kg', 'systolic', 'glucose']) AS feature_name,
            unnest([age, height_cm, weight_kg, systolic, glucose]) AS x,
-           unnest([[18, 45, 65], [150, 170], [50, 80], [90, 120, 140], [3.9, 6.1, 7.8, 11.1]]) AS cuts
+           unnest([[18, 45, 65], [150, 170], [50, 80], [90, 120, 140],
+                   [3.9, 6.1, 7.8, 11.1]]) AS cuts
     FROM checkups_d
     WHERE risk_class <> ''
 ), shares AS (

@@ -23,7 +23,8 @@ WITH lists AS (
     WHERE NOT separates
     GROUP BY listed, entry_no
 ), split AS (
-    SELECT listed, list(entry ORDER BY entry_no) AS entries FROM entries WHERE entry <> '' GROUP BY 1
+    SELECT listed, list(entry ORDER BY entry_no) AS entries
+    FROM entries WHERE entry <> '' GROUP BY 1
 )
 SELECT lists.*,
        if(contains(listed, '{') AND contains(listed, '}'), coalesce(entries, []), NULL) AS entries

@@ -1,5 +1,5 @@
 [UNPACK({
-    column_name: any_value(alias(COLUMNS(*))),
+    column_name: regexp_extract(alias(count(COLUMNS(*))), '(\w+)\W+$', 1),
     row_cnt: count(*),
     null_cells: count(*) - count(COLUMNS(*)),
     empty_cells: count(if(COLUMNS(*)::VARCHAR = '', 1, NULL)),

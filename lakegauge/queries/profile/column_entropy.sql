@@ -1,5 +1,6 @@
 WITH names AS (
-    SELECT unnest(['jmsfzh', 'sjhm', 'cysjhm', 'xm', 'cyxm', 'hzhm', 'jkkh', 'jkdabh']) AS column_name
+    SELECT unnest(['jmsfzh', 'sjhm', 'cysjhm', 'xm', 'cyxm', 'hzhm', 'jkkh', 'jkdabh'])
+        AS column_name
 ), tallies AS (
     SELECT column_name, cell, count(*) AS cnt, cnt / sum(cnt) OVER (PARTITION BY column_name) AS p
     FROM person_staging

@@ -1,5 +1,6 @@
 SELECT * FROM (
-    SELECT DISTINCT project_name, table_name, statis_date, row_cnt, distinct_cnt, null_cnt, cols_cnt,
+    SELECT DISTINCT project_name, table_name, statis_date,
+        row_cnt, distinct_cnt, null_cnt, cols_cnt,
            [reason FOR reason IN [
                if(row_cnt < 0 OR distinct_cnt < 0 OR null_cnt < 0, 'negative', NULL),
                if(distinct_cnt > row_cnt, 'distinct_over_rows', NULL),

@@ -1,7 +1,8 @@
 WITH daily AS (
     SELECT source_system, statis_date, count(*) AS row_cnt, count(DISTINCT whole) AS distinct_cnt,
            sum(len([cell FOR cell IN whole IF coalesce(cell, '') = '']))::BIGINT AS null_cnt
-    FROM (SELECT *, [jmsfzh, sjhm, cysjhm, xm, cyxm, hzhm, jkkh, jkdabh] AS whole FROM person_staging)
+    FROM (SELECT *, [jmsfzh, sjhm, cysjhm, xm, cyxm, hzhm, jkkh, jkdabh] AS whole
+          FROM person_staging)
     GROUP BY ALL
 )
 SELECT source_system, statis_date, row_cnt, distinct_cnt, null_cnt,
@@ -10,5 +11,6 @@ SELECT source_system, statis_date, row_cnt, distinct_cnt, null_cnt,
 FROM (
     SELECT *, avg(row_cnt) OVER recent AS mean_rows, stddev_pop(row_cnt) OVER recent AS stddev_rows
     FROM daily
-    WINDOW recent AS (PARTITION BY source_system ORDER BY statis_date RANGE INTERVAL 30 DAY PRECEDING)
+    WINDOW recent AS (PARTITION BY source_system ORDER BY statis_date
+                      RANGE INTERVAL 30 DAY PRECEDING)
 )

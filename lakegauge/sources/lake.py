@@ -9,6 +9,7 @@ from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakegauge.functions.cells import column, quoted
@@ -59,7 +60,7 @@ class Lake(ABC):
 
     @abstractmethod
     def table(self, project: str, name: str, schema: StructType | None = None) -> DataFrame:
-        """A table with the columns it has, or with those of ``schema``."""
+        """A table with the columns it has, or with those of ``schema``, null where it lacks one."""
 
     @abstractmethod
     def location(self, project: str, name: str) -> str | None:
@@ -115,6 +116,8 @@ class CatalogLake(Lake):
         rows = self.spark.table(quoted(project, name))
         if schema is None:
             return rows
+        present = {name.lower() for name in rows.columns}
+        rows = rows.withColumns({n: F.lit(None) for n in schema.names if n.lower() not in present})
         return rows.select([column(field.name).cast(field.dataType) for field in schema])
 
     def location(self, project: str, name: str) -> str | None:

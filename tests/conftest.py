@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterator
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
@@ -90,6 +91,15 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory, sample_dir: str) -> str:
+    """The sample warehouse's tables without any rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    for table in Path(sample_dir).glob("*.parquet"):
+        pq.write_table(pq.ParquetDataset(table).schema.empty_table(), folder / table.name)
+    return str(folder)
+
+
 @pytest.fixture(params=["sample", "odd"])
 def data_dir(request: pytest.FixtureRequest) -> str:
     """The sample warehouse under ordinary plans, and the odd one under those of large inputs."""

@@ -97,4 +97,5 @@ def _checkup(n: int) -> dict:
 
 def _corp(n: int) -> dict:
     n = _skewed(n, 1)
-    return {"corp_id": _skewed(n, 0), "corp_name": f"corp{n}", "rep_jmsfzh": f"{_skewed(n, 0):018d}"}
+    hot = _skewed(n, 0)
+    return {"corp_id": hot, "corp_name": f"corp{n}", "rep_jmsfzh": f"{hot:018d}"}

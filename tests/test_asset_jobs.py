@@ -96,7 +96,8 @@ def test_a_backfill_completes_only_the_missing_days(spark, store):
     backfill.backfill_scores(store, counts, meta, march(2), march(2))
     done = data_files(store.scores.path)
     scores = backfill.backfill_scores(store, counts, meta, last=march(3))
-    assert_same_rows(scores.select("statis_date", "stab_score"), [(march(d), 1.0) for d in (1, 2, 3)])
+    steady = [(march(day), 1.0) for day in (1, 2, 3)]
+    assert_same_rows(scores.select("statis_date", "stab_score"), steady)
     assert done < data_files(store.scores.path)
     backfill.backfill_scores(store, counts, meta, march(2), march(2), again=True)
     assert done.isdisjoint(data_files(store.scores.path))

@@ -5,13 +5,14 @@ from random import Random
 from statistics import median
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakegauge.operators.graphs import connected_components, follow_links
-from lakegauge.operators.joins import PART, SALT, lookup_join, pairing_join
+from lakegauge.operators.joins import PART, SALT, lookup_join, pairing_join, salt_counts
 from lakegauge.operators.ordering import exact_medians, number_rows, running_totals, runs
 from tests.by_hand import linked_groups
 from tests.compare import assert_same_rows, plan_of
-from tests.tables import frame
+from tests.tables import frame, settings
 
 pytestmark = pytest.mark.usefixtures("large_plans")
 
@@ -37,6 +38,15 @@ def test_a_join_with_hot_keys_on_both_sides_equals_a_plain_one(spark):
     assert_same_rows(paired, rows.join(partners, "key", "left"))
 
 
+@pytest.mark.parametrize(("reducers", "expected"), [(8, [16, 1, 1]), (5000, [8192, 128, 1])])
+def test_hot_keys_are_cut_according_to_their_share_and_the_cluster(spark, reducers, expected):
+    skewed = "CASE WHEN id % 3 = 0 THEN 0 WHEN id % 300 = 1 THEN 1 ELSE id END AS id"
+    with settings(spark, {"spark.sql.shuffle.partitions": str(reducers)}):
+        salts = salt_counts(spark.range(90_000).selectExpr(skewed), F.col("id"))
+        assert salt_counts(spark.range(90_000), F.col("id")) is None
+    assert [count for (count,) in spark.range(3).select(salts).collect()] == expected
+
+
 def test_a_lookup_is_never_the_preserved_side(spark):
     with pytest.raises(ValueError, match="full"):
         lookup_join(spark.range(1), spark.range(1), ["id"], "full")

@@ -59,7 +59,7 @@ def test_people_reach(spark, data_dir):
     estimates = profile.people_reach_approx(spark, data_dir).collect()
     assert sorted(found[:2] for found in estimates) == sorted(keys)
     for source, day, row_cnt, *estimated in estimates:
-        so_far = [(feed, key) for feed, loaded in keys if loaded <= day for key in keys[feed, loaded]]
+        so_far = [(feed, key) for feed, load in keys if load <= day for key in keys[feed, load]]
         people = [
             set(keys[source, day]),
             {key for feed, key in so_far if feed == source},

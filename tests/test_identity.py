@@ -9,7 +9,7 @@ from lakegauge.operators.identity import unknown_people
 from lakegauge.plans import identity as jobs
 from lakegauge.queries import identity as runs
 from lakegauge.schemas import PERSON_ATTRIBUTES, PERSON_COLUMNS, PERSON_MASTER, PERSON_STAGING
-from lakegauge.sources.lake import FolderLake
+from lakegauge.sources.lake import CatalogLake, FolderLake
 from lakegauge.sources.store import Store
 from lakegauge.sources.tables import DatedTable
 from tests.by_hand import is_real, linked_groups, newest_master, rows_of
@@ -60,6 +60,13 @@ def test_a_merge_updates_adds_keeps_and_rejects(store, lake_with):
     assert all(stored[name].metadata["comment"] for name in (*PERSON_COLUMNS, "oneid"))
 
 
+def test_a_catalog_table_of_bare_person_columns_can_be_merged(spark, store, database):
+    staged = [("11", "Ann"), ("11", "Bea"), ("11", None), ("22", "Cy")]
+    frame(spark, "JMSFZH string, xm string", staged).write.saveAsTable(f"{database}.person_staging")
+    merged = jobs.merge_identities(store, CatalogLake(spark), march(2), database)
+    assert_same_rows(merged.select("xm", "oneid"), [("Bea", "0"), ("Cy", "1")])
+
+
 def test_merging_the_same_records_again_adds_nobody(store, lake_with):
     lake = lake_with(LOADS)
     first = jobs.merge_identities(store, lake, march(5))

@@ -25,6 +25,7 @@ MEETING_HOT_GROUPS = [
     "identity_master_repair",
     "identity_phone_history",
     "identity_keyless_match",
+    "identity_near_duplicates",
     "identity_clusters",
     "phone_chains",
     "oneid_tagging",
@@ -34,8 +35,9 @@ MEETING_HOT_GROUPS = [
 ]
 
 # With these sizes, a few thousand rows count as too many for one task.
+TASKS = 16
 TINY_TASKS = {
-    "spark.sql.shuffle.partitions": "16",
+    "spark.sql.shuffle.partitions": str(TASKS),
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
 }
 
@@ -52,8 +54,10 @@ def skewed_dir(tmp_path_factory):
 def test_no_task_reads_a_whole_hot_group(spark, skewed_dir, event_log_dir, name):
     with settings(spark, TINY_TASKS), shuffle_reads(spark, event_log_dir) as stages:
         QUERIES[name](spark, skewed_dir).write.format("noop").mode("overwrite").save()
-    heaviest = max(max(tasks) for tasks in stages.values())
-    assert 0 < heaviest < ROWS / 4
+    assert any(map(sum, stages.values()))
+    for tasks in stages.values():
+        # Where a step multiplies the rows, even a fair share can exceed a hot group's size.
+        assert max(tasks) < max(ROWS / 4, 1.25 * sum(tasks) / TASKS)
 
 
 def test_dates_are_filtered_and_columns_pruned_at_the_scan(spark, sample_dir):

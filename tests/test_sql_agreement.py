@@ -1,14 +1,34 @@
 """Every ready-made run that SQL can state gives the rows that DuckDB gives."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lakegauge.queries import all_queries, sql_for
+from lakegauge.sources.scratch import scratch_scope
 from tests.compare import assert_matches_sql
+from tests.tables import LARGE_PLANS, settings
 
 STATED = {name: query for name, query in all_queries().items() if sql_for(query)}
+WAREHOUSES = {"sample": {}, "odd": LARGE_PLANS, "empty": {}}
+
+
+@pytest.fixture(scope="module", params=WAREHOUSES)
+def comparisons(request, session):
+    """The selected comparisons on one warehouse, run side by side as one leaves most cores idle."""
+    folder = request.getfixturevalue(f"{request.param}_dir")
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    names = [case["name"] for case in cases if case["comparisons"] == request.param]
+
+    def compare(query):
+        with scratch_scope(session):
+            assert_matches_sql(query(session, folder), sql_for(query), folder)
+
+    with settings(session, WAREHOUSES[request.param]), ThreadPoolExecutor(5) as pool:
+        yield {name: pool.submit(compare, STATED[name]) for name in names}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_result_matches_its_sql(spark, data_dir, name):
-    query = STATED[name]
-    assert_matches_sql(query(spark, data_dir), sql_for(query), data_dir)
+def test_result_matches_its_sql(comparisons, name):
+    comparisons[name].result()

@@ -43,17 +43,19 @@ def dealt(odd_dir, tmp_path):
 def stopped(monkeypatch):
     """Run a job until its second batch is stored, and return what it has stored by then."""
 
-    def run(start, sink=UpsertTable.upsert):
+    def run(start, kind=UpsertTable, method="upsert"):
+        sink = getattr(kind, method)
+
         def store_then_stop(table, rows, batch_id):
             sink(table, rows, batch_id)
             if batch_id == 1:
                 stop()
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
-            owner = BatchLog if sink is BatchLog.add else UpsertTable
-            patch.setattr(owner, sink.__name__, store_then_stop)
+        with monkeypatch.context() as patch:
+            patch.setattr(kind, method, store_then_stop)
             job = start()
-            job.finish()
+            with pytest.raises(StreamingQueryException, match="InterruptedError"):
+                job.finish()
         return job.read()
 
     return run
@@ -74,7 +76,8 @@ def test_the_live_master(spark, store, odd_dir, dealt, stopped):
     fresh = [row.oneid for row in people if row.prior_oneid is None]
     taken = {None, *(row["oneid"] for row in rows_of(odd_dir, "person_master"))}
     assert len(set(fresh) - taken) == len(fresh) > 0
-    keyless = [(row["record_id"],) for row in rows_of(odd_dir, "person_staging") if not row["jmsfzh"]]
+    staged = rows_of(odd_dir, "person_staging")
+    keyless = [(row["record_id"],) for row in staged if not row["jmsfzh"]]
     assert_same_rows(store.read("live_rejected_records").select("record_id"), keyless)
 
 
@@ -105,7 +108,7 @@ def test_the_live_scores(store, odd_dir, dealt, stopped):
     def start():
         return assets.track_scores(store, counts, meta, FILE_BY_FILE)
 
-    stopped(start, BatchLog.add)
+    stopped(start, BatchLog, "add")
     assert_matches_sql(start().finish(), sql_for(streams.stream_quality_scores), odd_dir)
 
 
