@@ -26,7 +26,8 @@ from lakegauge.functions.listing import (
     line_value,
 )
 from lakegauge.functions.scores import FREQUENCY_BY_SUFFIX, QUARTERLY, declared_frequency
-from lakegauge.operators.ordering import before, so_far
+from lakegauge.operators.ordering import before, last_before, so_far
+from lakegauge.operators.sizing import is_small
 from lakegauge.schemas import DATE, PROJECT, TABLE_DAY, TABLE_KEY
 
 LISTING = (PROJECT, DATE)
@@ -226,13 +227,16 @@ def _opening() -> Column:
 
 def _carried_openings(chunked: DataFrame) -> DataFrame:
     """For each chunk, the last opening line before it, from a summary of one row per chunk."""
-    earlier_chunks = before(Window.partitionBy(*LISTING).orderBy("chunk"))
-    return (
+    last_openings = (
         chunked.select(*CHUNK, _opening().alias("opening"))
         .groupBy(*CHUNK)
-        .agg(F.max("opening").alias("opening"))
-        .select(*CHUNK, F.last("opening", ignorenulls=True).over(earlier_chunks).alias("carried"))
+        .agg(F.max("opening").alias("carried"))
     )
+    if not is_small(chunked):
+        # With wide gaps between line numbers, even one listing's summary can be large.
+        return last_before(last_openings, LISTING, "chunk", "carried")
+    earlier = before(Window.partitionBy(*LISTING).orderBy("chunk"))
+    return last_openings.withColumn("carried", F.last("carried", ignorenulls=True).over(earlier))
 
 
 def _entry_count(key: str) -> Column:

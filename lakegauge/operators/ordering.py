@@ -64,6 +64,22 @@ def running_totals(
     )
 
 
+def last_before(rows: DataFrame, group_by: Sequence[str], order_by: str, value: str) -> DataFrame:
+    """Replace ``value`` by the last non-null one on an earlier row of the same group."""
+    sliced = _pin_slices(rows.repartitionByRange(*group_by, order_by))
+    piece = [*group_by, SLICE]
+    last = F.last(value, ignorenulls=True)
+    earlier_slices = before(Window.partitionBy(*group_by).orderBy(SLICE))
+    earlier_rows = before(Window.partitionBy(*piece).orderBy(order_by))
+    carried = (
+        sliced.groupBy(piece)
+        .agg(F.max_by(value, F.when(F.isnotnull(value), F.col(order_by))).alias(value))
+        .select(*piece, last.over(earlier_slices).alias("_carried"))
+    )
+    filled = F.coalesce(last.over(earlier_rows), "_carried")
+    return sliced.join(carried, piece).withColumn(value, filled).select(rows.columns)
+
+
 def exact_medians(rows: DataFrame, group_by: Sequence[str], value: str) -> DataFrame:
     """The exact ``median`` of each group's non-null values: the mean of the middle one or two."""
     tallies = rows.dropna(subset=[value]).groupBy(*group_by, value).agg(F.count("*").alias("cnt"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from lakegauge.functions.cells import column, is_floating, is_text, quoted, text_literal
-from lakegauge.functions.rows import blank_cells, grouping_form
+from lakegauge.functions.rows import blank_cells, row_key
 from lakegauge.functions.scores import or_zero
 from lakegauge.operators.joins import lookup_join
 from lakegauge.operators.ordering import so_far
@@ -53,16 +53,13 @@ def profile(table: DataFrame, by: Sequence[str] = (), count_nan: bool = False) -
     """``row_cnt``, ``distinct_cnt`` and ``null_cnt`` of a table, or of the rest of it per ``by``.
 
     All three come from one scan and one shuffle. Copies of a row collapse before that shuffle, and
-    long texts cross it as digests. With ``count_nan``, NaN is a blank too.
+    wide rows and long cells cross it as digests. With ``count_nan``, NaN is a blank too.
     """
     group = [quoted(name) for name in by]
     fields = [field for field in table.schema if field.name not in by]
-    # The cells go into one struct, since Spark cannot plan a shuffle on a thousand separate keys.
-    cells = ", ".join(f"{grouping_form(field)} AS c{n}" for n, field in enumerate(fields))
+    key, blanks = row_key(fields), blank_cells(fields, count_nan)
     return (
-        table.selectExpr(
-            *group, f"struct({cells}) AS _row", f"{blank_cells(fields, count_nan)} AS _blanks"
-        )
+        table.selectExpr(*group, f"{key} AS _row", f"{blanks} AS _blanks")
         .groupBy(*group, "_row")
         .agg(F.count("*").alias("_copies"), F.sum("_blanks").alias("_blanks"))
         .groupBy(*group)

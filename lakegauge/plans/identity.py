@@ -41,6 +41,7 @@ STAGING_TABLE = "person_staging"
 MASTER_TABLE = "person_master"
 REJECTED = schema(PERSON_RECORD, loaded_on=DAY, statis_date=DAY)
 DAYS_PER_STEP = 7
+NEXT_ID_NOTE = "next_id"
 
 
 def merge_identities(
@@ -64,7 +65,7 @@ def merge_identities(
     def merge() -> None:
         master, first_id = _starting_point(store, lake, project, before=day)
         merged = identity.merge_master(master, staging, day, first_id, promised, keep_unmatched)
-        stored.replace_dates(merged, also=[day])
+        _store_snapshot(stored, merged, day, first_id)
 
     rejected = _rejected(staging).withColumn(DATE, F.lit(day))
     with scratch_scope(store.spark):
@@ -139,22 +140,19 @@ def repair_identities(
     )
     status = F.when(F.col("reissued"), "reissued").otherwise("kept")
     snapshot = repaired.join(tracking, PERSON_KEY).withColumns(
-        {"prior_oneid": F.col("claimed_oneid"), "status": status}
-    )
-    mapping = master_care.id_mapping(master, repaired)
-    dated_mapping = schema(mapping.schema, statis_date=DAY)
-    results = {
-        store.master(project): snapshot,
-        store.dated(f"{project}_id_mapping", dated_mapping, tidy=False): mapping,
-        store.dated(f"{project}_keyless_people", PERSON_MASTER): master.where(~has_key()),
-    }
-    concurrently(
-        store.spark,
-        [
-            partial(table.replace_dates, rows.withColumn(DATE, F.lit(day)), [day])
-            for table, rows in results.items()
-        ],
+        {"prior_oneid": F.col("claimed_oneid"), "status": status, DATE: F.lit(day)}
     )
+
+    def keep(name: str, rows: DataFrame) -> None:
+        rows = rows.withColumn(DATE, F.lit(day))
+        store.dated(f"{project}_{name}", rows.schema).replace_dates(rows, also=[day])
+
+    writes = [
+        partial(_store_snapshot, store.master(project), snapshot, day, first_id),
+        partial(keep, "id_mapping", master_care.id_mapping(master, repaired)),
+        partial(keep, "keyless_people", master.where(~has_key()).select(PERSON_MASTER.names)),
+    ]
+    concurrently(store.spark, writes)
     return repaired
 
 
@@ -228,14 +226,29 @@ def _starting_point(
     """The newest snapshot, if need be ``before`` a date, and the first id above any ever issued.
 
     The stored snapshots that the job is ``redoing`` do not count, so that it issues the same ids.
+    Of the others only the newest is read; the rest have a note of how far their ids go.
     """
     stored, imported = store.master(project), _imported(lake, project)
     days = [day for day in stored.dates() if day not in redoing]
-    snapshots = _snapshots(imported, stored, days)
-    if before is not None:
-        snapshots = snapshots.where(F.col(DATE) < before)
-    issued = imported.select("oneid").union(stored.read_dates(days).select("oneid"))
-    master, first_id = concurrently(
-        store.spark, [partial(newest_snapshot, snapshots), partial(first_free_id, issued)]
-    )
-    return master, first_id
+
+    def newest() -> DataFrame:
+        if before is None:
+            return newest_snapshot(_snapshots(imported, stored, days[-1:]))
+        last_stored = [day for day in days if day < before][-1:]
+        earlier = imported.where(F.col(DATE) < before)
+        return newest_snapshot(_snapshots(earlier, stored, last_stored))
+
+    notes = [partial(_next_id, stored, day) for day in days]
+    master, *free = concurrently(store.spark, [newest, partial(first_free_id, imported), *notes])
+    return master, max(free)
+
+
+def _store_snapshot(stored: DatedTable, rows: DataFrame, day: date, first_id: int) -> None:
+    """Write a snapshot whose note also covers the ids of people who are no longer in it."""
+    stored.replace_dates(rows, also=[day])
+    if day in stored.dates():
+        _next_id(stored, day, at_least=first_id)
+
+
+def _next_id(stored: DatedTable, day: date, at_least: int = 0) -> int:
+    return stored.noted(day, NEXT_ID_NOTE, lambda: max(at_least, first_free_id(stored.read(day))))

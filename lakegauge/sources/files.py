@@ -15,6 +15,12 @@ def literal(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its file system and all its folders spelled out."""
+    system, resolved = _resolve(spark, path)
+    return system.makeQualified(resolved).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     system, resolved = _resolve(spark, path)
     return system.exists(resolved)

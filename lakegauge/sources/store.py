@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from lakegauge import schemas
 from lakegauge.functions.cells import quoted
 from lakegauge.schemas import BIGINT, DAY, DOUBLE, TEXT, schema
+from lakegauge.sources import files
 from lakegauge.sources.lake import DEFAULT_PROJECT, RESULT_PREFIX
 from lakegauge.sources.scratch import scratch_folder
 from lakegauge.sources.tables import DatedTable, ReplacedTable, open_table
@@ -32,7 +33,8 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str, database: str | None = None) -> None:
         self.spark = spark
-        self.root = str(root).rstrip("/")
+        # A catalog would look for a relative path in the database's folder instead.
+        self.root = files.absolute(spark, str(root)) if database else str(root).rstrip("/")
         self.database = database
         self.metadata = self.dated("table_meta", METADATA)
         self.counts = self.dated("table_counts", schemas.TABLE_COUNTS)

@@ -7,7 +7,7 @@ Spark's dynamic partition overwrite does.
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -144,6 +144,16 @@ class DatedTable(ParquetTable):
             others = self.read(day).where(F.col(PROJECT) != project)
             self.replace_dates(others.unionByName(self._conform(rows)), also=[day])
 
+    def noted(self, day: date, name: str, compute: Callable[[], int]) -> int:
+        """A figure about a stored date, computed once and kept until that date is replaced."""
+        folder = f"{self._partition(day)}/_{name}"
+        for note in files.children(self.spark, folder):
+            if note.isdigit():
+                return int(note)
+        figure = compute()
+        files.touch(self.spark, f"{folder}/{figure}")
+        return figure
+
     def _partition(self, day: date) -> str:
         return f"{self.path}/{DATE}={day.isoformat()}"
 

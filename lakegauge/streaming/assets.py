@@ -100,8 +100,7 @@ def track_scores(
         fresh = settle(spark, batch)
         if table.dates():
             # A late copy touches its pair again, although that has been scored already.
-            same_days = F.col(DATE).isin(days_in(fresh))
-            earlier = table.read().where(same_days & (F.col(BATCH) < batch_id))
+            earlier = table.read_dates(days_in(fresh)).where(F.col(BATCH) < batch_id)
             fresh = fresh.join(earlier, list(TABLE_DAY), "left_anti")
         table.add(fresh, batch_id)
 

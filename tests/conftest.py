@@ -18,12 +18,13 @@ from tests.event_log import event_log_settings
 from tests.odd_warehouse import write_odd_warehouse
 from tests.tables import LARGE_PLANS, settings
 
-# Thousands of tiny jobs never repay the JVM's optimising compiler.
+# The tests run thousands of tiny jobs, whose cost is mostly describing plans and writing checksums.
 SHORT_RUNS = {
     "spark.driver.memory": "4g",
-    "spark.driver.extraJavaOptions": (
-        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-    ),
+    "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
 
 

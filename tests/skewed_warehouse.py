@@ -49,7 +49,7 @@ def _table(n: int) -> tuple[str, str]:
 def _line(n: int) -> tuple:
     project, table = _table(n)
     n = _skewed(n, 1)
-    return project, LOAD_DAY, 100 * n, "owner:ann" if n % 5 else f"tableName:{table}"
+    return project, LOAD_DAY, 10_000 * n, "owner:ann" if n % 5 else f"tableName:{table}"
 
 
 def _scores(n: int) -> tuple:

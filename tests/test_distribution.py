@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from lakegauge.operators.graphs import connected_components, follow_links
 from lakegauge.operators.joins import PART, SALT, lookup_join, pairing_join, salt_counts
-from lakegauge.operators.ordering import exact_medians, number_rows, running_totals, runs
+from lakegauge.operators.ordering import (
+    exact_medians,
+    last_before,
+    number_rows,
+    running_totals,
+    runs,
+)
 from tests.by_hand import linked_groups
 from tests.compare import assert_same_rows, plan_of
 from tests.tables import frame, settings
@@ -72,6 +78,13 @@ def test_running_totals_carry_over_from_slice_to_slice(spark):
     assert_same_rows(totals.select("name", "n", "amount_so_far", "amount_total"), expected)
 
 
+def test_the_last_value_is_carried_across_slices_that_have_none(spark):
+    rows = [("hot", n, {3: "a", 290: "b"}.get(n)) for n in range(300)] + [("next", 0, "c")]
+    table = frame(spark, "name string, n int, value string", rows)
+    expected = [("hot", n, None if n <= 3 else "a" if n <= 290 else "b") for n in range(300)]
+    assert_same_rows(last_before(table, ["name"], "n", "value"), [*expected, ("next", 0, None)])
+
+
 def test_medians_are_exact(spark):
     random = Random(1)
     groups = {size: [float(random.randrange(50)) for _ in range(size)] for size in (1, 2, 7, 400)}

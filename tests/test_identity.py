@@ -91,6 +91,24 @@ def test_the_id_of_someone_who_dropped_out_is_not_issued_again(store, lake_with)
     assert ids_in(merged) == {"11": "0", "33": "2"}
 
 
+def test_an_id_that_a_rerun_withdrew_is_not_issued_again(store, lake_with):
+    jobs.merge_identities(store, lake_with([record(1, "11"), record(2, "22")]), march(1))
+    jobs.merge_identities(store, lake_with([record(1, "11")]), march(1))
+    merged = jobs.merge_identities(store, lake_with([record(3, "33")]), march(2))
+    assert ids_in(merged) == {"11": "0", "33": "2"}
+
+
+def test_a_merge_reads_no_snapshot_but_the_newest(store, lake_with):
+    jobs.merge_identities(store, lake_with([record(1, "11")]), march(1))
+    oldest = data_files(store.master().path)
+    jobs.merge_identities(store, lake_with([record(2, "22")]), march(2))
+    for path in oldest:
+        # Made-up damage: any attempt to read this file would fail.
+        path.write_text("unreadable")
+    merged = jobs.merge_identities(store, lake_with([record(3, "33")]), march(3))
+    assert ids_in(merged) == {"11": "0", "22": "1", "33": "2"}
+
+
 def test_a_stopped_merge_leaves_the_master_and_can_start_again(store, lake_with, monkeypatch):
     before = jobs.merge_identities(store, lake_with(LOADS[:2]), march(1)).collect()
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):

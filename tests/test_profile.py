@@ -9,20 +9,25 @@ from lakegauge.operators.sketches import estimate_cardinalities, estimate_profil
 from tests.compare import assert_same_rows
 from tests.tables import frame
 
-# A list of cells, how many of them differ, and how many are blank.
+# A list of cells, how many of them differ, and how many are blank. The broken text is made up.
 CELLS = [
     ("array('', ' ', NULL, NULL, 'a', 'A')", 5, 3),
     ("array(0D, -0D, double('nan'), -double('nan'), NULL)", 3, 1),
     ("array(repeat('a', 999), repeat('a', 999), repeat('a', 998) || 'b')", 2, 0),
     ("array(repeat('a', 999), sha2(repeat('a', 999), 256))", 2, 0),
     ("array('a' COLLATE UTF8_LCASE, 'A', 'a', '')", 3, 1),
+    ("array(string(X'FE'), string(X'FF'), string(X'FF'))", 2, 0),
     ("array(array(), array(NULL), array(1, NULL), array(NULL, 1), array(1), NULL)", 6, 1),
     ("array(array(array(0F), array()), array(array(-0F), array()), array(array(0F)))", 2, 0),
     ("array(named_struct('it\\'s.', 1), named_struct('it\\'s.', NULL), NULL)", 3, 1),
     ("array(map(1, 'a', 2, 'b'), map(2, 'b', 1, 'a'), map(1, 'b', 2, 'a'), map())", 3, 0),
     ("array(array(map(1, array(0D))), array(map(1, array(-0D))), array(NULL))", 2, 0),
     ("""array(parse_json('{"a":1,"b":2}'), parse_json('{"b":2,"a":1}'), parse_json('1'))""", 2, 0),
+    ("array(array_repeat(0D, 99), array_repeat(-0D, 99), array_repeat(1E-300, 99), NULL)", 3, 1),
     ("array(X'', X'00', X'00', NULL)", 3, 1),
+    ("array(unhex(repeat('FE', 999)), unhex(repeat('FE', 999)), unhex(repeat('FF', 999)))", 2, 0),
+    ("array(DATE '0001-01-01', DATE '0000-01-01', DATE '1582-10-10', DATE '1582-10-15')", 4, 0),
+    ("array(TIMESTAMP_NTZ '0001-01-01', TIMESTAMP_NTZ '0000-01-01')", 2, 0),
     ("array(timestamp_micros(1), timestamp_micros(2), timestamp_micros(2))", 2, 0),
 ]
 

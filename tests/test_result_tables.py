@@ -1,6 +1,6 @@
 """Result tables survive reruns and failed writes, and scratch space cleans up only after itself."""
 
-from pathlib import Path
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -78,7 +78,7 @@ def test_a_path_is_never_taken_for_a_pattern(spark, tmp_path):
 
 
 def test_tables_are_registered_with_partitions_and_comments(spark, tmp_path, database):
-    store = Store(spark, str(tmp_path / "it's here"), database)
+    store = Store(spark, os.path.relpath(tmp_path / "it's here"), database)
     for rows in (STORED[:1], STORED[1:]):
         store.dated("numbers", FIELDS).replace_dates(frame(spark, FIELDS, rows))
         store.replace("whole", frame(spark, FIELDS, rows))
@@ -136,4 +136,4 @@ def test_a_folder_that_was_there_before_is_never_removed(spark, tmp_path):
     own = files.OwnFolders(spark)
     own.claim(str(tmp_path))
     own.release(str(tmp_path))
-    assert Path(tmp_path).exists()
+    assert tmp_path.exists()
