@@ -83,7 +83,8 @@ def harvest(store: Store, args: Namespace) -> None:
     """Store each table's owner, width, files, bytes, times and declared frequency."""
     lines = _optional_table(store, args.listings, CATALOG_LINES)
     if lines is None:
-        assets.describe_project(store, _lake(store, args), args.run_date, args.project)
+        lake = _lake(store, args)
+        assets.describe_project(store, lake, args.run_date, args.project, args.exclude)
     else:
         assets.harvest_metadata(store, lines, args.run_date, args.project)
 
@@ -181,7 +182,7 @@ def follow_catalog(store: Store, args: Namespace) -> None:
 
 JOBS: dict[Job, Sequence[str]] = {
     daily: (*ONE_RUN, "--listings", "--history", "--exclude", "--export-to", "--again"),
-    harvest: (*ONE_RUN, "--listings"),
+    harvest: (*ONE_RUN, "--listings", "--exclude"),
     profile: (*ONE_RUN, "--exclude", "--count-nan", "--approximate"),
     score: (*ONE_RUN, "--all-projects", "--compat"),
     value: (*ONE_RUN, "--all-projects", "--compat"),
@@ -202,6 +203,7 @@ JOBS: dict[Job, Sequence[str]] = {
 
 
 def build_parser() -> ArgumentParser:
+    """One command per job, named after its function and described by its docstring."""
     parser = ArgumentParser(prog="lakegauge", description="Measure the tables of a data lake.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job, arguments in JOBS.items():

@@ -23,7 +23,7 @@ from lakegauge.functions.cells import add_up
 from lakegauge.functions.identifiers import real
 from lakegauge.operators.joins import lookup_join
 from lakegauge.operators.linkage import sole
-from lakegauge.schemas import DATE, PERSON_ATTRIBUTES, PERSON_COLUMNS, PERSON_KEY
+from lakegauge.schemas import DATE, PERSON_ATTRIBUTES, PERSON_KEY
 from lakegauge.sources.scratch import materialize
 
 NAME_COLUMNS = ("xm", "cyxm")

@@ -41,10 +41,12 @@ class FeatureScaler:
         return rows.withColumns(scaled | smooth)
 
     def save(self, store: Store, name: str) -> None:
+        """Store the scaler as a table of one row."""
         store.replaced(name, SAVED).replace(small_frame(store.spark, [asdict(self)], SAVED))
 
     @classmethod
     def load(cls, store: Store, name: str) -> FeatureScaler:
+        """The scaler last saved under this name."""
         saved = store.replaced(name, SAVED).read().first()
         if saved is None:
             raise FileNotFoundError(f"no scaler is saved at {store.path(name)}")

@@ -38,10 +38,12 @@ class ValueModel:
         return valued_scores(scores).select(*TABLE_KEY, *index_columns(F.lit(self.weights)), DATE)
 
     def save(self, store: Store, name: str) -> None:
+        """Store the weights and their period as a table of one row."""
         store.replaced(name, SAVED).replace(small_frame(store.spark, [asdict(self)], SAVED))
 
     @classmethod
     def load(cls, store: Store, name: str) -> ValueModel:
+        """The model last saved under this name."""
         saved = store.replaced(name, SAVED).read().first()
         if saved is None:
             raise FileNotFoundError(f"no value model is saved at {store.path(name)}")

@@ -19,8 +19,8 @@ from lakegauge.functions.cells import add_up, column, finite, is_filled
 from lakegauge.functions.dates import format_date, parse_date
 from lakegauge.functions.features import bin_number, cuts_reached, rescaled
 from lakegauge.operators.ordering import exact_medians
-from lakegauge.operators.sizing import for_sketching
 from lakegauge.operators.weights import fit_weights, weighted_index
+from lakegauge.sizing import for_sketching
 
 Cuts = Sequence[float]
 Range = tuple[float | None, float | None]

@@ -17,8 +17,8 @@ from lakegauge.functions.cells import is_filled
 from lakegauge.functions.identifiers import USABLE_VERDICTS, key_verdict, tidy_key
 from lakegauge.operators.joins import lookup_join, pairing_join
 from lakegauge.operators.ordering import number_rows, runs, so_far
-from lakegauge.operators.sizing import is_small
 from lakegauge.schemas import DATE, PERSON_ATTRIBUTES, PERSON_COLUMNS, PERSON_KEY
+from lakegauge.sizing import is_small
 
 # Ids are counted in decimals of 38 digits, which leaves room after any id of up to 37.
 MAX_ID_DIGITS = 37
@@ -28,6 +28,7 @@ HISTORY_COLUMNS = ("added_on", "last_seen")
 
 
 def has_key() -> Column:
+    """Rows whose national id is neither null nor empty."""
     return is_filled(F.col(PERSON_KEY))
 
 
@@ -37,8 +38,10 @@ def recency() -> Column:
 
 
 def newest_snapshot(master: DataFrame) -> DataFrame:
-    """The rows of the master's greatest date, which is fetched once so that every scan prunes."""
-    return master.where(F.col(DATE) == F.lit(master.agg(F.max(DATE)).first()[0]))
+    """The rows of the master's greatest date, or all of a master that has no dates."""
+    # Fetched once, so that every later scan is pruned by a constant.
+    newest = master.agg(F.max(DATE)).first()[0]
+    return master if newest is None else master.where(F.col(DATE) == newest)
 
 
 def latest_records(

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakegauge.functions.cells import column
-from lakegauge.operators.sizing import for_sketching, is_small, reducer_count
 from lakegauge.schemas import DATE
+from lakegauge.sizing import for_sketching, is_small, reducer_count
 
 # A hot key is cut into pieces of which about this many make up one reducer's fair share.
 PIECES_PER_REDUCER = 4

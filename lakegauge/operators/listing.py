@@ -27,12 +27,12 @@ from lakegauge.functions.listing import (
 )
 from lakegauge.functions.scores import FREQUENCY_BY_SUFFIX, QUARTERLY, declared_frequency
 from lakegauge.operators.ordering import before, last_before, so_far
-from lakegauge.operators.sizing import is_small
 from lakegauge.schemas import DATE, PROJECT, TABLE_DAY, TABLE_KEY
+from lakegauge.sizing import is_small
 
 LISTING = (PROJECT, DATE)
 CHUNK = (*LISTING, "chunk")
-LINES_PER_CHUNK = 8192
+LINES_PER_CHUNK = 1024
 HARVESTED_KEYS = (
     "owner",
     "partitioned",

@@ -18,10 +18,12 @@ SLICE = "_slice"
 
 
 def so_far(window: WindowSpec) -> WindowSpec:
+    """The window's rows up to and including the current one."""
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def before(window: WindowSpec) -> WindowSpec:
+    """The window's rows before the current one."""
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
 

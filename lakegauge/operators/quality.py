@@ -43,6 +43,7 @@ def trailing_days(series: tuple[str, ...], first: int, last: int) -> WindowSpec:
 
 
 def stab_score() -> Column:
+    """Stability, from ``stddev_rows`` and ``mean_rows``."""
     return stability(F.col("stddev_rows"), F.col("mean_rows")).alias("stab_score")
 
 
@@ -56,6 +57,7 @@ def ratio_columns() -> list[Column]:
 
 
 def time_score() -> Column:
+    """Timeliness, from the update age ``act_freq`` and the declared ``freq``."""
     return timeliness(observed_frequency(F.col("act_freq")), F.col("freq")).alias("time_score")
 
 

@@ -16,8 +16,8 @@ from lakegauge.operators.features import finite_values
 from lakegauge.operators.joins import join_daily
 from lakegauge.operators.ordering import so_far
 from lakegauge.operators.profile import for_each_column
-from lakegauge.operators.sizing import for_sketching
 from lakegauge.schemas import DATE, PERSON_KEY, SCORE_COLUMNS, TABLE_DAY
+from lakegauge.sizing import for_sketching
 
 # A HyperLogLog sketch of 2^bits buckets has a standard error of 1.04 / sqrt(2^bits).
 ROW_SKETCH_BITS = 16

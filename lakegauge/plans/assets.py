@@ -45,14 +45,19 @@ def harvest_metadata(
 
 
 def describe_project(
-    store: Store, lake: Lake, run_date: date | str, project: str = DEFAULT_PROJECT
+    store: Store,
+    lake: Lake,
+    run_date: date | str,
+    project: str = DEFAULT_PROJECT,
+    exclude: Sequence[str] = (),
 ) -> DataFrame:
     """Store a project's metadata as it is now: from its catalog, or failing that from storage."""
     day = as_day(run_date)
     with scratch_scope(store.spark):
         if isinstance(lake, CatalogLake):
-            return harvest_metadata(store, list_catalog(lake, project, day), day, project)
-        stored = file_inventory(lake, project).withColumnsRenamed(
+            lines = list_catalog(lake, project, day, exclude=exclude)
+            return harvest_metadata(store, lines, day, project)
+        stored = file_inventory(lake, project, exclude).withColumnsRenamed(
             {"num_files": "toal_num_files", "total_bytes": "total_fize_size"}
         )
         unknown = dict.fromkeys(("owner", "partitioned", "last_access_time"), F.lit(None))
@@ -68,11 +73,13 @@ def profile_project(
     exclude: Sequence[str] = (),
     count_nan: bool = False,
     approximate: bool = False,
+    progress: str | None = None,
 ) -> DataFrame:
     """Store the rows, different rows and blank cells of every table that a project has now.
 
     ``exclude`` holds shell-style patterns of tables to skip. With ``approximate``, different rows
-    are estimated and no table is shuffled.
+    are estimated and no table is shuffled. A ``progress`` folder keeps the counts of a large
+    project as they come, so that a stopped run need not count those tables again.
     """
     day = as_day(run_date)
     measure = partial(estimate_profile if approximate else profile, count_nan=count_nan)
@@ -85,7 +92,8 @@ def profile_project(
         return counts.withColumns({PROJECT: F.lit(project), DATE: F.lit(day)})
 
     with scratch_scope(store.spark):
-        counted = over_tables(store.spark, lake.table_names(project, exclude=exclude), count)
+        names = lake.table_names(project, exclude=exclude)
+        counted = over_tables(store.spark, names, count, progress)
         return _publish(store.counts, counted, day, project)
 
 

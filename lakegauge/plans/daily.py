@@ -73,10 +73,13 @@ def run_daily(
 
     def harvest() -> None:
         if lines is None:
-            assets.describe_project(store, lake, day, project)
+            assets.describe_project(store, lake, day, project, exclude)
         else:
             assets.harvest_metadata(store, lines, day, project)
 
+    def profile() -> None:
+        assets.profile_project(store, lake, day, project, exclude, progress=f"{attempt}/counted")
+
     def score() -> None:
         if history is None:
             assets.score_quality(store, day, project)
@@ -85,7 +88,6 @@ def run_daily(
             assets.score_quality(store, day, project, counts)
 
     # Neither of the first two stages reads the other's result, so they overlap.
-    profile = partial(assets.profile_project, store, lake, day, project, exclude)
     concurrently(store.spark, [partial(run, "harvest", harvest), partial(run, "profile", profile)])
     run("score", score)
     run("value", partial(assets.value_assets, store, day, project))

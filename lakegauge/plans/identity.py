@@ -23,6 +23,7 @@ from lakegauge.operators.linkage import tag_with_oneid
 from lakegauge.schemas import (
     DATE,
     DAY,
+    PERSON_COLUMNS,
     PERSON_KEY,
     PERSON_MASTER,
     PERSON_RECORD,
@@ -67,9 +68,8 @@ def merge_identities(
         merged = identity.merge_master(master, staging, day, first_id, promised, keep_unmatched)
         _store_snapshot(stored, merged, day, first_id)
 
-    rejected = _rejected(staging).withColumn(DATE, F.lit(day))
     with scratch_scope(store.spark):
-        set_aside = partial(quarantine(store, project).replace_dates, rejected, [day])
+        set_aside = partial(quarantine(store, project).replace_day, _rejected(staging), day)
         concurrently(store.spark, [merge, set_aside])
     return stored.read(day)
 
@@ -126,9 +126,12 @@ def repair_identities(
 ) -> DataFrame:
     """Repair the newest snapshot before ``run_date`` into that date's, and return what was done.
 
-    Also stores the mapping from old to final ids, and the rows without a key in a quarantine.
+    Also stores the mapping from old to final ids, and the rows without a key in a quarantine. A
+    date that already has a merge's snapshot is refused, since the merge would be lost.
     """
-    day = as_day(run_date)
+    day, stored = as_day(run_date), store.master(project)
+    if not stored.read(day).where(F.col("last_seen") == day).isEmpty():
+        raise ValueError(f"project {project} was merged on {day}; repair it into a later date")
     master, first_id = _starting_point(store, lake, project, before=day, redoing=[day])
     with scratch_scope(store.spark):
         repaired = master_care.repair_master(master, first_id)
@@ -140,17 +143,17 @@ def repair_identities(
     )
     status = F.when(F.col("reissued"), "reissued").otherwise("kept")
     snapshot = repaired.join(tracking, PERSON_KEY).withColumns(
-        {"prior_oneid": F.col("claimed_oneid"), "status": status, DATE: F.lit(day)}
+        {"prior_oneid": F.col("claimed_oneid"), "status": status}
     )
 
     def keep(name: str, rows: DataFrame) -> None:
-        rows = rows.withColumn(DATE, F.lit(day))
-        store.dated(f"{project}_{name}", rows.schema).replace_dates(rows, also=[day])
+        table = store.dated(f"{project}_{name}", schema(rows.schema, statis_date=DAY))
+        table.replace_day(rows, day)
 
     writes = [
-        partial(_store_snapshot, store.master(project), snapshot, day, first_id),
+        partial(_store_snapshot, stored, snapshot, day, first_id),
         partial(keep, "id_mapping", master_care.id_mapping(master, repaired)),
-        partial(keep, "keyless_people", master.where(~has_key()).select(PERSON_MASTER.names)),
+        partial(keep, "keyless_people", master.where(~has_key()).select(*PERSON_COLUMNS, "oneid")),
     ]
     concurrently(store.spark, writes)
     return repaired
@@ -212,7 +215,8 @@ def _imported(lake: Lake, project: str) -> DataFrame:
 
 
 def _snapshots(imported: DataFrame, stored: DatedTable, days: list[date]) -> DataFrame:
-    imported = imported.where(~F.col(DATE).isin(days))
+    if days:
+        imported = imported.where(~F.col(DATE).isin(days))
     return stored.read_dates(days).unionByName(imported, allowMissingColumns=True)
 
 
@@ -235,7 +239,7 @@ def _starting_point(
         if before is None:
             return newest_snapshot(_snapshots(imported, stored, days[-1:]))
         last_stored = [day for day in days if day < before][-1:]
-        earlier = imported.where(F.col(DATE) < before)
+        earlier = imported.where(F.isnull(DATE) | (F.col(DATE) < before))
         return newest_snapshot(_snapshots(earlier, stored, last_stored))
 
     notes = [partial(_next_id, stored, day) for day in days]
@@ -245,7 +249,7 @@ def _starting_point(
 
 def _store_snapshot(stored: DatedTable, rows: DataFrame, day: date, first_id: int) -> None:
     """Write a snapshot whose note also covers the ids of people who are no longer in it."""
-    stored.replace_dates(rows, also=[day])
+    stored.replace_day(rows, day)
     if day in stored.dates():
         _next_id(stored, day, at_least=first_id)
 

@@ -8,6 +8,7 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 HIDDEN_PREFIXES = (".", "_")
+COMPLETE_MARKER = "_SUCCESS"
 
 
 def literal(path: str) -> str:
@@ -50,6 +51,15 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(resolved)
 
 
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Note that a write has ended. Spark does so too, unless the cluster has switched that off."""
+    touch(spark, f"{folder}/{COMPLETE_MARKER}")
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    return exists(spark, f"{folder}/{COMPLETE_MARKER}")
+
+
 class OwnFolders:
     """Folders that this run brought into being. Only these can be removed again."""
 

@@ -82,7 +82,11 @@ def file_statistics(spark: SparkSession, locations: Mapping[str, str | None]) ->
 
 
 def list_catalog(
-    lake: CatalogLake, project: str, run_date: date | str, patterns: Sequence[str] = ("*",)
+    lake: CatalogLake,
+    project: str,
+    run_date: date | str,
+    patterns: Sequence[str] = ("*",),
+    exclude: Sequence[str] = (),
 ) -> DataFrame:
     """List a project's tables as the ``key:value`` lines that the metadata harvest reads.
 
@@ -100,7 +104,7 @@ def list_catalog(
         stored = file_statistics(lake.spark, {t["table_name"]: t["location"] for t in tables})
         return _lines(small_frame(lake.spark, tables, DESCRIBED).join(stored, "table_name", "left"))
 
-    lines = over_tables(lake.spark, lake.table_names(project, patterns), listing)
+    lines = over_tables(lake.spark, lake.table_names(project, patterns, exclude), listing)
     return lines.select(F.lit(project).alias(PROJECT), F.lit(as_day(run_date)).alias(DATE), "*")
 
 

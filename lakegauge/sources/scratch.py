@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,12 +65,22 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
 
 
 def over_tables(
-    spark: SparkSession, names: Sequence[str], build: Callable[[Sequence[str]], DataFrame]
+    spark: SparkSession,
+    names: Sequence[str],
+    build: Callable[[Sequence[str]], DataFrame],
+    progress: str | None = None,
 ) -> DataFrame:
-    """Run ``build`` over any number of tables, a few dozen at a time so that plans stay small."""
+    """Run ``build`` over any number of tables, a few dozen at a time so that plans stay small.
+
+    With a lasting ``progress`` folder, a second call skips the groups that the first one finished.
+    """
     if len(names) <= TABLES_PER_PLAN:
         return build(names)
-    folder = scratch_folder(spark)
-    for start in range(0, len(names), TABLES_PER_PLAN):
-        build(names[start : start + TABLES_PER_PLAN]).write.mode("append").parquet(folder)
-    return spark.read.parquet(files.literal(folder))
+    folder, parts = progress or scratch_folder(spark), []
+    for group in batched(names, TABLES_PER_PLAN):
+        part = f"{folder}/{hashlib.sha256(repr(group).encode()).hexdigest()}"
+        if not files.is_complete(spark, part):
+            build(group).write.parquet(part, "overwrite")
+            files.mark_complete(spark, part)
+        parts.append(files.literal(part))
+    return spark.read.parquet(*parts)

@@ -51,6 +51,7 @@ class Store:
         return self.dated(f"{project}_people", MASTER, tidy=False)
 
     def path(self, name: str) -> str:
+        """The folder of the table with this name."""
         return f"{self.root}/{RESULT_PREFIX}{name}"
 
     def read(self, name: str) -> DataFrame:

@@ -17,10 +17,10 @@ from pyspark.sql.types import StructField, StructType
 from lakegauge import schemas
 from lakegauge.functions.cells import column, quoted, text_literal
 from lakegauge.schemas import DATE, PROJECT
+from lakegauge.sizing import is_small
 from lakegauge.sources import files
 from lakegauge.sources.scratch import materialize, scratch_scope
 
-COMPLETE_MARKER = "_SUCCESS"
 BATCH = "batch_id"
 KEY_MARK = "upsert_key"
 
@@ -52,6 +52,16 @@ class ParquetTable:
         named = [column(f.name).alias(f.name, metadata=f.metadata) for f in self.schema]
         return rows.select(named).to(self.schema)
 
+    def _arrange(self, rows: DataFrame, *by: str) -> DataFrame:
+        """The rows as they are to be written, with those of equal ``by`` in few files."""
+        rows = self._conform(rows)
+        if not self.tidy:
+            return rows
+        if by and is_small(rows):
+            # Rebalancing would leave one task to write all the small files in turn.
+            return rows.repartition(self.spark.sparkContext.defaultParallelism, *by)
+        return rows.hint("rebalance", *by)
+
     def _scan(self, *folders: str, **options: str) -> DataFrame:
         reader = self.spark.read.schema(self.schema).options(**options)
         return reader.parquet(*map(files.literal, folders))
@@ -74,13 +84,12 @@ class ParquetTable:
         return f"{self.path}/{label}-{number:08d}"
 
     def _is_complete(self, label: str, number: int) -> bool:
-        return files.exists(self.spark, f"{self._subfolder(label, number)}/{COMPLETE_MARKER}")
+        return files.is_complete(self.spark, self._subfolder(label, number))
 
     def _write_subfolder(self, rows: DataFrame, label: str, number: int, mode: str) -> None:
         folder = self._subfolder(label, number)
-        rows = self._conform(rows)
-        (rows.hint("rebalance") if self.tidy else rows).write.parquet(folder, mode)
-        files.touch(self.spark, f"{folder}/{COMPLETE_MARKER}")
+        self._arrange(rows).write.parquet(folder, mode)
+        files.mark_complete(self.spark, folder)
 
 
 class DatedTable(ParquetTable):
@@ -114,13 +123,13 @@ class DatedTable(ParquetTable):
             return self._empty()
         return self._scan(*folders, basePath=self.path).selectExpr(*map(quoted, self.schema.names))
 
+    def replace_day(self, rows: DataFrame, day: date) -> None:
+        """Replace one date with ``rows``, which all get that date, even if there are none."""
+        self._write(self._arrange(rows.withColumn(DATE, F.lit(day))), also=[day])
+
     def replace_dates(self, rows: DataFrame, also: Collection[date] = ()) -> None:
         """Replace the dates present in ``rows``. Dates in ``also`` are emptied if they get none."""
-        before = {day: files.children(self.spark, self._partition(day)) for day in also}
-        self._write(rows)
-        for day, old_files in before.items():
-            if old_files and old_files == files.children(self.spark, self._partition(day)):
-                self._empty().drop(DATE).write.parquet(self._partition(day), "overwrite")
+        self._write(self._arrange(rows, DATE), also)
 
     def replace_groups(self, rows: DataFrame, group: str = PROJECT) -> None:
         """Replace only the pairs of date and ``group`` that are present in ``rows``."""
@@ -137,12 +146,12 @@ class DatedTable(ParquetTable):
     def replace_run(self, rows: DataFrame, day: date, project: str | None) -> None:
         """Store one day's result for a project, or without one for all the projects in ``rows``."""
         if day not in self.dates():
-            self.replace_dates(rows)
+            self.replace_day(rows, day)
         elif project is None:
             self.replace_groups(rows)
         else:
             others = self.read(day).where(F.col(PROJECT) != project)
-            self.replace_dates(others.unionByName(self._conform(rows)), also=[day])
+            self.replace_day(others.unionByName(self._conform(rows)), day)
 
     def noted(self, day: date, name: str, compute: Callable[[], int]) -> int:
         """A figure about a stored date, computed once and kept until that date is replaced."""
@@ -157,13 +166,15 @@ class DatedTable(ParquetTable):
     def _partition(self, day: date) -> str:
         return f"{self.path}/{DATE}={day.isoformat()}"
 
-    def _write(self, rows: DataFrame) -> None:
+    def _write(self, rows: DataFrame, also: Collection[date]) -> None:
         self.create()
-        rows = self._conform(rows)
-        writer = (rows.hint("rebalance", DATE) if self.tidy else rows).write
+        before = {day: files.children(self.spark, self._partition(day)) for day in also}
         # Set per write: the session default, static, would wipe every other date.
-        writer.option("partitionOverwriteMode", "dynamic")
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, "overwrite", list(self.partitioning))
+        for day, old_files in before.items():
+            if old_files and old_files == files.children(self.spark, self._partition(day)):
+                self._empty().drop(DATE).write.parquet(self._partition(day), "overwrite")
         if self.catalog_name:
             self.spark.catalog.recoverPartitions(self.catalog_name)
 
@@ -177,7 +188,8 @@ class BatchLog(DatedTable):
         super().__init__(spark, path, schemas.schema(fields, batch_id=schemas.BIGINT))
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
-        self._write(rows.withColumn(BATCH, F.lit(batch_id)))
+        """Store a batch's rows under their dates."""
+        self.replace_dates(rows.withColumn(BATCH, F.lit(batch_id)))
 
 
 class ReplacedTable(ParquetTable):
@@ -188,12 +200,14 @@ class ReplacedTable(ParquetTable):
     """
 
     def read(self) -> DataFrame:
+        """The newest complete version; empty before the first."""
         for version in reversed(self._numbers("version")):
             if self._is_complete("version", version):
                 return self._scan(self._subfolder("version", version))
         return self._empty()
 
     def replace(self, rows: DataFrame) -> None:
+        """Write a new version, and only then point the catalog to it."""
         version = max(self._numbers("version"), default=0) + 1
         self._write_subfolder(rows, "version", version, "error")
         if self.catalog_name:
@@ -288,7 +302,7 @@ def open_table(spark: SparkSession, path: str) -> DatedTable | ReplacedTable | U
     if any(part.startswith(f"{DATE}=") for part in parts):
         return DatedTable(spark, path, spark.read.parquet(files.literal(path)).schema)
     for part in reversed(parts):
-        if files.exists(spark, f"{path}/{part}/{COMPLETE_MARKER}"):
+        if files.is_complete(spark, f"{path}/{part}"):
             fields = spark.read.parquet(files.literal(f"{path}/{part}")).schema
             if key := [field.name for field in fields if field.metadata.get(KEY_MARK)]:
                 return UpsertTable(spark, path, fields, key)

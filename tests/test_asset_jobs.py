@@ -1,12 +1,22 @@
 """The daily chain and the jobs around it: what they store, and how they rerun and restart."""
 
 import math
+from functools import partial
 
 import pytest
 
 from lakegauge.plans import assets, backfill, incremental, upkeep
 from lakegauge.plans.daily import StageFailed, run_daily
-from lakegauge.schemas import BIGINT, DAY, PERSON_STAGING, TABLE_COUNTS, TABLE_META, TEXT, schema
+from lakegauge.schemas import (
+    BIGINT,
+    CATALOG_LINES,
+    DAY,
+    PERSON_STAGING,
+    TABLE_COUNTS,
+    TABLE_META,
+    TEXT,
+    schema,
+)
 from lakegauge.sources import scratch
 from lakegauge.sources.database import Database
 from lakegauge.sources.lake import FolderLake
@@ -64,6 +74,26 @@ def test_a_failed_stage_stops_the_chain_and_a_restart_does_only_the_rest(store,
     assert_same_rows(run_daily(store, lake, march(2), again=True), restarted)
 
 
+def test_a_restart_does_not_count_finished_tables_again(store, lake, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "TABLES_PER_PLAN", 1)
+    lines = [("default", march(2), n, f"tableName:{name}") for n, name in enumerate(["codes", "z"])]
+    listings = frame(store.spark, CATALOG_LINES, lines)
+    chain = partial(run_daily, store, lake, march(2), lines=listings)
+    # Made-up damage, first to the last table and then to one that has been counted.
+    (tmp_path / "lake" / "z.parquet").write_text("unreadable")
+    with pytest.raises(StageFailed, match="profile"):
+        chain()
+    write_table(tmp_path / "lake" / "z.parquet", PAIR, [])
+    (tmp_path / "lake" / "codes.parquet").write_text("unreadable")
+    assert_same_rows(chain().select("table_name", "row_cnt"), [("codes", 1), ("z", 0)])
+
+
+def test_an_excluded_table_is_opened_by_no_stage(store, lake, tmp_path):
+    # Made-up damage: any attempt to open this table would fail.
+    (tmp_path / "lake" / "tmp_broken.parquet").write_text("unreadable")
+    assert run_daily(store, lake, march(2), exclude=["tmp_*"]).count() == 2
+
+
 def test_jobs_fail_without_a_date(store, lake):
     for job in (run_daily, assets.profile_project, assets.describe_project):
         with pytest.raises(ValueError, match="date is required"):

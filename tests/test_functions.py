@@ -1,7 +1,7 @@
 """The column expressions, on hand-worked values. Identifiers here are made up for the tests."""
 
 import math
-from datetime import date, datetime
+from datetime import datetime
 
 import pytest
 from hypothesis import given, settings

@@ -3,18 +3,18 @@
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakegauge.operators import master_care
-from lakegauge.operators.identity import unknown_people
+from lakegauge.operators.identity import merge_master, unknown_people
 from lakegauge.plans import identity as jobs
 from lakegauge.queries import identity as runs
 from lakegauge.schemas import PERSON_ATTRIBUTES, PERSON_COLUMNS, PERSON_MASTER, PERSON_STAGING
 from lakegauge.sources.lake import CatalogLake, FolderLake
 from lakegauge.sources.store import Store
-from lakegauge.sources.tables import DatedTable
 from tests.by_hand import is_real, linked_groups, newest_master, rows_of
 from tests.compare import assert_same_rows, plan_of
-from tests.tables import data_files, frame, march, person, record, stop, write_table
+from tests.tables import data_files, frame, march, person, record, write_table
 
 MASTER = [person("11", "7", xm="Ann", sjhm="1"), person("22", "L-99"), person(None, "0041")]
 LOADS = [
@@ -60,11 +60,13 @@ def test_a_merge_updates_adds_keeps_and_rejects(store, lake_with):
     assert all(stored[name].metadata["comment"] for name in (*PERSON_COLUMNS, "oneid"))
 
 
-def test_a_catalog_table_of_bare_person_columns_can_be_merged(spark, store, database):
+def test_catalog_tables_without_dates_or_record_numbers_can_be_merged(spark, store, database):
     staged = [("11", "Ann"), ("11", "Bea"), ("11", None), ("22", "Cy")]
     frame(spark, "JMSFZH string, xm string", staged).write.saveAsTable(f"{database}.person_staging")
+    known = frame(spark, "jmsfzh string, oneid bigint", [("22", 7), ("33", 8)])
+    known.write.saveAsTable(f"{database}.person_master")
     merged = jobs.merge_identities(store, CatalogLake(spark), march(2), database)
-    assert_same_rows(merged.select("xm", "oneid"), [("Bea", "0"), ("Cy", "1")])
+    assert_same_rows(merged.select("xm", "oneid"), [("Bea", "9"), ("Cy", "7"), (None, "8")])
 
 
 def test_merging_the_same_records_again_adds_nobody(store, lake_with):
@@ -110,9 +112,13 @@ def test_a_merge_reads_no_snapshot_but_the_newest(store, lake_with):
 
 
 def test_a_stopped_merge_leaves_the_master_and_can_start_again(store, lake_with, monkeypatch):
+    def failing_while_written(*arguments):
+        name = F.when(F.col("jmsfzh") == "44", F.raise_error("lost midway")).otherwise(F.col("xm"))
+        return merge_master(*arguments).withColumn("xm", name)
+
     before = jobs.merge_identities(store, lake_with(LOADS[:2]), march(1)).collect()
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(DatedTable, "replace_dates", stop)
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="lost midway"):
+        patch.setattr(jobs.identity, "merge_master", failing_while_written)
         jobs.merge_identities(store, lake_with(LOADS), march(4))
     assert_same_rows(store.master().read(), before)
     assert len(ids_in(jobs.merge_identities(store, lake_with(LOADS), march(4)))) == 4
@@ -134,10 +140,12 @@ def test_a_replay_equals_daily_merges_also_when_restarted(spark, store, lake_wit
         assert_same_rows(jobs.quarantine(replayed).read(), jobs.quarantine(store).read())
 
 
-def test_a_backlog_from_before_a_stored_snapshot_is_refused(store, lake_with):
+def test_a_replay_or_repair_that_would_undo_a_merge_is_refused(store, lake_with):
     jobs.merge_identities(store, lake_with(LOADS[:1]), march(9))
     with pytest.raises(ValueError, match="later than 2024-03-01"):
         jobs.replay_identities(store, lake_with(LOADS))
+    with pytest.raises(ValueError, match="merged on 2024-03-09"):
+        jobs.repair_identities(store, lake_with(LOADS), march(9))
 
 
 def test_a_repair_stores_its_mapping_and_changes_nothing_the_second_time(store, lake_with):

@@ -68,7 +68,10 @@ def test_a_failed_write_leaves_the_previous_rows(spark, store, dated):
 
 
 def test_a_small_result_becomes_one_file(spark, store):
-    assert len(store.replace("small", spark.range(0, 1000, numPartitions=8)).inputFiles()) == 1
+    rows = spark.range(0, 1000, numPartitions=8)
+    store.replace("whole", rows)
+    store.dated("daily", schema(id=BIGINT, statis_date=DAY)).replace_day(rows, march(1))
+    assert [len(store.read(name).inputFiles()) for name in ("whole", "daily")] == [1, 1]
 
 
 def test_a_path_is_never_taken_for_a_pattern(spark, tmp_path):
