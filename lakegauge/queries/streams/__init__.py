@@ -44,6 +44,7 @@ def stream_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_current_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest metadata of every table ever seen."""
+    """The newest metadata of every table ever seen, in the types of the archived snapshots."""
     meta = table_path(spark, data_dir, "table_meta")
-    return assets.track_catalog(Store.scratch(spark), meta).finish()
+    current = assets.track_catalog(Store.scratch(spark), meta).finish()
+    return current.withColumn("toal_num_files", current["toal_num_files"].cast("int"))

@@ -12,11 +12,11 @@ from lakegauge.functions.scores import blank_ratio, distinct_ratio, or_zero
 from lakegauge.operators import quality
 from lakegauge.operators.days import days_in
 from lakegauge.schemas import BIGINT, COUNT_COLUMNS, DATE, DAY, DOUBLE, TABLE_DAY, TABLE_KEY, schema
-from lakegauge.sources.store import Store
+from lakegauge.sources.store import METADATA, Store
 from lakegauge.sources.tables import BATCH, BatchLog, UpsertTable
 from lakegauge.streaming.runner import CATCH_UP, Pace, StreamJob, arriving, remember, settle, start
 
-DESCRIPTION = schemas.metadata_fields(schemas.INT)
+DESCRIPTION = schemas.metadata_fields(BIGINT)
 CURRENT_CATALOG = schema(schemas.TABLE_NAMES, schema(first_seen=DAY, last_seen=DAY), DESCRIPTION)
 LIVE_PROFILE = schema(schema(statis_date=DAY), schemas.COUNTS, null_score=DOUBLE, uniq_score=DOUBLE)
 LIVE_SCORES = schema(
@@ -87,7 +87,7 @@ def track_scores(
     spark = store.spark
     table = BatchLog(spark, store.path("live_scores"), LIVE_SCORES)
     counts = arriving(spark, counts_path, schemas.TABLE_COUNTS, pace)
-    meta = arriving(spark, meta_path, schemas.TABLE_META, pace)
+    meta = arriving(spark, meta_path, METADATA, pace)
     scored = (
         quality.side_by_side(counts.unionByName(meta, allowMissingColumns=True))
         .dropna(subset=["row_cnt", "freq"])
@@ -129,7 +129,7 @@ def track_catalog(store: Store, meta_path: str, pace: Pace = CATCH_UP) -> Stream
     """Keep each table's newest metadata, with the first and last day on which it was seen."""
     table = UpsertTable(store.spark, store.path("current_catalog"), CURRENT_CATALOG, TABLE_KEY)
     current = (
-        arriving(store.spark, meta_path, schemas.TABLE_META, pace)
+        arriving(store.spark, meta_path, METADATA, pace)
         .groupBy(*TABLE_KEY)
         .agg(
             F.min(DATE).alias("first_seen"),

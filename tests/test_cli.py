@@ -75,3 +75,15 @@ def test_the_streams_over_a_project(store, run):
     assert_same_rows(store.read("hourly_intake").select("keyless_cnt", "new_cnt"), [(1, 2)])
     profiled = store.read("default_person_staging_live_profile")
     assert_same_rows(profiled.select("statis_date", "row_cnt"), [(march(1), 1), (march(2), 2)])
+
+
+def test_the_streams_over_the_tables_that_the_daily_jobs_write(store, run):
+    for stage in ("harvest", "profile"):
+        assert run(stage, "2024-03-02") == 0
+    assert run("follow-scores", store.counts.path, store.metadata.path) == 0
+    assert run("follow-stability", store.counts.path) == 0
+    assert run("follow-catalog", store.metadata.path) == 0
+    assert_same_rows(store.read("live_scores").select("uniq_score"), [(1.0,)])
+    assert_same_rows(store.read("live_stability").select("latest_rows"), [(3,)])
+    described = store.read("current_catalog").select("last_seen", "toal_num_files")
+    assert_same_rows(described, [(march(2), 1)])
