@@ -13,9 +13,11 @@ from pyspark.sql.types import BinaryType
 from lakegauge.operators.profile import for_each_table, profile, with_running_totals
 from lakegauge.operators.sketches import daily_key_sketches, people_reach
 from lakegauge.schemas import BIGINT, COUNTS, DATE, DAY, TEXT, schema
+from lakegauge.sources.frames import small_frame
 from lakegauge.sources.store import Store
 
-LOAD_COUNTS = schema(schema(table_name=TEXT, statis_date=DAY), COUNTS)
+LOAD = schema(table_name=TEXT, statis_date=DAY)
+LOAD_COUNTS = schema(LOAD, COUNTS)
 FEED_SKETCHES = schema(source_system=TEXT, statis_date=DAY, row_cnt=BIGINT, people=BinaryType())
 
 
@@ -30,8 +32,13 @@ def profile_loads(
         profiled = stored.read().where(own).groupBy("table_name").agg(F.collect_set(DATE))
         done = dict(profiled.collect())
     pending = {name: _without(table, done.get(name, ()), rerun) for name, table in tables.items()}
-    stored.replace_groups(for_each_table(pending, partial(profile, by=[DATE])), "table_name")
-    return with_running_totals(stored.read().where(own))
+    counted = for_each_table(pending, partial(profile, by=[DATE]))
+    if rerun:
+        # A day whose rows were all withdrawn is stored as zeros, to displace its old counts.
+        named = [{"table_name": name, DATE: day} for name in tables for day in set(rerun)]
+        counted = counted.join(small_frame(store.spark, named, LOAD), LOAD.names, "full").fillna(0)
+    stored.replace_groups(counted, "table_name")
+    return with_running_totals(stored.read().where(own & (F.col("row_cnt") > 0)))
 
 
 def estimate_reach(store: Store, staging: DataFrame, rerun: Collection[date] = ()) -> DataFrame:

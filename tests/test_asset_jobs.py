@@ -145,6 +145,7 @@ def test_old_load_days_are_profiled_again_only_on_request(spark, store):
     grown = [(1, march(1)), (2, march(1)), (3, march(2))]
     assert_same_rows(profiled(grown), [(march(1), 1, 1), (march(2), 1, 2)])
     assert_same_rows(profiled(grown, [march(1)]), [(march(1), 2, 2), (march(2), 1, 3)])
+    assert_same_rows(profiled(grown[2:], [march(1)]), [(march(2), 1, 1)])
 
 
 def test_reach_needs_only_the_new_days_rows(spark, store):
