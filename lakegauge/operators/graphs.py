@@ -7,10 +7,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakegauge.operators.joins import lookup_join
+from lakegauge.operators.joins import lookup_join, lookup_joiner
 from lakegauge.sources.scratch import materialize, scratch_folder, scratch_scope
 
 
@@ -20,7 +20,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The label is one of the component's nodes. This is randomised contraction (Bögeholz, Brand and
     Todor, 2020): each node merges into whichever of itself and its neighbours has the lowest hash,
     which shrinks every component by a constant factor per pass, whatever its shape. The graph is
-    thus read only a few times over in total, and no node's neighbours are ever gathered.
+    thus read only a few times over in total, and no node's neighbours are ever gathered. The first
+    pass goes by the nodes' own order instead, which finishes cliques and stars around their least.
     """
     spark = edges.sparkSession
     result = scratch_folder(spark)
@@ -59,22 +60,24 @@ def follow_links(links: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    src_first = F.xxhash64(F.lit(seed), "src") <= F.xxhash64(F.lit(seed), "dst")
+    def ranked(end: str) -> Column:
+        rank = F.xxhash64(F.lit(seed), end) if seed else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(end).alias("node"))
+
     offers = edges.select(
         F.explode(F.array("src", "dst")).alias("node"),
-        F.when(src_first, F.col("src")).otherwise(F.col("dst")).alias("offer"),
+        F.least(ranked("src"), ranked("dst")).alias("offer"),
     )
-    lowest = F.min(F.struct(F.xxhash64(F.lit(seed), "offer"), "offer"))
-    return offers.groupBy("node").agg(lowest["offer"].alias("component"))
+    return offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
 
 
 def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
     """The different edges that remain between the merged nodes."""
-    moved = edges
-    for end in ("src", "dst"):
-        moved = lookup_join(moved, merged.toDF(end, f"new_{end}"), [end], "inner", source=edges)
-    ends = ("new_src", "new_dst")
-    remaining = moved.where(F.col("new_src") != F.col("new_dst"))
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node"))
+    with_component = lookup_joiner(nodes, merged, ["node"], "inner")
+    half_moved = with_component(edges.withColumnRenamed("src", "node"))
+    moved = with_component(half_moved.selectExpr("dst as node", "component as other"))
+    remaining, ends = moved.where("component != other"), ("component", "other")
     return remaining.select(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst")).distinct()
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,15 +46,21 @@ def lookup_join(
     Where ``rows`` are costly to compute, name the ``source`` table that they come from: the sketch
     then reads just that table's key columns.
     """
+    return lookup_joiner(rows if source is None else source, lookup, keys, how)(rows)
+
+
+def lookup_joiner(
+    source: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+) -> Callable[[DataFrame], DataFrame]:
+    """A ``lookup_join`` for several frames whose keys come from ``source``, sketched only once."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot be joined as {how!r}")
-    source = rows if source is None else source
     is_light = is_small(source) or is_small(lookup)
     salts = None if is_light else salt_counts(source, F.xxhash64(*keys))
     if salts is None:
-        return rows.join(lookup, list(keys), how)
-    spread, repeated = _spread(rows, salts, SALT), _repeat(lookup, salts, SALT)
-    return spread.join(repeated, [*keys, SALT], how).drop(SALT)
+        return lambda rows: rows.join(lookup, list(keys), how)
+    repeated = _repeat(lookup, salts, SALT)
+    return lambda rows: _spread(rows, salts, SALT).join(repeated, [*keys, SALT], how).drop(SALT)
 
 
 def pairing_join(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
