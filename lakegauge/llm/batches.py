@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -17,6 +17,9 @@ from lakegauge.functions.cells import column
 
 CHUNK_BYTES = 1 << 20
 
+# Spark's own limit is 64 MB, of which each task holds several copies outside the heap.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 23
+
 
 def whole_text(name: str = "text") -> Column:
     """A text column with null read as empty and broken UTF-8 mended."""
@@ -27,6 +30,18 @@ def arrow_schema(fields: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(fields))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send Python small batches, unless the session names a size itself."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
+def map_batches(rows: DataFrame, task: Callable, fields: StructType | str) -> DataFrame:
+    """``mapInArrow`` for rows that may be large."""
+    limit_batches(rows.sparkSession)
+    return rows.mapInArrow(task, fields)
+
+
 def annotate(
     rows: DataFrame,
     describe: Callable[..., Mapping[str, object]],
@@ -38,6 +53,7 @@ def annotate(
 
     Only the ``inputs`` go to Python: by default the text, or else a text and further columns.
     """
+    limit_batches(rows.sparkSession)
     schema = arrow_schema(fields)
 
     def describe_batch(*arrays: pa.Array) -> pa.Array:

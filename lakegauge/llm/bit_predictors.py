@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from lakegauge.llm.batches import chunks, whole_text
+from lakegauge.llm.batches import chunks, map_batches, whole_text
 from lakegauge.llm.text import GOLDEN, SpanHashes
 
 N_CONTEXTS = 4
@@ -85,7 +85,7 @@ def fit_predictors(docs: DataFrame, slot_bits: int) -> DataFrame:
     texts first, and each shard of the table is then summed by one task, however hot a context is.
     """
     tally = partial(_tally, slot_bits=slot_bits)
-    tallies = docs.select(whole_text()).mapInArrow(tally, "shard long, counts binary")
+    tallies = map_batches(docs.select(whole_text()), tally, "shard long, counts binary")
     by_shard = tallies.repartition("shard").sortWithinPartitions("shard")
     return by_shard.mapInArrow(_sum_shards, "shard long, odds binary, odds_unseen binary")
 

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakegauge.llm.batches import arrow_schema, regroup
+from lakegauge.llm.batches import arrow_schema, map_batches, regroup
 from lakegauge.sources.scratch import materialize
 
 FAN_OUT = 32
@@ -81,7 +81,7 @@ def join_blocks(
             for left, right in zip(*batch.columns):
                 yield from join(_from_bytes(left), _from_bytes(right)).to_batches()
 
-    return pairs.select("left_rows", "right_rows").union(alone).mapInArrow(join_each, fields)
+    return map_batches(pairs.select("left_rows", "right_rows").union(alone), join_each, fields)
 
 
 def _to_bytes(rows: pa.Table) -> bytes:

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakegauge.functions.cells import column
-from lakegauge.llm.batches import annotate, arrow_schema, whole_text
+from lakegauge.llm.batches import annotate, arrow_schema, map_batches, whole_text
 from lakegauge.llm.templates import Slot, main_text, merge, outline, trimmed
 from lakegauge.operators.joins import lookup_join
 from lakegauge.sources.scratch import materialize
@@ -38,7 +38,7 @@ def induce_templates(pages: DataFrame) -> DataFrame:
     """
     schema = arrow_schema(TEMPLATE_FIELDS)
     hosted = pages.select(_host(), whole_text("html").alias("html")).where("host != ''")
-    templates = hosted.mapInArrow(partial(_fold_pages, schema=schema), TEMPLATE_FIELDS)
+    templates = map_batches(hosted, partial(_fold_pages, schema=schema), TEMPLATE_FIELDS)
     for keys in (["host", F.spark_partition_id() % N_SALTS], ["host"]):
         by_host = templates.repartition(*keys).sortWithinPartitions("host", "template")
         templates = by_host.mapInArrow(partial(_fold_templates, schema=schema), TEMPLATE_FIELDS)

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakegauge.llm.batches import annotate, chunks, whole_text
+from lakegauge.llm.batches import annotate, chunks, map_batches, whole_text
 from lakegauge.llm.text import GOLDEN, letters
 from lakegauge.llm.training import uniform
 from lakegauge.sources.scratch import materialize, scratch_scope
@@ -67,7 +67,7 @@ def fit_languages(examples: DataFrame, examples_per_language: int = 5000) -> Lan
     drawn = known.where((uniform("text") < share) & F.col("text").rlike(r"\p{L}"))
     with scratch_scope(examples.sparkSession):
         sample = materialize(drawn.distinct())
-        grams = materialize(sample.mapInArrow(_count_grams, "lang string, bucket long, n long"))
+        grams = materialize(map_batches(sample, _count_grams, "lang string, bucket long, n long"))
         totals = dict(sorted(grams.groupBy("lang").agg(F.sum("n")).collect()))
         code = codewords(len(totals))
         if len(totals) < 2:

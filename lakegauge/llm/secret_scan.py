@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakegauge.llm.batches import annotate
+from lakegauge.llm.batches import annotate, limit_batches
 
 BASE62 = string.digits + string.ascii_uppercase + string.ascii_lowercase
 
@@ -131,6 +131,7 @@ def redact_secrets(
         scanner = _Scanner(rules)
         return pa.array([scanner.redacted(text.as_py() or "", mask) for text in texts], pa.string())
 
+    limit_batches(docs.sparkSession)
     changed = F.arrow_udf(redact, "string")(F.make_valid_utf8("text"))
     return docs.withColumn("text", F.coalesce(changed, "text"))
 

@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import batched, chain
+import os
+import string
+from collections.abc import Iterator, Sequence
+from itertools import batched, chain, islice, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from lakegauge.llm.batches import chunks, whole_text
+from lakegauge.llm.batches import chunks, map_batches, whole_text
 from lakegauge.llm.text import split_words
 
-CHUNK_BYTES = 1 << 22
-MAX_REMEMBERED_WORDS = 1 << 20
-TEXTS_PER_CALL = 4096
+CHUNK_BYTES = 1 << 21
+TEXTS_PER_CALL = 256
+
+# A worker remembers the first so many short words that it meets, which include all frequent ones.
+MAX_REMEMBERED, LONGEST_REMEMBERED = 340_000, 12
+
+# A tokenizer may be given single words if that changes nothing for this text.
+PROBE = " Two  WORDS,\tit's\r\nMore...\x0b1!\x0c2 Éa?) x#y "
 
 
 def token_pieces(
@@ -31,12 +37,14 @@ def token_pieces(
     other columns are dropped. Executors are sent the tokenizer and need not see its file.
     """
     context = docs.sparkSession.sparkContext
-    definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    shared = context.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
+        # A worker keeps a broadcast from task to task, and with it the encoder's memory.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = _Encoder(shared.value["definition"])
+        encoder = shared.value["encoder"]
         for batch in batches:
-            encoder = encoder or _Encoder(definition.value)
             for texts, doc_ids in chunks(batch["text"], batch["doc_id"], size=CHUNK_BYTES):
                 ids, counts = encoder.encode(texts)
                 ended = np.insert(ids, np.cumsum(counts), end_id)
@@ -44,47 +52,89 @@ def token_pieces(
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     fields = f"doc_id {id_type}, piece int, start long, length long, ids binary"
-    return docs.select("doc_id", whole_text().alias("text")).mapInArrow(tokenize, fields)
+    return map_batches(docs.select("doc_id", whole_text().alias("text")), tokenize, fields)
 
 
 class _Encoder:
-    """Encodes each different word only once, if the tokenizer sees no more than words."""
+    """Encodes each different word only once, where the tokenizer ignores case and white space."""
 
     def __init__(self, definition: str) -> None:
+        # A task has one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        probe = " Two  words,\tthen\r\nmore\x0b1\x0c2 "
-        self._by_word = self._lists([probe]).flatten() == self._lists(probe.split()).flatten()
-        self._words, self._ids = pa.array([], pa.string()), self._lists([])
+        probed = _simplified(pa.array([PROBE]))[0].as_py().split()
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self._by_word = suffix and self._each([PROBE]) == [b"".join(self._each(probed))]
+        if self._by_word:
+            vocabulary = self._tokenizer.get_vocab()
+            self._is_end = np.zeros(max(vocabulary.values()) + 1, bool)
+            self._is_end[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
+        self._remembered: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has."""
         if self._by_word:
-            words, owners = split_words(texts)
-            lists = self._lookup(words.dictionary.cast(pa.string())).take(words.indices)
+            words, owners = split_words(_simplified(texts))
+            different = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+            lists = _as_lists(self._words(different)).take(words.indices)
         else:
-            lists, owners = self._lists(texts.to_pylist()), np.arange(len(texts))
+            lists, owners = _as_lists(self._each(texts.to_pylist())), np.arange(len(texts))
         counts = np.bincount(owners, lists.value_lengths().to_numpy(), len(texts))
         return lists.flatten().to_numpy(), counts.astype(np.int64)
 
-    def _lookup(self, words: pa.Array) -> pa.ListArray:
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        ids = pa.concat_arrays([self._ids, self._lists(new.to_pylist())])
-        if len(ids) <= MAX_REMEMBERED_WORDS and ids.nbytes <= 64 * MAX_REMEMBERED_WORDS:
-            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
-        else:
-            self._words, self._ids = words, ids.take(places)
-        return ids.take(places)
-
-    def _lists(self, texts: list[str]) -> pa.ListArray:
+    def _words(self, words: list[str]) -> list[bytes]:
+        found = list(map(self._remembered.get, words))
+        unknown = [word for word, ids in zip(words, found) if ids is None]
+        others = [word for word in unknown if not word.isalpha()]
+        new = dict(zip(others, self._each(others)))
+        for run in batched(filter(str.isalpha, unknown), TEXTS_PER_CALL):
+            new.update(zip(run, self._run(run)))
+        short = (word for word in unknown if len(word) <= LONGEST_REMEMBERED)
+        for word in islice(short, MAX_REMEMBERED - len(self._remembered)):
+            self._remembered[word] = new[word]
+        return [new[word] if ids is None else ids for word, ids in zip(words, found)]
+
+    def _run(self, words: Sequence[str]) -> list[bytes]:
+        """Encode words of letters as one text, which is faster, and part the ids at word ends."""
+        (ids,) = self._each([" ".join(words)])
+        ends = 4 * (np.flatnonzero(self._is_end[np.frombuffer(ids, "<u4")]) + 1)
+        if len(ends) != len(words):
+            return self._each(words)
+        return [ids[start:end] for start, end in pairwise([0, *ends.tolist()])]
+
+    def _each(self, texts: Sequence[str]) -> list[bytes]:
         encoded = chain.from_iterable(
             self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
             for some in batched(texts, TEXTS_PER_CALL)
         )
-        return pa.array([encoding.ids for encoding in encoded], pa.list_(pa.uint32()))
+        return [np.array(encoding.ids, "<u4").tobytes() for encoding in encoded]
+
+
+def _as_lists(encoded: list[bytes]) -> pa.ListArray:
+    offsets = np.cumsum([0, *map(len, encoded)]) // 4
+    return pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(encoded), "<u4"))
+
+
+def _simplified(texts: pa.Array) -> pa.Array:
+    """Texts with fewer different words: A to Z in lower case, and punctuation parted from letters.
+
+    A capital stays if a non-ASCII character follows, since it may combine with that as an accent.
+    """
+
+    def among(characters: str, values: np.ndarray) -> np.ndarray:
+        return np.isin(np.arange(256), list(characters.encode()))[values]
+
+    encoded = texts.cast(pa.large_binary()).to_pylist()
+    data = np.frombuffer(b"".join([*encoded, b" "]), np.uint8).copy()
+    data[:-1][among(string.ascii_uppercase, data[:-1]) & (data[1:] < 128)] += 32
+    marks = np.flatnonzero(among(".,;:!?#$%&*)", data))
+    gaps = marks[among(string.ascii_lowercase, data[marks - 1])]
+    offsets = np.cumsum([0, *map(len, encoded)])
+    offsets = (offsets + np.searchsorted(gaps, offsets)).astype(np.int32)
+    buffers = map(pa.py_buffer, (offsets, np.insert(data, gaps, ord(" "))))
+    return pa.StringArray.from_buffers(len(texts), *buffers)
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, counts: np.ndarray, max_length: int) -> pa.RecordBatch:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakegauge.llm.batches import annotate, chunks, whole_text
+from lakegauge.llm.batches import annotate, chunks, map_batches, whole_text
 from lakegauge.llm.text import GOLDEN, SpanHashes, letters
 from lakegauge.llm.training import with_labels
 from lakegauge.sources.scratch import materialize, scratch_scope
@@ -226,7 +226,7 @@ def _telling_terms(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
     """The terms that lean most to toxic texts, their two counts, and the toxic share of all."""
     sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("toxic", "clean")]
-    partial = examples.mapInArrow(_count_terms, "term long, toxic long, clean long")
+    partial = map_batches(examples, _count_terms, "term long, toxic long, clean long")
     counts = materialize(partial.groupBy("term").agg(*sums))
     all_toxic, all_clean = counts.agg(*sums).first()
     share = (all_toxic + 1) / (all_toxic + all_clean + 2)

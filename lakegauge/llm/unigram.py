@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakegauge.llm.batches import chunks, whole_text
+from lakegauge.llm.batches import chunks, map_batches, whole_text
 from lakegauge.llm.text import split_words
 from lakegauge.operators.joins import lookup_join
 from lakegauge.sources.scratch import materialize
@@ -42,7 +42,7 @@ class UnigramModel:
 
 def fit_unigrams(docs: DataFrame, max_frequent: int = 200_000) -> UnigramModel:
     """Count all words of all texts, with A to Z in lower case, and one end for each text."""
-    partial = docs.select(whole_text()).mapInArrow(_count_words, "word string, n long")
+    partial = map_batches(docs.select(whole_text()), _count_words, "word string, n long")
     counts = materialize(partial.groupBy("word").agg(F.sum("n").alias("n")))
     # N tokens have fewer than sqrt(2 N) different counts.
     spectrum = counts.groupBy("n").agg(F.count("*"), F.count_if(F.col("word") == END)).toArrow()
