@@ -42,12 +42,20 @@ def map_batches(rows: DataFrame, task: Callable, fields: StructType | str) -> Da
     return rows.mapInArrow(task, fields)
 
 
+def per_worker(spark: SparkSession, build: Callable, material: object) -> Callable:
+    """For tasks to call: what ``build`` makes of broadcast ``material``, once in each worker."""
+    shared = spark.sparkContext.broadcast({"material": material})
+
+    def built() -> object:
+        if "built" not in shared.value:
+            shared.value.update(built=build(shared.value["material"]), material=None)
+        return shared.value["built"]
+
+    return built
+
+
 def annotate(
-    rows: DataFrame,
-    describe: Callable[..., Mapping[str, object]],
-    fields: str,
-    *inputs: Column,
-    chunk_bytes: int = CHUNK_BYTES,
+    rows: DataFrame, describe: Callable[..., Mapping[str, object]], fields: str, *inputs: Column
 ) -> DataFrame:
     """Add the ``fields`` that ``describe`` gives for each chunk of texts.
 
@@ -57,7 +65,7 @@ def annotate(
     schema = arrow_schema(fields)
 
     def describe_batch(*arrays: pa.Array) -> pa.Array:
-        parts = (dict(describe(*chunk)) for chunk in chunks(*arrays, size=chunk_bytes))
+        parts = (dict(describe(*chunk)) for chunk in chunks(*arrays))
         return pa.concat_arrays([pa.record_batch(part, schema).to_struct_array() for part in parts])
 
     described = F.arrow_udf(describe_batch, fields)(*(inputs or [whole_text()]))
@@ -70,6 +78,9 @@ def chunks(
     texts: pa.Array, *others: pa.Array, size: int = CHUNK_BYTES
 ) -> Iterator[tuple[pa.Array, ...]]:
     """Consecutive slices with about ``size`` bytes of text. No text is cut."""
+    # Once glibc has freed a block this large, it reuses the memory of smaller arrays instead of
+    # handing it back after each chunk. Fetching fresh pages costs more than most of the arithmetic.
+    np.empty(1 << 24, np.uint8)
     ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1, dtype=np.int64)
     cuts = np.flatnonzero(np.diff(ends // size)) + 1
     for start, end in pairwise([0, *cuts.tolist(), len(texts)]):

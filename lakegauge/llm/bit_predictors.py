@@ -15,10 +15,11 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 
 from lakegauge.llm.batches import chunks, map_batches, whole_text
-from lakegauge.llm.text import GOLDEN, SpanHashes
+from lakegauge.llm.text import GOLDEN
 
 N_CONTEXTS = 4
 N_GATES = 8
@@ -28,7 +29,11 @@ STEP = 1 / 8
 
 PSEUDO_COUNT = 0.4
 SHARD_CELLS = 1 << 14
-CHUNK_BYTES = 1 << 16
+CHUNK_BYTES = 1 << 15
+
+# A word's hash is the sum of its bytes, each times an odd number that stands for its place.
+PLACE_FACTORS = np.array([xxhash.xxh32_intdigest(bytes([n])) | 1 for n in range(256)], np.uint32)
+STIR = np.uint32(GOLDEN >> 32)
 
 # A task hands on its 32-bit counts before they could overflow.
 BYTES_PER_TALLY = 1 << 30
@@ -45,7 +50,8 @@ def spell(text: bytes) -> bytes:
 class Contexts:
     """For each byte of some spelled texts, its ``cells`` in the table and its mixer's ``gate``.
 
-    ``cells`` is indexed by context, byte and half. The gate is the byte's place in its word.
+    ``cells`` is indexed by context, byte and half; the slot of a second half lies near that of its
+    first. The gate is the byte's place in its word.
     """
 
     def __init__(self, spelled: list[bytes], slot_bits: int) -> None:
@@ -53,24 +59,31 @@ class Contexts:
         ends = np.cumsum([len(LEAD) + len(text) for text in spelled]).tolist()
         self.spans = [(end - len(text), end) for text, end in zip(spelled, ends)]
         starts = np.append(0, np.flatnonzero((stream == 32) | (stream == 10)) + 1)
-        lengths = np.diff(starts, append=len(stream))
-        word = np.repeat(starts, lengths)
-        self.gates = np.minimum(np.arange(len(stream)) - word, N_GATES - 1)
+        lengths = np.append(starts[1:], len(stream)) - starts
+        places = np.arange(len(stream)) - starts.repeat(lengths)
+        self.gates = np.minimum(places, N_GATES - 1)
 
-        wide, spans = stream.astype(np.uint32), SpanHashes(stream)
+        wide, sums = stream.astype(np.uint32), np.zeros(len(stream) + 1, np.uint32)
+        np.cumsum((wide + 1) * PLACE_FACTORS.take(places & 255), out=sums[1:])
         hashes = np.zeros((N_CONTEXTS, len(stream)), np.uint32)
         hashes[0, 2:] = wide[:-2] << 8 | wide[1:-1]
         hashes[1, 2:] = hashes[0, :-2] << 16 | hashes[0, 2:]
-        hashes[2] = spans.between(word, slice(-1)) >> 32
-        hashes[3] = hashes[2] + np.repeat(_stir(hashes[2].take(starts - 1)), lengths)
-        hashes = _stir(hashes)
-
-        high, low = wide >> 4, wide & 15
-        regions = np.arange(N_CONTEXTS, dtype=np.uint32)[:, None] << slot_bits
-        slots = hashes >> 32 - slot_bits | regions
+        hashes[2] = sums[:-1] - sums.take(starts).repeat(lengths)
+        hashes[3] = hashes[2] + (hashes[2].take(starts - 1) * STIR).repeat(lengths)
+
+        # In place, as fresh memory for each step would cost more than the arithmetic.
+        hashes *= STIR
+        hashes >>= 32 - slot_bits
+        hashes |= np.arange(N_CONTEXTS, dtype=np.uint32)[:, None] << slot_bits
+        hashes <<= 4
         self.cells = np.empty((*hashes.shape, 2), np.uint32)
-        self.cells[..., 0] = slots << 4 | high
-        self.cells[..., 1] = (slots ^ high + 1) << 4 | low
+        np.bitwise_or(hashes, wide >> 4, out=self.cells[..., 0])
+        np.bitwise_xor(hashes, wide + 16, out=self.cells[..., 1])
+
+    def predictions(self, table: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each text, the odds that the table gives by context, byte and bit, and the gates."""
+        odds = table.take(self.cells).view(np.int8)
+        return [(odds[:, start:end], self.gates[start:end]) for start, end in self.spans]
 
 
 def each_chunk(texts: pa.Array, slot_bits: int) -> Iterator[Contexts]:
@@ -109,11 +122,6 @@ def path_odds(counts: np.ndarray, less: int = 0) -> np.ndarray:
     return odds
 
 
-def _stir(hashes: np.ndarray) -> np.ndarray:
-    hashes = (hashes + 1) * np.uint32(GOLDEN >> 32)
-    return (hashes ^ hashes >> 15) * np.uint32(GOLDEN >> 32)
-
-
 def _tally(batches: Iterator[pa.RecordBatch], slot_bits: int) -> Iterator[pa.RecordBatch]:
     remaining = chain.from_iterable(each_chunk(batch[0], slot_bits) for batch in batches)
     for first in remaining:

@@ -12,13 +12,14 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakegauge.llm.batches import annotate, whole_text
+from lakegauge.llm.batches import annotate, per_worker, whole_text
 from lakegauge.llm.bit_predictors import (
     N_CONTEXTS,
     N_GATES,
@@ -31,16 +32,15 @@ from lakegauge.llm.bit_predictors import (
 from lakegauge.llm.training import uniform
 from lakegauge.llm.unigram import (
     FIRST_FIELDS,
+    FrequentWords,
     UnigramModel,
     fit_unigrams,
-    score_frequent_words,
     score_rare_words,
 )
 from lakegauge.sources.scratch import materialize, scratch_scope
 
 LEAST_SLOT_BITS = 10
 N_WARM_UPS = 8
-SCORING_BYTES = 1 << 22
 
 # The mixer learns after each stretch of bytes. Stretches double from the first size to the last.
 FIRST_STRETCH, LAST_STRETCH = 256, 2048
@@ -62,38 +62,47 @@ class Mixer:
     """
 
     _GATE_ROWS = np.eye(N_GATES, dtype=np.float32)
-    _CENTRES = np.arange(8) * N_LEVELS + TOP_LEVEL
+    _CENTRES = np.tile(np.arange(8, dtype=np.int16) * N_LEVELS + TOP_LEVEL, (LAST_STRETCH, 1))
     _CHANCES = 1 / (1 + np.exp(-np.arange(-TOP_LEVEL, TOP_LEVEL + 1) / LEVELS_PER_UNIT))
-    _MISSES = np.tile(1 - _CHANCES, 8).astype(np.float32)
+    _PULLS = np.tile(LEARNING_RATE * STEP * (1 - _CHANCES), 8).astype(np.float32)
+    _DAMPING = 1 / np.arange(STEADY_BYTES, STEADY_BYTES + LAST_STRETCH + 1, dtype=np.float32)[:, None]
 
     def __init__(self, weights: np.ndarray | None = None, seen: np.ndarray | None = None) -> None:
         shape = N_CONTEXTS, N_GATES, 8
-        self.weights = np.full(shape, 1 / N_CONTEXTS if weights is None else weights, np.float32)
-        self.seen = np.full((8, N_LEVELS), MAP_PRIOR * self._CHANCES if seen is None else seen)
-
-    def read(self, table: np.ndarray, contexts: Contexts, start: int, end: int) -> float:
-        """The bits that these bytes cost. Each stretch is paid for before it is learned from."""
-        cost, size = 0.0, FIRST_STRETCH
-        while start < end:
-            stretch = slice(start, min(start + size, end))
-            odds = table.take(contexts.cells[:, stretch]).view(np.int8).astype(np.float32)
-            cost += self._read_stretch(odds, contexts.gates[stretch])
+        self.weights = np.full(shape, 1 / N_CONTEXTS, np.float32) if weights is None else weights
+        self.seen = np.tile(MAP_PRIOR * self._CHANCES, (8, 1)) if seen is None else seen
+        self._lesson: tuple[np.ndarray, ...] | None = None
+
+    def read(self, odds: np.ndarray, gates: np.ndarray) -> float:
+        """The bits that some bytes cost. Each stretch is paid for before it is learned from."""
+        cost, start, size = 0.0, 0, FIRST_STRETCH
+        while start < len(gates):
+            stretch = slice(start, start + size)
+            cost += self._read_stretch(odds[:, stretch].astype(np.float32), gates[stretch])
             start, size = start + size, min(2 * size, LAST_STRETCH)
         return cost
 
     def _read_stretch(self, odds: np.ndarray, gates: np.ndarray) -> float:
-        terms = (self.weights * (STEP * LEVELS_PER_UNIT)).take(gates, axis=1)
+        # Learning waits for the next stretch, so that none is spent on the end of a text.
+        if self._lesson:
+            self._learn(*self._lesson)
+        terms = (self.weights * (STEP * LEVELS_PER_UNIT)).take(gates, 1)
         terms *= odds
-        levels = np.rint(terms.sum(0)).clip(-TOP_LEVEL, TOP_LEVEL).astype(np.intp) + self._CENTRES
-        seen = np.bincount(levels.ravel(), minlength=self.seen.size).reshape(self.seen.shape)
-        cost = -np.vdot(seen, np.log2(self.seen / (self.seen + self.seen[:, ::-1])))
-
-        chosen = self._GATE_ROWS.take(gates, axis=0).T
-        rates = LEARNING_RATE * STEP / (np.bincount(gates, minlength=N_GATES) + STEADY_BYTES)
-        odds *= self._MISSES.take(levels)
-        self.weights += rates[:, None] * (chosen @ odds)
-        self.seen += seen
-        return float(cost)
+        mixed = np.rint(np.add.reduce(terms)).clip(-TOP_LEVEL, TOP_LEVEL)
+        levels = (mixed.astype(np.int16) + self._CENTRES[: len(gates)]).astype(np.intp)
+        seen = np.zeros(self.seen.shape)
+        np.add.at(seen.ravel(), levels.ravel(), 1.0)
+        self._lesson = odds, gates, levels, seen
+        chances = (self.seen / (self.seen + self.seen[:, ::-1])).astype(np.float32)
+        return -float(np.vdot(seen, np.log2(chances)))
+
+    def _learn(
+        self, odds: np.ndarray, gates: np.ndarray, levels: np.ndarray, seen: np.ndarray
+    ) -> None:
+        odds *= self._PULLS.take(levels)
+        steps = self._GATE_ROWS.take(gates, 0).T @ odds
+        steps *= self._DAMPING.take(np.bincount(gates, minlength=N_GATES), 0)
+        self.weights, self.seen = self.weights + steps, self.seen + seen
 
 
 @dataclass(frozen=True)
@@ -133,22 +142,24 @@ def score_texts(docs: DataFrame, model: TextModel) -> DataFrame:
     which ``n_known`` were seen in training. A null or empty text is the end alone. Repeated rows
     stay and score alike. A model of no texts gives every bit even odds.
     """
-    context = docs.sparkSession.sparkContext
-    table, frequent = context.broadcast(model.table), context.broadcast(model.baseline.frequent)
-    slot_bits, state, n_texts = model.slot_bits, (model.weights, model.seen), model.baseline.n_texts
+    # NumPy puts a copy of its own into large memory pages, where scattered reads are faster.
+    table = per_worker(docs.sparkSession, np.array, model.table)
+    index = partial(FrequentWords, n_texts=model.baseline.n_texts)
+    frequent = per_worker(docs.sparkSession, index, model.baseline.frequent)
+    slot_bits, state = model.slot_bits, (model.weights, model.seen)
 
     def describe(texts: pa.Array) -> dict[str, object]:
         read = [
-            (Mixer(*state).read(table.value, contexts, start, end), end - start)
+            (Mixer(*state).read(odds, gates), len(gates))
             for contexts in each_chunk(texts, slot_bits)
-            for start, end in contexts.spans
+            for odds, gates in contexts.predictions(table())
         ]
         bits, n_bytes = np.array(read).T
-        baseline = score_frequent_words(texts, frequent.value, n_texts)
+        baseline = frequent().score(texts)
         return {**baseline, "score": -bits * math.log10(2), "bits_per_byte": bits / n_bytes}
 
     fields = f"{FIRST_FIELDS}, score double, bits_per_byte double"
-    begun = annotate(docs, describe, fields, chunk_bytes=SCORING_BYTES)
+    begun = annotate(docs, describe, fields)
     return score_rare_words(begun.drop("text"), model.baseline)
 
 
@@ -159,8 +170,8 @@ def _warm_up(docs: DataFrame, table: np.ndarray, slot_bits: int) -> tuple[np.nda
     def read_all(texts: pa.Table) -> pa.Table:
         mixer = Mixer()
         for contexts in each_chunk(texts.sort_by("turn")["text"].combine_chunks(), slot_bits):
-            for start, end in contexts.spans:
-                mixer.read(shared.value, contexts, start, end)
+            for odds, gates in contexts.predictions(shared.value):
+                mixer.read(odds, gates)
         state = {"weights": [mixer.weights.ravel()], "seen": [mixer.seen.ravel()]}
         return pa.table({"mixer": texts["mixer"][:1], **state})
 
@@ -173,6 +184,6 @@ def _warm_up(docs: DataFrame, table: np.ndarray, slot_bits: int) -> tuple[np.nda
     if not states:
         return mixer.weights, mixer.seen
     _, weights, seen = map(np.array, zip(*states))
-    weights = np.average(weights, 0, seen.sum(1)).reshape(mixer.weights.shape)
+    weights = np.average(weights, 0, seen.sum(1)).reshape(mixer.weights.shape).astype(np.float32)
     seen = seen.sum(0).reshape(mixer.seen.shape)
     return weights, seen * np.minimum(MAP_MEMORY / (seen + seen[:, ::-1]), 1)

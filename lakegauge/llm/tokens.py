@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from lakegauge.llm.batches import chunks, map_batches, whole_text
+from lakegauge.llm.batches import chunks, map_batches, per_worker, whole_text
 from lakegauge.llm.text import split_words
 
 CHUNK_BYTES = 1 << 21
@@ -36,17 +36,13 @@ def token_pieces(
     holds little-endian unsigned 32-bit numbers. Every row is a document, whatever its id, and
     other columns are dropped. Executors are sent the tokenizer and need not see its file.
     """
-    context = docs.sparkSession.sparkContext
-    shared = context.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    encoder = per_worker(docs.sparkSession, _Encoder, definition)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # A worker keeps a broadcast from task to task, and with it the encoder's memory.
-        if "encoder" not in shared.value:
-            shared.value["encoder"] = _Encoder(shared.value["definition"])
-        encoder = shared.value["encoder"]
         for batch in batches:
             for texts, doc_ids in chunks(batch["text"], batch["doc_id"], size=CHUNK_BYTES):
-                ids, counts = encoder.encode(texts)
+                ids, counts = encoder().encode(texts)
                 ended = np.insert(ids, np.cumsum(counts), end_id)
                 yield _cut(doc_ids, ended, counts + 1, max_length)
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakegauge.llm.batches import chunks, map_batches, whole_text
-from lakegauge.llm.text import split_words
+from lakegauge.llm.text import SpanHashes, split_words
 from lakegauge.operators.joins import lookup_join
 from lakegauge.sources.scratch import materialize
 
@@ -40,7 +40,7 @@ class UnigramModel:
     n_different: int
 
 
-def fit_unigrams(docs: DataFrame, max_frequent: int = 200_000) -> UnigramModel:
+def fit_unigrams(docs: DataFrame, max_frequent: int = 1_000_000) -> UnigramModel:
     """Count all words of all texts, with A to Z in lower case, and one end for each text."""
     partial = map_batches(docs.select(whole_text()), _count_words, "word string, n long")
     counts = materialize(partial.groupBy("word").agg(F.sum("n").alias("n")))
@@ -49,25 +49,38 @@ def fit_unigrams(docs: DataFrame, max_frequent: int = 200_000) -> UnigramModel:
     n, n_words, n_ends = (part.to_numpy() for part in spectrum.sort_by([("n", "descending")]))
     too_rare = int(n[np.cumsum(n_words) > max_frequent].max(initial=0))
     short = F.octet_length("word") <= LONGEST_FREQUENT_WORD
-    frequent = counts.where((F.col("n") > too_rare) & short).toArrow().combine_chunks()
+    frequent = counts.where((F.col("n") > too_rare) & short).toArrow()
     return UnigramModel(counts, frequent, int(n @ n_ends), int(n @ n_words), int(n_words.sum()))
 
 
-def score_frequent_words(texts: pa.Array, frequent: pa.Table, n_texts: int) -> dict[str, object]:
-    """The ``FIRST_FIELDS`` of some texts: figures of their frequent words, and the other words."""
-    words, owners = split_words(pc.ascii_lower(texts))
-    places = pc.index_in(words.dictionary, frequent["word"])
-    counts, codes = frequent["n"].take(places).fill_null(0).to_numpy(), words.indices.to_numpy()
-    rare = np.flatnonzero((counts == 0)[codes])
-    n_words, n_rare = (np.bincount(some, minlength=len(texts)) for some in (owners, owners[rare]))
-    logs = np.bincount(owners, np.log10(counts + 1)[codes], len(texts))
-    ends = np.cumsum([0, *n_rare], dtype=np.int32)
-    return {
-        "n_tokens": n_words + 1,
-        "n_known": n_words - n_rare + (n_texts > 0),
-        "base_score": logs + np.log10(n_texts + 1),
-        "rare_words": pa.ListArray.from_arrays(ends, words.dictionary.take(codes[rare])),
-    }
+class FrequentWords:
+    """The frequent words with their counts, sorted by a hash for look-ups inside tasks."""
+
+    def __init__(self, frequent: pa.Table, n_texts: int) -> None:
+        end = pa.table({"word": [END], "n": [n_texts]}, frequent.schema)
+        self._table, self._n_texts = pa.concat_tables([frequent, end]).combine_chunks(), n_texts
+        hashes = _hashes(self._table["word"].chunk(0))
+        self._order, self._hashes = np.argsort(hashes), np.sort(hashes)
+
+    def score(self, texts: pa.Array) -> dict[str, object]:
+        """The ``FIRST_FIELDS`` of some texts: figures of their frequent words, and the others."""
+        words, owners = split_words(pc.ascii_lower(texts))
+        counts, codes = self._counts(words.dictionary), words.indices.to_numpy()
+        rare = np.flatnonzero((counts == 0)[codes])
+        n_words, n_rare = (np.bincount(of, minlength=len(texts)) for of in (owners, owners[rare]))
+        logs = np.bincount(owners, np.log10(counts + 1)[codes], len(texts))
+        ends = np.cumsum([0, *n_rare], dtype=np.int32)
+        return {
+            "n_tokens": n_words + 1,
+            "n_known": n_words - n_rare + (self._n_texts > 0),
+            "base_score": logs + np.log10(self._n_texts + 1),
+            "rare_words": pa.ListArray.from_arrays(ends, words.dictionary.take(codes[rare])),
+        }
+
+    def _counts(self, words: pa.Array) -> np.ndarray:
+        """A word whose hash leads to another word gets 0, and is looked up with the rare ones."""
+        found = self._table.take(self._order[np.searchsorted(self._hashes[:-1], _hashes(words))])
+        return pc.if_else(pc.equal(found["word"], words), found["n"], 0).to_numpy()
 
 
 def score_rare_words(begun: DataFrame, model: UnigramModel) -> DataFrame:
@@ -89,6 +102,16 @@ def score_rare_words(begun: DataFrame, model: UnigramModel) -> DataFrame:
     return rows.join(sums, "id", "left").select(completed.alias("row")).select("row.*")
 
 
+def _hashes(words: pa.Array) -> np.ndarray:
+    hashes = []
+    for (some,) in chunks(words.cast(pa.large_binary())):
+        _, offsets, data = some.buffers()
+        ends = np.frombuffer(offsets, np.int64)[some.offset :][: len(some) + 1]
+        spans = SpanHashes(np.frombuffer(data or b"", np.uint8)[ends[0] : ends[-1]])
+        hashes.append(spans.between(ends[:-1] - ends[0], ends[1:] - ends[0]))
+    return np.concatenate(hashes)
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for (texts,) in chunks(batch[0], size=COUNTING_BYTES):
