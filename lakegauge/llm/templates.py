@@ -16,7 +16,7 @@ import xxhash
 from lakegauge.llm.dom import HEADINGS, TEXT_BLOCKS, Block, parse
 
 # A template keeps its best attested slots. Text in any other place counts as varying.
-MAX_SLOTS = 2000
+MAX_SLOTS = 1000
 
 # A text is constant if this many pages have it, and half of those that could.
 LEAST_PAGES = 3
@@ -79,6 +79,8 @@ def align(one: Slot, other: Slot) -> tuple[int, list]:
 
     Each match is the positions of two children, followed by the matches among their own.
     """
+    if not one.children or not other.children:
+        return 1, []
     below = {
         (i, j): align(own, theirs)
         for i, own in enumerate(one.children)
@@ -137,7 +139,7 @@ def main_text(html: str, template: Slot | None) -> str:
 
 def _clear(block: Block, page_size: int, in_article: bool) -> tuple[int, int]:
     """Remove furniture and menus below a block. Gives the characters left, and those in links."""
-    size, linked, kept = block.size, block.linked, []
+    size, linked, kept = block.size, block.linked * (block.tag != "p" or not in_article), []
     for child in block.children:
         is_header = "header" in child.label.split(".") and not in_article
         if (child.is_furniture or is_header) and not _wraps_article(child, page_size):
