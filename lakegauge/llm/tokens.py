@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import string
 from collections.abc import Iterator, Sequence
 from itertools import batched, chain, islice, pairwise
@@ -10,6 +11,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -71,15 +73,24 @@ class _Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has."""
-        if self._by_word:
-            words, owners = split_words(_simplified(texts))
-            different = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-            lists = _as_lists(self._words(different)).take(words.indices)
-        else:
-            lists, owners = _as_lists(self._each(texts.to_pylist())), np.arange(len(texts))
+        whole = self._must_stay_whole(texts)
+        words, owners = split_words(_simplified(pc.if_else(whole, "", texts)))
+        different = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        encoded = self._words(different) + self._each(texts.filter(whole).to_pylist())
+        places = np.searchsorted(owners, np.flatnonzero(whole))
+        order = np.insert(words.indices.to_numpy(), places, range(len(different), len(encoded)))
+        lists, owners = _as_lists(encoded).take(order), np.insert(owners, places, np.flatnonzero(whole))
         counts = np.bincount(owners, lists.value_lengths().to_numpy(), len(texts))
         return lists.flatten().to_numpy(), counts.astype(np.int64)
 
+    def _must_stay_whole(self, texts: pa.Array) -> np.ndarray:
+        """Special tokens are found before the case is dropped, so their texts are not taken apart."""
+        special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        if not (self._by_word and special):
+            return np.full(len(texts), not self._by_word)
+        found = pc.match_substring_regex(texts, "|".join(map(re.escape, special)), ignore_case=True)
+        return found.to_numpy(zero_copy_only=False)
+
     def _words(self, words: list[str]) -> list[bytes]:
         found = list(map(self._remembered.get, words))
         unknown = [word for word, ids in zip(words, found) if ids is None]
