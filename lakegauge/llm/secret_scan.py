@@ -36,7 +36,8 @@ class Rule:
     """One kind of secret.
 
     The ``pattern`` must match from the start of one of the ASCII ``keywords``, which are found in
-    either case, or of one of the ``shapes``. The secret is its ``group``, if ``check`` accepts it.
+    either case, or of one of the ``shapes``. Its ``group``, with which it ends, is the value that
+    must stay secret, and a match counts if ``check`` accepts that value.
     """
 
     kind: str
@@ -105,7 +106,7 @@ RULES = (
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each one in the ``text``.
+    """Add ``secrets``: the ``kind``, ``start``, ``end`` and ``value_start`` of each in ``text``.
 
     Positions count code points from 0, the end excluded. Spans come by start, then in the order
     of the rules. Those of one kind are leftmost and never overlap, and a match that fails its
@@ -116,13 +117,14 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
         scanner = _Scanner(rules)
         return {"secrets": [scanner.scan(text) for text in texts.to_pylist()]}
 
-    return annotate(docs, describe, "secrets array<struct<kind: string, start: int, end: int>>")
+    secret = "kind: string, start: int, end: int, value_start: int"
+    return annotate(docs, describe, f"secrets array<struct<{secret}>>")
 
 
 def redact_secrets(
     docs: DataFrame, mask: str = "[SECRET]", rules: Sequence[Rule] = RULES
 ) -> DataFrame:
-    """Put ``mask`` in place of each secret in ``text``, or of each run of overlapping ones.
+    """Put ``mask`` in place of each secret value in ``text``, or of each run of overlapping ones.
 
     Every row and column stays. A text without secrets, a null one included, is left as it is.
     """
@@ -149,19 +151,19 @@ class _Scanner:
         self._keywords = _automaton([rule.keywords for rule in rules])
         self._shapes = _automaton([rule.shapes for rule in rules])
 
-    def scan(self, text: str) -> list[tuple[str, int, int]]:
+    def scan(self, text: str) -> list[tuple[str, int, int, int]]:
         found, free_from = [], [0] * len(self._rules)
         for start, number in sorted(self._hits(text)):
             if start >= free_from[number] and (match := self._patterns[number].match(text, start)):
                 rule, free_from[number] = self._rules[number], match.end()
                 if rule.check(match[rule.group]):
-                    found.append((match.start(rule.group), number, match.end(rule.group)))
-        return [(self._rules[number].kind, start, end) for start, number, end in sorted(found)]
+                    found.append((rule.kind, *match.span(), match.start(rule.group)))
+        return found
 
     def redacted(self, text: str, mask: str) -> str | None:
         """The masked text, or None if it has no secret and need not travel back."""
         kept, position = [], 0
-        for _, start, end in self.scan(text):
+        for start, end in sorted((start, end) for _, _, end, start in self.scan(text)):
             if start >= position:
                 kept.append(text[position:start])
             position = max(position, end)
