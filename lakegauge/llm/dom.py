@@ -54,18 +54,23 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+SERIAL_NUMBER = re.compile(r"\d{3,}")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 class Block:
     """An element with its ``parts``: texts and blocks in page order.
 
-    Its ``label`` is what must agree for blocks of two pages to match. ``size`` and ``linked`` count
-    the characters of its own texts, all of them and those in links.
+    Its ``label`` is what must agree for blocks of two pages to match, and ``words`` are its tag and
+    the words of its id, classes and role. ``size`` and ``linked`` count the characters of its own
+    texts, all of them and those in links.
     """
 
-    def __init__(self, tag: str, label: str = "", is_furniture: bool = False) -> None:
-        self.tag, self.label, self.is_furniture = tag, label or tag, is_furniture
+    def __init__(self, tag: str, attributes: str = "") -> None:
+        self.tag, self.label, self.words = tag, tag, {tag}
+        self.is_furniture = tag in FURNITURE or tag in CONTROLS
+        if attributes:
+            self._read(attributes)
         self.parts: list[Block | str] = []
         self.children: list[Block] = []
         self.size = self.linked = 0
@@ -75,9 +80,22 @@ class Block:
         for child in self.children:
             yield from child.walk()
 
+    def keep(self, children: list[Block]) -> None:
+        """Take out all other children. Those that began a line of their own leave a space."""
+        gone = {child: " " * _is_block(child.tag) for child in set(self.children) - set(children)}
+        self.parts, self.children = [gone.get(part, part) for part in self.parts], children
+
     def own_text(self) -> str:
         return "".join(part for part in self.parts if isinstance(part, str))
 
+    def _read(self, attributes: str) -> None:
+        values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
+        names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
+        self.label = ".".join([self.tag, *SERIAL_NUMBER.sub("", names).split()[:1]])
+        self.words.update(word.lower() for word in NAME_WORD.findall(names))
+        hidden = "hidden" in values or bool(HIDING_STYLE.search(values.get("style", "")))
+        self.is_furniture |= hidden or not FURNITURE_WORDS.isdisjoint(self.words)
+
 
 def parse(html: str) -> Block:
     """The page as a tree whose root stands for the body."""
@@ -117,11 +135,9 @@ def _open(path: list[Block], tag: str, attributes: str) -> None:
         nearest = next((b.tag for b in reversed(path) if b.tag in ended or b.tag in limits), None)
         if nearest in ended:
             _close(path, nearest)
-    label, declared = _describe(tag, attributes) if attributes and tag not in VOID else (tag, False)
-    is_furniture = declared or tag in FURNITURE or tag in CONTROLS
-    is_empty = not is_block and attributes.endswith("/")
-    if (is_block or is_furniture) and len(path) < MAX_DEPTH and not is_empty:
-        block = Block(tag, label, is_furniture)
+    is_empty = tag in VOID or tag in ("html", "body") or not is_block and attributes.endswith("/")
+    block = Block(tag, attributes)
+    if (is_block or block.is_furniture) and len(path) < MAX_DEPTH and not is_empty:
         path[-1].parts.append(block)
         path[-1].children.append(block)
         path.append(block)
@@ -138,14 +154,3 @@ def _close(path: list[Block], tag: str) -> bool:
     if _is_block(tag) or tag == "br":
         path[-1].parts.append(" ")
     return False
-
-
-def _describe(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's label, without the numbers that differ by page, and whether it is furniture."""
-    if tag in ("html", "body"):
-        return tag, False
-    values = {name.lower(): value for name, value in ATTRIBUTE.findall(attributes)}
-    names = [values[name] for name in ("id", "class", "role") if name in values]
-    words = [word.lower() for word in NAME_WORD.findall(" ".join(names))]
-    hidden = "hidden" in values or bool(HIDING_STYLE.search(values.get("style", "")))
-    return ".".join([tag, *words[:2]]), hidden or not FURNITURE_WORDS.isdisjoint(words)

@@ -7,13 +7,13 @@ vary, and the region in which most varying text lies holds the article.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import groupby
 
 import xxhash
 
-from lakegauge.llm.dom import HEADINGS, TEXT_BLOCKS, Block, parse
+from lakegauge.llm.dom import CONTAINERS, HEADINGS, TEXT_BLOCKS, Block, parse
 
 # A template keeps its best attested slots. Text in any other place counts as varying.
 MAX_SLOTS = 1000
@@ -21,8 +21,13 @@ MAX_SLOTS = 1000
 # A text is constant if this many pages have it, and half of those that could.
 LEAST_PAGES = 3
 
-# The search for the article moves into a block that has this share of the varying text.
-DOMINANT_SHARE = 0.7
+# The search for the article moves into a block that has this share of the varying text: the first
+# if it has the headline, the last if it cannot be told from its siblings, and else the second.
+TITLED_SHARE, DOMINANT_SHARE, NAMELESS_SHARE = 0.25, 0.5, 0.7
+
+# Up to so many nameless containers in a row are parts of a layout rather than items of a list.
+LONGEST_LAYOUT = 8
+NAMELESS = frozenset(("div", "td", "tr"))
 
 # A container with this share of its text in links is a menu.
 LINK_SHARE = 0.8
@@ -48,10 +53,11 @@ class Slot:
     @classmethod
     def of(cls, blocks: list[Block]) -> Slot:
         below = (child for block in blocks for child in block.children)
-        children = [cls.of(list(run)) for _, run in groupby(below, lambda child: child.label)]
+        children = [cls.of(run) for run in _runs(below)]
         text = "\0".join(block.own_text() for block in blocks if block.size)
         size = sum(block.size - block.linked for block in blocks)
-        return cls(blocks[0].label, 1, size, xxhash.xxh64_intdigest(text.encode()), children, blocks)
+        digest = xxhash.xxh64_intdigest(text.encode())
+        return cls(blocks[0].label, 1, size, digest, children, blocks)
 
     @classmethod
     def from_lists(cls, lists: list) -> Slot:
@@ -131,32 +137,39 @@ def main_text(html: str, template: Slot | None) -> str:
         _judge(page, template, align(trimmed(page), template)[1], usual_sizes, constant)
     weights: dict[Block, float] = {}
     _weigh(body, usual_sizes, constant, weights)
-    article = _find_article(body, weights)
+    article = _cut_to_article(body, weights)
     # Where nothing of the article varies, the site's pages are copies of one another.
     dropped = constant if weights[article] else set()
     return " ".join("".join(_texts(article, dropped)).split())
 
 
+def _runs(siblings: Iterable[Block]) -> Iterator[list[Block]]:
+    for label, alike in groupby(siblings, lambda block: block.label):
+        run = list(alike)
+        if label in NAMELESS and len(run) <= LONGEST_LAYOUT:
+            yield from ([block] for block in run)
+        else:
+            yield run
+
+
 def _clear(block: Block, page_size: int, in_article: bool) -> tuple[int, int]:
     """Remove furniture and menus below a block. Gives the characters left, and those in links."""
     size, linked, kept = block.size, block.linked * (block.tag != "p" or not in_article), []
     for child in block.children:
-        is_header = "header" in child.label.split(".") and not in_article
+        is_header = "header" in child.words and not in_article
         if (child.is_furniture or is_header) and not _wraps_article(child, page_size):
             continue
         own_size, own_linked = _clear(child, page_size, in_article or _is_article(child))
-        if child.tag in TEXT_BLOCKS or _has_headline(child) or own_linked < LINK_SHARE * own_size:
+        may_be_menu = child.tag in ("ul", "ol", "div") if in_article else child.tag in CONTAINERS
+        if not may_be_menu or own_linked < LINK_SHARE * own_size or _has_headline(child):
             kept.append(child)
             size, linked = size + own_size, linked + own_linked
-    if len(kept) < len(block.children):
-        stays = set(kept)
-        block.parts = [part if isinstance(part, str) or part in stays else " " for part in block.parts]
-        block.children = kept
+    block.keep(kept)
     return size, linked
 
 
 def _is_article(block: Block) -> bool:
-    return not {"article", "main", "post", "entry", "story"}.isdisjoint(block.label.split("."))
+    return not {"article", "main", "post", "entry", "story"}.isdisjoint(block.words)
 
 
 def _has_headline(block: Block) -> bool:
@@ -188,7 +201,8 @@ def _absorb(template: Slot, other: Slot, matches: list) -> None:
 def _judge(page: Slot, template: Slot, matches: list, usual_sizes: dict, constant: set) -> None:
     """Note which of a page's blocks are constant, and how much text the others usually hold."""
     for block in page.blocks:
-        usual_sizes[block] = template.size / template.n_pages / len(page.blocks)
+        share = (block.size - block.linked) / max(page.size, 1)
+        usual_sizes[block] = share * template.size / template.n_pages
     for i, j, below in matches:
         own, slot = page.children[i], template.children[j]
         attested = slot.n_pages >= max(LEAST_PAGES, template.n_pages / 2)
@@ -205,32 +219,39 @@ def _weigh(block: Block, usual_sizes: dict, constant: set, weights: dict) -> flo
     return weights[block]
 
 
-def _find_article(body: Block, weights: dict) -> Block:
-    """The heaviest declared article, or else the smallest container of most varying text."""
-    region = body
+def _cut_to_article(body: Block, weights: dict) -> Block:
+    """The heaviest declared article, or else the page cut down to where its text varies most."""
+    article = body
     for tag in ("main", "article"):
-        declared = max((b for b in region.walk() if b.tag == tag), key=weights.get, default=None)
-        if declared and (_has_headline(declared) or 4 * weights[declared] >= weights[region]):
-            region = declared
-    while region.children and region.tag != "article":
-        heaviest = max(region.children, key=weights.get)
-        beside = [child for child in region.children if child is not heaviest and weights[child]]
-        if (
-            heaviest.tag in TEXT_BLOCKS | LISTS
-            or weights[heaviest] <= DOMINANT_SHARE * weights[region]
-            or any(_continues(heaviest, other) for other in beside)
-        ):
-            break
-        region = heaviest
-    return region
-
-
-def _continues(heaviest: Block, other: Block) -> bool:
-    """Whether a block beside the heaviest one is part of the same article."""
-    if other.label == heaviest.label and other.label not in ("div", "td", "tr"):
+        declared = max((b for b in article.walk() if b.tag == tag), key=weights.get, default=None)
+        if declared and (_has_headline(declared) or 4 * weights[declared] >= weights[article]):
+            article = declared
+    region = article
+    while region.tag != "article" and (core := _core(region, weights)):
+        region.keep([b for b in region.children if b is core or weights[b] and _continues(core, b)])
+        region.parts, region = list(region.children), core
+    return article
+
+
+def _core(region: Block, weights: dict) -> Block | None:
+    """The container directly inside a region that holds its article, if there is just one."""
+    for child in region.children:
+        has_prose = any(part.tag == "p" and weights[part] for part in child.walk())
+        if has_prose and _has_headline(child) and weights[child] >= TITLED_SHARE * weights[region]:
+            return child
+    heaviest = max(region.children, key=weights.get, default=None)
+    if heaviest is None or heaviest.tag in TEXT_BLOCKS | LISTS:
+        return None
+    needed = NAMELESS_SHARE if heaviest.label in NAMELESS else DOMINANT_SHARE
+    return heaviest if weights[heaviest] > needed * weights[region] else None
+
+
+def _continues(core: Block, other: Block) -> bool:
+    """Whether a block beside the core of an article is part of it too."""
+    if other.label == core.label and other.label not in NAMELESS:
         return True
-    is_prose = other.tag == "p" or other.tag in HEADINGS or _has_headline(other)
-    return is_prose and not _has_headline(heaviest)
+    is_prose = other.label in TEXT_BLOCKS | LISTS or other.tag in HEADINGS or _has_headline(other)
+    return is_prose and not _has_headline(core)
 
 
 def _texts(block: Block, dropped: set) -> Iterator[str]:
