@@ -55,8 +55,9 @@ def candidate_pairs(staging: DataFrame, master: DataFrame) -> DataFrame:
     known = known.withColumn("person", F.xxhash64(PERSON_KEY))
     holders = _clues(known, "person").groupBy("clue", "value").agg(sole("person").alias("person"))
     found_by = [F.bool_or(F.col("clue") == n).alias(f"found_by_{c}") for n, c in enumerate(CLUES)]
+    clues = materialize(_clues(records, "record_id"))
     proposals = materialize(
-        lookup_join(_clues(records, "record_id"), holders.dropna(), ["clue", "value"], "inner")
+        lookup_join(clues, holders.dropna(), ["clue", "value"], "inner")
         .groupBy("record_id", "person")
         .agg(*found_by)
         .join(records, "record_id")

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakegauge.operators.joins import lookup_join, lookup_joiner
-from lakegauge.sources.scratch import materialize, scratch_folder, scratch_scope
+from lakegauge.sources.scratch import leaves_only_its_result, materialize
 
 
+@leaves_only_its_result
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label each ``node`` of the undirected edges (``src``, ``dst``) with its ``component``.
 
@@ -23,17 +24,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     thus read only a few times over in total, and no node's neighbours are ever gathered. The first
     pass goes by the nodes' own order instead, which finishes cliques and stars around their least.
     """
-    spark = edges.sparkSession
-    result = scratch_folder(spark)
-    with scratch_scope(spark):
-        edges = materialize(edges.select("src", "dst"))
-        merges = []
-        while not merges or not edges.isEmpty():
-            merges.append(materialize(_merge_targets(edges, seed=len(merges))))
-            edges = materialize(_contract(edges, merges[-1]))
-        return materialize(reduce(_relabel, reversed(merges)), result)
+    edges = materialize(edges.select("src", "dst"))
+    merges = []
+    while not merges or not edges.isEmpty():
+        merges.append(materialize(_merge_targets(edges, seed=len(merges))))
+        edges = materialize(_contract(edges, merges[-1]))
+    return reduce(_relabel, reversed(merges))
 
 
+@leaves_only_its_result
 def follow_links(links: DataFrame) -> DataFrame:
     """Follow each ``node``'s single ``successor`` to the first value that is not a node itself.
 
@@ -41,22 +40,19 @@ def follow_links(links: DataFrame) -> DataFrame:
     a cycle. Each pass doubles the distance covered. Distances to an end have no gaps, so once a
     pass brings no path to its end, all the remaining paths are cycles.
     """
-    spark = links.sparkSession
-    result = scratch_folder(spark)
-    with scratch_scope(spark):
-        first_hop = {"reached": F.col("successor"), "hops": F.lit(1).cast("bigint")}
-        paths = materialize(links.withColumns({**first_hop, "ended": F.lit(False)}))
-        finished: list[DataFrame] = []
-        while not finished or not (finished[-1].isEmpty() or paths.isEmpty()):
-            advanced = materialize(_jump(paths, reduce(DataFrame.unionByName, finished, paths)))
-            finished.append(advanced.where("ended"))
-            paths = advanced.where("not ended")
-        ends = reduce(DataFrame.unionByName, finished, paths).select(
-            *links.columns,
-            F.when(F.col("ended"), F.col("reached")).alias("destination"),
-            F.when(F.col("ended"), F.col("hops")).alias("hops"),
-        )
-        return materialize(ends, result)
+    first_hop = {"reached": F.col("successor"), "hops": F.lit(1).cast("bigint")}
+    paths = materialize(links.withColumns({**first_hop, "ended": F.lit(False)}))
+    finished: list[DataFrame] = []
+    while not finished or not (finished[-1].isEmpty() or paths.isEmpty()):
+        advanced = materialize(_jump(paths, reduce(DataFrame.unionByName, finished, paths)))
+        finished.append(advanced.where("ended"))
+        paths = advanced.where("not ended")
+    ends = reduce(DataFrame.unionByName, finished, paths).select(
+        *links.columns,
+        F.when(F.col("ended"), F.col("reached")).alias("destination"),
+        F.when(F.col("ended"), F.col("hops")).alias("hops"),
+    )
+    return ends
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:

@@ -19,7 +19,7 @@ from lakegauge.operators.joins import join_daily, lookup_join
 from lakegauge.operators.ordering import running_totals
 from lakegauge.operators.weights import weigh, weighted_index
 from lakegauge.schemas import DATE, PROJECT, SCORE_COLUMNS, TABLE_DAY, TABLE_KEY
-from lakegauge.sources.scratch import materialize
+from lakegauge.sources.scratch import leaves_only_its_result, materialize
 
 VALUED_SCORES = ("null_score", "stab_score", "uniq_score")
 
@@ -127,6 +127,7 @@ def top_assets(values: DataFrame, places: int = 10) -> DataFrame:
     )
 
 
+@leaves_only_its_result
 def rank_by_value(values: DataFrame) -> DataFrame:
     """Add each table's ``rank`` in the whole warehouse on its day; ties share a rank."""
     # Stored once: the values are matched by equality, so they must not be summed up twice.

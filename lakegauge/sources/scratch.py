@@ -8,10 +8,13 @@ import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial, wraps
 from itertools import batched
+from typing import Concatenate
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakegauge.session import concurrently
 from lakegauge.sources import files
 
 TABLES_PER_PLAN = 32
@@ -64,6 +67,20 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(files.literal(folder))
 
 
+def leaves_only_its_result[**P](
+    operator: Callable[Concatenate[DataFrame, P], DataFrame],
+) -> Callable[Concatenate[DataFrame, P], DataFrame]:
+    """Make an operator store its result, and remove every intermediate table that it made."""
+
+    @wraps(operator)
+    def scoped(rows: DataFrame, *args: P.args, **options: P.kwargs) -> DataFrame:
+        result = scratch_folder(rows.sparkSession)
+        with scratch_scope(rows.sparkSession):
+            return materialize(operator(rows, *args, **options), result)
+
+    return scoped
+
+
 def over_tables(
     spark: SparkSession,
     names: Sequence[str],
@@ -72,15 +89,19 @@ def over_tables(
 ) -> DataFrame:
     """Run ``build`` over any number of tables, a few dozen at a time so that plans stay small.
 
-    With a lasting ``progress`` folder, a second call skips the groups that the first one finished.
+    Several groups run side by side. With a lasting ``progress`` folder, a second call skips the
+    groups that the first one finished.
     """
     if len(names) <= TABLES_PER_PLAN:
         return build(names)
-    folder, parts = progress or scratch_folder(spark), []
-    for group in batched(names, TABLES_PER_PLAN):
+    folder = progress or scratch_folder(spark)
+
+    def store(group: Sequence[str]) -> str:
         part = f"{folder}/{hashlib.sha256(repr(group).encode()).hexdigest()}"
         if not files.is_complete(spark, part):
             build(group).write.parquet(part, "overwrite")
             files.mark_complete(spark, part)
-        parts.append(files.literal(part))
-    return spark.read.parquet(*parts)
+        return files.literal(part)
+
+    groups = [partial(store, group) for group in batched(names, TABLES_PER_PLAN)]
+    return spark.read.parquet(*concurrently(spark, groups))
