@@ -2,7 +2,7 @@
 
 Operators that judge each row by itself return the rows they were given with their own columns
 added. An input column that has the name of such a result is replaced, and no other is touched.
-A null text counts as an empty one throughout.
+A null text counts as an empty one throughout, and an empty table gives an empty result.
 """
 
 import sys

@@ -117,7 +117,8 @@ def path_odds(counts: np.ndarray, less: int = 0) -> np.ndarray:
     for bit in range(4):
         width = 8 >> bit
         branches = counts.reshape(-1, 2, width).sum(2)
-        ratios = (np.maximum(branches - less, 0) + PSEUDO_COUNT) / (branches[:, ::-1] + PSEUDO_COUNT)
+        own, other = np.maximum(branches - less, 0), branches[:, ::-1]
+        ratios = (own + PSEUDO_COUNT) / (other + PSEUDO_COUNT)
         odds[:, bit] = np.repeat(np.rint(np.log(ratios) / STEP).clip(-127, 127), width)
     return odds
 

@@ -10,7 +10,6 @@ its own text and the model. The model is a proper distribution over sequences of
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -24,7 +23,6 @@ from lakegauge.llm.bit_predictors import (
     N_CONTEXTS,
     N_GATES,
     STEP,
-    Contexts,
     each_chunk,
     fit_predictors,
     load_table,
@@ -65,7 +63,7 @@ class Mixer:
     _CENTRES = np.tile(np.arange(8, dtype=np.int16) * N_LEVELS + TOP_LEVEL, (LAST_STRETCH, 1))
     _CHANCES = 1 / (1 + np.exp(-np.arange(-TOP_LEVEL, TOP_LEVEL + 1) / LEVELS_PER_UNIT))
     _PULLS = np.tile(LEARNING_RATE * STEP * (1 - _CHANCES), 8).astype(np.float32)
-    _DAMPING = 1 / np.arange(STEADY_BYTES, STEADY_BYTES + LAST_STRETCH + 1, dtype=np.float32)[:, None]
+    _DAMPING = 1 / (np.arange(LAST_STRETCH + 1, dtype=np.float32)[:, None] + STEADY_BYTES)
 
     def __init__(self, weights: np.ndarray | None = None, seen: np.ndarray | None = None) -> None:
         shape = N_CONTEXTS, N_GATES, 8

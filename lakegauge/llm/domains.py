@@ -1,4 +1,4 @@
-"""Tell which domains a text belongs to, by a naive Bayes classifier made of Spark's own functions."""
+"""Tell which domains a text belongs to, by naive Bayes made of Spark's own functions."""
 
 from __future__ import annotations
 

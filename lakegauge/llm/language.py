@@ -90,7 +90,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel, least_lead: float
     def describe(texts: pa.Array) -> dict[str, np.ndarray]:
         chances = np.zeros((len(texts), len(names) + 1))
         if len(code):
-            chances[:, : len(code)] = decode(_mean_weights(texts, weights.value) - offset, code, trust)
+            margins = _mean_weights(texts, weights.value) - offset
+            chances[:, : len(code)] = decode(margins, code, trust)
         chances[[not any(map(str.isalpha, text)) for text in texts.to_pylist()]] = 0
         second, best = np.sort(chances)[:, -2:].T
         return {
@@ -115,7 +116,8 @@ def codewords(n_languages: int) -> np.ndarray:
 def decode(margins: np.ndarray, code: np.ndarray, trust: np.ndarray) -> np.ndarray:
     """Each text's chance of each language, from the trusted logistic losses of its codeword."""
     losses = sum(
-        np.logaddexp(0, -side * SHARPNESS * margins) @ (trust * (code == side)).T for side in (1, -1)
+        np.logaddexp(0, -side * SHARPNESS * margins) @ (trust * (code == side)).T
+        for side in (1, -1)
     )
     chances = np.exp(losses.min(1, keepdims=True) - losses)
     return chances / chances.sum(1, keepdims=True)

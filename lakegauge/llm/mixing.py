@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from lakegauge.llm.domains import DomainModel, domain_posteriors
 from lakegauge.llm.training import uniform
 from lakegauge.operators.joins import lookup_join
-from lakegauge.sources.scratch import materialize, scratch_folder, scratch_scope
+from lakegauge.sources.scratch import leaves_only_its_result, materialize
 
 # Rates are an expression over the stored table, which is written anew after so many steps.
 STEPS_PER_WRITE = 12
@@ -66,6 +66,7 @@ class Mixture:
     seed: int = 0
 
 
+@leaves_only_its_result
 def mixing_rates(docs: DataFrame, model: DomainModel, mixture: Mixture) -> DataFrame:
     """One row for each different ``doc_id``, ``source`` and ``text``, known by its ``row_key``.
 
@@ -75,17 +76,15 @@ def mixing_rates(docs: DataFrame, model: DomainModel, mixture: Mixture) -> DataF
     rates puts out of reach are met as closely as possible.
     """
     keyed = docs.select(_row_key(), "doc_id", F.col("source").cast("string"), "text")
-    result = scratch_folder(docs.sparkSession)
-    with scratch_scope(docs.sparkSession):
-        table = materialize(domain_posteriors(keyed, model, ["doc_id", "source", "row_key"]))
-        rated = _fit_rates(table, _leading_sources(table, mixture), model.domains, mixture)
-        rate = F.when(F.col("n_tokens") > 0, F.col("rate")).otherwise(0.0)
-        finished = {
-            "posteriors": F.map_from_arrays(F.lit(model.domains), "posteriors"),
-            "rate": rate,
-            "copies": F.floor(rate + uniform("row_key", F.lit(mixture.seed))).cast("int"),
-        }
-        return materialize(rated.select(*table.columns, "rate").withColumns(finished), result)
+    table = materialize(domain_posteriors(keyed, model, ["doc_id", "source", "row_key"]))
+    rated = _fit_rates(table, _leading_sources(table, mixture), model.domains, mixture)
+    rate = F.when(F.col("n_tokens") > 0, F.col("rate")).otherwise(0.0)
+    finished = {
+        "posteriors": F.map_from_arrays(F.lit(model.domains), "posteriors"),
+        "rate": rate,
+        "copies": F.floor(rate + uniform("row_key", F.lit(mixture.seed))).cast("int"),
+    }
+    return rated.select(*table.columns, "rate").withColumns(finished)
 
 
 def resample(docs: DataFrame, rates: DataFrame) -> DataFrame:
@@ -136,7 +135,7 @@ def _fit_rates(
         if step % STEPS_PER_WRITE == 0:
             table, rate = materialize(table.withColumn("rate", rate)), F.col("rate")
         earlier, expected = expected, _expected_tokens(table, rate, len(sources), len(domains))
-        moves = (abs(now - then) / (size or 1) for now, then, size in zip(expected, earlier, present))
+        moves = (abs(new - old) / (size or 1) for new, old, size in zip(expected, earlier, present))
         if max(moves) < mixture.tolerance:
             break
     return table.withColumn("rate", rate)

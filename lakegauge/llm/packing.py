@@ -92,7 +92,7 @@ def best_fit(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _place(items: pa.Table, capacity: int) -> pa.Table:
-    """Add each item's ``bin``, named after its first item, its ``offset`` and the bin's ``fill``."""
+    """Add each item's ``bin``, named after its first item, its ``offset`` and the ``fill``."""
     sizes = items["size"].to_numpy()
     openers, offsets = best_fit(sizes, capacity)
     fills = np.bincount(openers, sizes).astype(np.int64)[openers]

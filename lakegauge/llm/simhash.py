@@ -18,7 +18,7 @@ from lakegauge.llm.batches import annotate
 from lakegauge.llm.components import smallest_reachable
 from lakegauge.llm.gray_index import close_codes
 from lakegauge.operators.joins import lookup_join
-from lakegauge.sources.scratch import materialize, scratch_folder, scratch_scope
+from lakegauge.sources.scratch import leaves_only_its_result, materialize
 
 SEED = 42
 SHINGLES_AT_ONCE = 1 << 16
@@ -50,6 +50,7 @@ def with_fingerprints(docs: DataFrame, shingle_length: int = 3) -> DataFrame:
     return annotate(docs, describe, "fingerprint long")
 
 
+@leaves_only_its_result
 def near_duplicate_texts(
     docs: DataFrame, shingle_length: int = 3, max_distance: int = 2
 ) -> DataFrame:
@@ -59,14 +60,12 @@ def near_duplicate_texts(
     fingerprint 0 and link like any others. Repeated rows stay. Rows without an id link too, and a
     component of only such rows has a null id.
     """
-    result = scratch_folder(docs.sparkSession)
-    with scratch_scope(docs.sparkSession):
-        prints, classes = _classes(docs, F.col("doc_id"), shingle_length, max_distance)
-        shared = classes.where("copies > 1 or not component_id <=> first_id")
-        shared = shared.select(F.col("node").alias("fingerprint"), "component_id")
-        component = F.coalesce("component_id", "doc_id").alias("component_id")
-        labelled = lookup_join(prints, shared, ["fingerprint"])
-        return materialize(labelled.select("doc_id", "fingerprint", component), result)
+    prints, classes = _classes(docs, F.col("doc_id"), shingle_length, max_distance)
+    shared = classes.where("copies > 1 or not component_id <=> first_id")
+    shared = shared.select(F.col("node").alias("fingerprint"), "component_id")
+    component = F.coalesce("component_id", "doc_id").alias("component_id")
+    labelled = lookup_join(prints, shared, ["fingerprint"])
+    return labelled.select("doc_id", "fingerprint", component)
 
 
 def drop_near_duplicates(
@@ -78,10 +77,7 @@ def drop_near_duplicates(
     repeated rows one stays, and rows that share only their id are judged each by itself.
     """
     key = F.struct(F.isnull("doc_id").alias("last"), "doc_id", F.xxhash64("text").alias("digest"))
-    result = scratch_folder(docs.sparkSession)
-    with scratch_scope(docs.sparkSession):
-        _, classes = _classes(docs, key, shingle_length, max_distance)
-        kept = materialize(classes.where("component_id = first_id").select("first_id"), result)
+    kept = _kept_keys(docs, key, shingle_length, max_distance)
     # Spark applies this top-one cut before the shuffle too, and the join shares that shuffle.
     repeats = Window.partitionBy("first_id").orderBy("first_id")
     rows = docs.select(key.alias("first_id"), F.struct("*").alias("row"))
@@ -89,6 +85,12 @@ def drop_near_duplicates(
     return once.join(kept, "first_id", "left_semi").select("row.*")
 
 
+@leaves_only_its_result
+def _kept_keys(docs: DataFrame, key: Column, shingle_length: int, max_distance: int) -> DataFrame:
+    _, classes = _classes(docs, key, shingle_length, max_distance)
+    return classes.where("component_id = first_id").select("first_id")
+
+
 def _classes(
     docs: DataFrame, key: Column, shingle_length: int, max_distance: int
 ) -> tuple[DataFrame, DataFrame]:

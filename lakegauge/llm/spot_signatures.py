@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lakegauge.llm.components import smallest_reachable
 from lakegauge.operators.joins import lookup_join, pairing_join
-from lakegauge.sources.scratch import materialize, scratch_folder, scratch_scope
+from lakegauge.sources.scratch import leaves_only_its_result, materialize
 
 # Articles, conjunctions, prepositions and auxiliaries of English, German, French and Spanish.
 ANCHORS = """
@@ -94,6 +94,7 @@ def are_similar(one: Column, other: Column, threshold: float = 0.8) -> Column:
     return _sizes_fit(F.size(one), F.size(other), threshold) & (jaccard(one, other) >= threshold)
 
 
+@leaves_only_its_result
 def similar_documents(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Give each row's ``doc_id`` and ``class_id``: the smallest id that similar texts lead to.
 
@@ -104,20 +105,17 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must lie above 0 and not above 1")
-    result = scratch_folder(docs.sparkSession)
-    with scratch_scope(docs.sparkSession):
-        signed = docs.select("doc_id", spot_signatures(F.col("text")).alias("set"))
-        signed = materialize(signed.withColumn("node", F.md5(as_text(F.col("set")))))
-        sets = signed.groupBy("node").agg(
-            F.min("doc_id").alias("first_id"), F.first("set").alias("set")
-        )
-        sets = materialize(sets)
-        nodes, entries = sets.drop("set"), materialize(_bucket_entries(sets, threshold))
-        links = materialize(_verified(_pairs_with_leaders(entries), sets, threshold))
-        groups = smallest_reachable(nodes.withColumn("first_id", F.col("node")), links)
-        links = links.union(_verified(_pairs_across(entries, groups, threshold), sets, threshold))
-        labelled = lookup_join(signed.drop("set"), smallest_reachable(nodes, links), ["node"])
-        return materialize(labelled.selectExpr("doc_id", "component_id as class_id"), result)
+    signed = docs.select("doc_id", spot_signatures(F.col("text")).alias("set"))
+    signed = materialize(signed.withColumn("digest", F.md5(as_text(F.col("set")))))
+    sets = signed.groupBy("digest").agg(F.min("doc_id"), F.first("set"))
+    sets = sets.select("*", F.monotonically_increasing_id())
+    sets = materialize(sets.toDF("digest", "first_id", "set", "node"))
+    nodes, entries = sets.drop("set"), materialize(_bucket_entries(sets, threshold))
+    links = materialize(_verified(_pairs_with_leaders(entries), sets, threshold))
+    groups = smallest_reachable(nodes.withColumn("first_id", F.col("node")), links)
+    links = links.union(_verified(_pairs_across(entries, groups, threshold), sets, threshold))
+    labelled = lookup_join(signed.drop("set"), smallest_reachable(nodes, links), ["digest"])
+    return labelled.selectExpr("doc_id", "component_id as class_id")
 
 
 def _bucket_entries(sets: DataFrame, threshold: float) -> DataFrame:

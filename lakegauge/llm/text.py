@@ -24,7 +24,7 @@ def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
 def letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The texts end to end as lower-case code points, and where each text begins.
 
-    Whatever is neither a letter nor an accent becomes 0. A 0 also stands before and after each text.
+    Whatever is neither a letter nor an accent becomes 0, and a 0 stands on both sides of each text.
     """
     joined = "\0".join(["", *texts.to_pylist(), ""])
     points = np.frombuffer(joined.encode("utf-32-le"), "<u4")

@@ -79,12 +79,13 @@ class _Encoder:
         encoded = self._words(different) + self._each(texts.filter(whole).to_pylist())
         places = np.searchsorted(owners, np.flatnonzero(whole))
         order = np.insert(words.indices.to_numpy(), places, range(len(different), len(encoded)))
-        lists, owners = _as_lists(encoded).take(order), np.insert(owners, places, np.flatnonzero(whole))
+        owners = np.insert(owners, places, np.flatnonzero(whole))
+        lists = _as_lists(encoded).take(order)
         counts = np.bincount(owners, lists.value_lengths().to_numpy(), len(texts))
         return lists.flatten().to_numpy(), counts.astype(np.int64)
 
     def _must_stay_whole(self, texts: pa.Array) -> np.ndarray:
-        """Special tokens are found before the case is dropped, so their texts are not taken apart."""
+        """Special tokens are found before the case is dropped, so their texts stay whole."""
         special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         if not (self._by_word and special):
             return np.full(len(texts), not self._by_word)
@@ -120,8 +121,8 @@ class _Encoder:
 
 
 def _as_lists(encoded: list[bytes]) -> pa.ListArray:
-    offsets = np.cumsum([0, *map(len, encoded)]) // 4
-    return pa.ListArray.from_arrays(offsets.astype(np.int32), np.frombuffer(b"".join(encoded), "<u4"))
+    offsets = np.cumsum([0, *map(len, encoded)], dtype=np.int32) // 4
+    return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(encoded), "<u4"))
 
 
 def _simplified(texts: pa.Array) -> pa.Array:

@@ -73,7 +73,7 @@ class ToxicityModel:
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, max_examples: int = 30_000, max_terms: int = 100_000
 ) -> ToxicityModel:
-    """Learn from up to ``max_examples`` documents that ``labels`` marks as ``toxic`` (1) or not (0).
+    """Learn from up to ``max_examples`` documents that ``labels`` marks ``toxic`` (1) or not.
 
     The lexicon holds the ``max_terms`` most telling terms. Each example is then scored without its
     own counts, so the calibration sees what a new text would. Without examples all texts score 0.5.
@@ -215,7 +215,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts, labels in chunks(batch["text"], batch["toxic"], size=1 << 21):
             words = _Words(texts)
             codes, terms = pd.factorize(words.terms.ravel())
-            uses = codes.reshape(words.terms.shape)[words.forms] * len(texts) + words.owners[:, None]
+            by_word = codes.reshape(words.terms.shape)[words.forms]
+            uses = by_word * len(texts) + words.owners[:, None]
             term, owner = np.divmod(pd.unique(uses.ravel()), len(texts))
             counts = np.bincount(2 * term + labels.to_numpy()[owner], minlength=2 * len(terms))
             yield pa.record_batch({"term": terms, "toxic": counts[1::2], "clean": counts[::2]})
