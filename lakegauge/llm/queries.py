@@ -25,6 +25,7 @@ from lakegauge.llm.tokens import token_pieces
 from lakegauge.llm.toxicity import fit_toxicity, score_toxicity
 from lakegauge.llm.training import in_fold, with_labels
 from lakegauge.sources.lake import DEFAULT_PROJECT, FolderLake
+from lakegauge.sources.scratch import leaves_only_its_result, materialize
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -41,10 +42,12 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing_manifest(read_table(spark, data_dir))
 
 
+@leaves_only_its_result
 def packing_manifest(docs: DataFrame) -> DataFrame:
     """The packed pieces of the documents, each with the CRC-32 of its ids in place of the ids."""
     pieces = token_pieces(docs, settings.tokenizer_file(), settings.SEQUENCE_LENGTH)
-    digested = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    # Without their ids the pieces are small. Storing them leaves each task one Python worker.
+    digested = materialize(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
     return pack(digested, settings.SEQUENCE_LENGTH)
 
 
