@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -40,6 +41,31 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(resolved))
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes in all the files below a folder."""
+    system, resolved = _resolve(spark, folder)
+    return system.getContentSummary(resolved).getLength()
+
+
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """The URIs of all files at any depth, empty ones included, but none with a hidden name."""
+    everything = spark.read.load(literal(path), "binaryFile", recursiveFileLookup=True)
+    # Spark lists large trees in parallel, and one joined text crosses into Python in one call.
+    listed = spark._jvm.org.apache.hadoop.util.StringUtils.join(" \n", everything._jdf.inputFiles())
+    return [uri for uri in listed.split() if not uri.rpartition("/")[2].startswith(HIDDEN_PREFIXES)]
+
+
+def empty_files(spark: SparkSession, uris: Iterable[str]) -> dict[str, int]:
+    """Those of the files that have no bytes, with their last change in epoch milliseconds."""
+    found = {}
+    for uri in uris:
+        system, resolved = _resolve(spark, spark._jvm.java.net.URI(uri))
+        status = system.getFileStatus(resolved)
+        if not status.getLen():
+            found[uri] = status.getModificationTime()
+    return found
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     system, resolved = _resolve(spark, folder)
     system.mkdirs(resolved)
@@ -48,7 +74,8 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, with its folders, unless it is there already."""
     system, resolved = _resolve(spark, path)
-    system.createNewFile(resolved)
+    if not system.exists(resolved):
+        system.create(resolved, True).close()
 
 
 def mark_complete(spark: SparkSession, folder: str) -> None:
@@ -84,6 +111,6 @@ class OwnFolders:
             self.release(folder)
 
 
-def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def _resolve(spark: SparkSession, path: str | JavaObject) -> tuple[JavaObject, JavaObject]:
     resolved = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved

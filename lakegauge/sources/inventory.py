@@ -25,6 +25,9 @@ from lakegauge.sources.scratch import over_tables
 # Keeps a free-form property such as "owner" apart from the listing's own key of that name.
 PROPERTY_PREFIX = "property."
 
+# Each table has its own range of line numbers, so that tables can be listed in any order.
+LINES_PER_TABLE = 1 << 32
+
 DATA_FILES = schema(table_name=TEXT, length=BIGINT, modified_ms=BIGINT)
 DESCRIBED = schema(
     table_name=TEXT,
@@ -61,15 +64,16 @@ def file_inventory(lake: Lake, project: str, exclude: Sequence[str] = ()) -> Dat
 
 def file_statistics(spark: SparkSession, locations: Mapping[str, str | None]) -> DataFrame:
     """Count and size the data files of each table that has any. No file is opened."""
+    stored = {name: at for name, at in locations.items() if at and files.exists(spark, at)}
     scans = [
         spark.read.load(files.literal(location), "binaryFile", recursiveFileLookup=True)
         .where(~F.left("_metadata.file_name", F.lit(1)).isin(*files.HIDDEN_PREFIXES))
         .select(F.lit(name), "length", F.unix_millis("modificationTime"))
-        for name, location in locations.items()
-        if location and files.exists(spark, location)
+        for name, location in stored.items()
     ]
-    return (
+    filled = (
         reduce(DataFrame.union, scans, small_frame(spark, [], DATA_FILES))
+        .where("length > 0")
         .groupBy("table_name")
         .agg(
             F.count("*").alias("num_files"),
@@ -79,6 +83,16 @@ def file_statistics(spark: SparkSession, locations: Mapping[str, str | None]) ->
             F.max("modified_ms").alias("modified_ms"),
         )
     )
+    listings = [partial(files.data_files, spark, location) for location in stored.values()]
+    measured, *listed = concurrently(spark, [filled.collect, *listings])
+    tables = {table.table_name: table.asDict() for table in measured}
+    for name, uris in zip(stored, listed):
+        table = tables.get(name, {"table_name": name, "num_files": 0, "modified_ms": 0})
+        # A scan passes over files without bytes, so only the listing shows them.
+        if len(uris) > table["num_files"]:
+            newest = max([table["modified_ms"], *files.empty_files(spark, uris).values()])
+            tables[name] = table | {"num_files": len(uris), "min_bytes": 0, "modified_ms": newest}
+    return small_frame(spark, list(tables.values()), filled.schema.toNullable())
 
 
 def list_catalog(
@@ -93,18 +107,17 @@ def list_catalog(
     Each table gets the usual block, followed by one line per table property and an empty line.
     Spark's catalog keeps no file figures, so these are taken from storage; views have none.
     """
-    next_line = 1
+    listed = lake.table_names(project, patterns, exclude)
+    first_lines = {name: 1 + number * LINES_PER_TABLE for number, name in enumerate(listed)}
 
     def listing(names: Sequence[str]) -> DataFrame:
-        nonlocal next_line
         tables = concurrently(lake.spark, [partial(_describe, lake, project, n) for n in names])
         for table in tables:
-            table["first_line"] = next_line
-            next_line += len(table["opening"]) + len(NUMERIC_KEYS) + len(table["closing"])
+            table["first_line"] = first_lines[table["table_name"]]
         stored = file_statistics(lake.spark, {t["table_name"]: t["location"] for t in tables})
         return _lines(small_frame(lake.spark, tables, DESCRIBED).join(stored, "table_name", "left"))
 
-    lines = over_tables(lake.spark, lake.table_names(project, patterns, exclude), listing)
+    lines = over_tables(lake.spark, listed, listing)
     return lines.select(F.lit(project).alias(PROJECT), F.lit(as_day(run_date)).alias(DATE), "*")
 
 

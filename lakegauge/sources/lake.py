@@ -7,7 +7,6 @@ from collections.abc import Mapping, Sequence
 from fnmatch import fnmatchcase
 from functools import partial
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,11 +15,14 @@ from lakegauge.functions.cells import column, quoted
 from lakegauge.schemas import INPUT_SCHEMAS
 from lakegauge.session import concurrently
 from lakegauge.sources import files
+from lakegauge.sources.parquet import read_whole
 
 DEFAULT_PROJECT = "default"
 
-# Every result table starts with this, so that the jobs never measure their own output.
+# A result table has both this prefix and this marker file, so the jobs never measure their own
+# output and never mistake another table for it.
 RESULT_PREFIX = "gauge_"
+RESULT_MARKER = "_GAUGE_RESULT"
 
 PARQUET_SUFFIX = ".parquet"
 
@@ -33,8 +35,7 @@ def table_path(spark: SparkSession, folder: str, name: str) -> str:
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the known input tables, read with its declared schema."""
-    path = files.literal(table_path(spark, folder, name))
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(path)
+    return read_whole(spark, table_path(spark, folder, name), INPUT_SCHEMAS[name])
 
 
 class Lake(ABC):
@@ -50,7 +51,9 @@ class Lake(ABC):
         return [
             name
             for name in sorted(self._all_names(project))
-            if _matches(name, include) and not _matches(name, [f"{RESULT_PREFIX}*", *exclude])
+            if _matches(name, include)
+            and not _matches(name, exclude)
+            and not self._is_result(project, name)
         ]
 
     def tables(self, project: str, names: Sequence[str]) -> dict[str, DataFrame]:
@@ -69,6 +72,10 @@ class Lake(ABC):
     @abstractmethod
     def _all_names(self, project: str) -> set[str]: ...
 
+    def _is_result(self, project: str, name: str) -> bool:
+        location = name.startswith(RESULT_PREFIX) and self.location(project, name)
+        return bool(location) and files.exists(self.spark, f"{location}/{RESULT_MARKER}")
+
 
 class FolderLake(Lake):
     """Projects as folders of Parquet tables. ``members`` tells apart projects that share one."""
@@ -84,14 +91,7 @@ class FolderLake(Lake):
         self._members = members or {}
 
     def table(self, project: str, name: str, schema: StructType | None = None) -> DataFrame:
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        try:
-            return reader.parquet(files.literal(self.location(project, name)))
-        except AnalysisException as error:
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                raise
-            # A folder without data files is a table without rows or columns.
-            return self.spark.range(0).select()
+        return read_whole(self.spark, self.location(project, name), schema)
 
     def location(self, project: str, name: str) -> str:
         return table_path(self.spark, self._folders[project], name)
