@@ -6,20 +6,25 @@ import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakegauge.functions.cells import add_up, column, is_filled
+from lakegauge.functions.cells import column, is_filled
 from lakegauge.functions.entropy import NEGLIGIBLE, entropy_bits, x_log_x
 from lakegauge.functions.features import bin_number
 from lakegauge.operators.features import Cuts, finite_values
+from lakegauge.operators.joins import lookup_join
 from lakegauge.operators.ordering import running_totals
-from lakegauge.sources.scratch import materialize
+from lakegauge.sources.scratch import leaves_only_its_result, materialize
 
-MAX_CLASSES = 1000
 MIN_GAIN = 1e-6
 GAIN_TIE = 1e-12
 
+# Running sums of ``n ln n`` are kept as whole numbers of this many parts, so no error builds up.
+EXACT_SCALE = 2.0**52
+
+RANGE = ["feature_name", "low"]
+
 
 def class_entropy(rows: DataFrame, by: Sequence[str], label: str) -> DataFrame:
     """How mixed the labels are within each group; rows without a label are left out."""
@@ -78,30 +83,31 @@ def information_gain(rows: DataFrame, cuts: Mapping[str, Cuts], label: str) -> D
     )
 
 
+@leaves_only_its_result
 def entropy_cut_points(
     rows: DataFrame, features: Sequence[str], label: str, max_depth: int = 3
 ) -> DataFrame:
     """Split each feature where the label's entropy falls most, then each side, to ``max_depth``.
 
-    Every different value is a candidate. The rows are read once, into the class counts below each
-    value; the gain of any cut within any range follows from those by subtraction. Of cuts that are
-    equally good the smallest is taken, and a range that no cut improves stays whole.
+    Every different value is a candidate, and there may be any number of classes. The rows are read
+    once, into running counts by class. Of cuts that are equally good the smallest is taken, and a
+    range that no cut improves stays whole.
     """
-    candidates, class_cnt = _class_counts_below(rows, features, label)
-    ranges = candidates.select(
-        "feature_name",
+    labelled = _labelled(rows, label).withColumn("_class", column(label))
+    values = finite_values(labelled, features, "feature_name", keep=["_class"])
+    tallies = values.groupBy("feature_name", "_class", "value").agg(F.count("*").alias("n"))
+    tallies = materialize(running_totals(tallies, ["feature_name", "_class"], ["value"], ["n"]))
+    ranges = rows.sparkSession.range(1, numPartitions=1).select(
+        F.explode(F.lit(list(features))).alias("feature_name"),
         F.lit(-math.inf).alias("low"),
         F.lit(math.inf).alias("high"),
-        F.array_repeat(F.lit(0).cast("bigint"), class_cnt).alias("below_low"),
-        F.col("totals").alias("below_high"),
-    ).distinct()
+    )
     levels = []
     for depth in range(1, max_depth + 1):
-        splits = materialize(_best_splits(candidates.drop("totals"), ranges, class_cnt))
+        splits = materialize(_best_splits(tallies, ranges))
         levels.append(splits.withColumn("depth", F.lit(depth)))
-        lower = splits.select("feature_name", "low", "value", "below_low", "below")
-        upper = splits.select("feature_name", "value", "high", "below", "below_high")
-        ranges = lower.union(upper).toDF(*ranges.columns)
+        lower = splits.select("feature_name", "low", "value")
+        ranges = lower.union(splits.select("feature_name", "value", "high")).toDF(*ranges.columns)
     return reduce(DataFrame.union, levels).select(
         "feature_name", F.col("value").alias("cut_value"), "depth", "row_cnt", "gain"
     )
@@ -111,49 +117,52 @@ def _labelled(rows: DataFrame, label: str) -> DataFrame:
     return rows.where(is_filled(column(label).cast("string")))
 
 
-def _class_counts_below(
-    rows: DataFrame, features: Sequence[str], label: str
-) -> tuple[DataFrame, int]:
-    """Per feature and value, lists by class of the rows ``below`` it and of the ``totals``."""
-    values = finite_values(_labelled(rows, label), features, "feature_name", keep=[label])
-    labels = _labelled(rows, label).select(label).distinct()
-    classes = [name for (name,) in labels.limit(MAX_CLASSES + 1).collect()] or [None]
-    if len(classes) > MAX_CLASSES:
-        raise ValueError(f"{label} has over {MAX_CLASSES} values, too many for a class label")
-    sizes = {f"class_{n}": F.count_if(column(label) == name) for n, name in enumerate(classes)}
-    tallies = values.groupBy("feature_name", "value").agg(*(s.alias(n) for n, s in sizes.items()))
-    candidates = running_totals(tallies, ["feature_name"], ["value"], list(sizes)).select(
-        "feature_name",
-        "value",
-        F.array(*(F.col(f"{name}_so_far") - F.col(name) for name in sizes)).alias("below"),
-        F.array(*(f"{name}_total" for name in sizes)).alias("totals"),
+def _best_splits(tallies: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The best cut of each range.
+
+    The rows of a part times its entropy are ``n ln n`` less the sum of that over its classes. As
+    the cut moves past a value, only the classes with this value change that sum on either side.
+    """
+    moves = running_totals(_moves(tallies, ranges), RANGE, ["value"], ["n", "lower", "upper"])
+    n_rows, n_below = F.col("n_total"), F.col("n_so_far") - F.col("n")
+    rise, fall = (F.col(f"{side}_so_far") - F.col(side) for side in ("lower", "upper"))
+    mixing = x_log_x(n_rows) - (x_log_x(n_below) + x_log_x(n_rows - n_below))
+    gain = (mixing + (rise - fall).cast("double") / EXACT_SCALE) / n_rows / math.log(2)
+    scored = moves.where(n_below > 0).select(
+        *RANGE, "high", "value", n_rows.alias("row_cnt"), gain.alias("gain")
+    )
+    best = scored.groupBy(RANGE).agg(F.max("gain").alias("best"))
+    return (
+        scored.join(F.broadcast(best), RANGE)
+        .where((F.col("best") >= MIN_GAIN) & (F.col("gain") >= F.col("best") - GAIN_TIE))
+        .groupBy(*RANGE, "high", "row_cnt")
+        .agg(F.min("value").alias("value"), F.min_by("gain", "value").alias("gain"))
     )
-    return materialize(candidates), len(classes)
 
 
-def _best_splits(candidates: DataFrame, ranges: DataFrame, class_cnt: int) -> DataFrame:
-    """The best cut of each range. A feature has at most 2^depth ranges, so they are broadcast."""
+def _moves(tallies: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Per range and value: its ``n`` rows, and what they add to ``lower`` and take from ``upper``.
 
-    def sizes(start: str, end: str) -> list[Column]:
-        return [F.col(end)[n] - F.col(start)[n] for n in range(class_cnt)]
+    A feature has at most 2^depth ranges, so they are broadcast.
+    """
 
-    def disorder(part: Sequence[Column]) -> Column:
-        """The rows of a part times their entropy in nats."""
-        return x_log_x(add_up(part)) - add_up([x_log_x(size) for size in part])
+    def change(larger: Column, smaller: Column) -> Column:
+        more, less = ((x_log_x(n) * EXACT_SCALE).cast("decimal(36,0)") for n in (larger, smaller))
+        return F.sum(more - less)
 
-    whole, lower = sizes("below_low", "below_high"), sizes("below_low", "below")
-    removed = disorder(whole) - (disorder(lower) + disorder(sizes("below", "below_high")))
-    scored = (
-        candidates.join(F.broadcast(ranges), "feature_name")
-        .where((F.col("value") > F.col("low")) & (F.col("value") < F.col("high")))
-        .withColumn("row_cnt", add_up(whole))
-        .withColumn("gain", F.try_divide(removed, "row_cnt") / math.log(2))
+    placed = tallies.join(F.broadcast(ranges), "feature_name")
+    placed = placed.where("value >= low and value < high")
+    through, before = F.col("n_so_far"), F.col("n_so_far") - F.col("n")
+    spans = placed.groupBy(*RANGE, "_class").agg(
+        F.min(before).alias("start"), F.max(through).alias("end")
     )
-    best = scored.groupBy("feature_name", "low").agg(F.max("gain").alias("best"))
-    smallest_first = Window.partitionBy("feature_name", "low").orderBy("value")
+    start, end = F.col("start"), F.col("end")
     return (
-        scored.join(F.broadcast(best), ["feature_name", "low"])
-        .where((F.col("best") >= MIN_GAIN) & (F.col("gain") >= F.col("best") - GAIN_TIE))
-        .withColumn("place", F.row_number().over(smallest_first))
-        .where(F.col("place") == 1)
+        lookup_join(placed, spans, [*RANGE, "_class"], "inner")
+        .groupBy(*RANGE, "high", "value")
+        .agg(
+            F.sum("n").alias("n"),
+            change(through - start, before - start).alias("lower"),
+            change(end - before, end - through).alias("upper"),
+        )
     )

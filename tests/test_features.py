@@ -110,3 +110,9 @@ def test_the_smaller_of_two_equal_cuts_wins_and_pure_ranges_stay_whole(spark):
     pairs = [(1, "a"), (2, "b"), (3, "b"), (4, "a")]
     cuts = information.entropy_cut_points(frame(spark, "x int, y string", pairs), ["x"], "y")
     assert_same_rows(cuts.select("cut_value", "depth", "row_cnt"), [(2.0, 1, 4), (4.0, 2, 3)])
+
+
+def test_cut_points_for_thousands_of_classes(spark):
+    pairs = [(n * n % 41 // 3 + n // 700, f"class {n // 2}") for n in range(4000)]
+    cuts = information.entropy_cut_points(frame(spark, "x int, y string", pairs), ["x"], "y")
+    assert_same_rows(cuts.drop("feature_name"), splits_by_hand(pairs))
