@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakegauge.functions.dates import as_day
-from lakegauge.schemas import DATE, TABLE_DAY, TABLE_KEY
+from lakegauge.schemas import DATE, PROJECT, TABLE_DAY, TABLE_KEY
 
 
 def days_in(rows: DataFrame) -> list[date]:
@@ -19,6 +19,11 @@ def days_in(rows: DataFrame) -> list[date]:
     return sorted(day for (day,) in rows.select(DATE).dropna().distinct().collect())
 
 
+def runs_in(rows: DataFrame) -> set[tuple[date, str]]:
+    """The different pairs of date and project: one for each run that the table stands for."""
+    return set(map(tuple, rows.select(DATE, PROJECT).dropna().distinct().collect()))
+
+
 def between_days(rows: DataFrame, first: date | str | None, last: date | str | None) -> DataFrame:
     """The rows dated from ``first`` through ``last``; either end may be left open."""
     if first is not None:

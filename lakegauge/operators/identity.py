@@ -7,7 +7,7 @@ that spread hot keys.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 from lakegauge.functions.cells import is_filled
 from lakegauge.functions.identifiers import USABLE_VERDICTS, key_verdict, tidy_key
-from lakegauge.operators.joins import lookup_join, pairing_join
-from lakegauge.operators.ordering import number_rows, runs, so_far
+from lakegauge.operators.joins import distinct_lookup_join, lookup_join, pairing_join
+from lakegauge.operators.ordering import number_and_count, runs, so_far
 from lakegauge.schemas import DATE, PERSON_ATTRIBUTES, PERSON_COLUMNS, PERSON_KEY
 from lakegauge.sizing import is_small
+from lakegauge.sources.scratch import leaves_only_its_result, materialize
 
 # Ids are counted in decimals of 38 digits, which leaves room after any id of up to 37.
 MAX_ID_DIGITS = 37
@@ -26,6 +27,9 @@ BIGINT_DIGITS = 18
 
 HISTORY_COLUMNS = ("added_on", "last_seen")
 
+# Takes how many ids are needed, and gives the first of that many consecutive free ones.
+Reserve = Callable[[int], int]
+
 
 def has_key() -> Column:
     """Rows whose national id is neither null nor empty."""
@@ -68,10 +72,21 @@ def first_free_id(issued: DataFrame, max_digits: int = MAX_ID_DIGITS) -> int:
     return 0 if highest is None else int(highest) + 1
 
 
-def issue_ids(people: DataFrame, order_by: Sequence[str], first_id: int) -> DataFrame:
-    """Add consecutive ``oneid`` values from ``first_id`` on. Retries and row order change none."""
-    numbered = number_rows(people, order_by, "oneid")
-    return numbered.withColumn("oneid", _id_text(first_id, F.col("oneid")))
+def issue_ids(
+    people: DataFrame, order_by: Sequence[str], reserve: Reserve, promised: DataFrame | None = None
+) -> DataFrame:
+    """Add consecutive new ``oneid`` values, in order. Retries and row order change none.
+
+    Those whose key already has a ``oneid`` in ``promised`` get that one instead.
+    """
+    if promised is not None:
+        ids = promised.groupBy(PERSON_KEY).agg(F.min("oneid").alias("oneid"))
+        people = materialize(people.join(ids, PERSON_KEY, "left"))
+        others = issue_ids(people.where(F.isnull("oneid")).drop("oneid"), order_by, reserve)
+        return people.where(F.isnotnull("oneid")).unionByName(others)
+    numbered, count = number_and_count(people, order_by, "oneid")
+    first_id = F.lit(str(reserve(count))).cast("decimal(38,0)")
+    return numbered.withColumn("oneid", (first_id + F.col("oneid")).cast("string"))
 
 
 def unknown_people(arrivals: DataFrame, master: DataFrame) -> DataFrame:
@@ -89,14 +104,15 @@ def assign_ids(staging: DataFrame, snapshots: DataFrame) -> DataFrame:
     keys = records.groupBy(PERSON_KEY).agg(F.count("*").alias("record_cnt"))
     new = unknown_people(keys, newest_snapshot(snapshots))
     first_id = first_free_id(snapshots, BIGINT_DIGITS)
-    return issue_ids(new, [PERSON_KEY], first_id).select(PERSON_KEY, "oneid", "record_cnt")
+    numbered = issue_ids(new, [PERSON_KEY], lambda _: first_id)
+    return numbered.select(PERSON_KEY, "oneid", "record_cnt")
 
 
 def merge_master(
     master: DataFrame,
     staging: DataFrame,
     day: date,
-    first_id: int,
+    reserve: Reserve,
     promised: DataFrame | None = None,
     keep_unmatched: bool = True,
 ) -> DataFrame:
@@ -106,16 +122,21 @@ def merge_master(
     already have a ``oneid`` in ``promised`` get that one. Without ``keep_unmatched``, people who
     are not in the staging table are left out.
     """
-    keys = staging.where(has_key()).select(PERSON_KEY).distinct()
-    people = _admit(master, keys.withColumn("added_on", F.lit(day)), first_id, promised)
+    latest = materialize(latest_records(staging))
     how = "left" if keep_unmatched else "inner"
-    merged = lookup_join(people, latest_records(staging), [PERSON_KEY], how, source=master)
+    known = distinct_lookup_join(_known_people(master), latest, [PERSON_KEY], how)
+    new = _newcomers(latest.withColumn("added_on", F.lit(day)), master, reserve, promised)
+    merged = known.unionByName(new, allowMissingColumns=True)
     seen_on = F.when(F.col("staged").isNotNull(), F.lit(day))
     return _snapshot_rows(merged.withColumns({DATE: F.lit(day), "seen_on": seen_on}))
 
 
 def replay_loads(
-    master: DataFrame, staging: DataFrame, days: Sequence[date], first_id: int
+    master: DataFrame,
+    staging: DataFrame,
+    days: Sequence[date],
+    reserve: Reserve,
+    promised: DataFrame | None = None,
 ) -> DataFrame:
     """The snapshots that merging the loads of ``days`` one after another would give, ids included.
 
@@ -142,28 +163,28 @@ def replay_loads(
     stands = (has_begun | F.isnull("seen_before")) & (
         (day < F.col("seen_next")) | F.isnull("seen_next")
     )
+    new = _newcomers(arrivals, master, reserve, promised)
+    people = _known_people(master).distinct().unionByName(new, allowMissingColumns=True)
     return _snapshot_rows(
-        lookup_join(_admit(master, arrivals, first_id), states, [PERSON_KEY], source=master)
+        lookup_join(people, states, [PERSON_KEY], source=master)
         .withColumn(DATE, F.explode(F.lit(list(days))))
         .where(stands & (has_begun | F.isnotnull("prior_oneid")))
         .withColumns({name: F.when(has_begun, F.col(name)) for name in ("staged", "seen_on")})
     )
 
 
-def merge_by_record(master: DataFrame, staging: DataFrame, first_id: int) -> DataFrame:
+def merge_by_record(master: DataFrame, staging: DataFrame, reserve: Reserve) -> DataFrame:
     """Complete every staged record from each master row of its key; nothing is collapsed.
 
-    A record that matches nobody gets an id of its own. These ids are unique but have gaps and
-    follow the row order, so the result is meant to be written once and read from there.
+    A record that matches nobody gets an id of its own. These ids are unique but have gaps.
     """
     known = master.where(has_key()).select(*PERSON_COLUMNS, F.col("oneid").alias("prior_oneid"))
     records = staging.select("record_id", PERSON_KEY, F.struct(*PERSON_ATTRIBUTES).alias("staged"))
-    fresh = _id_text(first_id, F.monotonically_increasing_id())
-    return pairing_join(records, known, PERSON_KEY).select(
+    return issue_ids(pairing_join(records, known, PERSON_KEY), [], reserve).select(
         "record_id",
         PERSON_KEY,
         *overlaid(),
-        F.coalesce("prior_oneid", fresh).alias("oneid"),
+        F.coalesce("prior_oneid", "oneid").alias("oneid"),
         "prior_oneid",
     )
 
@@ -207,6 +228,7 @@ def validate_keys(staging: DataFrame) -> DataFrame:
     return judged.withColumn("clean_key", F.when(usable, tidy_key(key)))
 
 
+@leaves_only_its_result
 def phone_history(staging: DataFrame) -> DataFrame:
     """Each person's spells with one phone number, in the order in which the changes happened."""
     dated = has_key() & is_filled(F.col("sjhm")) & F.isnotnull("updated_at")
@@ -222,28 +244,17 @@ def phone_history(staging: DataFrame) -> DataFrame:
     )
 
 
-def _id_text(first_id: int, offset: Column) -> Column:
-    return (F.lit(str(first_id)).cast("decimal(38,0)") + offset).cast("string")
+def _known_people(master: DataFrame) -> DataFrame:
+    untracked = {n: F.lit(None).cast("date") for n in HISTORY_COLUMNS if n not in master.columns}
+    people = master.withColumns(untracked).select(*PERSON_COLUMNS, "oneid", *HISTORY_COLUMNS)
+    return people.withColumn("prior_oneid", F.col("oneid"))
 
 
-def _admit(
-    master: DataFrame, arrivals: DataFrame, first_id: int, promised: DataFrame | None = None
+def _newcomers(
+    arrivals: DataFrame, master: DataFrame, reserve: Reserve, promised: DataFrame | None
 ) -> DataFrame:
-    """The master's different rows, and a bare row with an id for each arrival that it lacks."""
-    untracked = {n: F.lit(None).cast("date") for n in HISTORY_COLUMNS if n not in master.columns}
-    people = (
-        master.withColumns(untracked)
-        .select(*PERSON_COLUMNS, "oneid", *HISTORY_COLUMNS)
-        .distinct()
-        .withColumn("prior_oneid", F.col("oneid"))
-    )
-    new = unknown_people(arrivals, master)
-    if promised is not None:
-        ids = promised.groupBy(PERSON_KEY).agg(F.min("oneid").alias("oneid"))
-        people = people.unionByName(new.join(ids, PERSON_KEY), allowMissingColumns=True)
-        new = unknown_people(new, ids)
-    numbered = issue_ids(new, ["added_on", PERSON_KEY], first_id)
-    return people.unionByName(numbered, allowMissingColumns=True)
+    """The arrivals that the master lacks, each with an id."""
+    return issue_ids(unknown_people(arrivals, master), ["added_on", PERSON_KEY], reserve, promised)
 
 
 def _snapshot_rows(merged: DataFrame) -> DataFrame:

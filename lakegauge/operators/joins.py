@@ -63,6 +63,24 @@ def lookup_joiner(
     return lambda rows: _spread(rows, salts, SALT).join(repeated, [*keys, SALT], how).drop(SALT)
 
 
+def distinct_lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join the different ``rows`` to a lookup with one row per key, and shuffle each row once.
+
+    Rows of ordinary keys lose their copies in the shuffle that the join needs. Those of hot keys
+    are spread by all their cells, and their lookup rows, which the sketch bounds, are broadcast.
+    """
+    if is_small(rows) or is_small(lookup):
+        return rows.distinct().join(lookup, list(keys), how)
+    key = F.xxhash64(*keys)
+    hot = list(_frequent(rows, key, _least_hot_share(rows)))
+    ordinary = rows.where(~key.isin(hot)).repartition(*keys).distinct()
+    few = F.broadcast(lookup.where(key.isin(hot)))
+    joined = ordinary.join(lookup, list(keys), how)
+    return joined.union(rows.where(key.isin(hot)).distinct().join(few, list(keys), how))
+
+
 def pairing_join(rows: DataFrame, partners: DataFrame, key: str) -> DataFrame:
     """A left join in which a key may be very frequent on either side, or on both.
 
@@ -81,13 +99,17 @@ def salt_counts(rows: DataFrame, key: Column) -> Column | None:
     """Into how many pieces to cut each value of ``key``; None if no value is hot."""
     pieces = PIECES_PER_REDUCER * reducer_count(rows)
     by_count = defaultdict(list)
-    for value, share in _frequent(rows, key, max(1 / pieces, LEAST_HOT_SHARE)).items():
+    for value, share in _frequent(rows, key, _least_hot_share(rows)).items():
         # Rounded up to a power of two, so that a few set lookups cover all the hot values.
         by_count[2 ** math.ceil(math.log2(max(share * pieces, 2)))].append(value)
     counts = [F.when(key.isin(values), count) for count, values in by_count.items()]
     return F.coalesce(*counts, F.lit(1)) if counts else None
 
 
+def _least_hot_share(rows: DataFrame) -> float:
+    return max(1 / (PIECES_PER_REDUCER * reducer_count(rows)), LEAST_HOT_SHARE)
+
+
 def _frequent(rows: DataFrame, key: Column, least_share: float) -> dict[object, float]:
     """The non-null values that hold at least that share of the rows, with their shares."""
     places = math.ceil(1 / least_share)

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakegauge.functions.cells import is_filled
-from lakegauge.operators.identity import has_key, issue_ids
+from lakegauge.operators.identity import Reserve, has_key, issue_ids
 from lakegauge.operators.joins import lookup_join
 from lakegauge.schemas import DATE, PERSON_ATTRIBUTES, PERSON_COLUMNS, PERSON_DOCUMENTS, PERSON_KEY
+from lakegauge.sources.scratch import leaves_only_its_result, materialize
 
 # Each column on the left should go with a single value of the column on the right.
 HOLDER_OF = {PERSON_KEY: "oneid", **dict.fromkeys(("oneid", *PERSON_DOCUMENTS), PERSON_KEY)}
@@ -43,22 +44,19 @@ def audit_master(snapshots: DataFrame) -> DataFrame:
     )
 
 
+@leaves_only_its_result
 def compare_snapshots(snapshots: DataFrame, old_day: date, new_day: date) -> DataFrame:
     """The people who were added, lost, renumbered or updated, with their ids on both days.
 
-    Whole rows are compared by grouping, so the only thing gathered per key is its different ids.
+    Whole rows are compared by grouping, and ids are gathered only for the keys that have changed.
     """
-    rows = (
-        snapshots.where(has_key() & F.col(DATE).isin(old_day, new_day))
-        .groupBy(*PERSON_COLUMNS, "oneid")
-        .agg(
-            F.bool_or(F.col(DATE) == old_day).alias("in_old"),
-            F.bool_or(F.col(DATE) == new_day).alias("in_new"),
-        )
-    )
+    rows = snapshots.where(has_key() & F.col(DATE).isin(old_day, new_day))
+    in_old, in_new = (F.bool_or(F.col(DATE) == day) for day in (old_day, new_day))
+    compared = rows.groupBy(*PERSON_COLUMNS, "oneid").agg((in_old != in_new).alias("differs"))
+    changed = materialize(compared.where("differs").select(PERSON_KEY).distinct())
 
-    def ids(side: str) -> Column:
-        return F.sort_array(F.collect_set(F.when(F.col(side), F.col("oneid"))))
+    def ids(day: date) -> Column:
+        return F.sort_array(F.collect_set(F.when(F.col(DATE) == day, F.col("oneid"))))
 
     kind = (
         F.when(F.size("old_ids") == 0, "added")
@@ -67,22 +65,21 @@ def compare_snapshots(snapshots: DataFrame, old_day: date, new_day: date) -> Dat
         .otherwise("updated")
     )
     return (
-        rows.groupBy(PERSON_KEY)
-        .agg(
-            ids("in_old").alias("old_ids"),
-            ids("in_new").alias("new_ids"),
-            F.bool_or(F.col("in_old") != F.col("in_new")).alias("changed"),
-        )
-        .where("changed")
+        lookup_join(rows.select(PERSON_KEY, "oneid", DATE), changed, [PERSON_KEY], "left_semi")
+        .groupBy(PERSON_KEY)
+        .agg(ids(old_day).alias("old_ids"), ids(new_day).alias("new_ids"))
         .select(PERSON_KEY, kind.alias("change_kind"), "old_ids", "new_ids")
     )
 
 
-def repair_master(master: DataFrame, first_id: int) -> DataFrame:
+def repair_master(
+    master: DataFrame, reserve: Reserve, promised: DataFrame | None = None
+) -> DataFrame:
     """One row per person and one person per id, keeping old ids wherever possible.
 
     A person claims their smallest id, and each attribute comes from the smallest id that has it.
-    Of several people who claim one id, the smallest key keeps it and the others are ``reissued``.
+    Of several people who claim one id, the smallest key keeps it and the others are ``reissued``:
+    they get the id that ``promised`` has for them, or else a new one.
     """
     keyed = master.where(has_key())
     attributes = [
@@ -103,7 +100,8 @@ def repair_master(master: DataFrame, first_id: int) -> DataFrame:
     )
     rivals = lookup_join(claims, contested, ["claimed_oneid"], "inner")
     losers = rivals.where(F.col(PERSON_KEY) != F.col("keeper")).select(PERSON_KEY)
-    return people.join(issue_ids(losers, [PERSON_KEY], first_id), PERSON_KEY, "left").select(
+    reissued = issue_ids(losers, [PERSON_KEY], reserve, promised)
+    return people.join(reissued, PERSON_KEY, "left").select(
         *PERSON_COLUMNS,
         F.coalesce("oneid", "claimed_oneid").alias("oneid"),
         "claimed_oneid",

@@ -29,8 +29,16 @@ def before(window: WindowSpec) -> WindowSpec:
 
 def number_rows(rows: DataFrame, order_by: Sequence[str], output: str) -> DataFrame:
     """Number all rows from 0, without gaps, in the order of ``order_by``."""
-    in_order = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    sliced = _pin_slices(in_order.withColumn("_position", F.monotonically_increasing_id()))
+    return number_and_count(rows, order_by, output)[0]
+
+
+def number_and_count(
+    rows: DataFrame, order_by: Sequence[str], output: str
+) -> tuple[DataFrame, int]:
+    """The numbered rows and how many they are. Without an order, no row is shuffled."""
+    if order_by:
+        rows = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    sliced = _pin_slices(rows.withColumn("_position", F.monotonically_increasing_id()))
     sizes = sliced.groupBy(SLICE).agg(F.min("_position"), F.count("*")).collect()
     shifts, numbered = {}, 0
     for number, first_position, size in sorted(sizes):
@@ -38,7 +46,7 @@ def number_rows(rows: DataFrame, order_by: Sequence[str], output: str) -> DataFr
         numbered += size
     by_slice = ", ".join(f"{shifts.get(n, 0)}L" for n in range(max(shifts, default=0) + 1))
     row_number = F.col("_position") + F.expr(f"array({by_slice})")[F.col(SLICE)]
-    return sliced.withColumn(output, row_number).drop(SLICE, "_position")
+    return sliced.withColumn(output, row_number).drop(SLICE, "_position"), numbered
 
 
 def running_totals(

@@ -50,13 +50,17 @@ def describe_project(
     run_date: date | str,
     project: str = DEFAULT_PROJECT,
     exclude: Sequence[str] = (),
+    compat: bool = False,
 ) -> DataFrame:
-    """Store a project's metadata as it is now: from its catalog, or failing that from storage."""
+    """Store a project's metadata as it is now: from its catalog, or failing that from storage.
+
+    ``compat`` reads the catalog's listing as older harvests did, and means nothing for storage.
+    """
     day = as_day(run_date)
     with scratch_scope(store.spark):
         if isinstance(lake, CatalogLake):
             lines = list_catalog(lake, project, day, exclude=exclude)
-            return harvest_metadata(store, lines, day, project)
+            return harvest_metadata(store, lines, day, project, compat)
         stored = file_inventory(lake, project, exclude).withColumnsRenamed(
             {"num_files": "toal_num_files", "total_bytes": "total_fize_size"}
         )
@@ -108,18 +112,23 @@ def score_quality(
     """Store the four quality scores of every table that has counts and metadata on ``run_date``.
 
     Stability looks back ``days`` days, or over all stored counts if that is None. The figures
-    behind the scores are kept in the side tables ``score_ratios`` and ``count_variation``.
+    behind the scores are kept in the side tables ``score_ratios`` and ``count_variation``, whose
+    names begin with that of the project if one is given.
     """
     day = as_day(run_date)
-    counts = _of_project(_stored_counts(store, day, days) if counts is None else counts, project)
-    meta = _of_project(store.metadata.read(day) if meta is None else meta, project)
-    ratios, variations = concurrently(
-        store.spark,
-        [
-            lambda: store.replace("score_ratios", quality.daily_ratios(counts, meta, day)),
-            lambda: store.replace("count_variation", quality.count_variation(counts, day, days)),
-        ],
-    )
+    if counts is None:
+        period = store.counts.dates() if days is None else _days_up_to(day, days)
+        counts = store.counts.read_project(period, project)
+    if meta is None:
+        meta = store.metadata.read_project([day], project)
+    counts, meta = _of_project(counts, project), _of_project(meta, project)
+    figures = {
+        "score_ratios": quality.daily_ratios(counts, meta, day),
+        "count_variation": quality.count_variation(counts, day, days),
+    }
+    prefix = "" if project is None else f"{project}_"
+    writes = [partial(store.replace, prefix + name, rows) for name, rows in figures.items()]
+    ratios, variations = concurrently(store.spark, writes)
     return _publish(store.scores, quality.combine_scores(ratios, variations), day, project)
 
 
@@ -132,22 +141,30 @@ def value_assets(
 ) -> DataFrame:
     """Store the value indices of the tables scored on ``run_date``, weighed among themselves."""
     day = as_day(run_date)
-    scores = _of_project(store.scores.read(day) if scores is None else scores, project)
-    valued = value.value_tables(scores.where(F.col(DATE) == day), compat=compat)
+    if scores is None:
+        scores = store.scores.read_project([day], project)
+    scores = _of_project(scores, project).where(F.col(DATE) == day)
+    valued = value.value_tables(scores, compat=compat)
     return _publish(store.values, valued, day, project)
 
 
-def export_results(store: Store, database: Database, run_date: date | str) -> None:
-    """Send the stored scores and values of ``run_date`` to the reporting database."""
+def export_results(
+    store: Store, database: Database, run_date: date | str, project: str | None = None
+) -> None:
+    """Send the stored scores and values of ``run_date`` to the reporting database.
+
+    They replace that whole date there, or with a ``project`` only its own rows of the date.
+    """
     day = as_day(run_date)
-    database.replace_dates(store.scores.read(day), "table_scores")
-    database.replace_dates(store.values.read(day), "table_values")
+    for name, table in (("table_scores", store.scores), ("table_values", store.values)):
+        if project is None:
+            database.replace_dates(table.read(day), name)
+        else:
+            database.replace_runs(table.read_project([day], project), name, [(day, project)])
 
 
-def _stored_counts(store: Store, day: date, days: int | None) -> DataFrame:
-    if days is None:
-        return store.counts.read()
-    return store.counts.read_dates(day - timedelta(back) for back in range(days + 1))
+def _days_up_to(day: date, days: int) -> list[date]:
+    return [day - timedelta(back) for back in range(days + 1)]
 
 
 def _of_project(rows: DataFrame, project: str | None) -> DataFrame:
@@ -156,4 +173,4 @@ def _of_project(rows: DataFrame, project: str | None) -> DataFrame:
 
 def _publish(table: DatedTable, rows: DataFrame, day: date, project: str | None) -> DataFrame:
     table.replace_run(rows, day, project)
-    return _of_project(table.read(day), project)
+    return table.read_project([day], project)

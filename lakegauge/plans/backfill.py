@@ -1,4 +1,7 @@
-"""Score or value a range of past days, resuming where an earlier run stopped."""
+"""Score or value a range of past days, resuming where an earlier run stopped.
+
+Progress is tracked by date and project, and projects that the input lacks are left as they are.
+"""
 
 from __future__ import annotations
 
@@ -9,12 +12,12 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakegauge.operators.days import between_days, days_in
+from lakegauge.operators.days import between_days, days_in, runs_in
 from lakegauge.operators.quality import STABILITY_DAYS, score_days
 from lakegauge.operators.value import value_tables
-from lakegauge.schemas import DATE
+from lakegauge.schemas import DATE, PROJECT
 from lakegauge.sources.store import Store
-from lakegauge.sources.tables import DatedTable
+from lakegauge.sources.tables import DatedTable, runs_frame
 
 DAYS_PER_STEP = 62
 
@@ -28,12 +31,12 @@ def backfill_scores(
     again: bool = False,
     days: int = STABILITY_DAYS,
 ) -> DataFrame:
-    """Score the days from ``first`` to ``last`` that have no scores yet, or with ``again`` all."""
+    """Score each project's days in a range that have no scores yet, or with ``again`` all."""
 
     def score(step: Sequence[date]) -> DataFrame:
         return score_days(counts, meta, step[0], step[-1], days)
 
-    _fill(store.scores, days_in(between_days(meta, first, last)), score, again)
+    _fill(store.scores, between_days(meta, first, last), score, again)
     return between_days(store.scores.read(), first, last)
 
 
@@ -45,23 +48,32 @@ def backfill_values(
     again: bool = False,
     per_project: bool = True,
 ) -> DataFrame:
-    """Value the days that have no values yet, by default each project under its own weights."""
+    """Value each project's days that have no values yet, by default under its own weights."""
 
     def value(step: Sequence[date]) -> DataFrame:
         return value_tables(scores.where(F.col(DATE).isin(*step)), per_project)
 
-    _fill(store.values, days_in(between_days(scores, first, last)), value, again)
+    _fill(store.values, between_days(scores, first, last), value, again)
     return between_days(store.values.read(), first, last)
 
 
 def _fill(
     table: DatedTable,
-    wanted: Sequence[date],
+    inputs: DataFrame,
     compute: Callable[[Sequence[date]], DataFrame],
     again: bool,
 ) -> None:
-    """Write the missing dates some weeks at a time, so that a stop loses at most one step."""
-    done = set() if again else set(table.dates())
+    """Write what is missing some weeks at a time, so that a stop loses at most one step."""
     table.create()
-    for step in batched((day for day in wanted if day not in done), DAYS_PER_STEP):
-        table.replace_dates(compute(step).where(F.col(DATE).isin(*step)))
+    for step in batched(days_in(inputs), DAYS_PER_STEP):
+        in_step = F.col(DATE).isin(*step)
+        if set(step).isdisjoint(table.dates()):
+            table.replace_groups(compute(step).where(in_step))
+            continue
+        pending = runs_in(inputs.where(in_step))
+        if not again:
+            pending -= runs_in(table.read_dates(step))
+        if pending:
+            rows = compute(sorted({day for day, _ in pending}))
+            wanted = runs_frame(table.spark, pending)
+            table.replace_groups(rows.join(wanted, [DATE, PROJECT], "left_semi"), also=pending)

@@ -2,42 +2,28 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakegauge.functions.dates import as_day
 from lakegauge.plans import assets
+from lakegauge.plans.chain import Chain
 from lakegauge.schemas import (
     COUNT_COLUMNS,
     DATE,
-    PROJECT,
     SCORE_COLUMNS,
     TABLE_DAY,
     TABLE_KEY,
     VALUE_COLUMNS,
 )
-from lakegauge.session import concurrently
-from lakegauge.sources import files
 from lakegauge.sources.database import Database
 from lakegauge.sources.lake import DEFAULT_PROJECT, Lake
 from lakegauge.sources.store import Store
 
-log = logging.getLogger(__name__)
-
-
-class StageFailed(RuntimeError):
-    """A stage of the chain failed. The stages before it are stored; those after it did not run."""
-
-    def __init__(self, stage: str, project: str, day: date) -> None:
-        super().__init__(f"stage {stage} failed for project {project} on {day}")
-        self.stage = stage
-
 
 def run_daily(
     store: Store,
@@ -58,18 +44,7 @@ def run_daily(
     ``again`` starts a new attempt that does everything afresh.
     """
     day = as_day(run_date)
-    attempt = _attempt_folder(store, day, project, again)
-
-    def run(stage: str, work: Callable[[], object]) -> None:
-        if files.exists(store.spark, f"{attempt}/{stage}"):
-            log.info("%s of %s on %s is already done", stage, project, day)
-            return
-        try:
-            work()
-        except Exception as error:
-            raise StageFailed(stage, project, day) from error
-        files.touch(store.spark, f"{attempt}/{stage}")
-        log.info("%s of %s on %s is done", stage, project, day)
+    chain = Chain(store, "daily", day, project, again)
 
     def harvest() -> None:
         if lines is None:
@@ -78,37 +53,30 @@ def run_daily(
             assets.harvest_metadata(store, lines, day, project)
 
     def profile() -> None:
-        assets.profile_project(store, lake, day, project, exclude, progress=f"{attempt}/counted")
+        progress = f"{chain.folder}/counted"
+        assets.profile_project(store, lake, day, project, exclude, progress=progress)
 
     def score() -> None:
         if history is None:
             assets.score_quality(store, day, project)
         else:
-            counts = history.where(F.col(DATE) < day).unionByName(store.counts.read(day))
+            fresh = store.counts.read_project([day], project)
+            counts = history.where(F.col(DATE) < day).unionByName(fresh)
             assets.score_quality(store, day, project, counts)
 
-    # Neither of the first two stages reads the other's result, so they overlap.
-    concurrently(store.spark, [partial(run, "harvest", harvest), partial(run, "profile", profile)])
-    run("score", score)
-    run("value", partial(assets.value_assets, store, day, project))
+    chain.run("harvest", harvest)
+    chain.run("profile", profile)
+    chain.run("score", score)
+    chain.run("value", partial(assets.value_assets, store, day, project))
     if database is not None:
-        run("export", partial(assets.export_results, store, database, day))
+        chain.run("export", partial(assets.export_results, store, database, day, project))
     return assessment(store, day, project)
 
 
 def assessment(store: Store, day: date, project: str) -> DataFrame:
     """The stored width, frequency, counts, scores and values of each table on one date."""
-    rows = store.metadata.read(day).where(F.col(PROJECT) == project)
+    rows = store.metadata.read_project([day], project)
     for table in (store.counts, store.scores, store.values):
-        rows = rows.join(table.read(day), list(TABLE_DAY))
+        rows = rows.join(table.read_project([day], project), list(TABLE_DAY))
     figures = (*COUNT_COLUMNS, *SCORE_COLUMNS, *VALUE_COLUMNS)
     return rows.select(*TABLE_KEY, "cols_cnt", "freq", *figures, DATE)
-
-
-def _attempt_folder(store: Store, day: date, project: str, again: bool) -> str:
-    """The folder of done-markers: the latest attempt's, or a new attempt's."""
-    run = f"{store.root}/_runs/{day}/project-{quote(project, safe='')}"
-    attempts = [int(name) for name in files.children(store.spark, run) if name.isdigit()]
-    folder = f"{run}/{max(attempts, default=0) + (again or not attempts)}"
-    files.make_folder(store.spark, folder)
-    return folder

@@ -2,12 +2,12 @@
 
 The project holds the staged records as ``person_staging``, and may hold earlier snapshots to start
 from as ``person_master``. Neither is ever changed: each job writes new snapshots to the store, so a
-stopped run leaves the previous master as it was.
+stopped run leaves the previous master as it was. All jobs take new ids from the project's ledger.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 from itertools import batched, takewhile
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lakegauge.functions.dates import as_day
 from lakegauge.operators import identity, master_care
 from lakegauge.operators.days import between_days, days_in
-from lakegauge.operators.identity import first_free_id, has_key, newest_snapshot
+from lakegauge.operators.identity import Reserve, first_free_id, has_key, newest_snapshot
 from lakegauge.operators.linkage import tag_with_oneid
 from lakegauge.schemas import (
     DATE,
@@ -42,7 +42,7 @@ STAGING_TABLE = "person_staging"
 MASTER_TABLE = "person_master"
 REJECTED = schema(PERSON_RECORD, loaded_on=DAY, statis_date=DAY)
 DAYS_PER_STEP = 7
-NEXT_ID_NOTE = "next_id"
+STALE = "stale"
 
 
 def merge_identities(
@@ -60,13 +60,12 @@ def merge_identities(
     day = as_day(run_date)
     stored = store.master(project)
     staging = lake.table(project, STAGING_TABLE, PERSON_STAGING)
-    later = [written for written in stored.dates() if written >= day]
-    promised = stored.read_dates(later) if later else None
 
     def merge() -> None:
-        master, first_id = _starting_point(store, lake, project, before=day)
-        merged = identity.merge_master(master, staging, day, first_id, promised, keep_unmatched)
-        _store_snapshot(stored, merged, day, first_id)
+        master, reserve = starting_point(store, lake, project, before=day)
+        promised = snapshots_since(stored, day)
+        merged = identity.merge_master(master, staging, day, reserve, promised, keep_unmatched)
+        stored.replace_day(merged, day)
 
     with scratch_scope(store.spark):
         set_aside = partial(quarantine(store, project).replace_day, _rejected(staging), day)
@@ -84,22 +83,26 @@ def replay_identities(
 ) -> DataFrame:
     """Catch up on a backlog with one snapshot per load day, and return the last.
 
-    Days that already have their snapshot are skipped, so a restart goes on after them. A backlog
-    from before a stored snapshot is refused, since that snapshot would not reflect it.
+    Days that already have their snapshot are skipped, so a restart goes on after them. After a
+    day that came late, the backlog's later days are merged again, and everyone keeps their id. A
+    backlog from before any other stored snapshot is refused, since that one would not reflect it.
     """
     stored = store.master(project)
     staging = between_days(lake.table(project, STAGING_TABLE, PERSON_STAGING), first, last)
     days = days_in(staging)
     written = set(stored.dates())
-    done = list(takewhile(lambda day: day in written, days))
+    done = list(takewhile(lambda day: day in written and not stored.is_flagged(day, STALE), days))
     pending = days[len(done) :]
     if pending and any(day > pending[0] for day in written - set(pending)):
         raise ValueError(f"project {project} already has a snapshot later than {pending[0]}")
+    for day in written.intersection(pending):
+        stored.flag(day, STALE)
 
     def replay(step: Sequence[date]) -> None:
-        newest, first_id = _starting_point(store, lake, project, redoing=days[len(done) :])
+        newest, reserve = starting_point(store, lake, project, redoing=days[len(done) :])
         master = stored.read(done[-1]) if done else newest
-        stored.replace_dates(identity.replay_loads(master, staging, step, first_id))
+        promised = snapshots_since(stored, step[0])
+        stored.replace_dates(identity.replay_loads(master, staging, step, reserve, promised))
 
     for step in batched(pending, days_per_step):
         # A snapshot marks its day as done, so the day's rejected records are stored before it.
@@ -116,9 +119,10 @@ def replay_identities(
 def stamp_records(store: Store, lake: Lake, project: str = DEFAULT_PROJECT) -> DataFrame:
     """Replace the table of staged records that are completed from the master and given an id."""
     staging = lake.table(project, STAGING_TABLE, PERSON_STAGING)
-    master, first_id = _starting_point(store, lake, project)
-    stamped = identity.merge_by_record(master, staging, first_id)
-    return store.replace(f"{project}_stamped_records", stamped, tidy=False)
+    master, reserve = starting_point(store, lake, project)
+    with scratch_scope(store.spark):
+        stamped = identity.merge_by_record(master, staging, reserve)
+        return store.replace(f"{project}_stamped_records", stamped, tidy=False)
 
 
 def repair_identities(
@@ -132,9 +136,15 @@ def repair_identities(
     day, stored = as_day(run_date), store.master(project)
     if not stored.read(day).where(F.col("last_seen") == day).isEmpty():
         raise ValueError(f"project {project} was merged on {day}; repair it into a later date")
-    master, first_id = _starting_point(store, lake, project, before=day, redoing=[day])
+    return repair_into(stored, store, lake, day, project)
+
+
+def repair_into(target: DatedTable, store: Store, lake: Lake, day: date, project: str) -> DataFrame:
+    """Repair the newest snapshot before ``day`` into that date of ``target``. Reruns keep ids."""
+    master, reserve = starting_point(store, lake, project, before=day)
+    promised = target.read(day).where("status = 'reissued'") if day in target.dates() else None
     with scratch_scope(store.spark):
-        repaired = master_care.repair_master(master, first_id)
+        repaired = master_care.repair_master(master, reserve, promised)
         repaired = store.replace(f"{project}_repair", repaired, tidy=False)
     tracking = (
         master.where(has_key())
@@ -151,7 +161,7 @@ def repair_identities(
         table.replace_day(rows, day)
 
     writes = [
-        partial(_store_snapshot, stored, snapshot, day, first_id),
+        partial(target.replace_day, snapshot, day),
         partial(keep, "id_mapping", master_care.id_mapping(master, repaired)),
         partial(keep, "keyless_people", master.where(~has_key()).select(*PERSON_COLUMNS, "oneid")),
     ]
@@ -204,33 +214,16 @@ def quarantine(store: Store, project: str = DEFAULT_PROJECT) -> DatedTable:
     return store.dated(f"{project}_rejected_records", REJECTED)
 
 
-def _rejected(staging: DataFrame) -> DataFrame:
-    return staging.where(~has_key()).withColumn("loaded_on", F.col(DATE))
-
-
-def _imported(lake: Lake, project: str) -> DataFrame:
-    if lake.table_names(project, include=[MASTER_TABLE]):
-        return lake.table(project, MASTER_TABLE, PERSON_MASTER)
-    return small_frame(lake.spark, [], PERSON_MASTER)
-
-
-def _snapshots(imported: DataFrame, stored: DatedTable, days: list[date]) -> DataFrame:
-    if days:
-        imported = imported.where(~F.col(DATE).isin(days))
-    return stored.read_dates(days).unionByName(imported, allowMissingColumns=True)
-
-
-def _starting_point(
+def starting_point(
     store: Store,
     lake: Lake,
     project: str,
     before: date | None = None,
-    redoing: Collection[date] = (),
-) -> tuple[DataFrame, int]:
-    """The newest snapshot, if need be ``before`` a date, and the first id above any ever issued.
+    redoing: Sequence[date] = (),
+) -> tuple[DataFrame, Reserve]:
+    """The newest snapshot, if need be ``before`` a date, and the way to ids never issued before.
 
-    The stored snapshots that the job is ``redoing`` do not count, so that it issues the same ids.
-    Of the others only the newest is read; the rest have a note of how far their ids go.
+    The stored snapshots that the job is ``redoing`` are passed over.
     """
     stored, imported = store.master(project), _imported(lake, project)
     days = [day for day in stored.dates() if day not in redoing]
@@ -242,17 +235,30 @@ def _starting_point(
         earlier = imported.where(F.isnull(DATE) | (F.col(DATE) < before))
         return newest_snapshot(_snapshots(earlier, stored, last_stored))
 
-    notes = [partial(_next_id, stored, day) for day in days]
-    master, *free = concurrently(store.spark, [newest, partial(first_free_id, imported), *notes])
-    return master, max(free)
+    master, lowest = concurrently(store.spark, [newest, partial(first_free_id, imported)])
+    ledger = store.ledger(project, lowest)
+    if stored.dates() and ledger.is_new():
+        ledger.lowest = max(lowest, first_free_id(stored.read()))
+    return master, ledger.reserve
 
 
-def _store_snapshot(stored: DatedTable, rows: DataFrame, day: date, first_id: int) -> None:
-    """Write a snapshot whose note also covers the ids of people who are no longer in it."""
-    stored.replace_day(rows, day)
-    if day in stored.dates():
-        _next_id(stored, day, at_least=first_id)
+def snapshots_since(stored: DatedTable, day: date) -> DataFrame | None:
+    """The stored snapshots from ``day`` on, if any. They hold the ids that a rerun must keep."""
+    later = [written for written in stored.dates() if written >= day]
+    return stored.read_dates(later) if later else None
 
 
-def _next_id(stored: DatedTable, day: date, at_least: int = 0) -> int:
-    return stored.noted(day, NEXT_ID_NOTE, lambda: max(at_least, first_free_id(stored.read(day))))
+def _rejected(staging: DataFrame) -> DataFrame:
+    return staging.where(~has_key()).withColumn("loaded_on", F.col(DATE))
+
+
+def _imported(lake: Lake, project: str) -> DataFrame:
+    if lake.table_names(project, include=[MASTER_TABLE]):
+        return lake.table(project, MASTER_TABLE, PERSON_MASTER)
+    return small_frame(lake.spark, [], PERSON_MASTER)
+
+
+def _snapshots(imported: DataFrame, stored: DatedTable, days: list[date]) -> DataFrame:
+    if days:
+        imported = imported.where(~F.col(DATE).isin(days))
+    return stored.read_dates(days).unionByName(imported, allowMissingColumns=True)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakegauge.operators.identity import newest_snapshot
 from lakegauge.schemas import CHECKUPS
 from lakegauge.sources.lake import read_input, table_path
+from lakegauge.sources.scratch import scratch_scope
 from lakegauge.sources.store import Store
 from lakegauge.streaming import assets, identity
 
@@ -22,7 +23,9 @@ def stream_identity_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's hourly counts of keyless, known, new and late records."""
     staging = table_path(spark, data_dir, "person_staging")
     master = newest_snapshot(read_input(spark, data_dir, "person_master"))
-    return identity.track_intake(Store.scratch(spark), staging, master).finish()
+    store = Store.scratch(spark)
+    with scratch_scope(spark):
+        return identity.track_intake(store, staging, master).finish()
 
 
 def stream_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ def daily_asset_run(
     spark: SparkSession, data_dir: str, day: date = LOAD_DAY, project: str = DEFAULT_PROJECT
 ) -> DataFrame:
     """Harvest, profile, score and value one project, on top of its counts of the days before."""
-    store, lake = Store.scratch(spark), open_lake(spark, data_dir)
+    store, lake = Store.scratch(spark, pooled=False), open_lake(spark, data_dir)
     lines = read_input(spark, data_dir, "catalog_lines")
     history = read_input(spark, data_dir, "table_counts")
     return run_daily(store, lake, day, project, lines, history)

@@ -10,8 +10,15 @@ from lakegauge.functions.cells import quoted
 from lakegauge.schemas import BIGINT, DAY, DOUBLE, TEXT, schema
 from lakegauge.sources import files
 from lakegauge.sources.lake import DEFAULT_PROJECT, RESULT_PREFIX
+from lakegauge.sources.ledger import IdLedger
 from lakegauge.sources.scratch import scratch_folder
-from lakegauge.sources.tables import DatedTable, ReplacedTable, open_table
+from lakegauge.sources.tables import (
+    DatedTable,
+    ProjectTable,
+    ReplacedTable,
+    open_table,
+    project_key,
+)
 
 METADATA = schema(schemas.TABLE_NAMES, schemas.metadata_fields(BIGINT), statis_date=DAY)
 VALUES = schema(
@@ -29,27 +36,42 @@ MASTER = schema(
 
 
 class Store:
-    """A folder of result tables. With ``database`` they are also registered in the catalog."""
+    """A folder of result tables. With ``database`` they are also registered in the catalog.
+
+    Each project has files of its own in the four daily tables. A ``pooled`` store keeps all
+    projects of a date together instead, which suits a single writer that takes them all at once.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, database: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, database: str | None = None, pooled: bool = False
+    ) -> None:
         self.spark = spark
         # A catalog would look for a relative path in the database's folder instead.
         self.root = files.absolute(spark, str(root)) if database else str(root).rstrip("/")
         self.database = database
-        self.metadata = self.dated("table_meta", METADATA)
-        self.counts = self.dated("table_counts", schemas.TABLE_COUNTS)
-        self.scores = self.dated("table_scores", schemas.TABLE_SCORES)
-        self.values = self.dated("table_values", VALUES)
+
+        def daily(name: str, fields: StructType) -> DatedTable:
+            kind = DatedTable if pooled else ProjectTable
+            return kind(spark, self.path(name), fields, self._catalog_name(name))
+
+        self.metadata = daily("table_meta", METADATA)
+        self.counts = daily("table_counts", schemas.TABLE_COUNTS)
+        self.scores = daily("table_scores", schemas.TABLE_SCORES)
+        self.values = daily("table_values", VALUES)
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Store:
-        """A new, empty store in the cluster's shared scratch space."""
-        return cls(spark, scratch_folder(spark))
+    def scratch(cls, spark: SparkSession, pooled: bool = True) -> Store:
+        """A new, empty store in the cluster's shared scratch space, for a single run."""
+        return cls(spark, scratch_folder(spark), pooled=pooled)
 
     def master(self, project: str = DEFAULT_PROJECT) -> DatedTable:
         """A project's identity master: one full snapshot per date."""
         return self.dated(f"{project}_people", MASTER, tidy=False)
 
+    def ledger(self, project: str, lowest: int = 0) -> IdLedger:
+        """Where every job of a project gets the ids for new people."""
+        return IdLedger(self.spark, f"{self.root}/_ids/{project_key(project)}", lowest)
+
     def path(self, name: str) -> str:
         """The folder of the table with this name."""
         return f"{self.root}/{RESULT_PREFIX}{name}"

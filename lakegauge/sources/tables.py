@@ -1,28 +1,54 @@
 """Parquet result tables that can be rerun and restarted safely.
 
-Each table expects one writer at a time, and storage on which renaming a folder is atomic, as
-Spark's dynamic partition overwrite does.
+Each table, or each project's part of one, expects one writer at a time, and storage on which
+renaming a folder is atomic, as Spark's dynamic partition overwrite does.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from lakegauge import schemas
 from lakegauge.functions.cells import column, quoted, text_literal
+from lakegauge.operators.days import days_in
+from lakegauge.operators.joins import lookup_join
 from lakegauge.schemas import DATE, PROJECT
 from lakegauge.sizing import is_small
 from lakegauge.sources import files
+from lakegauge.sources.frames import small_frame
+from lakegauge.sources.lake import RESULT_MARKER
 from lakegauge.sources.scratch import materialize, scratch_scope
 
 BATCH = "batch_id"
+PROJECT_KEY = "project_key"
+LAYOUT_MARKER = "_partitioned_by_"
 KEY_MARK = "upsert_key"
+KEY_HASH = "_key_hash"
+REMOVED = "_removed"
+
+# A lookup of up to so many keys tells the scan their hashes, so that it can skip pages.
+MAX_PUSHED_KEYS = 1000
+
+Run = tuple[date, str]
+
+
+def project_key(project: str) -> str:
+    """A short folder name for any project, different even where storage ignores case."""
+    digest = hashlib.sha256(project.encode()).hexdigest()
+    return f"{re.sub('[^a-z0-9_]', '_', project)[:40]}-{digest[:16]}"
+
+
+def runs_frame(spark: SparkSession, runs: Iterable[Run]) -> DataFrame:
+    """Pairs of date and project as a frame."""
+    fields = schemas.schema(statis_date=schemas.DAY, project_name=schemas.TEXT)
+    return small_frame(spark, [dict(zip(fields.names, run)) for run in runs], fields)
 
 
 class ParquetTable:
@@ -46,6 +72,10 @@ class ParquetTable:
         self.catalog_name = catalog_name
         self.tidy = tidy
 
+    def mark(self) -> None:
+        """Make the table's folder, and mark it as a result that no job should measure."""
+        files.touch(self.spark, f"{self.path}/{RESULT_MARKER}")
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns, in its order and types, with their comments."""
         # Comments reach the files only if they are set on an alias.
@@ -69,10 +99,14 @@ class ParquetTable:
     def _empty(self) -> DataFrame:
         return self.spark.range(0).select().to(self.schema).limit(0)
 
-    def _register(self, location: str, partitioning: str = "") -> None:
+    def _register(self, location: str, partitioning: Sequence[str] = ()) -> None:
+        folder_only = {name: schemas.TEXT for name in partitioning if name not in self.schema.names}
+        fields = schemas.schema(self.schema, **folder_only)
+        partitioned = f"PARTITIONED BY ({', '.join(partitioning)})" if partitioning else ""
+        files.touch(self.spark, f"{location}/{RESULT_MARKER}")
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {self.catalog_name} ({self.schema.toDDL()}) "
-            f"USING parquet {partitioning} LOCATION {text_literal(location)}"
+            f"CREATE TABLE IF NOT EXISTS {self.catalog_name} ({fields.toDDL()}) "
+            f"USING parquet {partitioned} LOCATION {text_literal(location)}"
         )
 
     def _numbers(self, label: str) -> list[int]:
@@ -88,6 +122,7 @@ class ParquetTable:
 
     def _write_subfolder(self, rows: DataFrame, label: str, number: int, mode: str) -> None:
         folder = self._subfolder(label, number)
+        self.mark()
         self._arrange(rows).write.parquet(folder, mode)
         files.mark_complete(self.spark, folder)
 
@@ -102,9 +137,9 @@ class DatedTable(ParquetTable):
 
     def create(self) -> None:
         """Create the table if it is absent."""
-        files.make_folder(self.spark, self.path)
+        self.mark()
         if self.catalog_name:
-            self._register(self.path, f"PARTITIONED BY ({', '.join(self.partitioning)})")
+            self._register(self.path, self.partitioning)
 
     def dates(self) -> list[date]:
         """The dates that have been written, oldest first."""
@@ -118,66 +153,127 @@ class DatedTable(ParquetTable):
 
     def read_dates(self, days: Iterable[date]) -> DataFrame:
         """The given dates of the table. The files of other dates are not even listed."""
-        folders = [self._partition(day) for day in sorted(set(days) & set(self.dates()))]
-        if not folders:
-            return self._empty()
-        return self._scan(*folders, basePath=self.path).selectExpr(*map(quoted, self.schema.names))
+        return self._read([self._partition(day) for day in sorted(set(days) & set(self.dates()))])
+
+    def read_project(self, days: Iterable[date], project: str | None) -> DataFrame:
+        """One project's rows of the given dates, or without a project all rows of them."""
+        rows = self.read_dates(days)
+        return rows if project is None else rows.where(F.col(PROJECT) == project)
 
     def replace_day(self, rows: DataFrame, day: date) -> None:
         """Replace one date with ``rows``, which all get that date, even if there are none."""
-        self._write(self._arrange(rows.withColumn(DATE, F.lit(day))), also=[day])
+        self._write(self._arrange(rows.withColumn(DATE, F.lit(day))), [self._partition(day)])
 
     def replace_dates(self, rows: DataFrame, also: Collection[date] = ()) -> None:
         """Replace the dates present in ``rows``. Dates in ``also`` are emptied if they get none."""
-        self._write(self._arrange(rows, DATE), also)
+        self._write(self._arrange(rows, DATE), map(self._partition, also))
 
-    def replace_groups(self, rows: DataFrame, group: str = PROJECT) -> None:
-        """Replace only the pairs of date and ``group`` that are present in ``rows``."""
+    def replace_groups(
+        self, rows: DataFrame, group: str = PROJECT, also: Collection[Run] = ()
+    ) -> None:
+        """Replace only the pairs of date and ``group`` that are in ``rows`` or in ``also``."""
         if not self.dates():
             self.replace_dates(rows)
             return
         with scratch_scope(self.spark):
             fresh = materialize(self._conform(rows))
-            days = [day for (day,) in fresh.select(DATE).distinct().collect()]
-            replaced = fresh.select(DATE, group).distinct()
+            replaced = fresh.select(DATE, group).union(runs_frame(self.spark, also)).distinct()
+            days = days_in(replaced)
             kept = self.read_dates(days).join(replaced, [DATE, group], "left_anti")
-            self.replace_dates(fresh.unionByName(kept))
+            self.replace_dates(fresh.unionByName(kept), days)
 
     def replace_run(self, rows: DataFrame, day: date, project: str | None) -> None:
         """Store one day's result for a project, or without one for all the projects in ``rows``."""
         if day not in self.dates():
             self.replace_day(rows, day)
-        elif project is None:
-            self.replace_groups(rows)
         else:
-            others = self.read(day).where(F.col(PROJECT) != project)
-            self.replace_day(others.unionByName(self._conform(rows)), day)
-
-    def noted(self, day: date, name: str, compute: Callable[[], int]) -> int:
-        """A figure about a stored date, computed once and kept until that date is replaced."""
-        folder = f"{self._partition(day)}/_{name}"
-        for note in files.children(self.spark, folder):
-            if note.isdigit():
-                return int(note)
-        figure = compute()
-        files.touch(self.spark, f"{folder}/{figure}")
-        return figure
+            self.replace_groups(rows, also=[] if project is None else [(day, project)])
+
+    def flag(self, day: date, name: str) -> None:
+        """Put a flag on a stored date. It stays until that date is replaced."""
+        files.touch(self.spark, f"{self._partition(day)}/_{name}")
+
+    def is_flagged(self, day: date, name: str) -> bool:
+        return files.exists(self.spark, f"{self._partition(day)}/_{name}")
 
     def _partition(self, day: date) -> str:
         return f"{self.path}/{DATE}={day.isoformat()}"
 
-    def _write(self, rows: DataFrame, also: Collection[date]) -> None:
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return self._empty()
+        return self._scan(*folders, basePath=self.path).selectExpr(*map(quoted, self.schema.names))
+
+    def _write(self, rows: DataFrame, replaced: Iterable[str]) -> None:
+        """Swap in the folders that the rows fill, and empty those ``replaced`` that get none."""
+        self._check_layout()
         self.create()
-        before = {day: files.children(self.spark, self._partition(day)) for day in also}
+        before = {folder: files.children(self.spark, folder) for folder in replaced}
         # Set per write: the session default, static, would wipe every other date.
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, "overwrite", list(self.partitioning))
-        for day, old_files in before.items():
-            if old_files and old_files == files.children(self.spark, self._partition(day)):
-                self._empty().drop(DATE).write.parquet(self._partition(day), "overwrite")
+        for folder, old_files in before.items():
+            if old_files and old_files == files.children(self.spark, folder):
+                self._empty().drop(DATE).write.parquet(folder, "overwrite")
         if self.catalog_name:
             self.spark.catalog.recoverPartitions(self.catalog_name)
 
+    def _check_layout(self) -> None:
+        """Refuse to mix two ways of partitioning, since no reader could make sense of that."""
+        layout = f"{LAYOUT_MARKER}{'_and_'.join(self.partitioning)}"
+        for name in files.children(self.spark, self.path):
+            if name.startswith(LAYOUT_MARKER) and name != layout:
+                raise ValueError(f"{self.path} is not partitioned by {self.partitioning}")
+        files.touch(self.spark, f"{self.path}/{layout}")
+
+
+class ProjectTable(DatedTable):
+    """A dated table in which every project has a folder of its own below each date.
+
+    A project's run neither reads nor rewrites a file of another, so projects can run side by side.
+    """
+
+    partitioning = (DATE, PROJECT_KEY)
+
+    def read_project(self, days: Iterable[date], project: str | None) -> DataFrame:
+        if project is None:
+            return self.read_dates(days)
+        folders = [self._part(day, project) for day in sorted(set(days) & set(self.dates()))]
+        return self._read([folder for folder in folders if files.exists(self.spark, folder)])
+
+    def replace_day(self, rows: DataFrame, day: date) -> None:
+        self.replace_dates(rows.withColumn(DATE, F.lit(day)), [day])
+
+    def replace_dates(self, rows: DataFrame, also: Collection[date] = ()) -> None:
+        parts = [
+            f"{self._partition(day)}/{name}"
+            for day in ({*also, *days_in(rows)} if self.dates() else ())
+            for name in files.children(self.spark, self._partition(day))
+            if name.startswith(PROJECT_KEY)
+        ]
+        self._write(self._keyed(rows), parts)
+
+    def replace_groups(
+        self, rows: DataFrame, group: str = PROJECT, also: Collection[Run] = ()
+    ) -> None:
+        if group == PROJECT:
+            self._write(self._keyed(rows), [self._part(*run) for run in also])
+        else:
+            super().replace_groups(rows, group, also)
+
+    def replace_run(self, rows: DataFrame, day: date, project: str | None) -> None:
+        dated = rows.withColumn(DATE, F.lit(day))
+        self.replace_groups(dated, also=[] if project is None else [(day, project)])
+
+    def _part(self, day: date, project: str) -> str:
+        return f"{self._partition(day)}/{PROJECT_KEY}={project_key(project)}"
+
+    def _keyed(self, rows: DataFrame) -> DataFrame:
+        """The rows as they are to be written, each with what ``project_key`` gives for it."""
+        readable = F.left(F.regexp_replace(PROJECT, "[^a-z0-9_]", "_"), F.lit(40))
+        key = F.concat(readable, F.lit("-"), F.left(F.sha2(PROJECT, 256), F.lit(16)))
+        return self._arrange(rows, DATE, PROJECT).withColumn(PROJECT_KEY, key)
+
 
 class BatchLog(DatedTable):
     """A dated table to which a stream adds rows; a repeated batch replaces only its own."""
@@ -219,9 +315,11 @@ class ReplacedTable(ParquetTable):
 class UpsertTable(ParquetTable):
     """A keyed table fed by a stream: a base, and on top of it the rows that each batch changed.
 
-    A batch therefore costs what it changes, not the size of the table. Every ``fold_every``
-    batches the changes are folded into a new base. Batch n writes step n + 1 and nothing else, so
-    repeating it after a stop is harmless; step 0 holds the starting rows, if any.
+    A batch therefore costs what it changes, not the size of the table. Every ``fold_every`` batches
+    the changes are merged, and only once they are half its size are they folded into a new base.
+    Batch n writes step n + 1 and nothing else, so repeating it after a stop is harmless; step 0
+    holds the starting rows, if any. Files are sorted by a hash of the key, or of that part of it
+    which rows are ``found_by``, so a small lookup reads only a few pages of each.
     """
 
     def __init__(
@@ -231,15 +329,19 @@ class UpsertTable(ParquetTable):
         schema: StructType,
         key: Sequence[str],
         fold_every: int = 16,
+        found_by: Sequence[str] | None = None,
     ) -> None:
         # The files name their own key, so that a reader needs nothing but the path.
         marked = [
             StructField(f.name, f.dataType, metadata={**f.metadata, KEY_MARK: f.name in key})
             for f in schema
+            if f.name not in (KEY_HASH, REMOVED)
         ]
-        super().__init__(spark, path, StructType(marked), tidy=False)
+        bookkeeping = {KEY_HASH: schemas.INT, REMOVED: schemas.BOOLEAN}
+        super().__init__(spark, path, schemas.schema(StructType(marked), **bookkeeping), tidy=False)
         self.key = list(key)
         self.fold_every = fold_every
+        self.found_by = list(found_by or key)
         self._own = files.OwnFolders(spark)
 
     def start_from(self, rows: DataFrame) -> None:
@@ -249,50 +351,98 @@ class UpsertTable(ParquetTable):
 
     def read(self, before_batch: int | None = None) -> DataFrame:
         """One row per key, as it is now or as it was before a batch."""
-        steps = self._current_steps(before_batch)
-        if not steps:
-            return self._empty()
-        oldest, *later = (self._subfolder(*step) for step in steps)
-        if not later:
-            return self._scan(oldest)
-        # Step numbers are padded, so a later step's files have the greater path.
-        newest = F.max_by(F.struct(*self.schema.names), "_metadata.file_path").alias("row")
-        changed = self._scan(*later).groupBy(self.key).agg(newest).select("row.*")
-        unchanged = self._scan(oldest).join(changed.select(self.key), self.key, "left_anti")
-        return changed.unionByName(unchanged)
+        return self._present(self._newest(self._current_steps(before_batch)))
+
+    def lookup(self, wanted: DataFrame, before_batch: int | None = None) -> DataFrame:
+        """As ``read``, but only the rows found by the different values that ``wanted`` has stored.
+
+        Each step is narrowed before the steps are merged, so the table is scanned once at most,
+        and it is not shuffled unless ``wanted`` is too large to broadcast.
+        """
+        steps, wanted = self._current_steps(before_batch), wanted.select(self.found_by)
+        hashes = wanted.select(self._hash()).take(MAX_PUSHED_KEYS + 1) if steps else []
+
+        def narrow(rows: DataFrame) -> DataFrame:
+            if len(hashes) <= MAX_PUSHED_KEYS:
+                rows = rows.where(F.col(KEY_HASH).isin([value for (value,) in hashes]))
+            return lookup_join(rows, wanted, self.found_by, "left_semi")
+
+        return self._present(self._newest(steps, narrow))
+
+    def has_batch(self, batch_id: int) -> bool:
+        return self._is_complete("changes", batch_id + 1)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Insert or update rows, at most one per key, as the outcome of a batch."""
+        """Insert or update rows, at most one per key, as the outcome of a batch.
+
+        A row that is true in the optional column ``REMOVED`` takes its key out instead.
+        """
         step = batch_id + 1
         self._write_step(rows, "changes", step)
         steps = self._current_steps()
         if len(steps) > self.fold_every:
-            self._write_step(self.read(), "base", step)
-            self._release_before(steps[0])
+            oldest, *later = (files.size(self.spark, self._subfolder(*each)) for each in steps)
+            if steps[0][0] == "base" and 2 * sum(later) < oldest:
+                self._write_step(self._newest(steps[1:]), "merged", step)
+            else:
+                self._write_step(self.read(), "base", step)
+            self._release_all_but([*steps, *self._current_steps()])
+
+    def _hash(self) -> Column:
+        return F.hash(*map(column, self.found_by))
+
+    def _arrange(self, rows: DataFrame, *by: str) -> DataFrame:
+        removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)
+        completed = rows.withColumns({KEY_HASH: self._hash(), REMOVED: removed})
+        return self._conform(completed).sortWithinPartitions(KEY_HASH)
+
+    def _newest(
+        self,
+        steps: Sequence[tuple[str, int]],
+        narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """The last row that the steps have for each key, even if it stands for a removal."""
+        if not steps:
+            return self._empty()
+        oldest, *later = (self._subfolder(*step) for step in steps)
+        if not later:
+            return narrow(self._scan(oldest))
+        # Step numbers are padded and end the folder's name, so as text they sort in order.
+        step = F.regexp_extract("_metadata.file_path", r"-(\d+)/[^/]*$", 1).alias("_step")
+        changes = narrow(self._scan(*later).select("*", step))
+        newest = F.max_by(F.struct(*self.schema.names), "_step").alias("row")
+        changed = changes.groupBy(self.key).agg(newest).select("row.*")
+        unchanged = narrow(self._scan(oldest)).join(changed.select(self.key), self.key, "left_anti")
+        return changed.unionByName(unchanged)
+
+    def _present(self, rows: DataFrame) -> DataFrame:
+        return rows.where(~F.col(REMOVED)).select(self.schema.names).drop(KEY_HASH, REMOVED)
 
     def _write_step(self, rows: DataFrame, label: str, step: int) -> None:
         self._own.claim(self._subfolder(label, step))
         self._write_subfolder(rows, label, step, "overwrite")
 
     def _current_steps(self, last_step: int | None = None) -> list[tuple[str, int]]:
-        """The newest complete base and the complete changes after it, oldest first."""
+        """The newest complete base and what has to be laid over it, oldest first."""
         steps: list[tuple[str, int]] = []
         for label, step in reversed(self._all_steps()):
-            if (last_step is None or step <= last_step) and self._is_complete(label, step):
+            needed = label == "base" or not steps or steps[0][0] != "merged"
+            in_time = last_step is None or step <= last_step
+            if needed and in_time and self._is_complete(label, step):
                 steps.insert(0, (label, step))
                 if label == "base":
                     break
         return steps
 
     def _all_steps(self) -> list[tuple[str, int]]:
-        """All steps in the order written: a base comes after the changes that it includes."""
-        steps = [(label, step) for label in ("changes", "base") for step in self._numbers(label)]
+        """All steps in the order written: each comes after the changes that it includes."""
+        labels = ("changes", "merged", "base")
+        steps = [(label, step) for label in labels for step in self._numbers(label)]
         return sorted(steps, key=lambda step: step[1])
 
-    def _release_before(self, first_kept: tuple[str, int]) -> None:
+    def _release_all_but(self, kept: Collection[tuple[str, int]]) -> None:
         """Drop this run's superseded steps, but not the ones just folded, which may be in use."""
-        steps = self._all_steps()
-        for step in steps[: steps.index(first_kept)]:
+        for step in set(self._all_steps()) - set(kept):
             self._own.release(self._subfolder(*step))
 
 
@@ -300,7 +450,9 @@ def open_table(spark: SparkSession, path: str) -> DatedTable | ReplacedTable | U
     """A table that has been written, of whichever kind and schema its files show."""
     parts = files.children(spark, path)
     if any(part.startswith(f"{DATE}=") for part in parts):
-        return DatedTable(spark, path, spark.read.parquet(files.literal(path)).schema)
+        rows = spark.read.parquet(files.literal(path))
+        kind = ProjectTable if PROJECT_KEY in rows.columns else DatedTable
+        return kind(spark, path, rows.drop(PROJECT_KEY).schema)
     for part in reversed(parts):
         if files.is_complete(spark, f"{path}/{part}"):
             fields = spark.read.parquet(files.literal(f"{path}/{part}")).schema

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -12,8 +12,9 @@ from lakegauge.functions.scores import blank_ratio, distinct_ratio, or_zero
 from lakegauge.operators import quality
 from lakegauge.operators.days import days_in
 from lakegauge.schemas import BIGINT, COUNT_COLUMNS, DATE, DAY, DOUBLE, TABLE_DAY, TABLE_KEY, schema
+from lakegauge.sources.scratch import materialize
 from lakegauge.sources.store import METADATA, Store
-from lakegauge.sources.tables import BATCH, BatchLog, UpsertTable
+from lakegauge.sources.tables import BATCH, PROJECT_KEY, REMOVED, BatchLog, UpsertTable
 from lakegauge.streaming.runner import CATCH_UP, Pace, StreamJob, arriving, remember, settle, start
 
 DESCRIPTION = schemas.metadata_fields(BIGINT)
@@ -27,6 +28,9 @@ LIVE_SCORES = schema(
     act_freq=DOUBLE,
     time_score=DOUBLE,
 )
+UNPAIRED = schema(
+    schemas.TABLE_NAMES, statis_date=DAY, **dict.fromkeys(quality.SCORED_FIGURES, BIGINT)
+)
 LIVE_STABILITY = schema(
     schemas.TABLE_NAMES,
     latest_date=DAY,
@@ -81,30 +85,31 @@ def track_scores(
 ) -> StreamJob:
     """Score each table's day once, as soon as both its counts and its metadata have arrived.
 
-    The two streams meet in one aggregation, which needs a single small state row per table and day
-    where deduplicating both and joining them would need six state stores.
+    Only halves that still wait for their partner are remembered, in ``unpaired_indicators``. Spark
+    keeps no state, and a late copy of a scored pair is known by the stored score.
     """
-    spark = store.spark
+    spark, key = store.spark, list(TABLE_DAY)
     table = BatchLog(spark, store.path("live_scores"), LIVE_SCORES)
-    counts = arriving(spark, counts_path, schemas.TABLE_COUNTS, pace)
-    meta = arriving(spark, meta_path, METADATA, pace)
-    scored = (
-        quality.side_by_side(counts.unionByName(meta, allowMissingColumns=True))
-        .dropna(subset=["row_cnt", "freq"])
-        .select(*TABLE_DAY, "freq", *quality.ratio_columns())
-        .withColumns({name: or_zero(F.col(name)) for name in ("null_score", "uniq_score")})
-        .select("*", quality.time_score())
-    )
+    unpaired = UpsertTable(spark, store.path("unpaired_indicators"), UNPAIRED, key)
+    counts = _indicators(spark, counts_path, schemas.TABLE_COUNTS, pace)
+    meta = _indicators(spark, meta_path, METADATA, pace)
+    is_pair = F.isnotnull("row_cnt") & F.isnotnull("freq")
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = settle(spark, batch)
+        fresh = settle(spark, quality.side_by_side(batch))
         if table.dates():
-            # A late copy touches its pair again, although that has been scored already.
             earlier = table.read_dates(days_in(fresh)).where(F.col(BATCH) < batch_id)
-            fresh = fresh.join(earlier, list(TABLE_DAY), "left_anti")
-        table.add(fresh, batch_id)
+            fresh = fresh.join(earlier.join(fresh, key, "left_semi"), key, "left_anti")
+            fresh = materialize(fresh)
+        waited = materialize(unpaired.lookup(fresh, batch_id))
+        met = materialize(quality.side_by_side(fresh.unionByName(waited)))
+        table.add(_same_day_scores(met.where(is_pair)), batch_id)
+        done_waiting = met.where(is_pair).join(waited, key, "left_semi")
+        changes = met.where(~is_pair).unionByName(done_waiting)
+        unpaired.upsert(changes.withColumn(REMOVED, is_pair), batch_id)
 
-    return StreamJob(start(scored, table, apply_batch, pace), lambda: table.read().drop(BATCH))
+    both = counts.unionByName(meta, allowMissingColumns=True).select(UNPAIRED.names)
+    return StreamJob(start(both, table, apply_batch, pace), lambda: table.read().drop(BATCH))
 
 
 def track_stability(store: Store, counts_path: str, pace: Pace = CATCH_UP) -> StreamJob:
@@ -113,11 +118,10 @@ def track_stability(store: Store, counts_path: str, pace: Pace = CATCH_UP) -> St
     Each stored row carries the counts of its own period, which is all that later batches need.
     """
     table = UpsertTable(store.spark, store.path("live_stability"), LIVE_STABILITY, TABLE_KEY)
-    counts = arriving(store.spark, counts_path, schemas.TABLE_COUNTS, pace)
+    counts = _indicators(store.spark, counts_path, schemas.TABLE_COUNTS, pace)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select(*TABLE_KEY).distinct()
-        known = table.read(batch_id).join(touched, list(TABLE_KEY), "left_semi")
+        known = table.lookup(settle(store.spark, batch.select(*TABLE_KEY).distinct()), batch_id)
         history = known.select(*TABLE_KEY, F.inline("recent")).unionByName(batch)
         table.upsert(quality.current_stability(history), batch_id)
 
@@ -129,7 +133,7 @@ def track_catalog(store: Store, meta_path: str, pace: Pace = CATCH_UP) -> Stream
     """Keep each table's newest metadata, with the first and last day on which it was seen."""
     table = UpsertTable(store.spark, store.path("current_catalog"), CURRENT_CATALOG, TABLE_KEY)
     current = (
-        arriving(store.spark, meta_path, METADATA, pace)
+        _indicators(store.spark, meta_path, METADATA, pace)
         .groupBy(*TABLE_KEY)
         .agg(
             F.min(DATE).alias("first_seen"),
@@ -139,3 +143,17 @@ def track_catalog(store: Store, meta_path: str, pace: Pace = CATCH_UP) -> Stream
         .select("*", "newest.*")
     )
     return StreamJob(start(current, table, table.upsert, pace), table.read)
+
+
+def _indicators(spark: SparkSession, path: str, fields: StructType, pace: Pace) -> DataFrame:
+    """Arriving counts or metadata, whether or not each project has folders of its own."""
+    with_folders = schema(fields, **{PROJECT_KEY: schemas.TEXT})
+    return arriving(spark, path, with_folders, pace).drop(PROJECT_KEY)
+
+
+def _same_day_scores(pairs: DataFrame) -> DataFrame:
+    return (
+        pairs.select(*TABLE_DAY, "freq", *quality.ratio_columns())
+        .withColumns({name: or_zero(F.col(name)) for name in ("null_score", "uniq_score")})
+        .select("*", quality.time_score())
+    )

@@ -30,9 +30,11 @@ from lakegauge.schemas import (
     schema,
 )
 from lakegauge.session import concurrently
+from lakegauge.sources.lake import DEFAULT_PROJECT
+from lakegauge.sources.scratch import materialize, scratch_folder
 from lakegauge.sources.store import Store
 from lakegauge.sources.tables import BatchLog, UpsertTable
-from lakegauge.streaming.runner import CATCH_UP, Pace, StreamJob, arriving, remember, start
+from lakegauge.streaming.runner import CATCH_UP, Pace, StreamJob, arriving, remember, settle, start
 
 # ``row_no`` tells apart starting rows that share a key. ``<attribute>_as_of`` names the record
 # that an attribute came from, so that a late record cannot overwrite a newer one.
@@ -51,25 +53,36 @@ INTAKE = schema(source_system=TEXT, hour_start=MOMENT, **dict.fromkeys(INTAKE_CO
 
 
 def track_master(
-    store: Store, staging_path: str, snapshots: DataFrame, pace: Pace = CATCH_UP
+    store: Store,
+    staging_path: str,
+    snapshots: DataFrame,
+    pace: Pace = CATCH_UP,
+    project: str = DEFAULT_PROJECT,
 ) -> StreamJob:
-    """Keep a live master that starts from the newest of ``snapshots``.
+    """Keep a project's live master, which starts from the newest of ``snapshots``.
 
     Each attribute comes from the person's latest record that has it, and each new person gets one
-    lasting id. Records without a key go to the quarantine ``live_rejected_records``.
+    lasting id. Records without a key go to the quarantine ``PROJECT_live_rejected_records``.
     """
     spark = store.spark
-    table = UpsertTable(spark, store.path("live_people"), LIVE_MASTER, [PERSON_KEY, "row_no"])
-    rejected = BatchLog(spark, store.path("live_rejected_records"), PERSON_STAGING)
+    path, key = store.path(f"{project}_live_people"), [PERSON_KEY, "row_no"]
+    table = UpsertTable(spark, path, LIVE_MASTER, key, found_by=[PERSON_KEY])
+    rejected = BatchLog(spark, store.path(f"{project}_live_rejected_records"), PERSON_STAGING)
     lowest_id, _ = concurrently(
         spark,
         [partial(first_free_id, snapshots), partial(table.start_from, _starting_rows(snapshots))],
     )
+    ledger = store.ledger(project, lowest_id)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        people = table.read(batch_id)
-        first_id = max(lowest_id, first_free_id(people.where(F.isnull("prior_oneid"))))
-        table.upsert(_updated_people(people, batch.where(has_key()), first_id), batch_id)
+        # A batch that is stored already may have been read, so its ids must stand.
+        if table.has_batch(batch_id):
+            return
+        offers = settle(spark, _offers(batch.where(has_key())))
+        known = materialize(table.lookup(offers, batch_id))
+        new_keys = unknown_people(offers.select(PERSON_KEY), known)
+        new = issue_ids(new_keys, [PERSON_KEY], ledger.reserve).withColumn("row_no", F.lit(0))
+        table.upsert(_updated(known.unionByName(new, allowMissingColumns=True), offers), batch_id)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         set_aside = partial(rejected.add, batch.where(~has_key()), batch_id)
@@ -80,15 +93,24 @@ def track_master(
 
 
 def track_intake(
-    store: Store, staging_path: str, master: DataFrame, pace: Pace = CATCH_UP
+    store: Store,
+    staging_path: str,
+    master: DataFrame,
+    pace: Pace = CATCH_UP,
+    project: str = DEFAULT_PROJECT,
 ) -> StreamJob:
     """Count each feed's records by hour of change: keyless, of known and of new people, and late.
 
-    A record counts once, however far apart its copies arrive.
+    A record counts once, however far apart its copies arrive. The master's keys are stored once,
+    before the stream starts, and each batch looks up only its own.
     """
-    table = UpsertTable(store.spark, store.path("hourly_intake"), INTAKE, FEED_HOUR)
+    spark = store.spark
+    table = UpsertTable(spark, store.path(f"{project}_hourly_intake"), INTAKE, FEED_HOUR)
+    keys = master.where(has_key()).select(PERSON_KEY).distinct()
+    known = UpsertTable(spark, scratch_folder(spark), keys.schema, [PERSON_KEY])
+    known.start_from(keys)
     records = (
-        arriving(store.spark, staging_path, PERSON_STAGING, pace)
+        arriving(spark, staging_path, PERSON_STAGING, pace)
         .where(F.isnotnull("updated_at"))
         .select(
             "record_id",
@@ -100,7 +122,8 @@ def track_intake(
     )
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        added = _intake_counts(batch.where("is_new"), master)
+        new = settle(spark, batch.where("is_new"))
+        added = _intake_counts(new, known.lookup(materialize(new.select(PERSON_KEY).distinct())))
         before = table.read(batch_id).select(*FEED_HOUR, F.struct(*INTAKE_COUNTS).alias("before"))
         totals = {name: F.col(name) + F.zeroifnull(f"before.{name}") for name in INTAKE_COUNTS}
         table.upsert(added.join(before, FEED_HOUR, "left").withColumns(totals), batch_id)
@@ -115,28 +138,28 @@ def _starting_rows(snapshots: DataFrame) -> DataFrame:
     return rows.withColumns(identified).to(LIVE_MASTER)
 
 
-def _updated_people(people: DataFrame, records: DataFrame, first_id: int) -> DataFrame:
-    """The master rows of the records' keys after the update, new people included."""
+def _offers(records: DataFrame) -> DataFrame:
+    """For each key, the latest value of each attribute together with its record."""
     offered = [
         F.max(F.when(F.isnotnull(n), F.struct(recency().alias("as_of"), n))).alias(f"offered_{n}")
         for n in PERSON_ATTRIBUTES
     ]
-    offers = records.groupBy(PERSON_KEY).agg(*offered)
-    new_keys = unknown_people(records.select(PERSON_KEY).distinct(), people)
-    new = issue_ids(new_keys, [PERSON_KEY], first_id).withColumn("row_no", F.lit(0))
+    return records.groupBy(PERSON_KEY).agg(*offered)
+
+
+def _updated(people: DataFrame, offers: DataFrame) -> DataFrame:
+    """The master rows after they have accepted the offers that are newer than what they hold."""
     accepted = {}
     for name, as_of in AS_OF.items():
         offer = F.col(f"offered_{name}")
         newer = offer.isNotNull() & (F.isnull(as_of) | (offer["as_of"] > F.col(as_of)))
         accepted[name] = F.when(newer, offer[name]).otherwise(F.col(name))
         accepted[as_of] = F.when(newer, offer["as_of"]).otherwise(F.col(as_of))
-    everyone = people.unionByName(new, allowMissingColumns=True)
-    return lookup_join(everyone, offers, [PERSON_KEY], "inner").withColumns(accepted)
+    return lookup_join(people, offers, [PERSON_KEY], "inner").withColumns(accepted)
 
 
-def _intake_counts(records: DataFrame, master: DataFrame) -> DataFrame:
+def _intake_counts(records: DataFrame, known_keys: DataFrame) -> DataFrame:
     """Hourly counts of different records, tallied per key first so that a hot key joins lightly."""
-    known_keys = master.where(has_key()).groupBy(PERSON_KEY).agg(F.lit(True).alias("is_known"))
     kinds = {
         "keyless_cnt": ~has_key(),
         "known_cnt": F.isnotnull("is_known"),
@@ -145,7 +168,7 @@ def _intake_counts(records: DataFrame, master: DataFrame) -> DataFrame:
     return (
         records.groupBy(*FEED_HOUR, PERSON_KEY)
         .agg(F.count("*").alias("records"), F.count_if("is_late").alias("late"))
-        .join(known_keys, PERSON_KEY, "left")
+        .join(known_keys.withColumn("is_known", F.lit(True)), PERSON_KEY, "left")
         .groupBy(FEED_HOUR)
         .agg(
             F.sum("records").alias("record_cnt"),

@@ -78,6 +78,7 @@ def start(
     The checkpoint lies within the table, since batch numbers mean nothing without each other.
     """
     spark = stream.sparkSession
+    table.mark()
 
     def apply_in_scope(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(spark):
@@ -101,7 +102,7 @@ def remember(stream: DataFrame, key: list[str], *figures: Column) -> DataFrame:
 
 
 def settle(spark: SparkSession, batch: DataFrame) -> DataFrame:
-    """Evaluate a stateful batch once, and go on in ``spark``, where adaptive execution is on."""
+    """Evaluate a batch once, and go on in ``spark``, where adaptive execution is on."""
     folder = scratch_folder(spark)
     batch.write.parquet(folder)
     return spark.read.schema(batch.schema).parquet(files.literal(folder))
