@@ -14,13 +14,16 @@ from pyspark.sql.types import StructType
 
 from lakegauge.operators.identity import newest_snapshot
 from lakegauge.operators.quality import STABILITY_DAYS
-from lakegauge.plans import assets, backfill, identity
-from lakegauge.plans.daily import StageFailed, run_daily
+from lakegauge.plans import assets, backfill, identity, resolution
+from lakegauge.plans.chain import StageFailed
+from lakegauge.plans.daily import run_daily
+from lakegauge.plans.projects import run_projects
 from lakegauge.queries import all_queries
 from lakegauge.schemas import CATALOG_LINES, TABLE_COUNTS
 from lakegauge.session import build_session
 from lakegauge.sources.database import Database
 from lakegauge.sources.lake import DEFAULT_PROJECT, CatalogLake, FolderLake, Lake
+from lakegauge.sources.parquet import read_whole
 from lakegauge.sources.scratch import scratch_scope
 from lakegauge.sources.store import Store
 from lakegauge.streaming.assets import track_catalog, track_profile, track_scores, track_stability
@@ -33,6 +36,8 @@ Job = Callable[[Store, Namespace], None]
 
 ARGUMENTS = {
     "run_date": {"type": date.fromisoformat, "help": "the date to run for, as yyyy-MM-dd"},
+    "run_dates": {"type": date.fromisoformat, "nargs": "+", "help": "dates, as yyyy-MM-dd"},
+    "listings": {"help": "Parquet table of raw listing lines"},
     "first": {"type": date.fromisoformat, "help": "the first date, as yyyy-MM-dd"},
     "last": {"type": date.fromisoformat, "help": "the last date, as yyyy-MM-dd"},
     "project": {"nargs": "?", "default": DEFAULT_PROJECT, "help": "default: %(default)s"},
@@ -44,6 +49,7 @@ ARGUMENTS = {
     "--every": {"help": "keep running, with a batch every so often, such as '1 minute'"},
     "--max-files": {"type": int, "default": Pace.max_files, "help": "most files in one batch"},
     "--history": {"help": "Parquet table of earlier counts; default: the stored ones"},
+    "--only": {"action": "append", "help": "a project to run; default: all that are listed"},
     "--all-projects": {"action": "store_true", "help": "take all projects together"},
     "--listings": {"help": "Parquet table of raw listing lines; default: ask the lake itself"},
     "--exclude": {"action": "append", "default": [], "help": "pattern of tables to skip"},
@@ -56,10 +62,11 @@ ARGUMENTS = {
     "export_to": {"type": Path, "help": "JSON file with the reporting database's settings"},
     "--results": {"required": True, "help": "folder of the result tables"},
     "--register-in": {"help": "catalog database in which to register the result tables"},
+    "--pooled": {"action": "store_true", "help": "keep a date's projects in common files"},
     "--lake": {"help": "folder with one subfolder per project; default: the session's catalog"},
     "--hive": {"action": "store_true", "help": "connect to the Hive metastore"},
 }
-COMMON_ARGUMENTS = ("--results", "--register-in", "--lake", "--hive")
+COMMON_ARGUMENTS = ("--results", "--register-in", "--pooled", "--lake", "--hive")
 ONE_RUN = ("run_date", "project")
 PACE = ("--every", "--max-files")
 
@@ -79,14 +86,22 @@ def daily(store: Store, args: Namespace) -> None:
     )
 
 
+def projects(store: Store, args: Namespace) -> None:
+    """Harvest, score, value and export many projects at once, each as if it ran by itself."""
+    lines = read_whole(store.spark, args.listings, CATALOG_LINES)
+    history = _optional_table(store, args.history, TABLE_COUNTS)
+    counts = store.counts.read() if history is None else history
+    run_projects(store, lines, counts, args.run_dates, args.only, args.again, _database(args))
+
+
 def harvest(store: Store, args: Namespace) -> None:
     """Store each table's owner, width, files, bytes, times and declared frequency."""
     lines = _optional_table(store, args.listings, CATALOG_LINES)
     if lines is None:
         lake = _lake(store, args)
-        assets.describe_project(store, lake, args.run_date, args.project, args.exclude)
+        assets.describe_project(store, lake, args.run_date, args.project, args.exclude, args.compat)
     else:
-        assets.harvest_metadata(store, lines, args.run_date, args.project)
+        assets.harvest_metadata(store, lines, args.run_date, args.project, args.compat)
 
 
 def profile(store: Store, args: Namespace) -> None:
@@ -108,8 +123,9 @@ def value(store: Store, args: Namespace) -> None:
 
 
 def export(store: Store, args: Namespace) -> None:
-    """Send one date's scores and values to the reporting database."""
-    assets.export_results(store, _database(args), args.run_date)
+    """Send one date's scores and values, or only some projects', to the reporting database."""
+    for project in args.only or [None]:
+        assets.export_results(store, _database(args), args.run_date, project)
 
 
 def catch_up(store: Store, args: Namespace) -> None:
@@ -135,6 +151,12 @@ def repair_identities(store: Store, args: Namespace) -> None:
     identity.repair_identities(store, _lake(store, args), args.run_date, args.project)
 
 
+def resolve_identities(store: Store, args: Namespace) -> None:
+    """Repair, validate, merge and rescue, and store the person that each record belongs to."""
+    lake = _lake(store, args)
+    resolution.resolve_identities(store, lake, args.run_date, args.project, args.again)
+
+
 def stamp_records(store: Store, args: Namespace) -> None:
     """Store every staged record, completed from the master and stamped with a unified id."""
     identity.stamp_records(store, _lake(store, args), args.project)
@@ -142,20 +164,19 @@ def stamp_records(store: Store, args: Namespace) -> None:
 
 def report(store: Store, args: Namespace) -> None:
     """Run a ready-made report and store it as the table report_NAME."""
-    with scratch_scope(store.spark):
-        store.replace(f"report_{args.name}", all_queries()[args.name](store.spark, args.tables))
+    store.replace(f"report_{args.name}", all_queries()[args.name](store.spark, args.tables))
 
 
 def follow_people(store: Store, args: Namespace) -> None:
     """Keep a live identity master as the project's person records arrive."""
     staging, snapshots = _person_feed(store, args)
-    track_master(store, staging, snapshots, _pace(args)).finish()
+    track_master(store, staging, snapshots, _pace(args), args.project).finish()
 
 
 def follow_intake(store: Store, args: Namespace) -> None:
     """Keep hourly counts of keyless, known, new and late records as they arrive."""
     staging, snapshots = _person_feed(store, args)
-    track_intake(store, staging, newest_snapshot(snapshots), _pace(args)).finish()
+    track_intake(store, staging, newest_snapshot(snapshots), _pace(args), args.project).finish()
 
 
 def follow_profile(store: Store, args: Namespace) -> None:
@@ -182,15 +203,17 @@ def follow_catalog(store: Store, args: Namespace) -> None:
 
 JOBS: dict[Job, Sequence[str]] = {
     daily: (*ONE_RUN, "--listings", "--history", "--exclude", "--export-to", "--again"),
-    harvest: (*ONE_RUN, "--listings", "--exclude"),
+    projects: ("listings", "run_dates", "--only", "--history", "--export-to", "--again"),
+    harvest: (*ONE_RUN, "--listings", "--exclude", "--compat"),
     profile: (*ONE_RUN, "--exclude", "--count-nan", "--approximate"),
     score: (*ONE_RUN, "--all-projects", "--compat"),
     value: (*ONE_RUN, "--all-projects", "--compat"),
-    export: ("run_date", "export_to"),
+    export: ("run_date", "export_to", "--only"),
     catch_up: ("first", "last", "--again"),
     merge_identities: (*ONE_RUN, "--drop-unmatched"),
     replay_identities: ("first", "last", "project"),
     repair_identities: ONE_RUN,
+    resolve_identities: (*ONE_RUN, "--again"),
     stamp_records: ("project",),
     report: ("name", "tables"),
     follow_people: ("project", *PACE),
@@ -220,8 +243,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("lakegauge").setLevel(logging.INFO)
+    store = Store(build_session(hive=args.hive), args.results, args.register_in, args.pooled)
     try:
-        args.job(Store(build_session(hive=args.hive), args.results, args.register_in), args)
+        with scratch_scope(store.spark):
+            args.job(store, args)
     except StageFailed:
         log.exception("the chain stopped; run the same command again to finish it")
         return 1
@@ -235,7 +260,7 @@ def _lake(store: Store, args: Namespace) -> Lake:
 
 
 def _optional_table(store: Store, path: str | None, fields: StructType) -> DataFrame | None:
-    return store.spark.read.schema(fields).parquet(path) if path else None
+    return read_whole(store.spark, path, fields) if path else None
 
 
 def _person_feed(store: Store, args: Namespace) -> tuple[str, DataFrame]:

@@ -54,9 +54,13 @@ def entropy_weights(entropies: Column) -> Column:
     none tells them apart, all weigh the same.
     """
     contrasts = F.transform(entropies, lambda e: F.when(1 - e >= NEGLIGIBLE, 1 - e).otherwise(0.0))
-    total = list_total(contrasts)
-    equal = F.try_divide(F.lit(1.0), F.size(entropies))
-    return F.transform(contrasts, lambda contrast: F.coalesce(F.try_divide(contrast, total), equal))
+    # Zipped in, since a lambda would work out the total again for every element.
+    whole = F.struct(list_total(contrasts).alias("total"), F.array_size(entropies).alias("size"))
+    return F.zip_with(
+        contrasts,
+        F.array_repeat(whole, F.array_size(entropies)),
+        lambda contrast, of: F.coalesce(F.try_divide(contrast, of["total"]), 1 / of["size"]),
+    )
 
 
 def signed_entropy_weights(entropies: Column) -> Column:

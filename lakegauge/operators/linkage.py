@@ -16,7 +16,7 @@ from lakegauge.operators.graphs import connected_components, follow_links
 from lakegauge.operators.identity import recency
 from lakegauge.operators.joins import lookup_join
 from lakegauge.schemas import PERSON_DOCUMENTS, PERSON_KEY
-from lakegauge.sources.scratch import materialize
+from lakegauge.sources.scratch import leaves_only_its_result, materialize
 
 KEY_LENGTH = 18
 SEGMENT_LENGTH = 6
@@ -81,6 +81,30 @@ def match_keyless(staging: DataFrame, master: DataFrame) -> DataFrame:
     )
 
 
+def resolve_records(records: DataFrame, repaired: DataFrame, merged: DataFrame) -> DataFrame:
+    """Each validated record's person in the ``merged`` master, by its clean key or its documents.
+
+    ``kept_oneid`` is the person's id if the ``repaired`` master, which the merge began with, has
+    them under their old id. Both masters have one row per person and one person per id.
+    """
+    before = repaired.select(PERSON_KEY, (F.col("status") == "kept").alias("kept"))
+    people = merged.join(before, PERSON_KEY, "left").select(
+        F.when(F.isnull("kept"), "new").otherwise("known").alias("status"),
+        F.col(PERSON_KEY).alias("person_key"),
+        "xm",
+        "sjhm",
+        "oneid",
+        F.when(F.col("kept"), F.col("oneid")).alias("kept_oneid"),
+    )
+    own = ["record_id", "source_system", "verdict"]
+    keyed = records.select(*own, F.col("clean_key").alias("person_key")).dropna(subset="person_key")
+    others = records.where(F.isnull("clean_key")).withColumn(PERSON_KEY, F.col("clean_key"))
+    matches = materialize(match_keyless(others, merged).join(others.select(own), "record_id"))
+    rescued = lookup_join(matches.drop("matched_by"), people.drop("status"), ["oneid"])
+    return lookup_join(keyed, people, ["person_key"], "inner").unionByName(rescued)
+
+
+@leaves_only_its_result
 def near_duplicate_keys(staging: DataFrame, master: DataFrame) -> DataFrame:
     """Every pair of a new and a known national id that differ in exactly one character.
 
@@ -112,6 +136,7 @@ def near_duplicate_keys(staging: DataFrame, master: DataFrame) -> DataFrame:
     )
 
 
+@leaves_only_its_result
 def cluster_records(staging: DataFrame) -> DataFrame:
     """Group records into people through any chain of shared national ids and documents.
 

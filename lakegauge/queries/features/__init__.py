@@ -1,4 +1,4 @@
-"""Feature preparation on the health checkups and the company register."""
+"""Feature preparation on the health checkups, the company register and the embeddings."""
 
 from __future__ import annotations
 
@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from lakegauge.functions.cells import finite
 from lakegauge.functions.features import bin_number
 from lakegauge.models.scaler import FeatureScaler
-from lakegauge.operators import features, information
+from lakegauge.operators import features, information, list_weights
 from lakegauge.operators.value import EMPHASIS, VALUED_SCORES
-from lakegauge.queries.warehouse import LOAD_DAY
+from lakegauge.queries.warehouse import LOAD_DAY, SHARED_PROJECT, open_lake
 from lakegauge.schemas import DATE, TABLE_DAY
 from lakegauge.sources.lake import read_input
 from lakegauge.sources.scratch import materialize
@@ -30,6 +30,7 @@ MEASUREMENTS = tuple(CUTS)
 RISK_FACTORS = ("age", "systolic", "glucose")
 INDEXED = ("age", "weight_kg", "systolic", "glucose")
 LABEL = "risk_class"
+EMBEDDING_CUTS = (-0.125, 0, 0.125)
 SCALER_APPLIES_FROM = date(2024, 2, 23)
 
 
@@ -127,5 +128,22 @@ def scaler_fit_apply(
     )
 
 
+def list_position_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each position of the embeddings with its counts by bin, their entropy and its weight."""
+    return list_weights.position_weights(_embeddings(spark, data_dir), "embedding", EMBEDDING_CUTS)
+
+
+def list_entropy_weighting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's elements under the entropy weights of their positions, and their total."""
+    vectors = _embeddings(spark, data_dir)
+    positions = list_weights.position_weights(vectors, "embedding", EMBEDDING_CUTS)
+    weighed = list_weights.weigh_lists(vectors, "embedding", positions)
+    return weighed.select("vec_id", "terms", "weighted_total")
+
+
+def _embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return open_lake(spark, data_dir).table(SHARED_PROJECT, "embeddings")
+
+
 def _checkups(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "checkups_d")

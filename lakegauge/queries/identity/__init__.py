@@ -8,13 +8,14 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegauge.operators import identity, linkage, master_care
+from lakegauge.operators import identity, linkage, master_care, overview
 from lakegauge.plans import identity as jobs
 from lakegauge.plans import learning
+from lakegauge.plans.resolution import resolve_identities
 from lakegauge.queries.warehouse import LOAD_DAY, open_lake
 from lakegauge.schemas import DATE, PERSON_COLUMNS, PERSON_KEY
 from lakegauge.session import concurrently
-from lakegauge.sources.lake import read_input
+from lakegauge.sources.lake import DEFAULT_PROJECT, read_input
 from lakegauge.sources.store import Store
 
 SNAPSHOT_DAYS = (date(2024, 2, 17), date(2024, 2, 24))
@@ -138,6 +139,19 @@ def oneid_tagging(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, concurrently(spark, [partial(tag, n) for n in BUSINESS_LINKS]))
 
 
+def identity_resolution_run(
+    spark: SparkSession, data_dir: str, day: date = LOAD_DAY, project: str = DEFAULT_PROJECT
+) -> DataFrame:
+    """Repair, validate, merge and rescue, and give the person that each record belongs to."""
+    return resolve_identities(Store.scratch(spark), open_lake(spark, data_dir), day, project)
+
+
+def person_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per person with their feeds, checkups and companies."""
+    business = (read_input(spark, data_dir, name) for name in BUSINESS_LINKS)
+    return overview.person_overview(_master(spark, data_dir), _staging(spark, data_dir), *business)
+
+
 def _staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, jobs.STAGING_TABLE)
 

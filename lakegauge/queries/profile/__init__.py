@@ -7,6 +7,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakegauge.operators import column_links as links
 from lakegauge.operators import information, sketches
 from lakegauge.operators.profile import column_blanks, for_each_table
 from lakegauge.plans.assets import profile_project
@@ -15,6 +16,7 @@ from lakegauge.plans.upkeep import publish_counts, remove_duplicates
 from lakegauge.queries.warehouse import LOAD_DAY, SHARED_PROJECT, open_lake, project_tables
 from lakegauge.schemas import DATE, PERSON_COLUMNS, PERSON_DOCUMENTS, PERSON_KEY
 from lakegauge.sources.lake import DEFAULT_PROJECT, read_input
+from lakegauge.sources.scratch import over_tables
 from lakegauge.sources.store import Store
 
 IDENTIFIER_COLUMNS = (PERSON_KEY, "sjhm", "cysjhm", *PERSON_DOCUMENTS)
@@ -89,3 +91,13 @@ def frequent_identifiers_approx(spark: SparkSession, data_dir: str) -> DataFrame
     """Identifier values so frequent that they must be fillers and would merge unrelated people."""
     staging = read_input(spark, data_dir, "person_staging")
     return sketches.frequent_values(staging, IDENTIFIER_COLUMNS)
+
+
+def column_links(spark: SparkSession, data_dir: str, project: str = DEFAULT_PROJECT) -> DataFrame:
+    """Which columns of a project's tables share values, and how many cells a join would lose."""
+    lake = open_lake(spark, data_dir)
+
+    def count(names: Sequence[str]) -> DataFrame:
+        return for_each_table(lake.tables(project, names), links.value_counts)
+
+    return links.column_links(over_tables(spark, lake.table_names(project), count))
