@@ -1,4 +1,4 @@
-"""Learn from Spark's event log how evenly the tasks of a run shared its work."""
+"""Learn from Spark's event log how much the tasks of a run read, and how evenly."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import json
 from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass, field
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -28,22 +29,36 @@ def event_log_settings(folder: Path) -> dict[str, str]:
     }
 
 
+@dataclass
+class Work:
+    """The rows scanned from files, and the shuffled rows that each task read, by stage."""
+
+    scanned: int = 0
+    stages: dict[int, list[int]] = field(default_factory=lambda: defaultdict(list))
+
+    @property
+    def shuffled(self) -> int:
+        return sum(map(sum, self.stages.values()))
+
+
 @contextmanager
-def shuffle_reads(spark: SparkSession, folder: Path) -> Iterator[dict[int, list[int]]]:
-    """Once the block has ended, holds the shuffled rows that each of its tasks read, by stage."""
+def measured(spark: SparkSession, folder: Path) -> Iterator[Work]:
+    """Once the block has ended, holds the work of its tasks."""
     (log,) = (path for path in folder.iterdir() if not path.name.startswith("."))
-    reads: dict[int, list[int]] = defaultdict(list)
+    work = Work()
     _flush(spark)
     start = log.stat().st_size
-    yield reads
+    yield work
     _flush(spark)
     with log.open("rb") as events:
         events.seek(start)
         for line in events:
             if line.startswith(b'{"Event":"SparkListenerTaskEnd"'):
                 task = json.loads(line)
-                shuffled = task.get("Task Metrics", {}).get("Shuffle Read Metrics", {})
-                reads[task["Stage ID"]].append(shuffled.get("Total Records Read", 0))
+                metrics = task.get("Task Metrics", {})
+                shuffled = metrics.get("Shuffle Read Metrics", {})
+                work.scanned += metrics.get("Input Metrics", {}).get("Records Read", 0)
+                work.stages[task["Stage ID"]].append(shuffled.get("Total Records Read", 0))
 
 
 def _flush(spark: SparkSession) -> None:

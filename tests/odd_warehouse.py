@@ -14,12 +14,15 @@ from itertools import product
 from pathlib import Path
 from random import Random
 
+from pyspark.sql.types import ArrayType, FloatType
+
 from lakegauge.functions.listing import NUMERIC_KEYS
 from lakegauge.queries.warehouse import PROJECT_TABLES, SHARED_PROJECT
 from lakegauge.schemas import BIGINT, DOUBLE, INPUT_SCHEMAS, TEXT, schema
 from tests.tables import write_table
 
 NAN, INF = math.nan, math.inf
+EMBEDDINGS = schema(vec_id=BIGINT, embedding=ArrayType(FloatType()))
 DAY_SECONDS = 86400
 
 TABLES = [
@@ -76,6 +79,9 @@ def write_odd_warehouse(folder: Path, seed: int) -> None:
     for size, name in enumerate(PROJECT_TABLES[SHARED_PROJECT]):
         rows = [_pick(random, [1, None], NAMES, [0.0, -0.0, NAN]) for _ in range(size * 4)]
         write_table(folder / f"{name}.parquet", schema(id=BIGINT, text=TEXT, number=DOUBLE), rows)
+    parts = [None, NAN, -INF, -0.0, 0.0, -0.125, 0.125, 0.1, 0.1, 7.0]
+    vectors = [None, *(random.choices(parts, k=random.randrange(5)) for _ in range(40))]
+    write_table(folder / "embeddings.parquet", EMBEDDINGS, list(enumerate(vectors)))
 
 
 def _pick(random: Random, *choices: Sequence) -> tuple:

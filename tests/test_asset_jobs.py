@@ -6,7 +6,8 @@ from functools import partial
 import pytest
 
 from lakegauge.plans import assets, backfill, incremental, upkeep
-from lakegauge.plans.daily import StageFailed, run_daily
+from lakegauge.plans.chain import StageFailed
+from lakegauge.plans.daily import run_daily
 from lakegauge.schemas import (
     BIGINT,
     CATALOG_LINES,
@@ -74,6 +75,13 @@ def test_a_failed_stage_stops_the_chain_and_a_restart_does_only_the_rest(store,
     assert_same_rows(run_daily(store, lake, march(2), again=True), restarted)
 
 
+def test_a_failed_harvest_leaves_no_counts(store, lake, monkeypatch):
+    monkeypatch.setattr(assets, "describe_project", stop)
+    with pytest.raises(StageFailed, match="harvest"):
+        run_daily(store, lake, march(2))
+    assert store.counts.dates() == []
+
+
 def test_a_restart_does_not_count_finished_tables_again(store, lake, tmp_path, monkeypatch):
     monkeypatch.setattr(scratch, "TABLES_PER_PLAN", 1)
     lines = [("default", march(2), n, f"tableName:{name}") for n, name in enumerate(["codes", "z"])]

@@ -6,7 +6,7 @@ import pytest
 
 from lakegauge import cli
 from lakegauge.plans import assets
-from lakegauge.schemas import PERSON_STAGING
+from lakegauge.schemas import CATALOG_LINES, PERSON_STAGING
 from lakegauge.sources.database import Database
 from tests.compare import assert_same_rows
 from tests.tables import march, record, stop, write_table
@@ -36,7 +36,7 @@ def test_bad_arguments_end_with_a_usage_message(run, capsys, words):
 def test_the_stages_one_by_one(spark, store, run, tmp_path):
     target = Database.in_process(spark)
     settings = tmp_path / "database.json"
-    settings.write_text(json.dumps({"url": target.url, "text_type": target.text_type}))
+    settings.write_text(json.dumps({"url": target.url, "text_type": "VARCHAR(100)"}))
     for stage in ("harvest", "profile", "score", "value"):
         assert run(stage, "2024-03-02") == 0
     assert run("export", "2024-03-02", settings) == 0
@@ -46,6 +46,21 @@ def test_the_stages_one_by_one(spark, store, run, tmp_path):
     assert_same_rows(store.values.read(), exported)
 
 
+def test_listings_are_harvested_by_either_rules_and_for_all_projects(store, run, tmp_path):
+    block = ["tableName:person_staging", "columns:{ decimal(10,2) fee}"]
+    lines = [
+        (project, march(2), *line) for project in ("default", "b") for line in enumerate(block)
+    ]
+    listings = tmp_path / "lines.parquet"
+    write_table(listings, CATALOG_LINES, lines)
+    assert run("harvest", "2024-03-02", "--listings", listings, "--compat") == 0
+    assert_same_rows(store.metadata.read().select("cols_cnt"), [(2,)])
+    assert run("profile", "2024-03-02") == 0
+    assert run("projects", listings, "2024-03-02") == 0
+    assert_same_rows(store.metadata.read().select("cols_cnt"), [(1,), (1,)])
+    assert_same_rows(store.values.read().select("project_name"), [("default",)])
+
+
 def test_a_failed_chain_is_reported_with_an_exit_code(run, monkeypatch, caplog):
     monkeypatch.setattr(assets, "profile_project", stop)
     assert run("daily", "2024-03-02") == 1
@@ -60,6 +75,8 @@ def test_the_identity_jobs(store, run):
     assert store.master().dates() == [march(1), march(2), march(3)]
     stamped = store.read("default_stamped_records").select("record_id", "prior_oneid")
     assert_same_rows(stamped, [(1, "0"), (2, "1"), (3, None)])
+    assert run("resolve-identities", "2024-03-04") == 0
+    assert store.read("default_record_people").count() == 3
 
 
 def test_a_report_is_stored_under_its_name(store, run, odd_dir):
@@ -71,8 +88,8 @@ def test_the_streams_over_a_project(store, run):
     assert run("follow-people") == 0
     assert run("follow-intake") == 0
     assert run("follow-profile", "person_staging") == 0
-    assert_same_rows(store.read("live_people").select("jmsfzh"), [("11",), ("22",)])
-    assert_same_rows(store.read("hourly_intake").select("keyless_cnt", "new_cnt"), [(1, 2)])
+    assert_same_rows(store.read("default_live_people").select("jmsfzh"), [("11",), ("22",)])
+    assert_same_rows(store.read("default_hourly_intake").select("keyless_cnt", "new_cnt"), [(1, 2)])
     profiled = store.read("default_person_staging_live_profile")
     assert_same_rows(profiled.select("statis_date", "row_cnt"), [(march(1), 1), (march(2), 2)])
 

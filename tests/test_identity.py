@@ -1,6 +1,7 @@
 """The identity jobs. All people and identifiers here are made up for the tests."""
 
 from collections import defaultdict
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,13 +9,16 @@ from pyspark.sql import functions as F
 from lakegauge.operators import master_care
 from lakegauge.operators.identity import merge_master, unknown_people
 from lakegauge.plans import identity as jobs
+from lakegauge.plans import resolution
+from lakegauge.plans.chain import StageFailed
 from lakegauge.queries import identity as runs
 from lakegauge.schemas import PERSON_ATTRIBUTES, PERSON_COLUMNS, PERSON_MASTER, PERSON_STAGING
+from lakegauge.session import concurrently
 from lakegauge.sources.lake import CatalogLake, FolderLake
 from lakegauge.sources.store import Store
 from tests.by_hand import is_real, linked_groups, newest_master, rows_of
 from tests.compare import assert_same_rows, plan_of
-from tests.tables import data_files, frame, march, person, record, write_table
+from tests.tables import data_files, frame, march, person, record, stop, write_table
 
 MASTER = [person("11", "7", xm="Ann", sjhm="1"), person("22", "L-99"), person(None, "0041")]
 LOADS = [
@@ -140,6 +144,54 @@ def test_a_replay_equals_daily_merges_also_when_restarted(spark, store, lake_wit
         assert_same_rows(jobs.quarantine(replayed).read(), jobs.quarantine(store).read())
 
 
+@pytest.mark.parametrize("stopped", [False, True])
+def test_a_late_middle_day_changes_no_issued_id(store, lake_with, monkeypatch, stopped):
+    punctual = [row for row in LOADS if row["statis_date"] != march(2)]
+    issued = ids_in(jobs.replay_identities(store, lake_with(punctual, MASTER)))
+    lake, replay = lake_with(LOADS, MASTER), jobs.identity.replay_loads
+
+    def stop_before_the_last_day(master, staging, days, *others):
+        return stop() if march(4) in days else replay(master, staging, days, *others)
+
+    if stopped:
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(jobs.identity, "replay_loads", stop_before_the_last_day)
+            jobs.replay_identities(store, lake, days_per_step=1)
+    assert ids_in(jobs.replay_identities(store, lake)) == issued | {"33": "44"}
+
+
+def test_stamping_and_merging_never_give_one_id_to_two_keys(store, lake_with):
+    lake = lake_with([record(1, "55"), record(2, "33")], MASTER)
+    stamped = ids_in(jobs.stamp_records(store, lake))
+    merged = ids_in(jobs.merge_identities(store, lake, march(2)))
+    assert set(stamped.values()).isdisjoint(merged.values())
+
+
+def test_jobs_that_reserve_ids_at_the_same_time_get_different_ones(spark, store):
+    ledgers = [store.ledger("p", lowest=5) for _ in range(24)]
+    firsts = concurrently(spark, [partial(ledger.reserve, 3) for ledger in ledgers])
+    assert len({first + step for first in firsts for step in range(3)}) == 72
+    assert min(firsts) >= 5
+
+
+def test_the_identity_chain_restarts_and_reruns_with_the_same_ids(store, lake_with, monkeypatch):
+    ann, bo, cy, di = (digit * 18 for digit in "1243")
+    master = [person(ann, "7"), person(bo, "7"), person("", "8")]
+    staged = [record(1, bo), record(2, cy), record(3, "N/A")]
+    with monkeypatch.context() as patch, pytest.raises(StageFailed, match="rescue"):
+        patch.setattr(resolution, "resolve_records", stop)
+        resolution.resolve_identities(store, lake_with(staged, master), march(2))
+    snapshot = data_files(store.master().path)
+    resolved = resolution.resolve_identities(store, lake_with(staged, master), march(2))
+    assert_same_rows(resolved.select("record_id", "oneid"), [(1, "9"), (2, "10"), (3, None)])
+    assert data_files(store.master().path) == snapshot
+    assert ids_in(store.read("default_keyless_people")) == {"": "8"}
+    unresolved = store.read("default_unresolved_records").select("jmsfzh", "status", "loaded_on")
+    assert_same_rows(unresolved, [("N/A", "unmatched", march(1))])
+    resolution.resolve_identities(store, lake_with([*staged, record(4, di)]), march(2), again=True)
+    assert ids_in(store.master().read(march(2))) == {ann: "7", bo: "9", cy: "10", di: "11"}
+
+
 def test_a_replay_or_repair_that_would_undo_a_merge_is_refused(store, lake_with):
     jobs.merge_identities(store, lake_with(LOADS[:1]), march(9))
     with pytest.raises(ValueError, match="later than 2024-03-01"):

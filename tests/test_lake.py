@@ -7,13 +7,14 @@ import pyarrow.parquet as pq
 import pytest
 
 from lakegauge.operators import listing
-from lakegauge.plans.assets import describe_project
+from lakegauge.plans.assets import describe_project, profile_project
 from lakegauge.queries import catalog
 from lakegauge.queries.warehouse import PROJECT_TABLES
-from lakegauge.schemas import BIGINT, schema
+from lakegauge.schemas import BIGINT, CLINICS, TEXT, schema
 from lakegauge.sources import scratch
 from lakegauge.sources.inventory import file_inventory, list_catalog
-from lakegauge.sources.lake import CatalogLake, FolderLake
+from lakegauge.sources.lake import CatalogLake, FolderLake, read_input
+from lakegauge.sources.store import Store
 from tests.compare import assert_same_rows
 from tests.tables import march, write_table
 
@@ -39,8 +40,9 @@ def test_the_inventory_looks_into_subfolders_but_not_at_hidden_files(spark, tmp_
         os.utime(part, (0, 1000.9 + second))
     for hidden in ("_SUCCESS", ".note", "day=1/_started"):
         (tmp_path / "sales_w" / hidden).write_text("x")
-    for folder in ("bare", "_staging", "gauge_table_counts", "tmp_copy"):
+    for folder in ("bare", "_staging", "tmp_copy"):
         (tmp_path / folder).mkdir()
+    Store(spark, str(tmp_path)).counts.create()
     size = sum(part.stat().st_size for part in parts)
     assert_same_rows(
         file_inventory(FolderLake(spark, {"p": tmp_path}), "p", exclude=["tmp_*"]),
@@ -93,3 +95,62 @@ def test_a_listing_takes_name_patterns_and_includes_properties(spark, project):
 
 def test_a_pattern_without_a_match_gives_an_empty_listing(spark, database):
     assert list_catalog(CatalogLake(spark), database, march(2), ["nothing*"]).isEmpty()
+
+
+WIDER = schema(n=BIGINT, note=TEXT)
+
+# The files of a table, and its rows, different rows, blank cells and columns.
+LAYOUTS = {
+    "plain subfolders": ({"b1/p": [(1,)], "b2/p": [(2,), (3,)]}, (3, 3, 0, 1)),
+    "a late subfolder": ({"p": [(1,)], "late/p": [(2,), (2,)]}, (3, 2, 0, 1)),
+    "an added column": ({"d=1/p": [(1,)], "d=2/p": [(2, "a"), (2, "b")]}, (3, 3, 1, 3)),
+    "folders in partitions": ({"d=1/p": [(1,)], "d=2/late/p": [(1,)]}, (2, 2, 0, 2)),
+    "partitions in folders": ({"p": [(1,)], "a/d=1/p": [(1,)], "b/d=1/p": [(1,)]}, (3, 2, 1, 2)),
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_a_table_is_read_whole_in_any_layout(store, tmp_path, layout):
+    parts, (*counts, width) = LAYOUTS[layout]
+    folder = tmp_path / "d=above the table"
+    for part, rows in parts.items():
+        write_table(folder / "t" / f"{part}.parquet", WIDER if len(rows[0]) > 1 else NUMBER, rows)
+    lake = FolderLake(store.spark, {"p": folder})
+    assert_same_rows(profile_project(store, lake, march(2), "p"), [("p", "t", *counts, march(2))])
+    assert_same_rows(
+        file_inventory(lake, "p").select("cols_cnt", "num_files"), [(width, len(parts))]
+    )
+
+
+def test_a_declared_table_takes_values_from_folders_at_any_depth(spark, tmp_path):
+    narrow = schema(clinic_id=BIGINT)
+    write_table(tmp_path / "clinics/grade=2/district=a%2Fb c+d/late/p.parquet", narrow, [(1,)])
+    write_table(tmp_path / "clinics/grade=__HIVE_DEFAULT_PARTITION__/p.parquet", narrow, [(2,)])
+    write_table(tmp_path / "clinics/p.parquet", CLINICS, [(3, "Central", "north", 1)])
+    assert_same_rows(
+        read_input(spark, tmp_path, "clinics").select("clinic_id", "district", "grade"),
+        [(1, "a/b c+d", 2), (2, None, None), (3, "north", 1)],
+    )
+
+
+def test_a_file_without_bytes_is_counted_and_has_no_rows(spark, tmp_path):
+    write_table(tmp_path / "t" / "full.parquet", NUMBER, [(1,)])
+    (tmp_path / "u").mkdir()
+    for table in ("t", "u"):
+        (tmp_path / table / "no bytes.parquet").touch()
+        os.utime(tmp_path / table / "no bytes.parquet", (0, 4_000_000_000))
+    lake = FolderLake(spark, {"p": tmp_path})
+    stored = file_inventory(lake, "p").select("table_name", "num_files", "last_update_time")
+    assert_same_rows(stored, [("t", 2, 4_000_000_000), ("u", 1, 4_000_000_000)])
+    assert [lake.table("p", table).count() for table in ("t", "u")] == [1, 0]
+
+
+def test_only_the_stores_own_tables_are_left_out(spark, tmp_path, database):
+    store = Store(spark, str(tmp_path), database)
+    store.counts.create()
+    store.replace("whole", spark.range(1))
+    spark.range(1).write.saveAsTable(
+        f"{database}.gauge_readings", path=f"{tmp_path}/gauge_readings"
+    )
+    for lake in (FolderLake(spark, {database: tmp_path}), CatalogLake(spark)):
+        assert lake.table_names(database) == ["gauge_readings"]

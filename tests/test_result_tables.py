@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakegauge.schemas import BIGINT, DAY, TEXT, schema
 from lakegauge.sources import files, scratch
 from lakegauge.sources.store import Store
-from lakegauge.sources.tables import BatchLog, UpsertTable
+from lakegauge.sources.tables import REMOVED, BatchLog, UpsertTable, open_table
 from tests.compare import assert_same_rows
 from tests.tables import data_files, frame, march, settings
 
@@ -118,6 +118,22 @@ def test_upserts_hold_across_folds_repeats_and_restarts(spark, tmp_path):
     assert_same_rows(table.read(), expected.items())
 
 
+def test_small_changes_and_removals_never_rewrite_a_large_base(spark, tmp_path):
+    table = UpsertTable(
+        spark, str(tmp_path), schema(key=BIGINT, value=BIGINT), ["key"], fold_every=2
+    )
+    table.start_from(spark.range(50_000).selectExpr("id as key", "0L as value"))
+    base, wanted = data_files(tmp_path), frame(spark, "key long", [(key,) for key in range(8)])
+    for batch_id in range(5):
+        changes = [(0, batch_id, False), (batch_id + 1, None, True)]
+        table.upsert(frame(spark, f"key long, value long, {REMOVED} boolean", changes), batch_id)
+    assert [folder.name for folder in tmp_path.glob("base-*")] == ["base-00000000"]
+    assert base < data_files(tmp_path)
+    assert_same_rows(table.lookup(wanted), [(0, 4), (6, 0), (7, 0)])
+    assert_same_rows(table.lookup(wanted, before_batch=4), [(0, 3), (5, 0), (6, 0), (7, 0)])
+    assert open_table(spark, str(tmp_path)).read().count() == 49_995
+
+
 def test_scratch_lies_in_the_checkpoint_folder_and_ends_with_its_scope(spark, tmp_path):
     (tmp_path / "not ours").mkdir()
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):

@@ -3,8 +3,10 @@
 import pytest
 
 from lakegauge.queries import all_queries
+from lakegauge.sources import files
+from lakegauge.sources.scratch import scratch_root
 from tests.compare import plan_of
-from tests.event_log import shuffle_reads
+from tests.event_log import measured
 from tests.skewed_warehouse import ROWS, write_skewed_warehouse
 from tests.tables import settings
 
@@ -29,6 +31,9 @@ MEETING_HOT_GROUPS = [
     "identity_clusters",
     "phone_chains",
     "oneid_tagging",
+    "identity_resolution_run",
+    "person_overview",
+    "column_links",
     "bin_smooth_median",
     "stream_identity_upsert",
     "stream_identity_intake",
@@ -52,10 +57,10 @@ def skewed_dir(tmp_path_factory):
 @pytest.mark.usefixtures("large_plans")
 @pytest.mark.parametrize("name", MEETING_HOT_GROUPS)
 def test_no_task_reads_a_whole_hot_group(spark, skewed_dir, event_log_dir, name):
-    with settings(spark, TINY_TASKS), shuffle_reads(spark, event_log_dir) as stages:
+    with settings(spark, TINY_TASKS), measured(spark, event_log_dir) as work:
         QUERIES[name](spark, skewed_dir).write.format("noop").mode("overwrite").save()
-    assert any(map(sum, stages.values()))
-    for tasks in stages.values():
+    assert any(map(sum, work.stages.values()))
+    for tasks in work.stages.values():
         # Where a step multiplies the rows, even a fair share can exceed a hot group's size.
         assert max(tasks) < max(ROWS / 4, 1.25 * sum(tasks) / TASKS)
 
@@ -73,3 +78,18 @@ def test_features_are_applied_without_a_shuffle(spark, sample_dir, name):
     plan = plan_of(QUERIES[name](spark, sample_dir))
     assert "Exchange" not in plan
     assert "note" not in plan
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "identity_clusters",
+        "identity_near_duplicates",
+        "identity_merge_by_record",
+        "entropy_cut_points",
+    ],
+)
+def test_a_run_leaves_nothing_in_scratch_but_its_result(spark, odd_dir, name):
+    before = files.children(spark, scratch_root(spark))
+    QUERIES[name](spark, odd_dir)
+    assert len(files.children(spark, scratch_root(spark))) == len(before) + 1

@@ -12,14 +12,15 @@ from pyspark.errors import StreamingQueryException
 
 from lakegauge.operators.identity import newest_snapshot
 from lakegauge.queries import sql_for, streams
-from lakegauge.schemas import CHECKUPS, INPUT_SCHEMAS
+from lakegauge.schemas import CHECKUPS, INPUT_SCHEMAS, PERSON_STAGING, TABLE_COUNTS, TABLE_META
 from lakegauge.sources.lake import read_input
 from lakegauge.sources.tables import BatchLog, UpsertTable
 from lakegauge.streaming import assets, identity
 from lakegauge.streaming.runner import Pace
 from tests.by_hand import rows_of
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.tables import stop, write_table
+from tests.event_log import measured
+from tests.tables import march, record, settings, stop, write_table
 
 FILE_BY_FILE = Pace(max_files=1)
 FILES = 3
@@ -78,7 +79,7 @@ def test_the_live_master(spark, store, odd_dir, dealt, stopped):
     assert len(set(fresh) - taken) == len(fresh) > 0
     staged = rows_of(odd_dir, "person_staging")
     keyless = [(row["record_id"],) for row in staged if not row["jmsfzh"]]
-    assert_same_rows(store.read("live_rejected_records").select("record_id"), keyless)
+    assert_same_rows(store.read("default_live_rejected_records").select("record_id"), keyless)
 
 
 def test_the_hourly_intake(spark, store, odd_dir, dealt, stopped):
@@ -145,3 +146,57 @@ def test_a_running_stream_takes_files_as_they_come(store, odd_dir, tmp_path):
     finally:
         job.query.stop()
     assert_matches_sql(job.read(), sql_for(streams.stream_current_catalog), odd_dir)
+
+
+STORED_ROWS = 60_000
+
+
+@pytest.mark.parametrize(
+    "track", [identity.track_master, identity.track_intake, assets.track_stability]
+)
+def test_a_small_batch_scans_a_large_table_once_and_does_not_shuffle_it(
+    spark, store, tmp_path, event_log_dir, track
+):
+    feed, pace = tmp_path / "feed", Pace(interval="100 milliseconds")
+    if track is assets.track_stability:
+        fields, late = TABLE_COUNTS, [("p", "7", 2, 2, 0, march(2))]
+        first, inputs = [("p", str(n), 1, 1, 0, march(1)) for n in range(STORED_ROWS)], ()
+    else:
+        fields, first, late = PERSON_STAGING, [record(1, "5")], [record(2, "7"), record(3, "new")]
+        people = spark.range(STORED_ROWS).selectExpr("string(id) jmsfzh", "string(id) oneid")
+        people.to(INPUT_SCHEMAS["person_master"]).write.parquet(str(tmp_path / "person_master"))
+        inputs = (read_input(spark, tmp_path, "person_master"),)
+    write_table(feed / "first.parquet", fields, first)
+    write_table(tmp_path / "late.parquet", fields, late)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
+        job = track(store, str(feed), *inputs, pace)
+        try:
+            job.query.processAllAvailable()
+            with measured(spark, event_log_dir) as work:
+                (feed / "late.parquet").hardlink_to(tmp_path / "late.parquet")
+                job.query.processAllAvailable()
+        finally:
+            job.query.stop()
+    assert 0 < work.scanned < STORED_ROWS + 100
+    assert work.shuffled < 100
+
+
+def test_a_scored_pair_is_forgotten_and_its_late_copy_changes_nothing(store, tmp_path):
+    def arrive(folder, fields, rows):
+        write_table(
+            tmp_path / folder / f"{len(list(tmp_path.glob('*/*.parquet')))}.parquet", fields, rows
+        )
+
+    def waiting():
+        assets.track_scores(store, str(tmp_path / "counts"), str(tmp_path / "meta")).finish()
+        return store.read("unpaired_indicators").select("table_name")
+
+    counts = [("p", name, 4, 2, 0, march(1)) for name in "tu"]
+    arrive("counts", TABLE_COUNTS, counts)
+    arrive("meta", TABLE_META, [])
+    assert_same_rows(waiting(), [("t",), ("u",)])
+    arrive("meta", TABLE_META, [("p", "t", *[None] * 7, 10, march(1))])
+    assert_same_rows(waiting(), [("u",)])
+    arrive("counts", TABLE_COUNTS, counts)
+    assert_same_rows(waiting(), [("u",)])
+    assert_same_rows(store.read("live_scores").select("table_name", "uniq_score"), [("t", 0.5)])
