@@ -40,7 +40,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat documents, under their own ids, until sources and domains have their shares."""
+    """Drop or repeat documents, ids included, until sources and domains have their shares."""
     docs = docs.select(*COLUMNS)
     return resample(docs, mixing_rates(docs, labelled_domains(spark, sf_dir), settings.MIXTURE))
 
