@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from lakegauge.llm.batches import chunks, map_batches, whole_text
-from lakegauge.llm.text import GOLDEN
+from lakegauge.llm.text import GOLDEN, spell_each
 
 N_CONTEXTS = 4
 N_GATES = 8
@@ -29,7 +29,7 @@ STEP = 1 / 8
 
 PSEUDO_COUNT = 0.4
 SHARD_CELLS = 1 << 14
-CHUNK_BYTES = 1 << 15
+CHUNK_BYTES = 1 << 16
 
 # A word's hash is the sum of its bytes, each times an odd number that stands for its place.
 PLACE_FACTORS = np.array([xxhash.xxh32_intdigest(bytes([n])) | 1 for n in range(256)], np.uint32)
@@ -42,11 +42,6 @@ BYTES_PER_TALLY = 1 << 30
 LEAD = b"\n" * 4
 
 
-def spell(text: bytes) -> bytes:
-    """What is predicted: each word, with A to Z in lower case, then a space; at last a line end."""
-    return b" ".join([*text.lower().split(), b"\n"])
-
-
 class Contexts:
     """For each byte of some spelled texts, its ``cells`` in the table and its mixer's ``gate``.
 
@@ -87,8 +82,8 @@ class Contexts:
 
 
 def each_chunk(texts: pa.Array, slot_bits: int) -> Iterator[Contexts]:
-    for (some,) in chunks(texts.cast(pa.large_binary()), size=CHUNK_BYTES):
-        yield Contexts([spell(text) for text in some.to_pylist()], slot_bits)
+    for (some,) in chunks(texts, size=CHUNK_BYTES):
+        yield Contexts(spell_each(some), slot_bits)
 
 
 def fit_predictors(docs: DataFrame, slot_bits: int) -> DataFrame:
@@ -128,9 +123,10 @@ def _tally(batches: Iterator[pa.RecordBatch], slot_bits: int) -> Iterator[pa.Rec
     for first in remaining:
         counts, n_bytes = np.zeros(N_CONTEXTS << slot_bits + 4, np.uint32), 0
         for contexts in chain([first], remaining):
-            cells = np.concatenate([contexts.cells[:, a:b] for a, b in contexts.spans], axis=1)
-            np.add.at(counts, cells.ravel(), np.uint32(1))
-            if (n_bytes := n_bytes + cells.shape[1]) >= BYTES_PER_TALLY:
+            leads = np.array(contexts.spans)[:, :1] - np.arange(len(LEAD)) - 1
+            np.add.at(counts, contexts.cells.ravel(), np.uint32(1))
+            np.subtract.at(counts, contexts.cells[:, leads].ravel(), np.uint32(1))
+            if (n_bytes := n_bytes + len(contexts.gates)) >= BYTES_PER_TALLY:
                 break
         shards = counts.reshape(-1, SHARD_CELLS)
         used = np.flatnonzero(shards.any(1))

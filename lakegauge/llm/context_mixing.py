@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -142,8 +141,7 @@ def score_texts(docs: DataFrame, model: TextModel) -> DataFrame:
     """
     # NumPy puts a copy of its own into large memory pages, where scattered reads are faster.
     table = per_worker(docs.sparkSession, np.array, model.table)
-    index = partial(FrequentWords, n_texts=model.baseline.n_texts)
-    frequent = per_worker(docs.sparkSession, index, model.baseline.frequent)
+    frequent = per_worker(docs.sparkSession, FrequentWords, model.baseline.frequent)
     slot_bits, state = model.slot_bits, (model.weights, model.seen)
 
     def describe(texts: pa.Array) -> dict[str, object]:

@@ -11,6 +11,19 @@ import pyarrow.compute as pc
 # 2^64 divided by the golden ratio: an odd multiplier that stirs every bit into the upper ones.
 GOLDEN = 0x9E3779B97F4A7C15
 
+FOLDED = bytes.maketrans(b"\t\n\v\f\r", b" " * 5).lower()
+
+
+def spell(text: bytes) -> bytes:
+    """A text's tokens end to end: each word, A to Z in lower case, with a space, and a line end."""
+    spelled = text.translate(FOLDED) + b" \n"
+    is_tidy = not spelled.startswith(b" ") and b"  " not in spelled
+    return spelled if is_tidy else b" ".join([*spelled.split(), b"\n"])
+
+
+def spell_each(texts: pa.Array) -> list[bytes]:
+    return list(map(spell, texts.cast(pa.large_binary()).to_pylist()))
+
 
 def split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """All words between ASCII white space in order, and the number of the text that each is in."""

@@ -16,71 +16,74 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakegauge.llm.batches import chunks, map_batches, whole_text
-from lakegauge.llm.text import SpanHashes, split_words
+from lakegauge.llm.text import GOLDEN, spell_each
 from lakegauge.operators.joins import lookup_join
 from lakegauge.sources.scratch import materialize
 
-# The token that ends each text. No word can look like it.
-END = "\n"
-
-COUNTING_BYTES = 1 << 23
+COUNTING_BYTES = 1 << 24
 LONGEST_FREQUENT_WORD = 64
 
-FIRST_FIELDS = "n_tokens long, n_known long, base_score double, rare_words array<string>"
+FIRST_FIELDS = "n_tokens long, n_known long, base_score double, rare_words array<binary>"
 
 
 @dataclass(frozen=True)
 class UnigramModel:
-    """``counts`` has each ``word`` with its ``n``; ``frequent`` has those that tasks are sent."""
+    """``counts`` has each ``word``, as spelled, with its ``n``; tasks get the ``frequent`` ones."""
 
     counts: DataFrame
     frequent: pa.Table
-    n_texts: int
     n_tokens: int
     n_different: int
 
 
 def fit_unigrams(docs: DataFrame, max_frequent: int = 1_000_000) -> UnigramModel:
     """Count all words of all texts, with A to Z in lower case, and one end for each text."""
-    partial = map_batches(docs.select(whole_text()), _count_words, "word string, n long")
+    partial = map_batches(docs.select(whole_text()), _count_words, "word binary, n long")
     counts = materialize(partial.groupBy("word").agg(F.sum("n").alias("n")))
     # N tokens have fewer than sqrt(2 N) different counts.
-    spectrum = counts.groupBy("n").agg(F.count("*"), F.count_if(F.col("word") == END)).toArrow()
-    n, n_words, n_ends = (part.to_numpy() for part in spectrum.sort_by([("n", "descending")]))
+    spectrum = counts.groupBy("n").count().toArrow()
+    n, n_words = (part.to_numpy() for part in spectrum.sort_by([("n", "descending")]))
     too_rare = int(n[np.cumsum(n_words) > max_frequent].max(initial=0))
     short = F.octet_length("word") <= LONGEST_FREQUENT_WORD
     frequent = counts.where((F.col("n") > too_rare) & short).toArrow()
-    return UnigramModel(counts, frequent, int(n @ n_ends), int(n @ n_words), int(n_words.sum()))
+    return UnigramModel(counts, frequent, int(n @ n_words), int(n_words.sum()))
 
 
 class FrequentWords:
-    """The frequent words with their counts, sorted by a hash for look-ups inside tasks."""
+    """A hash table of the frequent words. Of two that share a slot, the rarer counts as rare."""
 
-    def __init__(self, frequent: pa.Table, n_texts: int) -> None:
-        end = pa.table({"word": [END], "n": [n_texts]}, frequent.schema)
-        self._table, self._n_texts = pa.concat_tables([frequent, end]).combine_chunks(), n_texts
-        hashes = _hashes(self._table["word"].chunk(0))
-        self._order, self._hashes = np.argsort(hashes), np.sort(hashes)
+    def __init__(self, frequent: pa.Table) -> None:
+        nothing = pa.table({"word": [b""], "n": [0]}, frequent.schema)
+        table = pa.concat_tables([nothing, frequent]).sort_by("n")
+        self._words = table["word"].cast(pa.binary()).combine_chunks()
+        self._logs = np.log10(table["n"].to_numpy() + 1)
+        self._rows = np.zeros(4 << len(table).bit_length(), np.int32)
+        np.maximum.at(self._rows, self._slots(self._words), np.arange(len(table), dtype=np.int32))
 
     def score(self, texts: pa.Array) -> dict[str, object]:
         """The ``FIRST_FIELDS`` of some texts: figures of their frequent words, and the others."""
-        words, owners = split_words(pc.ascii_lower(texts))
-        counts, codes = self._counts(words.dictionary), words.indices.to_numpy()
-        rare = np.flatnonzero((counts == 0)[codes])
-        n_words, n_rare = (np.bincount(of, minlength=len(texts)) for of in (owners, owners[rare]))
-        logs = np.bincount(owners, np.log10(counts + 1)[codes], len(texts))
-        ends = np.cumsum([0, *n_rare], dtype=np.int32)
+        tokens, firsts = _tokens(texts)
+        rows = self._rows.take(self._slots(tokens))
+        rows *= pc.equal(self._words.take(rows), tokens).to_numpy(zero_copy_only=False)
+        rare = np.flatnonzero(rows == 0)
+        first_rare = np.searchsorted(rare, firsts).astype(np.int32)
         return {
-            "n_tokens": n_words + 1,
-            "n_known": n_words - n_rare + (self._n_texts > 0),
-            "base_score": logs + np.log10(self._n_texts + 1),
-            "rare_words": pa.ListArray.from_arrays(ends, words.dictionary.take(codes[rare])),
+            "n_tokens": np.diff(firsts),
+            "n_known": np.diff(firsts - first_rare),
+            "base_score": np.add.reduceat(self._logs.take(rows), firsts[:-1]),
+            "rare_words": pa.ListArray.from_arrays(first_rare, tokens.take(rare)),
         }
 
-    def _counts(self, words: pa.Array) -> np.ndarray:
-        """A word whose hash leads to another word gets 0, and is looked up with the rare ones."""
-        found = self._table.take(self._order[np.searchsorted(self._hashes[:-1], _hashes(words))])
-        return pc.if_else(pc.equal(found["word"], words), found["n"], 0).to_numpy()
+    def _slots(self, words: pa.BinaryArray) -> np.ndarray:
+        """A quick hash of each word, from its first eight bytes and its last eight."""
+        _, offsets, data = words.buffers()
+        offsets = np.frombuffer(offsets, np.int32, len(words) + 1)
+        eights = np.ndarray(len(data) + 1, "<u8", data.to_pybytes() + bytes(8), strides=1)
+        starts, lengths = offsets[:-1], np.diff(offsets)
+        head = eights[starts] << (64 - 8 * lengths).clip(0).astype(np.uint64)
+        tail = eights[starts + (lengths - 8).clip(0)] * (lengths > 8)
+        hashes = head * np.uint64(GOLDEN) + tail
+        return (hashes ^ hashes >> 32) * np.uint64(GOLDEN) >> 65 - len(self._rows).bit_length()
 
 
 def score_rare_words(begun: DataFrame, model: UnigramModel) -> DataFrame:
@@ -102,20 +105,16 @@ def score_rare_words(begun: DataFrame, model: UnigramModel) -> DataFrame:
     return rows.join(sums, "id", "left").select(completed.alias("row")).select("row.*")
 
 
-def _hashes(words: pa.Array) -> np.ndarray:
-    hashes = []
-    for (some,) in chunks(words.cast(pa.large_binary())):
-        _, offsets, data = some.buffers()
-        ends = np.frombuffer(offsets, np.int64)[some.offset :][: len(some) + 1]
-        spans = SpanHashes(np.frombuffer(data or b"", np.uint8)[ends[0] : ends[-1]])
-        hashes.append(spans.between(ends[:-1] - ends[0], ends[1:] - ends[0]))
-    return np.concatenate(hashes)
+def _tokens(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
+    """The tokens of all texts, and where each text's tokens begin and the last one's end."""
+    stream = np.frombuffer(b"".join(spell_each(texts)), np.uint8)
+    lasts = np.flatnonzero((stream == 32) | (stream == 10))
+    buffers = [None, pa.py_buffer(np.append(0, lasts + 1).astype(np.int32)), pa.py_buffer(stream)]
+    firsts = np.append(0, np.flatnonzero(stream[lasts] == 10) + 1)
+    return pa.Array.from_buffers(pa.binary(), len(lasts), buffers), firsts
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for (texts,) in chunks(batch[0], size=COUNTING_BYTES):
-            words, _ = split_words(pc.ascii_lower(texts))
-            counts = np.bincount(words.indices.to_numpy())
-            yield pa.record_batch({"word": words.dictionary, "n": counts})
-        yield pa.record_batch({"word": pa.array([END], batch[0].type), "n": [batch.num_rows]})
+            yield pa.record_batch(_tokens(texts)[0].value_counts().flatten(), ["word", "n"])

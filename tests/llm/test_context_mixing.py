@@ -8,8 +8,9 @@ from random import Random
 import pytest
 
 from lakegauge.llm import queries, unigram
-from lakegauge.llm.bit_predictors import Contexts, spell
+from lakegauge.llm.bit_predictors import Contexts
 from lakegauge.llm.context_mixing import Mixer, fit_text_model, score_texts
+from lakegauge.llm.text import spell
 from lakegauge.sources.scratch import scratch_scope
 from tests.by_hand import rows_of
 from tests.compare import assert_same_rows
