@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakegauge.operators.joins import lookup_join, lookup_joiner
+from lakegauge.sizing import is_small
 from lakegauge.sources.scratch import leaves_only_its_result, materialize
 
 
@@ -24,11 +25,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     thus read only a few times over in total, and no node's neighbours are ever gathered. The first
     pass goes by the nodes' own order instead, which finishes cliques and stars around their least.
     """
-    edges = materialize(edges.select("src", "dst"))
+    edges = _stored(edges.select("src", "dst"))
     merges = []
     while not merges or not edges.isEmpty():
-        merges.append(materialize(_merge_targets(edges, seed=len(merges))))
-        edges = materialize(_contract(edges, merges[-1]))
+        merges.append(_stored(_merge_targets(edges, seed=len(merges))))
+        edges = _stored(_contract(edges, merges[-1]))
     return reduce(_relabel, reversed(merges))
 
 
@@ -55,6 +56,12 @@ def follow_links(links: DataFrame) -> DataFrame:
     return ends
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    """Once a graph has shrunk to the size of a broadcast, its passes need no shuffle."""
+    rows = materialize(rows)
+    return rows.coalesce(1) if is_small(rows) else rows
+
+
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     def ranked(end: str) -> Column:
         rank = F.xxhash64(F.lit(seed), end) if seed else F.lit(0)
