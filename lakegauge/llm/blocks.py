@@ -22,6 +22,7 @@ BLOCK_BYTES = 1 << 23
 
 def cut_blocks(
     rows: DataFrame,
+    n_rows: int,
     order_by: Sequence[str],
     block_rows: int,
     describe: Callable[[pa.Table], Iterable[dict]],
@@ -29,7 +30,8 @@ def cut_blocks(
 ) -> DataFrame:
     """Sort the rows, and store the blocks that ``describe`` makes of each stretch of them.
 
-    A block has ``bounds``, a struct of the given fields, and its ``rows`` as a table.
+    A block has its ``rows`` as a table, and ``bounds``: a struct of the given fields, among them
+    the ``first`` and ``last`` group that it holds. Only rows of one group can be neighbours.
     """
     fields = f"number long, bounds struct<{bounds}>, rows binary"
     schema = arrow_schema(fields)
@@ -40,7 +42,9 @@ def cut_blocks(
             stored = {**block, "number": number, "rows": _to_bytes(block["rows"])}
             yield pa.RecordBatch.from_pylist([stored], schema)
 
-    in_order = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+    # A block ends with its partition, and pairs grow with the square of the blocks.
+    tasks = max(n_rows // block_rows, rows.sparkSession.sparkContext.defaultParallelism)
+    in_order = rows.repartitionByRange(*order_by).coalesce(tasks).sortWithinPartitions(*order_by)
     return materialize(in_order.mapInArrow(cut, fields).withColumn("slice", F.spark_partition_id()))
 
 
@@ -69,7 +73,9 @@ def join_blocks(
             first = F.col(side) * FAN_OUT
             pairs = pairs.withColumn(side, F.explode(F.sequence(first, first + FAN_OUT - 1)))
             pairs = pairs.join(level.toDF(side, f"{side}_bounds"), side)
-        near = may_touch(F.col("left_bounds"), F.col("right_bounds"))
+        one, other = F.col("left_bounds"), F.col("right_bounds")
+        overlap = (one["first"] <= other["last"]) & (other["first"] <= one["last"])
+        near = overlap & may_touch(one, other)
         pairs = pairs.where((F.col("left") <= F.col("right")) & near).select("left", "right")
     pairs = pairs.where("left < right")
     for side in ("left", "right"):

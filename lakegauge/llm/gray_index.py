@@ -42,12 +42,13 @@ def close_codes(codes: DataFrame, max_distance: int, block_rows: int = 1 << 17)
         raise ValueError(f"max_distance must be from 0 to {MAX_DISTANCE}")
     enter = partial(_entries, n_bands=max_distance + 1)
     entries = codes.mapInArrow(enter, "code long, place long, band long")
-    blocks = cut_blocks(entries, ["place", "code"], block_rows, _blocks, BOUNDS)
+    n_entries = codes.count() * (max_distance + 1)
+    blocks = cut_blocks(entries, n_entries, ["place", "code"], block_rows, _blocks, BOUNDS)
 
     def may_touch(one: Column, other: Column) -> Column:
         differing = one["ones"].bitwiseAND(other["zeros"])
         differing = differing.bitwiseOR(one["zeros"].bitwiseAND(other["ones"]))
-        return (one["last"] >= other["first"]) & (F.bit_count(differing) <= max_distance)
+        return F.bit_count(differing) <= max_distance
 
     link = partial(_link, max_distance=max_distance)
     return join_blocks(blocks, _merge_bounds, may_touch, link, "src long, dst long")

@@ -80,8 +80,8 @@ def _join(different: DataFrame, least_cosine: float, n_axes: int, block_rows: in
     axes = _principal_axes(different, n_axes)
     with_cells = different.withColumn("cells", F.lit(b"")).schema.toNullable()
     gridded = different.mapInArrow(partial(_add_cells, axes=axes, reach=reach), with_cells)
-    order = ["group", "cells", "node"]
-    blocks = cut_blocks(gridded, order, block_rows, partial(_blocks, axes=axes), BOUNDS)
+    order, describe = ["group", "cells", "node"], partial(_blocks, axes=axes)
+    blocks = cut_blocks(gridded, different.count(), order, block_rows, describe, BOUNDS)
 
     def may_touch(one: Column, other: Column) -> Column:
         def gaps(below: Column, above: Column) -> Column:
@@ -89,7 +89,7 @@ def _join(different: DataFrame, least_cosine: float, n_axes: int, block_rows: in
 
         all_gaps = F.concat(gaps(one, other), gaps(other, one))
         squared = F.aggregate(all_gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
-        return (one["last"] >= other["first"]) & (squared <= reach**2)
+        return squared <= reach**2
 
     link = partial(_link, axes=axes, reach=reach, least_cosine=least_cosine)
     return join_blocks(blocks, _merge_bounds, may_touch, link, "src string, dst string, n long")
