@@ -61,11 +61,16 @@ class ExtremeValueLaw:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Hashed ``terms`` with their ``log_odds``, and the way from segments to a probability."""
+    """Hashed ``terms`` with their ``log_odds``, and the way from segments to a probability.
+
+    That rises logistically with the evidence from a ``floor``: the share of texts that are toxic
+    although no word shows it.
+    """
 
     terms: np.ndarray
     log_odds: np.ndarray
     law: ExtremeValueLaw
+    floor: float
     intercept: float
     slope: float
 
@@ -91,9 +96,9 @@ def fit_toxicity(
         best = F.coalesce(F.array_max("passages.score"), F.lit(0.0))
         law = fit_extreme_values(*_arrays(scanned.where("toxic = 0").select(best, "n_words")))
         evidence = law.evidence(F.col("passages"), F.col("n_words"))
-        intercept, slope = _fit_logistic(*_arrays(scanned.select(evidence.alias("x"), "toxic")))
+        curve = _fit_logistic(*_arrays(scanned.select(evidence.alias("x"), "toxic")))
     log_odds = term_log_odds(toxic, clean, share)
-    return ToxicityModel(terms[log_odds > 0], log_odds[log_odds > 0], law, intercept, slope)
+    return ToxicityModel(terms[log_odds > 0], log_odds[log_odds > 0], law, *curve)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -110,7 +115,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return _scan(docs, model.terms, model.log_odds[None], F.lit(0)).withColumns(
         {
             "passages": F.filter(judged, lambda passage: passage["p_value"] <= SIGNIFICANCE),
-            "score": 1 / (1 + F.exp(-log_odds)),
+            "score": 1 - (1 - model.floor) / (1 + F.exp(log_odds)),
         }
     )
 
@@ -264,15 +269,21 @@ def _scan(docs: DataFrame, terms: np.ndarray, log_odds: np.ndarray, variant: Col
     return annotate(docs, describe, fields, whole_text(), variant)
 
 
-def _fit_logistic(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Intercept and slope by steps that cannot overshoot (Böhning and Lindsay, 1988)."""
+def _fit_logistic(evidence: np.ndarray, labels: np.ndarray) -> tuple[float, float, float]:
+    """Floor, intercept and slope by expectation and maximisation.
+
+    Without the floor, a few toxic texts without evidence would flatten the curve for all others.
+    The steps cannot overshoot (Böhning and Lindsay, 1988).
+    """
     inputs, ridge = np.column_stack([np.ones(len(evidence)), evidence]), 0.01
     step = np.linalg.inv(inputs.T @ inputs / 4 + ridge * np.eye(2))
-    weights = np.zeros(2)
+    floor, weights = 0.01, np.zeros(2)
     for _ in range(1000):
         chances = (1 + np.tanh(inputs @ weights / 2)) / 2
-        weights += step @ (inputs.T @ (labels - chances) - ridge * weights)
-    return float(weights[0]), max(float(weights[1]), 0.0)
+        explained = labels * chances / (floor + (1 - floor) * chances)
+        floor = max((labels - explained).sum() / ((1 - explained).sum() + 1), 1e-12)
+        weights += step @ (inputs.T @ (explained - chances) - ridge * weights)
+    return float(floor), float(weights[0]), max(float(weights[1]), 0.0)
 
 
 def _arrays(rows: DataFrame) -> list[np.ndarray]:
