@@ -78,9 +78,12 @@ def drop_near_duplicates(
     """
     key = F.struct(F.isnull("doc_id").alias("last"), "doc_id", F.xxhash64("text").alias("digest"))
     kept = _kept_keys(docs, key, shingle_length, max_distance)
-    # Spark applies this top-one cut before the shuffle too, and the join shares that shuffle.
+    # Spark applies this top-one cut before the shuffle too. The join shares that shuffle only if
+    # both keys have the very same type.
     repeats = Window.partitionBy("first_id").orderBy("first_id")
-    rows = docs.select(key.alias("first_id"), F.struct("*").alias("row"))
+    rows = docs.select(
+        key.cast(kept.schema[0].dataType).alias("first_id"), F.struct("*").alias("row")
+    )
     once = rows.withColumn("turn", F.row_number().over(repeats)).where("turn = 1")
     return once.join(kept, "first_id", "left_semi").select("row.*")
 

@@ -11,7 +11,7 @@ from lakegauge.llm import queries
 from lakegauge.llm.gray_index import close_codes, gray_rank
 from lakegauge.llm.simhash import drop_near_duplicates, fingerprint, near_duplicate_texts
 from tests.by_hand import rows_of
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, odd_rows, prose, smallest_linked, with_clashes
 from tests.tables import frame
 
@@ -62,7 +62,9 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
         frame(spark, DOCUMENTS, versions + odd_rows()), "row turn first_id fingerprint"
     )
     dropped = "doc_id in (1, 2, 3, 1001, 1002) or doc_id is null and text is null"
-    assert_same_rows(drop_near_duplicates(docs), docs.where(f"({dropped}) is not true").distinct())
+    kept = drop_near_duplicates(docs)
+    assert plan_of(kept).count("Exchange") == 2
+    assert_same_rows(kept, docs.where(f"({dropped}) is not true").distinct())
 
 
 def test_every_row_gets_its_component(spark):
