@@ -54,6 +54,7 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+LONG_REFERENCE = re.compile(r"&#0*([0-9]{8})[0-9]*")
 SERIAL_NUMBER = re.compile(r"\d{3,}")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -116,7 +117,9 @@ def parse(html: str) -> Block:
 
 
 def _add_text(block: Block, raw: str, in_link: bool) -> None:
-    block.parts.append(text := unescape(raw))
+    # Python refuses to read thousands of digits, and eight already name no character.
+    text = unescape(LONG_REFERENCE.sub(r"&#\1", raw) if "&#" in raw else raw)
+    block.parts.append(text)
     size = len(text.strip())
     block.size += size
     block.linked += size * in_link

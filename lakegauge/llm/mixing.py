@@ -7,7 +7,7 @@ closest to their targets in the least-squares sense. It starts from equal rates
 no more than the targets ask for.
 
 The texts are read once. Each step is then one aggregation of a narrow table, and only a total per
-source and domain reaches the driver. Everything here is built from Spark's own functions.
+source and domain is collected. Everything here is built from Spark's own functions.
 """
 
 from __future__ import annotations

@@ -8,10 +8,10 @@ match counts only if it passes the rule's check. No row is shuffled.
 
 from __future__ import annotations
 
+import heapq
 import re
 import string
 import zlib
-from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -148,12 +148,12 @@ class _Scanner:
     def __init__(self, rules: Sequence[Rule]) -> None:
         self._rules = rules
         self._patterns = [re.compile(rule.pattern, re.ASCII) for rule in rules]
-        self._keywords = _automaton([rule.keywords for rule in rules])
-        self._shapes = _automaton([rule.shapes for rule in rules])
+        self._keywords = _Prefilter([rule.keywords for rule in rules])
+        self._shapes = _Prefilter([rule.shapes for rule in rules])
 
     def scan(self, text: str) -> list[tuple[str, int, int, int]]:
         found, free_from = [], [0] * len(self._rules)
-        for start, number in sorted(self._hits(text)):
+        for start, number in self._hits(text):
             if start >= free_from[number] and (match := self._patterns[number].match(text, start)):
                 rule, free_from[number] = self._rules[number], match.end()
                 if rule.check(match[rule.group]):
@@ -170,22 +170,28 @@ class _Scanner:
         return mask.join([*kept, text[position:]]) if kept else None
 
     def _hits(self, text: str) -> Iterator[tuple[int, int]]:
-        """Where a keyword or shape starts, and the number of its rule."""
         narrow = text.encode("ascii", "replace")
-        views = (self._keywords, narrow.lower()), (self._shapes, narrow.translate(SHAPES))
-        for automaton, view in views:
-            for last, (length, numbers) in automaton.iter(view.decode()) if len(automaton) else ():
-                for number in numbers:
-                    yield last + 1 - length, number
-
-
-def _automaton(words_by_rule: Sequence[Sequence[str]]) -> ahocorasick.Automaton:
-    rules_by_word = defaultdict(list)
-    for number, words in enumerate(words_by_rule):
-        for word in words:
-            rules_by_word[word.lower()].append(number)
-    automaton = ahocorasick.Automaton()
-    for word, numbers in rules_by_word.items():
-        automaton.add_word(word, (len(word), numbers))
-    automaton.make_automaton()
-    return automaton
+        by_keyword = self._keywords.hits(narrow.lower().decode())
+        return heapq.merge(by_keyword, self._shapes.hits(narrow.translate(SHAPES).decode()))
+
+
+class _Prefilter:
+    def __init__(self, words_by_rule: Sequence[Sequence[str]]) -> None:
+        self._automaton, self._longest = ahocorasick.Automaton(), 0
+        for number, words in enumerate(words_by_rule):
+            for word in map(str.lower, words):
+                self._automaton.add_word(
+                    word, [*self._automaton.get(word, []), (len(word), number)]
+                )
+                self._longest = max(self._longest, len(word))
+        self._automaton.make_automaton()
+
+    def hits(self, text: str) -> Iterator[tuple[int, int]]:
+        """Where each word starts and the number of its rule, in the order of their starts."""
+        waiting: list[tuple[int, int]] = []
+        for last, words in self._automaton.iter(text) if self._longest else ():
+            for length, number in words:
+                heapq.heappush(waiting, (last + 1 - length, number))
+            while waiting[0][0] <= last - self._longest:
+                yield heapq.heappop(waiting)
+        yield from sorted(waiting)

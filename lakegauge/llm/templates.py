@@ -228,7 +228,7 @@ def _cut_to_article(body: Block, weights: dict) -> Block:
             article = declared
     region = article
     while region.tag != "article" and (core := _core(region, weights)):
-        region.keep([b for b in region.children if b is core or weights[b] and _continues(core, b)])
+        region.keep(_with_continuations(core, [b for b in region.children if weights[b]]))
         region.parts, region = list(region.children), core
     return article
 
@@ -246,12 +246,20 @@ def _core(region: Block, weights: dict) -> Block | None:
     return heaviest if weights[heaviest] > needed * weights[region] else None
 
 
-def _continues(core: Block, other: Block) -> bool:
-    """Whether a block beside the core of an article is part of it too."""
-    if other.label == core.label and other.label not in NAMELESS:
-        return True
-    is_prose = other.label in TEXT_BLOCKS | LISTS or other.tag in HEADINGS or _has_headline(other)
-    return is_prose and not _has_headline(core)
+def _with_continuations(core: Block, siblings: list[Block]) -> list[Block]:
+    """The core of an article, its namesakes and, if it lacks the headline, the prose around it."""
+    is_named, is_untitled = core.label not in NAMELESS, not _has_headline(core)
+
+    def is_prose(block: Block) -> bool:
+        return block.label in TEXT_BLOCKS | LISTS or block.tag in HEADINGS or _has_headline(block)
+
+    return [
+        block
+        for block in siblings
+        if block is core
+        or (is_named and block.label == core.label)
+        or (is_untitled and is_prose(block))
+    ]
 
 
 def _texts(block: Block, dropped: set) -> Iterator[str]:

@@ -98,10 +98,11 @@ def test_a_site_of_copies_keeps_its_article(spark):
             "<article><p><a href=x>all of it a link</a></p><p>more</p></article>",
             "all of it a link more",
         ),
+        (f"&#{'0' * 5000}65; &#{'9' * 5000};", "A \ufffd"),
         ("<div>" * 5000 + "deep", "deep"),
         ("plain <a href='never closed", "plain"),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_markup_is_read_as_a_browser_shows_it(page, text):
     assert main_text(page, None) == main_text(page, outline(page)) == text

@@ -42,6 +42,7 @@ def test_the_prefilter_loses_nothing(spark):
     pieces = "token ToKeN secreT api_key apikey passwd ſecret = : ' \" AKIA akia Z9Z9Z9 😀 İ".split()
     pieces += [" ", " ", "=", "0123456789abcdef", "abcdef", "\n"]
     texts = ["".join(Random(seed).choices(pieces, k=60)) for seed in range(1500)]
+    texts.append("0f" * 100_000)
     expected = [(n, spans_by_hand(text)) for n, text in enumerate(texts)]
     assert {kind for _, spans in expected for kind, *_ in spans} == {"assign", "access", "hex"}
     found = find_secrets(documents(spark, texts), BASE_RULES)
