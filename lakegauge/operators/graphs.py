@@ -48,12 +48,11 @@ def follow_links(links: DataFrame) -> DataFrame:
         advanced = materialize(_jump(paths, reduce(DataFrame.unionByName, finished, paths)))
         finished.append(advanced.where("ended"))
         paths = advanced.where("not ended")
-    ends = reduce(DataFrame.unionByName, finished, paths).select(
+    return reduce(DataFrame.unionByName, finished, paths).select(
         *links.columns,
         F.when(F.col("ended"), F.col("reached")).alias("destination"),
         F.when(F.col("ended"), F.col("hops")).alias("hops"),
     )
-    return ends
 
 
 def _stored(rows: DataFrame) -> DataFrame:
