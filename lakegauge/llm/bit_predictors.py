@@ -98,23 +98,22 @@ def fit_predictors(docs: DataFrame, slot_bits: int) -> DataFrame:
     return by_shard.mapInArrow(_sum_shards, "shard long, odds binary, odds_unseen binary")
 
 
-def load_table(shards: DataFrame, name: str, slot_bits: int) -> np.ndarray:
-    """One of the two tables. Each cell is four signed bytes, and 0 where nothing was seen."""
+def expand_table(shards: pa.Table, slot_bits: int) -> np.ndarray:
+    """One of the two tables from its shards. A cell is four signed bytes, 0 if nothing was seen."""
     table = np.zeros(N_CONTEXTS << slot_bits + 4, np.uint32).reshape(-1, SHARD_CELLS)
-    for shard, odds in zip(*shards.select("shard", name).toArrow().columns):
-        table[shard.as_py()] = np.frombuffer(odds.as_buffer(), np.uint32)
+    for shard, odds in zip(*shards.columns):
+        table[shard.as_py()] = _unpacked(odds)
     return table.ravel()
 
 
 def path_odds(counts: np.ndarray, less: int = 0) -> np.ndarray:
     """For each cell, the log-odds in steps that its slot gives to each of the cell's four bits."""
     odds = np.empty((len(counts), 4), np.int8)
-    for bit in range(4):
-        width = 8 >> bit
-        branches = counts.reshape(-1, 2, width).sum(2)
-        own, other = np.maximum(branches - less, 0), branches[:, ::-1]
-        ratios = (own + PSEUDO_COUNT) / (other + PSEUDO_COUNT)
-        odds[:, bit] = np.repeat(np.rint(np.log(ratios) / STEP).clip(-127, 127), width)
+    for bit in reversed(range(4)):
+        own, other = np.maximum(counts - less, 0), counts.take(np.arange(len(counts)) ^ 1)
+        steps = np.rint(np.log((own + PSEUDO_COUNT) / (other + PSEUDO_COUNT)) / STEP)
+        odds[:, bit] = steps.clip(-127, 127).astype(np.int8).repeat(8 >> bit)
+        counts = counts[::2] + counts[1::2]
     return odds
 
 
@@ -130,7 +129,7 @@ def _tally(batches: Iterator[pa.RecordBatch], slot_bits: int) -> Iterator[pa.Rec
                 break
         shards = counts.reshape(-1, SHARD_CELLS)
         used = np.flatnonzero(shards.any(1))
-        packed = [pa.compress(shards[shard], "zstd", asbytes=True) for shard in used]
+        packed = [_packed(shards[shard]) for shard in used]
         yield pa.record_batch({"shard": used, "counts": pa.array(packed, pa.binary())})
 
 
@@ -139,6 +138,14 @@ def _sum_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for shard, parts in groupby(tallies, itemgetter(0)):
         counts = np.zeros(SHARD_CELLS, np.int64)
         for _, part in parts:
-            counts += np.frombuffer(pa.decompress(part.as_buffer(), 4 * SHARD_CELLS, "zstd"), "u4")
-        odds, unseen = (path_odds(counts, less).tobytes() for less in (0, 1))
+            counts += _unpacked(part)
+        odds, unseen = (_packed(path_odds(counts, less)) for less in (0, 1))
         yield pa.record_batch({"shard": [shard], "odds": [odds], "odds_unseen": [unseen]})
+
+
+def _packed(shard: np.ndarray) -> bytes:
+    return pa.compress(shard.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(shard: pa.BinaryScalar) -> np.ndarray:
+    return np.frombuffer(pa.decompress(shard.as_buffer(), 4 * SHARD_CELLS, "zstd"), np.uint32)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,8 @@ from lakegauge.llm.bit_predictors import (
     N_GATES,
     STEP,
     each_chunk,
+    expand_table,
     fit_predictors,
-    load_table,
 )
 from lakegauge.llm.training import uniform
 from lakegauge.llm.unigram import (
@@ -59,7 +60,8 @@ class Mixer:
     """
 
     _GATE_ROWS = np.eye(N_GATES, dtype=np.float32)
-    _CENTRES = np.tile(np.arange(8, dtype=np.int16) * N_LEVELS + TOP_LEVEL, (LAST_STRETCH, 1))
+    _TOP = np.float32(TOP_LEVEL)
+    _CENTRES = np.tile(np.arange(8, dtype=np.int32) * N_LEVELS + TOP_LEVEL, (LAST_STRETCH, 1))
     _CHANCES = 1 / (1 + np.exp(-np.arange(-TOP_LEVEL, TOP_LEVEL + 1) / LEVELS_PER_UNIT))
     _PULLS = np.tile(LEARNING_RATE * STEP * (1 - _CHANCES), 8).astype(np.float32)
     _DAMPING = 1 / (np.arange(LAST_STRETCH + 1, dtype=np.float32)[:, None] + STEADY_BYTES)
@@ -85,8 +87,13 @@ class Mixer:
             self._learn(*self._lesson)
         terms = (self.weights * (STEP * LEVELS_PER_UNIT)).take(gates, 1)
         terms *= odds
-        mixed = np.rint(np.add.reduce(terms)).clip(-TOP_LEVEL, TOP_LEVEL)
-        levels = (mixed.astype(np.int16) + self._CENTRES[: len(gates)]).astype(np.intp)
+        mixed = terms[0]
+        for term in terms[1:]:
+            mixed += term
+        np.minimum(np.maximum(mixed, -self._TOP, out=mixed), self._TOP, out=mixed)
+        levels = np.rint(mixed, out=mixed).astype(np.int32)
+        levels += self._CENTRES[: len(gates)]
+        levels = levels.astype(np.intp)
         seen = np.zeros(self.seen.shape)
         np.add.at(seen.ravel(), levels.ravel(), 1.0)
         self._lesson = odds, gates, levels, seen
@@ -104,9 +111,9 @@ class Mixer:
 
 @dataclass(frozen=True)
 class TextModel:
-    """The bit predictors' ``table``, the state that each text's mixer starts in, the baseline."""
+    """The bit predictors' ``shards``, the state that each text's mixer starts in, the baseline."""
 
-    table: np.ndarray
+    shards: pa.Table
     slot_bits: int
     weights: np.ndarray
     seen: np.ndarray
@@ -119,7 +126,7 @@ def fit_text_model(
     """Count words and contexts over every whole ``text``.
 
     Each context gets about four slots per different word, up to ``2 ** max_slot_bits``; the table
-    that tasks are sent takes 256 bytes per slot. The mixer, a classifier of 256 weights, finds its
+    that tasks hold takes 256 bytes per slot. The mixer, a classifier of 256 weights, finds its
     starting state by reading about ``warm_up_tokens`` in texts that are drawn by hash.
     """
     baseline = fit_unigrams(docs)
@@ -127,8 +134,9 @@ def fit_text_model(
     with scratch_scope(docs.sparkSession):
         shards = materialize(fit_predictors(docs, slot_bits))
         drawn = docs.where(uniform("text") * baseline.n_tokens < warm_up_tokens)
-        weights, seen = _warm_up(drawn, load_table(shards, "odds_unseen", slot_bits), slot_bits)
-        return TextModel(load_table(shards, "odds", slot_bits), slot_bits, weights, seen, baseline)
+        weights, seen = _warm_up(drawn, shards.select("shard", "odds_unseen").toArrow(), slot_bits)
+        table = shards.select("shard", "odds").toArrow()
+    return TextModel(table, slot_bits, weights, seen, baseline)
 
 
 def score_texts(docs: DataFrame, model: TextModel) -> DataFrame:
@@ -139,8 +147,8 @@ def score_texts(docs: DataFrame, model: TextModel) -> DataFrame:
     which ``n_known`` were seen in training. A null or empty text is the end alone. Repeated rows
     stay and score alike. A model of no texts gives every bit even odds.
     """
-    # NumPy puts a copy of its own into large memory pages, where scattered reads are faster.
-    table = per_worker(docs.sparkSession, np.array, model.table)
+    expand = partial(expand_table, slot_bits=model.slot_bits)
+    table = per_worker(docs.sparkSession, expand, model.shards)
     frequent = per_worker(docs.sparkSession, FrequentWords, model.baseline.frequent)
     slot_bits, state = model.slot_bits, (model.weights, model.seen)
 
@@ -159,14 +167,14 @@ def score_texts(docs: DataFrame, model: TextModel) -> DataFrame:
     return score_rare_words(begun.drop("text"), model.baseline)
 
 
-def _warm_up(docs: DataFrame, table: np.ndarray, slot_bits: int) -> tuple[np.ndarray, np.ndarray]:
+def _warm_up(docs: DataFrame, shards: pa.Table, slot_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """The mean state of several mixers, each of which reads its share of the texts in turn."""
-    shared = docs.sparkSession.sparkContext.broadcast(table)
+    table = per_worker(docs.sparkSession, partial(expand_table, slot_bits=slot_bits), shards)
 
     def read_all(texts: pa.Table) -> pa.Table:
         mixer = Mixer()
         for contexts in each_chunk(texts.sort_by("turn")["text"].combine_chunks(), slot_bits):
-            for odds, gates in contexts.predictions(shared.value):
+            for odds, gates in contexts.predictions(table()):
                 mixer.read(odds, gates)
         state = {"weights": [mixer.weights.ravel()], "seen": [mixer.seen.ravel()]}
         return pa.table({"mixer": texts["mixer"][:1], **state})
@@ -175,7 +183,6 @@ def _warm_up(docs: DataFrame, table: np.ndarray, slot_bits: int) -> tuple[np.nda
     dealt = texts.withColumns({"turn": F.hash("text"), "mixer": F.crc32("text") % N_WARM_UPS})
     fields = "mixer long, weights array<float>, seen array<double>"
     states = sorted(dealt.groupBy("mixer").applyInArrow(read_all, fields).collect())
-    shared.destroy()
     mixer = Mixer()
     if not states:
         return mixer.weights, mixer.seen

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakegauge.llm.batches import chunks, map_batches, whole_text
+from lakegauge.llm.batches import chunks, map_batches, regroup, whole_text
 from lakegauge.llm.text import GOLDEN, spell_each
 from lakegauge.operators.joins import lookup_join
 from lakegauge.sources.scratch import materialize
@@ -39,7 +39,8 @@ class UnigramModel:
 def fit_unigrams(docs: DataFrame, max_frequent: int = 1_000_000) -> UnigramModel:
     """Count all words of all texts, with A to Z in lower case, and one end for each text."""
     partial = map_batches(docs.select(whole_text()), _count_words, "word binary, n long")
-    counts = materialize(partial.groupBy("word").agg(F.sum("n").alias("n")))
+    # Tasks have added up their own words, so the shuffle need not wait for another partial sum.
+    counts = materialize(partial.repartition("word").groupBy("word").agg(F.sum("n").alias("n")))
     # N tokens have fewer than sqrt(2 N) different counts.
     spectrum = counts.groupBy("n").count().toArrow()
     n, n_words = (part.to_numpy() for part in spectrum.sort_by([("n", "descending")]))
@@ -115,6 +116,13 @@ def _tokens(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for (texts,) in chunks(batch[0], size=COUNTING_BYTES):
-            yield pa.record_batch(_tokens(texts)[0].value_counts().flatten(), ["word", "n"])
+    tallies = (
+        pa.record_batch(_tokens(texts)[0].value_counts().flatten(), ["word", "n"])
+        for batch in batches
+        for (texts,) in chunks(batch[0], size=COUNTING_BYTES)
+    )
+    for some in regroup(tallies, COUNTING_BYTES, COUNTING_BYTES):
+        words = some["word"].chunk(0).dictionary_encode()
+        counts = np.bincount(words.indices.to_numpy(), some["n"].to_numpy())
+        yield pa.record_batch({"word": words.dictionary, "n": counts.astype(np.int64)})
+    pa.default_memory_pool().release_unused()

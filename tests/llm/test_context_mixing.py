@@ -8,7 +8,7 @@ from random import Random
 import pytest
 
 from lakegauge.llm import queries, unigram
-from lakegauge.llm.bit_predictors import Contexts
+from lakegauge.llm.bit_predictors import Contexts, expand_table
 from lakegauge.llm.context_mixing import Mixer, fit_text_model, score_texts
 from lakegauge.llm.text import spell
 from lakegauge.sources.scratch import scratch_scope
@@ -47,7 +47,8 @@ def baseline_by_hand(training, texts):
 
 def bits(model, data, before=()):
     contexts = Contexts([*before, data], model.slot_bits)
-    return Mixer(model.weights, model.seen).read(*contexts.predictions(model.table)[-1])
+    table = expand_table(model.shards, model.slot_bits)
+    return Mixer(model.weights, model.seen).read(*contexts.predictions(table)[-1])
 
 
 @pytest.mark.parametrize("length", [0, 7, 700])
