@@ -1,25 +1,29 @@
 """Predict each bit of a text from hashed contexts, by counts gathered over a whole corpus.
 
 The contexts of a byte are the two bytes before it, the four before it, its word so far, and that
-with the word before. For each half of the byte, a context hashes to a slot of 16 counts, one for
-each value. A slot thus holds the whole binary tree of four bits, and one look-up yields the
-log-odds that it gives to the four bits which really follow.
+with the word before. A key is a context's 56-bit hash followed by the byte, and every key that
+occurs has a count of its own. In sorted order, the keys of a context form its binary tree of bits.
+
+The counts grow with the corpus, so no task holds them all. They are stored in shards, and each
+block of texts sends its different keys to their shards and gets their log-odds back.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from functools import partial
-from itertools import chain, groupby
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lakegauge.llm.batches import chunks, map_batches, whole_text
+from lakegauge.llm.batches import arrow_schema, chunks, map_batches, regroup, whole_text
 from lakegauge.llm.text import GOLDEN, spell_each
+from lakegauge.sources.scratch import materialize
 
 N_CONTEXTS = 4
 N_GATES = 8
@@ -28,124 +32,213 @@ N_GATES = 8
 STEP = 1 / 8
 
 PSEUDO_COUNT = 0.4
-SHARD_CELLS = 1 << 14
-CHUNK_BYTES = 1 << 16
-
-# A word's hash is the sum of its bytes, each times an odd number that stands for its place.
-PLACE_FACTORS = np.array([xxhash.xxh32_intdigest(bytes([n])) | 1 for n in range(256)], np.uint32)
-STIR = np.uint32(GOLDEN >> 32)
 
-# A task hands on its 32-bit counts before they could overflow.
-BYTES_PER_TALLY = 1 << 30
+# About so many bytes of text are hashed at once, make a block, and call for a shard.
+CHUNK_BYTES, BLOCK_BYTES, SHARD_BYTES = 1 << 16, 1 << 20, 1 << 19
+LEAST_SHARD_BITS = 9
 
 # What each text is preceded by, so that no context reaches into another text.
 LEAD = b"\n" * 4
 
+COUNT_FIELDS = "shard long, keys binary, counts binary"
+REQUEST_FIELDS = "shard long, block long, keys binary"
+ANSWER_FIELDS = "shard long, block long, odds binary"
+
 
 class Contexts:
-    """For each byte of some spelled texts, its ``cells`` in the table and its mixer's ``gate``.
+    """The ``keys`` of some spelled texts by context and byte, and each byte's gate for the mixer.
 
-    ``cells`` is indexed by context, byte and half; the slot of a second half lies near that of its
-    first. The gate is the byte's place in its word.
+    The gate is the byte's place in its word. ``spans`` tell which bytes belong to each text.
     """
 
-    def __init__(self, spelled: list[bytes], slot_bits: int) -> None:
+    def __init__(self, spelled: list[bytes]) -> None:
         stream = np.frombuffer(LEAD + LEAD.join(spelled), np.uint8)
-        ends = np.cumsum([len(LEAD) + len(text) for text in spelled]).tolist()
-        self.spans = [(end - len(text), end) for text, end in zip(spelled, ends)]
         starts = np.append(0, np.flatnonzero((stream == 32) | (stream == 10)) + 1)
         lengths = np.append(starts[1:], len(stream)) - starts
         places = np.arange(len(stream)) - starts.repeat(lengths)
-        self.gates = np.minimum(places, N_GATES - 1)
 
-        wide, sums = stream.astype(np.uint32), np.zeros(len(stream) + 1, np.uint32)
-        np.cumsum((wide + 1) * PLACE_FACTORS.take(places & 255), out=sums[1:])
-        hashes = np.zeros((N_CONTEXTS, len(stream)), np.uint32)
+        wide, sums = stream.astype(np.uint64), np.zeros(len(stream) + 1, np.uint64)
+        np.cumsum(_stirred((places + 1).astype(np.uint64) << 8 | wide), out=sums[1:])
+        hashes = np.zeros((N_CONTEXTS, len(stream)), np.uint64)
         hashes[0, 2:] = wide[:-2] << 8 | wide[1:-1]
         hashes[1, 2:] = hashes[0, :-2] << 16 | hashes[0, 2:]
         hashes[2] = sums[:-1] - sums.take(starts).repeat(lengths)
-        hashes[3] = hashes[2] + (hashes[2].take(starts - 1) * STIR).repeat(lengths)
-
-        # In place, as fresh memory for each step would cost more than the arithmetic.
-        hashes *= STIR
-        hashes >>= 32 - slot_bits
-        hashes |= np.arange(N_CONTEXTS, dtype=np.uint32)[:, None] << slot_bits
-        hashes <<= 4
-        self.cells = np.empty((*hashes.shape, 2), np.uint32)
-        np.bitwise_or(hashes, wide >> 4, out=self.cells[..., 0])
-        np.bitwise_xor(hashes, wide + 16, out=self.cells[..., 1])
-
-    def predictions(self, table: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each text, the odds that the table gives by context, byte and bit, and the gates."""
-        odds = table.take(self.cells).view(np.int8)
+        hashes[3] = hashes[2] + _stirred(hashes[2].take(starts - 1)).repeat(lengths)
+        hashes += np.arange(N_CONTEXTS, dtype=np.uint64)[:, None] << 62
+
+        sizes = [size for text in spelled for size in (len(LEAD), len(text))]
+        is_text = np.tile([False, True], len(spelled)).repeat(sizes)
+        self.keys = (_stirred(hashes) >> 8 << 8 | wide).compress(is_text, 1)
+        self.gates = np.minimum(places[is_text], N_GATES - 1)
+        self.spans = list(pairwise(np.cumsum([0, *sizes[1::2]]).tolist()))
+
+    def predictions(self, odds: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each text, its part of the keys' odds by context, byte and bit, and its gates."""
+        odds = odds.reshape(*self.keys.shape, 8)
         return [(odds[:, start:end], self.gates[start:end]) for start, end in self.spans]
 
 
-def each_chunk(texts: pa.Array, slot_bits: int) -> Iterator[Contexts]:
-    for (some,) in chunks(texts, size=CHUNK_BYTES):
-        yield Contexts(spell_each(some), slot_bits)
+class Counts:
+    """The sorted ``keys`` and summed ``counts`` of some rows that have the ``COUNT_FIELDS``."""
+
+    def __init__(self, rows: Iterable[dict]) -> None:
+        rows = list(rows)
+        keys = np.frombuffer(b"".join(row["keys"] for row in rows), np.uint64)
+        counts = np.frombuffer(b"".join(_unpacked(row["counts"]) for row in rows), np.int64)
+        self.keys, places = np.unique(keys, return_inverse=True)
+        self.counts = np.bincount(places, counts).astype(np.int64)
+        self._running = np.append(0, np.cumsum(self.counts))
+
+    def odds(self, keys: np.ndarray, less: int = 0) -> np.ndarray:
+        """For each key, the log-odds in steps that its context gives to each bit of its byte.
+
+        An unseen context gives even odds. With ``less`` = 1 a byte's own count is left out.
+        """
+        keys, places = np.unique(keys.ravel(), return_inverse=True)
+        low, high = self._below(keys >> 8 << 8), self._below(keys | 255, "right")
+        own = self._below(keys, "right") - self._below(keys)
+        odds = _steps(own - less, 0)[:, None].repeat(8, 1)
+        # Only where other bytes have followed the context do the odds differ from bit to bit.
+        forked = np.flatnonzero(own < high - low)
+        keys, low, high = keys[forked], low[forked], high[forked]
+        for bit, shift in enumerate(reversed(range(8))):
+            middle, total = self._below((keys >> shift | 1) << shift), high - low
+            is_one = (keys >> shift & 1).astype(bool)
+            low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
+            odds[forked, bit] = _steps(high - low - less, total - (high - low))
+        return odds.take(places, 0)
+
+    def _below(self, keys: np.ndarray, side: str = "left") -> np.ndarray:
+        return self._running.take(self.keys.searchsorted(keys, side))
 
 
-def fit_predictors(docs: DataFrame, slot_bits: int) -> DataFrame:
-    """The table by ``shard``: its ``odds``, and its ``odds_unseen`` with each count less one.
+@dataclass(frozen=True)
+class Predictors:
+    """The counts of all keys, in ``shards`` that go by the first ``shard_bits`` of a key."""
 
-    The latter are what a training text would meet if it had been left out. Tasks add up their own
-    texts first, and each shard of the table is then summed by one task, however hot a context is.
+    shards: DataFrame
+    shard_bits: int
+
+
+def fit_predictors(docs: DataFrame) -> Predictors:
+    """Count every key of every whole ``text``.
+
+    Tasks add up their own texts first, and each shard is then summed by one task, however hot a
+    context is. The number of shards follows the corpus, so that their size does not.
     """
-    tally = partial(_tally, slot_bits=slot_bits)
-    tallies = map_batches(docs.select(whole_text()), tally, "shard long, counts binary")
+    shard_bits = max((text_bytes(docs) // SHARD_BYTES).bit_length(), LEAST_SHARD_BITS)
+    tally = partial(_tally, shard_bits=shard_bits)
+    tallies = map_batches(docs.select(whole_text()), tally, COUNT_FIELDS)
     by_shard = tallies.repartition("shard").sortWithinPartitions("shard")
-    return by_shard.mapInArrow(_sum_shards, "shard long, odds binary, odds_unseen binary")
-
-
-def expand_table(shards: pa.Table, slot_bits: int) -> np.ndarray:
-    """One of the two tables from its shards. A cell is four signed bytes, 0 if nothing was seen."""
-    table = np.zeros(N_CONTEXTS << slot_bits + 4, np.uint32).reshape(-1, SHARD_CELLS)
-    for shard, odds in zip(*shards.columns):
-        table[shard.as_py()] = _unpacked(odds)
-    return table.ravel()
-
-
-def path_odds(counts: np.ndarray, less: int = 0) -> np.ndarray:
-    """For each cell, the log-odds in steps that its slot gives to each of the cell's four bits."""
-    odds = np.empty((len(counts), 4), np.int8)
-    for bit in reversed(range(4)):
-        own, other = np.maximum(counts - less, 0), counts.take(np.arange(len(counts)) ^ 1)
-        steps = np.rint(np.log((own + PSEUDO_COUNT) / (other + PSEUDO_COUNT)) / STEP)
-        odds[:, bit] = steps.clip(-127, 127).astype(np.int8).repeat(8 >> bit)
-        counts = counts[::2] + counts[1::2]
-    return odds
-
-
-def _tally(batches: Iterator[pa.RecordBatch], slot_bits: int) -> Iterator[pa.RecordBatch]:
-    remaining = chain.from_iterable(each_chunk(batch[0], slot_bits) for batch in batches)
-    for first in remaining:
-        counts, n_bytes = np.zeros(N_CONTEXTS << slot_bits + 4, np.uint32), 0
-        for contexts in chain([first], remaining):
-            leads = np.array(contexts.spans)[:, :1] - np.arange(len(LEAD)) - 1
-            np.add.at(counts, contexts.cells.ravel(), np.uint32(1))
-            np.subtract.at(counts, contexts.cells[:, leads].ravel(), np.uint32(1))
-            if (n_bytes := n_bytes + len(contexts.gates)) >= BYTES_PER_TALLY:
-                break
-        shards = counts.reshape(-1, SHARD_CELLS)
-        used = np.flatnonzero(shards.any(1))
-        packed = [_packed(shards[shard]) for shard in used]
-        yield pa.record_batch({"shard": used, "counts": pa.array(packed, pa.binary())})
+    return Predictors(materialize(by_shard.mapInArrow(_sum_shards, COUNT_FIELDS)), shard_bits)
 
 
-def _sum_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tallies = chain.from_iterable(zip(batch[0].to_pylist(), batch[1]) for batch in batches)
-    for shard, parts in groupby(tallies, itemgetter(0)):
-        counts = np.zeros(SHARD_CELLS, np.int64)
-        for _, part in parts:
-            counts += _unpacked(part)
-        odds, unseen = (_packed(path_odds(counts, less)) for less in (0, 1))
-        yield pa.record_batch({"shard": [shard], "odds": [odds], "odds_unseen": [unseen]})
+def read_blocks(
+    texts: DataFrame, predictors: Predictors, read: Callable, fields: str, less: int = 0
+) -> DataFrame:
+    """The ``fields`` that ``read`` makes of each ``block`` of rows with an ``id`` and a ``text``.
+
+    It gets the block's rows in the order of their ids, and the odds and gates of each text in turn.
+    """
+    shard_bits, request_schema = predictors.shard_bits, arrow_schema(REQUEST_FIELDS)
 
+    def ask(rows: pa.Table) -> pa.Table:
+        keys, _ = np.unique(_all_keys(_contexts(rows["text"].combine_chunks())), return_counts=True)
+        shards, spans = _runs(keys >> 64 - shard_bits)
+        blocks = [rows["block"][0].as_py()] * len(shards)
+        parts = [keys[span].tobytes() for span in spans]
+        return pa.table([shards, blocks, parts], schema=request_schema)
 
-def _packed(shard: np.ndarray) -> bytes:
-    return pa.compress(shard.tobytes(), "zstd", asbytes=True)
+    def read_answered(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("id", "ascending"), ("text", "ascending")])
+        return read(rows, _predictions(rows["text"].combine_chunks(), answers))
 
+    blocks = texts.select("block", "id", "text").groupBy("block")
+    requests = blocks.applyInArrow(ask, REQUEST_FIELDS)
+    met = predictors.shards.unionByName(requests, allowMissingColumns=True)
+    by_shard = met.repartition("shard").sortWithinPartitions("shard", F.asc_nulls_first("block"))
+    answers = map_batches(by_shard, partial(_answer, less=less), ANSWER_FIELDS)
+    return blocks.cogroup(answers.groupBy("block")).applyInArrow(read_answered, fields)
 
-def _unpacked(shard: pa.BinaryScalar) -> np.ndarray:
-    return np.frombuffer(pa.decompress(shard.as_buffer(), 4 * SHARD_CELLS, "zstd"), np.uint32)
+
+def text_bytes(docs: DataFrame) -> int:
+    """How many bytes all texts have at most when they are spelled."""
+    return docs.agg(F.sum(F.octet_length(whole_text()) + 2)).first()[0] or 0
+
+
+def _contexts(texts: pa.Array) -> list[Contexts]:
+    return [Contexts(spell_each(some)) for (some,) in chunks(texts, size=CHUNK_BYTES)]
+
+
+def _all_keys(contexts: list[Contexts]) -> np.ndarray:
+    return np.concatenate([some.keys.ravel() for some in contexts])
+
+
+def _runs(values: np.ndarray) -> tuple[list[int], list[slice]]:
+    """The value and the span of each run of equal values."""
+    cuts = [0, *(np.flatnonzero(np.diff(values)) + 1).tolist(), len(values)]
+    return values[cuts[:-1]].tolist(), [slice(*ends) for ends in pairwise(cuts)]
+
+
+def _tally(batches: Iterator[pa.RecordBatch], shard_bits: int) -> Iterator[pa.RecordBatch]:
+    for (texts,) in chain.from_iterable(chunks(batch[0], size=BLOCK_BYTES) for batch in batches):
+        keys, counts = np.unique(_all_keys(_contexts(texts)), return_counts=True)
+        shards, spans = _runs(keys >> 64 - shard_bits)
+        keys, counts = [keys[s].tobytes() for s in spans], [_packed(counts[s]) for s in spans]
+        yield pa.record_batch({"shard": shards, "keys": keys, "counts": counts})
+
+
+def _sum_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    tallies = chain.from_iterable(batch.to_pylist() for batch in batches)
+    for shard, parts in groupby(tallies, itemgetter("shard")):
+        summed = Counts(parts)
+        keys, counts = summed.keys.tobytes(), _packed(summed.counts)
+        yield pa.record_batch({"shard": [shard], "keys": [keys], "counts": [counts]})
+
+
+def _answer(batches: Iterator[pa.RecordBatch], less: int) -> Iterator[pa.RecordBatch]:
+    """A shard's counts, if it has any, come first. Its requests then pass by in bounded groups."""
+    held, counts = None, None
+    for rows in regroup(batches, CHUNK_BYTES, 8 * BLOCK_BYTES):
+        for shard, span in zip(*_runs(rows["shard"].to_numpy())):
+            own = rows[span].to_pylist()
+            if shard != held:
+                held, counts = shard, Counts(row for row in own if row["block"] is None)
+            if requests := [row for row in own if row["block"] is not None]:
+                keys = [np.frombuffer(row["keys"], np.uint64) for row in requests]
+                cuts = np.cumsum([len(some) for some in keys])[:-1]
+                odds = list(map(_packed, np.split(counts.odds(np.concatenate(keys), less), cuts)))
+                blocks = [row["block"] for row in requests]
+                yield pa.record_batch({"shard": [shard] * len(odds), "block": blocks, "odds": odds})
+
+
+def _predictions(texts: pa.Array, answers: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """In the order of their shards, the answers are the odds of the texts' sorted keys."""
+    parts = map(_unpacked, answers.sort_by("shard")["odds"].to_pylist())
+    odds = np.frombuffer(b"".join(parts), np.int8).reshape(-1, 8)
+    contexts = _contexts(texts)
+    _, places = np.unique(_all_keys(contexts), return_inverse=True)
+    ends = np.cumsum([some.keys.size for some in contexts])
+    for some, own in zip(contexts, np.split(places, ends[:-1])):
+        yield from some.predictions(odds.take(own, 0))
+
+
+def _steps(own: np.ndarray, other: np.ndarray | int) -> np.ndarray:
+    odds = (np.maximum(own, 0) + PSEUDO_COUNT) / (other + PSEUDO_COUNT)
+    return np.rint(np.log(odds) / STEP).clip(-127, 127).astype(np.int8)
+
+
+def _stirred(values: np.ndarray) -> np.ndarray:
+    """Hash the values one to one. In place, as fresh memory would cost more than the arithmetic."""
+    for _ in range(2):
+        values *= np.uint64(GOLDEN)
+        values ^= values >> 32
+    return values
+
+
+def _packed(values: np.ndarray) -> bytes:
+    return values.nbytes.to_bytes(4) + pa.compress(values.tobytes(), "zstd", asbytes=True)
+
+
+def _unpacked(packed: bytes) -> bytes:
+    return pa.decompress(packed[4:], int.from_bytes(packed[:4]), "zstd", asbytes=True)

@@ -10,8 +10,8 @@ its own text and the model. The model is a proper distribution over sequences of
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 
 from lakegauge.llm.batches import annotate, per_worker, whole_text
 from lakegauge.llm.bit_predictors import (
+    BLOCK_BYTES,
     N_CONTEXTS,
     N_GATES,
     STEP,
-    each_chunk,
-    expand_table,
+    Predictors,
     fit_predictors,
+    read_blocks,
+    text_bytes,
 )
 from lakegauge.llm.training import uniform
 from lakegauge.llm.unigram import (
@@ -35,9 +37,8 @@ from lakegauge.llm.unigram import (
     fit_unigrams,
     score_rare_words,
 )
-from lakegauge.sources.scratch import materialize, scratch_scope
+from lakegauge.sources.scratch import leaves_only_its_result, materialize
 
-LEAST_SLOT_BITS = 10
 N_WARM_UPS = 8
 
 # The mixer learns after each stretch of bytes. Stretches double from the first size to the last.
@@ -111,34 +112,26 @@ class Mixer:
 
 @dataclass(frozen=True)
 class TextModel:
-    """The bit predictors' ``shards``, the state that each text's mixer starts in, the baseline."""
+    """The bit ``predictors``, the state that each text's mixer starts in, and the baseline."""
 
-    shards: pa.Table
-    slot_bits: int
+    predictors: Predictors
     weights: np.ndarray
     seen: np.ndarray
     baseline: UnigramModel
 
 
-def fit_text_model(
-    docs: DataFrame, max_slot_bits: int = 18, warm_up_tokens: int = 1_000_000
-) -> TextModel:
+def fit_text_model(docs: DataFrame, warm_up_tokens: int = 1_000_000) -> TextModel:
     """Count words and contexts over every whole ``text``.
 
-    Each context gets about four slots per different word, up to ``2 ** max_slot_bits``; the table
-    that tasks hold takes 256 bytes per slot. The mixer, a classifier of 256 weights, finds its
+    Each different context has counts of its own. The mixer, a classifier of 256 weights, finds its
     starting state by reading about ``warm_up_tokens`` in texts that are drawn by hash.
     """
-    baseline = fit_unigrams(docs)
-    slot_bits = max(min(baseline.n_different.bit_length() + 2, max_slot_bits), LEAST_SLOT_BITS)
-    with scratch_scope(docs.sparkSession):
-        shards = materialize(fit_predictors(docs, slot_bits))
-        drawn = docs.where(uniform("text") * baseline.n_tokens < warm_up_tokens)
-        weights, seen = _warm_up(drawn, shards.select("shard", "odds_unseen").toArrow(), slot_bits)
-        table = shards.select("shard", "odds").toArrow()
-    return TextModel(table, slot_bits, weights, seen, baseline)
+    baseline, predictors = fit_unigrams(docs), fit_predictors(docs)
+    drawn = docs.where(uniform("text") * baseline.n_tokens < warm_up_tokens)
+    return TextModel(predictors, *_warm_up(drawn, predictors), baseline)
 
 
+@leaves_only_its_result
 def score_texts(docs: DataFrame, model: TextModel) -> DataFrame:
     """Put the scores of each row's ``text`` in its place, and keep all other columns.
 
@@ -147,42 +140,46 @@ def score_texts(docs: DataFrame, model: TextModel) -> DataFrame:
     which ``n_known`` were seen in training. A null or empty text is the end alone. Repeated rows
     stay and score alike. A model of no texts gives every bit even odds.
     """
-    expand = partial(expand_table, slot_bits=model.slot_bits)
-    table = per_worker(docs.sparkSession, expand, model.shards)
     frequent = per_worker(docs.sparkSession, FrequentWords, model.baseline.frequent)
-    slot_bits, state = model.slot_bits, (model.weights, model.seen)
-
-    def describe(texts: pa.Array) -> dict[str, object]:
-        read = [
-            (Mixer(*state).read(odds, gates), len(gates))
-            for contexts in each_chunk(texts, slot_bits)
-            for odds, gates in contexts.predictions(table())
-        ]
-        bits, n_bytes = np.array(read).T
-        baseline = frequent().score(texts)
-        return {**baseline, "score": -bits * math.log10(2), "bits_per_byte": bits / n_bytes}
-
-    fields = f"{FIRST_FIELDS}, score double, bits_per_byte double"
-    begun = annotate(docs, describe, fields)
-    return score_rare_words(begun.drop("text"), model.baseline)
-
+    state, added = (model.weights, model.seen), ["score", "bits_per_byte"]
 
-def _warm_up(docs: DataFrame, shards: pa.Table, slot_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The mean state of several mixers, each of which reads its share of the texts in turn."""
-    table = per_worker(docs.sparkSession, partial(expand_table, slot_bits=slot_bits), shards)
+    def read_each(texts: pa.Table, predictions: Iterator) -> pa.Table:
+        read = [(Mixer(*state).read(odds, gates), len(gates)) for odds, gates in predictions]
+        bits, n_bytes = np.array(read).T
+        return pa.table([texts["id"], -bits * math.log10(2), bits / n_bytes], ["id", *added])
+
+    begun = annotate(docs.drop(*added), lambda texts: frequent().score(texts), FIRST_FIELDS)
+    rows = materialize(
+        begun.select(
+            F.monotonically_increasing_id().alias("id"),
+            whole_text().alias("text"),
+            F.struct("*").dropFields("text").alias("row"),
+        )
+    )
+    n_blocks = text_bytes(rows) // BLOCK_BYTES + 1
+    dealt = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n_blocks)))
+    fields = "id long, score double, bits_per_byte double"
+    scores = read_blocks(dealt, model.predictors, read_each, fields)
+    return score_rare_words(rows.join(scores, "id").select("row.*", *added), model.baseline)
+
+
+def _warm_up(docs: DataFrame, predictors: Predictors) -> tuple[np.ndarray, np.ndarray]:
+    """The mean state of several mixers, each of which reads its share of the texts in turn.
+
+    Each byte's own count is left out, so that the mixers meet odds like those of a new text.
+    """
 
-    def read_all(texts: pa.Table) -> pa.Table:
+    def read_all(texts: pa.Table, predictions: Iterator) -> pa.Table:
         mixer = Mixer()
-        for contexts in each_chunk(texts.sort_by("turn")["text"].combine_chunks(), slot_bits):
-            for odds, gates in contexts.predictions(table()):
-                mixer.read(odds, gates)
+        for odds, gates in predictions:
+            mixer.read(odds, gates)
         state = {"weights": [mixer.weights.ravel()], "seen": [mixer.seen.ravel()]}
-        return pa.table({"mixer": texts["mixer"][:1], **state})
+        return pa.table({"mixer": texts["block"][:1], **state})
 
     texts = docs.select(whole_text().alias("text")).distinct()
-    dealt = texts.withColumns({"turn": F.hash("text"), "mixer": F.crc32("text") % N_WARM_UPS})
+    dealt = texts.withColumns({"id": F.hash("text"), "block": F.crc32("text") % N_WARM_UPS})
     fields = "mixer long, weights array<float>, seen array<double>"
-    states = sorted(dealt.groupBy("mixer").applyInArrow(read_all, fields).collect())
+    states = sorted(read_blocks(dealt, predictors, read_all, fields, less=1).collect())
     mixer = Mixer()
     if not states:
         return mixer.weights, mixer.seen

@@ -3,12 +3,14 @@
 import math
 import zlib
 from collections import Counter
+from functools import cache
 from random import Random
 
+import numpy as np
 import pytest
 
 from lakegauge.llm import queries, unigram
-from lakegauge.llm.bit_predictors import Contexts, expand_table
+from lakegauge.llm.bit_predictors import Contexts, Counts
 from lakegauge.llm.context_mixing import Mixer, fit_text_model, score_texts
 from lakegauge.llm.text import spell
 from lakegauge.sources.scratch import scratch_scope
@@ -45,10 +47,49 @@ def baseline_by_hand(training, texts):
     ]
 
 
+@cache
+def all_counts(predictors):
+    return Counts(predictors.shards.toArrow().to_pylist())
+
+
 def bits(model, data, before=()):
-    contexts = Contexts([*before, data], model.slot_bits)
-    table = expand_table(model.shards, model.slot_bits)
-    return Mixer(model.weights, model.seen).read(*contexts.predictions(table)[-1])
+    contexts = Contexts([*before, data])
+    odds = all_counts(model.predictors).odds(contexts.keys)
+    return Mixer(model.weights, model.seen).read(*contexts.predictions(odds)[-1])
+
+
+def bytes_by_hand(text):
+    """Each byte's four contexts as they are spelled, its bits and its gate."""
+    before, last, word = b"\n" * 4, b"", b""
+    for byte in spell((text or "").encode()):
+        yield list(enumerate([before[2:], before, word, (last, word)])), f"{byte:08b}", len(word)
+        before = before[1:] + bytes([byte])
+        last, word = (word, b"") if byte == 32 else (last, word + bytes([byte]))
+
+
+def test_scores_are_those_of_counting_every_context_by_itself(spark, model):
+    counts = Counter(
+        (context, path[:n], path[n])
+        for text in TRAINING
+        for contexts, path, _ in bytes_by_hand(text)
+        for context in contexts
+        for n in range(8)
+    )
+
+    def steps(context, path, n):
+        own, other = (counts[context, path[:n], bit] for bit in (path[n], "10"[int(path[n])]))
+        return round(8 * math.log((own + 0.4) / (other + 0.4)))
+
+    def score(text):
+        read = list(bytes_by_hand(text))
+        odds = [[[steps(c, path, n) for n in range(8)] for c in own] for own, path, _ in read]
+        gates = np.array([min(place, 7) for *_, place in read])
+        cost = Mixer(model.weights, model.seen).read(np.array(odds).swapaxes(0, 1), gates)
+        return -cost * math.log10(2)
+
+    texts = [None, phrased(3), phrased("new"), prose("new", 300), prose(0, 300, "de")]
+    scored = score_texts(documents(spark, texts), model).orderBy("doc_id").collect()
+    assert [row.score for row in scored] == pytest.approx(list(map(score, texts)))
 
 
 @pytest.mark.parametrize("length", [0, 7, 700])
