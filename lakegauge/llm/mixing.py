@@ -6,8 +6,9 @@ finds the rates, from 0 to a limit, that bring the expected tokens of every sour
 closest to their targets in the least-squares sense. It starts from equal rates and so changes them
 no more than the targets ask for.
 
-The texts are read once. Each step is then one aggregation of a narrow table, and only a total per
-source and domain is collected. Everything here is built from Spark's own functions.
+The texts are read once. Each step then joins a narrow table to the figures of its sources, of which
+there may be any number, and adds it up. Only a total per domain and the largest move are collected.
+Everything here is built from Spark's own functions.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from lakegauge.sources.scratch import leaves_only_its_result, materialize
 # Rates are an expression over the stored table, which is written anew after so many steps.
 STEPS_PER_WRITE = 12
 
+STEP_SIZE = 2 / 3
+
 
 @dataclass(frozen=True)
 class Weights:
@@ -52,15 +55,14 @@ class Weights:
 class Mixture:
     """What to aim at. ``epochs`` is the size of the mix in multiples of the corpus.
 
-    The ``max_sources`` largest sources, named ones first, have targets of their own. All others and
-    the null source are mixed as one. The fit ends when a step moves no mean rate by ``tolerance``.
+    Every source has a target of its own, and the null source counts as one. The fit ends when a
+    step moves no mean rate by ``tolerance``.
     """
 
     sources: Weights = Weights()
     domains: Weights = Weights()
     epochs: float = 1.0
     max_rate: float = 4.0
-    max_sources: int = 1000
     tolerance: float = 0.002
     max_steps: int = 48
     seed: int = 0
@@ -77,7 +79,7 @@ def mixing_rates(docs: DataFrame, model: DomainModel, mixture: Mixture) -> DataF
     """
     keyed = docs.select(_row_key(), "doc_id", F.col("source").cast("string"), "text")
     table = materialize(domain_posteriors(keyed, model, ["doc_id", "source", "row_key"]))
-    rated = _fit_rates(table, _leading_sources(table, mixture), model.domains, mixture)
+    rated = _fit_rates(table, model.domains, mixture)
     rate = F.when(F.col("n_tokens") > 0, F.col("rate")).otherwise(0.0)
     finished = {
         "posteriors": F.map_from_arrays(F.lit(model.domains), "posteriors"),
@@ -104,61 +106,78 @@ def _row_key() -> Column:
     return F.xxhash64("doc_id", F.isnull("source"), "source", "text").alias("row_key")
 
 
-def _leading_sources(table: DataFrame, mixture: Mixture) -> list[str]:
-    sizes = table.dropna(subset="source").groupBy("source").agg(F.sum(_tokens()).alias("tokens"))
-    named = F.col("source").isin(list(mixture.sources.shares))
-    leading = sizes.orderBy(named.desc(), F.desc("tokens"), "source").limit(mixture.max_sources)
-    return [source for source, _ in leading.collect()]
-
-
-def _fit_rates(
-    table: DataFrame, sources: list[str], domains: list[str], mixture: Mixture
-) -> DataFrame:
+def _fit_rates(table: DataFrame, domains: list[str], mixture: Mixture) -> DataFrame:
     """Minimise the sum of ``(expected - target) ** 2 / present`` over all sources and domains.
 
     With each rate weighted by its tokens, the curvature of either half of that sum is at most 1.
     Any step size below 1 therefore descends, and 2/3 is fastest where both halves are independent.
     """
-    place = F.array_position(F.lit(sources).cast("array<string>"), F.col("source"))
-    table = table.withColumn("place", F.zeroifnull(place).cast("int"))
-    sources = [None, *sources]
-    present = _expected_tokens(table, F.lit(1.0), len(sources), len(domains))
-    budget = mixture.epochs * sum(present[: len(sources)])
-    targets = mixture.sources.divide(budget, sources, present)
-    targets += mixture.domains.divide(budget, domains, present[len(sources) :])
+    # Inside a struct, the null source joins like any other.
+    table = table.withColumn("key", F.struct("source"))
+    stored, by_domain = [*table.columns, "rate"], [f"domain_{n}" for n in range(len(domains))]
+    domain_totals = [F.zeroifnull(F.sum(name)) for name in by_domain]
+    sizes = materialize(_expected_tokens(table.withColumn("rate", F.lit(1.0)), ["key"], by_domain))
+    present = sizes.agg(*domain_totals).first()
+    budget = mixture.epochs * sum(present)
+    targets = mixture.domains.divide(budget, domains, present)
 
     start = min(mixture.epochs, mixture.max_rate)
     rate, expected = F.lit(float(start)), [start * size for size in present]
+    sources = _with_targets(sizes.selectExpr("key", "expected as present"), mixture.sources, budget)
+    sources = sources.withColumn("expected", rate * F.col("present"))
+    rated = table.withColumn("rate", rate)
     for step in range(1, mixture.max_steps + 1):
-        pulls = [2 / 3 * (t - e) / (size or 1) for t, e, size in zip(targets, expected, present)]
-        rate = _step(rate, pulls[: len(sources)], pulls[len(sources) :], mixture.max_rate)
+        # A source keeps the pull of each step since the table was last written.
+        pull = f"pull_{step % STEPS_PER_WRITE}"
+        sources = sources.drop("earlier", *by_domain).withColumnRenamed("expected", "earlier")
+        sources = sources.withColumn(pull, STEP_SIZE * _rate_gap("target", "earlier"))
+        pulls = [STEP_SIZE * (t - e) / (n or 1) for t, e, n in zip(targets, expected, present)]
+        rate = _step(rate, F.col(pull), pulls, mixture.max_rate)
+        rated = lookup_join(table, sources, ["key"], "inner").withColumn("rate", rate)
+        sources = materialize(_expected_tokens(rated, sources.columns, by_domain))
         if step % STEPS_PER_WRITE == 0:
-            table, rate = materialize(table.withColumn("rate", rate)), F.col("rate")
-        earlier, expected = expected, _expected_tokens(table, rate, len(sources), len(domains))
+            table, rate = materialize(rated.select(stored)), F.col("rate")
+        largest = F.zeroifnull(F.max(F.abs(_rate_gap("expected", "earlier"))))
+        earlier, (source_move, *expected) = expected, sources.agg(largest, *domain_totals).first()
         moves = (abs(new - old) / (size or 1) for new, old, size in zip(expected, earlier, present))
-        if max(moves) < mixture.tolerance:
+        if max(source_move, *moves) < mixture.tolerance:
             break
-    return table.withColumn("rate", rate)
+    return rated
+
+
+def _with_targets(sources: DataFrame, weights: Weights, budget: float) -> DataFrame:
+    """Add each source's ``target``: what ``Weights.divide`` gives for its ``present`` tokens."""
+    name, size = F.col("key.source"), F.col("present")
+    named = [F.when(name.eqNullSafe(own), float(share)) for own, share in weights.shares.items()]
+    fixed = F.when(size > 0, F.coalesce(*named, F.lit(None).cast("double")))
+    free = F.when((size > 0) & F.isnull("fixed"), size**weights.exponent)
+    shares = sources.withColumn("fixed", fixed).withColumn("free", free)
+    all_fixed, all_free = shares.agg(F.zeroifnull(F.sum("fixed")), F.sum("free")).first()
+    rest = max(1 - all_fixed, 0) if all_free else 0
+    share = F.coalesce("fixed", rest * F.col("free") / (all_free or 1), F.lit(0.0))
+    target = budget * share / (all_fixed + rest or 1)
+    return shares.select(*sources.columns, target.alias("target"))
+
+
+def _rate_gap(tokens: str, other: str) -> Column:
+    """The difference between two amounts of a source's tokens, as one of its mean rate."""
+    return F.zeroifnull(F.try_divide(F.col(tokens) - F.col(other), F.col("present")))
 
 
-def _step(rate: Column, by_source: list[float], by_domain: list[float], max_rate: float) -> Column:
+def _step(rate: Column, by_source: Column, by_domain: list[float], max_rate: float) -> Column:
     """The rate after one step against the gradient and the projection onto its range."""
-    pulls = F.expr(f"array({', '.join(f'{pull!r}D' for pull in by_source)})")[F.col("place")]
+    pulls = by_source
     for number, pull in enumerate(by_domain):
         pulls += F.col("posteriors")[number] * pull
     return F.least(F.greatest(rate + pulls, F.lit(0.0)), F.lit(float(max_rate)))
 
 
-def _expected_tokens(table: DataFrame, rate: Column, n_sources: int, n_domains: int) -> list[float]:
-    """The tokens that these rates give each source, followed by those of each domain."""
-    rated = table.select("place", "posteriors", (rate * _tokens()).alias("tokens"))
-    sums = [F.sum(F.col("tokens") * F.col("posteriors")[number]) for number in range(n_domains)]
-    totals = [0.0] * (n_sources + n_domains)
-    for place, *by_domain in sorted(rated.groupBy("place").agg(*sums).collect()):
-        totals[place] = sum(by_domain)
-        for number, tokens in enumerate(by_domain):
-            totals[n_sources + number] += tokens
-    return totals
+def _expected_tokens(rated: DataFrame, by_source: list[str], by_domain: list[str]) -> DataFrame:
+    """The tokens that are ``expected`` of each source at these rates, and their parts by domain."""
+    rated = rated.withColumn("tokens", F.col("rate") * _tokens())
+    tokens, posteriors = F.col("tokens"), F.col("posteriors")
+    parts = [F.sum(tokens * posteriors[n]).alias(name) for n, name in enumerate(by_domain)]
+    return rated.groupBy(*by_source).agg(F.sum(tokens).alias("expected"), *parts)
 
 
 def _tokens() -> Column:

@@ -74,12 +74,21 @@ def test_targets_out_of_reach_get_the_least_squares_within_the_bounds(model, cor
     assert rate == pytest.approx(expected) and (rate.min(), rate.max()) == (0, 2)
 
 
+def test_each_of_thousands_of_sources_meets_a_target_of_its_own(spark):
+    names = [None, *(f"feed {n}" for n in range(2000))]
+    sizes = [n % 5 for n in range(1, len(names) + 1)]
+    rows = [(n, "word " * size, None, name) for n, (name, size) in enumerate(zip(names, sizes))]
+    weights = Weights({"feed 0": 0.0005, "feed 3": 0.2, "absent": 0.5}, exponent=0.5)
+    no_domains = fit_domains(frame(spark, EXAMPLES, []))
+    rates = mixing_rates(frame(spark, DOCUMENTS, rows), no_domains, Mixture(weights)).collect()
+    targets = dict(zip(names, weights.divide(sum(sizes), names, sizes)))
+    assert {r.source: r.rate * r.n_tokens for r in rates} == pytest.approx(targets, rel=0.01)
+
+
 @pytest.mark.usefixtures("large_plans")
 def test_odd_rows_without_any_labelled_example(spark):
     docs = with_clashes(frame(spark, DOCUMENTS, odd_rows()), "row row_key id copies rate word")
-    rates = mixing_rates(
-        docs, fit_domains(frame(spark, EXAMPLES, [])), Mixture(epochs=2, max_sources=0)
-    )
+    rates = mixing_rates(docs, fit_domains(frame(spark, EXAMPLES, [])), Mixture(epochs=2))
     assert {tuple(row.posteriors.items()) for row in rates.collect()} == {(("unknown", 1.0),)}
     with_words = docs.where(r"text rlike '\\S'")
     assert_same_rows(resample(docs, rates), with_words.union(with_words))
