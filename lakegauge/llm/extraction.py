@@ -3,12 +3,15 @@
 Induction folds every page of a host into one template. Each task merges its own pages first, and
 the partial templates of a host are merged in two further steps, so that a host with a third of all
 pages has no task to itself and no HTML is shuffled. Each page is then aligned with its template.
+
+Aligning takes time by the square of the slots, so a template holds a bounded number. The pages of a
+host that fills its template are read again, and the texts of all their slots are counted.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
 from itertools import batched, chain, groupby
 
@@ -18,11 +21,21 @@ from pyspark.sql import functions as F
 
 from lakegauge.functions.cells import column
 from lakegauge.llm.batches import annotate, arrow_schema, map_batches, whole_text
-from lakegauge.llm.templates import Slot, main_text, merge, outline, trimmed
+from lakegauge.llm.templates import (
+    LEAST_PAGES,
+    MAX_SLOTS,
+    Slot,
+    main_text,
+    marked,
+    merge,
+    outline,
+    trimmed,
+)
 from lakegauge.operators.joins import lookup_join
-from lakegauge.sources.scratch import materialize
+from lakegauge.sources.scratch import leaves_only_its_result, materialize
 
-TEMPLATE_FIELDS = "host string, n_pages long, template string"
+TEMPLATE_FIELDS = "host string, n_pages long, n_slots long, template string"
+MARK_FIELDS = "host string, parent long, path long, mark long"
 
 # A task hands on its partial templates when it has begun this many.
 MAX_OPEN_HOSTS = 512
@@ -31,10 +44,12 @@ MAX_OPEN_HOSTS = 512
 N_SALTS = 64
 
 
+@leaves_only_its_result
 def induce_templates(pages: DataFrame) -> DataFrame:
     """For each ``host`` with several pages, their number ``n_pages`` and its ``template`` as JSON.
 
-    Every page that has a host in its ``url`` takes part, with its whole ``html``.
+    Every page that has a host in its ``url`` takes part, with its whole ``html``. A host that fills
+    its template also has the ``marks`` of its constant texts, as JSON.
     """
     schema = arrow_schema(TEMPLATE_FIELDS)
     hosted = pages.select(_host(), whole_text("html").alias("html")).where("host != ''")
@@ -42,7 +57,12 @@ def induce_templates(pages: DataFrame) -> DataFrame:
     for keys in (["host", F.spark_partition_id() % N_SALTS], ["host"]):
         by_host = templates.repartition(*keys).sortWithinPartitions("host", "template")
         templates = by_host.mapInArrow(partial(_fold_templates, schema=schema), TEMPLATE_FIELDS)
-    return materialize(templates.where("n_pages > 1"))
+    templates = materialize(templates.where("n_pages > 1"))
+    full = templates.where(F.col("n_slots") >= MAX_SLOTS).select("host")
+    if full.isEmpty():
+        return templates.withColumn("marks", F.lit(None).cast("string"))
+    marks = _constant_marks(lookup_join(hosted, materialize(full), ["host"], "left_semi"))
+    return templates.join(marks, "host", "left")
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
@@ -53,16 +73,16 @@ def extract_main_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
     text. Null or empty ``html`` gives an empty text. Repeated rows stay.
     """
     rows = pages.select(_host(), F.struct("*").alias("row"))
-    paired = lookup_join(rows, templates.select("host", "template"), ["host"])
+    paired = lookup_join(rows, templates.select("host", "template", "marks"), ["host"])
 
-    def describe(htmls: pa.Array, templates: pa.Array) -> dict[str, list[str]]:
-        different = templates.dictionary_encode(null_encoding="encode")
-        slots = [text and _read(text) for text in different.dictionary.to_pylist()]
-        pairs = zip(htmls.to_pylist(), different.indices.to_pylist())
-        return {"text": [main_text(html, slots[number]) for html, number in pairs]}
+    def describe(htmls: pa.Array, templates: pa.Array, marks: pa.Array) -> dict[str, list[str]]:
+        constant = _read_each(marks, lambda text: set(json.loads(text)))
+        texts = map(main_text, htmls.to_pylist(), _read_each(templates, _read), constant)
+        return {"text": list(texts)}
 
     paired = paired.withColumn("html", F.col("row.html"))
-    extracted = annotate(paired, describe, "text string", whole_text("html"), F.col("template"))
+    inputs = whole_text("html"), F.col("template"), F.coalesce("marks", F.lit("[]"))
+    extracted = annotate(paired, describe, "text string", *inputs)
     others = [F.col("row")[name].alias(name) for name in pages.drop("text").columns]
     return extracted.select(*others, column("text"))
 
@@ -76,8 +96,17 @@ def _read(template: str) -> Slot:
     return Slot.from_lists(json.loads(template))
 
 
+def _read_each(texts: pa.Array, read: Callable[[str], object]) -> list:
+    different = texts.dictionary_encode(null_encoding="encode")
+    values = [text and read(text) for text in different.dictionary.to_pylist()]
+    return [values[number] for number in different.indices.to_pylist()]
+
+
 def _written(templates: Sequence[tuple[str, Slot]], schema: pa.Schema) -> pa.RecordBatch:
-    rows = [(host, slot.n_pages, json.dumps(slot.to_lists())) for host, slot in templates]
+    rows = [
+        (host, slot.n_pages, sum(1 for _ in slot.walk()), json.dumps(slot.to_lists()))
+        for host, slot in templates
+    ]
     return pa.RecordBatch.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
 
@@ -103,3 +132,27 @@ def _fold_templates(
     )
     for some in batched(merged, MAX_OPEN_HOSTS):
         yield _written(some, schema)
+
+
+def _constant_marks(hosted: DataFrame) -> DataFrame:
+    """Each host's marks that are on every page with their path, if enough pages have that path."""
+    marks = map_batches(hosted, partial(_mark_pages, schema=arrow_schema(MARK_FIELDS)), MARK_FIELDS)
+    counts = materialize(marks.groupBy(*marks.columns).count().where(F.col("count") >= LEAST_PAGES))
+    paths = counts.where("mark is null").select("host", "path", "count")
+    unvaried = lookup_join(counts.where("mark is not null"), paths, paths.columns, "left_semi")
+    placed = lookup_join(unvaried, paths.toDF("host", "parent", "possible"), ["host", "parent"])
+    attested = placed.where(F.col("count") >= F.col("possible") / 2)
+    listed = F.to_json(F.array_sort(F.collect_list("mark")))
+    return attested.groupBy("host").agg(listed.alias("marks"))
+
+
+def _mark_pages(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """For each page, a row per different text and path, and one without a mark per path."""
+    for batch in batches:
+        for host, html in zip(batch["host"].to_pylist(), batch["html"]):
+            rows = {(host, None, 0, None)}
+            for slot, parent, path, mark in marked(outline(html.as_py())):
+                rows.add((host, parent, path, None))
+                if any(block.size for block in slot.blocks):
+                    rows.add((host, parent, path, mark))
+            yield pa.record_batch([list(values) for values in zip(*rows)], schema=schema)

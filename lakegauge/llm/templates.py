@@ -7,7 +7,7 @@ vary, and the region in which most varying text lies holds the article.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import groupby
 
@@ -15,7 +15,7 @@ import xxhash
 
 from lakegauge.llm.dom import CONTAINERS, HEADINGS, TEXT_BLOCKS, Block, parse
 
-# A template keeps its best attested slots. Text in any other place counts as varying.
+# A template keeps its best attested slots. On a site with more, texts are also judged by mark.
 MAX_SLOTS = 1000
 
 # A text is constant if this many pages have it, and half of those that could.
@@ -128,11 +128,24 @@ def trimmed(template: Slot) -> Slot:
     return template
 
 
-def main_text(html: str, template: Slot | None) -> str:
-    """The text of the page's article, given its site's template if there is one."""
+def marked(slot: Slot, path: int = 0) -> Iterator[tuple[Slot, int, int, int]]:
+    """Each slot below one of a page, with the path of its parent, its own path and its mark.
+
+    A path is a hash of the labels that lead to a slot, and a mark is one of a path and a text.
+    """
+    for child in slot.children:
+        own = xxhash.xxh64_intdigest(child.label.encode(), path) >> 1
+        yield child, path, own, own ^ child.digest >> 1
+        yield from marked(child, own)
+
+
+def main_text(html: str, template: Slot | None, marks: Collection[int] = ()) -> str:
+    """The text of the page's article, given its site's template and constant ``marks``, if any."""
     page = outline(html)
     body = page.blocks[0]
     usual_sizes, constant = {}, set()
+    if marks:
+        constant.update(b for slot, *_, mark in marked(page) if mark in marks for b in slot.blocks)
     if template:
         _judge(page, template, align(trimmed(page), template)[1], usual_sizes, constant)
     weights: dict[Block, float] = {}

@@ -123,6 +123,19 @@ def test_a_huge_page_is_extracted_whole_and_leaves_its_template_small():
     assert main_text(page, template) == " ".join(["a b"] * 20_000)
 
 
+@pytest.mark.usefixtures("large_plans")
+def test_a_constant_notice_goes_however_many_slots_come_before_it(spark):
+    rows, expected = [], []
+    # Most of the pages are copies of one article, which does not make its text constant.
+    for n, article in enumerate([0, 0, 0, 1, 2]):
+        parts = [(f"title {article} {k}", f"text {article} {k}") for k in range(520 + article)]
+        body = "".join(f"<h2>{title}</h2><p>{text}</p>" for title, text in parts)
+        page = f"<article>{body}<div class=x>Tell your friends</div></article>"
+        rows.append((n, "http://long.invalid", page))
+        expected.append((n, " ".join(map(" ".join, parts))))
+    assert_same_rows(extracted(frame(spark, PAGES, rows)).select("page_id", "text"), expected)
+
+
 @given(
     st.lists(st.sampled_from("< > / <p> </p> <td> <li> </div> <nav> <a href <!-- & \" = x".split()))
 )
