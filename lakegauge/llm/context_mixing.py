@@ -29,7 +29,6 @@ from lakegauge.llm.bit_predictors import (
     read_blocks,
     text_bytes,
 )
-from lakegauge.llm.training import uniform
 from lakegauge.llm.unigram import (
     FIRST_FIELDS,
     FrequentWords,
@@ -39,7 +38,7 @@ from lakegauge.llm.unigram import (
 )
 from lakegauge.sources.scratch import leaves_only_its_result, materialize
 
-N_WARM_UPS = 8
+LEAST_WARM_UPS = 8
 
 # The mixer learns after each stretch of bytes. Stretches double from the first size to the last.
 FIRST_STRETCH, LAST_STRETCH = 256, 2048
@@ -120,15 +119,14 @@ class TextModel:
     baseline: UnigramModel
 
 
-def fit_text_model(docs: DataFrame, warm_up_tokens: int = 1_000_000) -> TextModel:
+def fit_text_model(docs: DataFrame) -> TextModel:
     """Count words and contexts over every whole ``text``.
 
     Each different context has counts of its own. The mixer, a classifier of 256 weights, finds its
-    starting state by reading about ``warm_up_tokens`` in texts that are drawn by hash.
+    starting state by reading every different text.
     """
     baseline, predictors = fit_unigrams(docs), fit_predictors(docs)
-    drawn = docs.where(uniform("text") * baseline.n_tokens < warm_up_tokens)
-    return TextModel(predictors, *_warm_up(drawn, predictors), baseline)
+    return TextModel(predictors, *_warm_up(docs, predictors), baseline)
 
 
 @leaves_only_its_result
@@ -164,7 +162,7 @@ def score_texts(docs: DataFrame, model: TextModel) -> DataFrame:
 
 
 def _warm_up(docs: DataFrame, predictors: Predictors) -> tuple[np.ndarray, np.ndarray]:
-    """The mean state of several mixers, each of which reads its share of the texts in turn.
+    """The mean state of one mixer for each block of texts, which reads them all in turn.
 
     Each byte's own count is left out, so that the mixers meet odds like those of a new text.
     """
@@ -173,17 +171,20 @@ def _warm_up(docs: DataFrame, predictors: Predictors) -> tuple[np.ndarray, np.nd
         mixer = Mixer()
         for odds, gates in predictions:
             mixer.read(odds, gates)
-        state = {"weights": [mixer.weights.ravel()], "seen": [mixer.seen.ravel()]}
-        return pa.table({"mixer": texts["block"][:1], **state})
+        return pa.table({"weights": [mixer.weights.ravel()], "seen": [mixer.seen.ravel()]})
 
+    n_blocks = max(text_bytes(docs) // BLOCK_BYTES + 1, LEAST_WARM_UPS)
     texts = docs.select(whole_text().alias("text")).distinct()
-    dealt = texts.withColumns({"id": F.hash("text"), "block": F.crc32("text") % N_WARM_UPS})
-    fields = "mixer long, weights array<float>, seen array<double>"
-    states = sorted(read_blocks(dealt, predictors, read_all, fields, less=1).collect())
+    dealt = texts.withColumns({"id": F.hash("text"), "block": F.crc32("text") % n_blocks})
+    fields = "weights array<float>, seen array<double>"
+    states = read_blocks(dealt, predictors, read_all, fields, less=1)
+    states = states.withColumn("n_bits", F.aggregate("seen", F.lit(0.0), lambda n, more: n + more))
+    figures = F.concat(F.transform("weights", lambda weight: weight * F.col("n_bits")), "seen")
+    sums = states.select(F.posexplode(figures)).groupBy("pos").sum("col").collect()
     mixer = Mixer()
-    if not states:
+    if not sums:
         return mixer.weights, mixer.seen
-    _, weights, seen = map(np.array, zip(*states))
-    weights = np.average(weights, 0, seen.sum(1)).reshape(mixer.weights.shape).astype(np.float32)
-    seen = seen.sum(0).reshape(mixer.seen.shape)
+    weights, seen = np.split(np.array(sorted(sums))[:, 1], [mixer.weights.size])
+    weights = (weights / seen.sum()).reshape(mixer.weights.shape).astype(np.float32)
+    seen = seen.reshape(mixer.seen.shape)
     return weights, seen * np.minimum(MAP_MEMORY / (seen + seen[:, ::-1]), 1)

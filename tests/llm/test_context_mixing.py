@@ -3,13 +3,14 @@
 import math
 import zlib
 from collections import Counter
+from dataclasses import replace
 from functools import cache
 from random import Random
 
 import numpy as np
 import pytest
 
-from lakegauge.llm import queries, unigram
+from lakegauge.llm import context_mixing, queries, unigram
 from lakegauge.llm.bit_predictors import Contexts, Counts
 from lakegauge.llm.context_mixing import Mixer, fit_text_model, score_texts
 from lakegauge.llm.text import spell
@@ -135,6 +136,14 @@ def test_the_baseline_of_odd_rows_is_the_same_however_few_words_tasks_hold(
     )
 
 
+def test_the_mixer_learns_from_all_texts_however_many_tokens_they_have(spark, model, monkeypatch):
+    vast = replace(model.baseline, n_tokens=10**12)
+    monkeypatch.setattr(context_mixing, "fit_unigrams", lambda docs: vast)
+    fitted = fit_text_model(documents(spark, TRAINING).repartition(3))
+    assert fitted.weights == pytest.approx(model.weights)
+    assert fitted.seen == pytest.approx(model.seen)
+
+
 def test_a_model_of_no_texts_gives_even_odds(spark):
     scored = score_texts(
         documents(spark, ["some words", None]), fit_text_model(documents(spark, []))
