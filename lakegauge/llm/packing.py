@@ -2,7 +2,7 @@
 
 Each task packs its own pieces, longest first, each into the bin that it leaves least room in.
 Nearly full bins are done and never shuffled. Of the others only the sizes go up a tree: at each
-level the bins of many groups meet as the items of another best fit, until one group holds them all.
+level the bins of many groups meet as the items of another best fit, until no two fit together.
 """
 
 from __future__ import annotations
@@ -50,12 +50,12 @@ def pack(
     done = F.col("fill") >= math.ceil(nearly_full * capacity)
     result = scratch_folder(pieces.sparkSession)
     with scratch_scope(pieces.sparkSession):
-        levels, groups = [placed], [math.inf]
-        # A level that needs as many groups as the one below it shows that little more will merge.
-        while len(groups) < 2 or 1 < groups[-1] < 0.9 * groups[-2]:
-            bins = levels[-1].where(~done & (F.col("offset") == 0))
-            groups.append(max(math.ceil(bins.count() / group_size), 1))
-            levels.append(materialize(_merge_bins(bins, groups[-1], capacity)))
+        levels, n_groups = [placed], math.inf
+        # A single best fit leaves no two bins that fit together.
+        while n_groups > 1:
+            bins, n_bins = _mergeable(levels[-1].where(~done & (F.col("offset") == 0)), capacity)
+            n_groups = max(math.ceil(n_bins / group_size), 1)
+            levels.append(materialize(_merge_bins(bins, n_groups, capacity, seed=len(levels))))
         moves = materialize(reduce(_follow, reversed(levels[1:])), result)
     packed = placed.where(done).unionByName(_follow(moves, placed.where(~done)))
     return packed.select("piece.*", F.col("bin").alias("sequence_id"), "offset")
@@ -104,9 +104,17 @@ def _with_places(items: DataFrame) -> StructType:
     return StructType([*items.schema, *StructType.fromDDL(PLACE_FIELDS)]).toNullable()
 
 
-def _merge_bins(bins: DataFrame, n_groups: int, capacity: int) -> DataFrame:
+def _mergeable(bins: DataFrame, capacity: int) -> tuple[DataFrame, int]:
+    """The bins with room for the smallest one, and their number. No other can ever merge."""
+    counts = dict(bins.groupBy("fill").count().collect())
+    largest = capacity - min(counts, default=0)
+    n_bins = sum(count for fill, count in counts.items() if fill <= largest)
+    return bins.where(F.col("fill") <= largest), n_bins
+
+
+def _merge_bins(bins: DataFrame, n_groups: int, capacity: int, seed: int) -> DataFrame:
     items = bins.select(
-        F.pmod(F.xxhash64("bin", F.lit(n_groups)), F.lit(n_groups)).alias("group"),
+        F.pmod(F.xxhash64("bin", F.lit(seed)), F.lit(n_groups)).alias("group"),
         F.col("bin").alias("item"),
         F.col("fill").alias("size"),
     )

@@ -73,6 +73,11 @@ def test_underfull_bins_of_many_small_groups_are_merged_level_by_level(spark):
     assert count_gapless_sequences(packed, 100) <= 1.4 * math.ceil(sum(lengths) / 100)
 
 
+def test_the_few_bins_that_fit_together_meet_among_many_that_do_not(spark):
+    pieces = spark.range(0, 100, 1, 2).selectExpr("if(id % 25 = 0, 45, 70) as length")
+    assert count_gapless_sequences(pack(pieces, capacity=100, group_size=5), 100) == 98
+
+
 def test_pieces_that_cannot_share_a_bin_end_the_search(spark):
     packed = pack(spark.range(60).selectExpr("51 as length"), capacity=100, group_size=5)
     assert count_gapless_sequences(packed, 100) == 60
