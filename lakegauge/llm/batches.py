@@ -74,13 +74,18 @@ def annotate(
     return rows.select(*others, F.inline(F.array(described)))
 
 
+def reuse_memory() -> None:
+    """For tasks to call before they make many short-lived arrays."""
+    # Once glibc has freed a block this large, it reuses the memory of smaller arrays instead of
+    # handing it back after each chunk. Fetching fresh pages costs more than most of the arithmetic.
+    np.empty(1 << 24, np.uint8)
+
+
 def chunks(
     texts: pa.Array, *others: pa.Array, size: int = CHUNK_BYTES
 ) -> Iterator[tuple[pa.Array, ...]]:
     """Consecutive slices with about ``size`` bytes of text. No text is cut."""
-    # Once glibc has freed a block this large, it reuses the memory of smaller arrays instead of
-    # handing it back after each chunk. Fetching fresh pages costs more than most of the arithmetic.
-    np.empty(1 << 24, np.uint8)
+    reuse_memory()
     ends = np.cumsum(pc.binary_length(texts).to_numpy() + 1, dtype=np.int64)
     cuts = np.flatnonzero(np.diff(ends // size)) + 1
     for start, end in pairwise([0, *cuts.tolist(), len(texts)]):

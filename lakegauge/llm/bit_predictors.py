@@ -1,164 +1,155 @@
 """Predict each bit of a text from hashed contexts, by counts gathered over a whole corpus.
 
 The contexts of a byte are the two bytes before it, the four before it, its word so far, and that
-with the word before. A key is a context's 56-bit hash followed by the byte, and every key that
-occurs has a count of its own. In sorted order, the keys of a context form its binary tree of bits.
+with the word before. Every context that occurs has counts of its own. They are kept by phrase, so
+that a word or a pair of words is stored and shuffled once, not once for each of its bytes.
 
 The counts grow with the corpus, so no task holds them all. They are stored in shards, and each
-block of texts sends its different keys to their shards and gets their log-odds back.
+block of texts sends its different phrases to their shards and gets their log-odds back.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import chain, groupby, pairwise
+from functools import partial, reduce
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakegauge.llm.batches import arrow_schema, chunks, map_batches, regroup, whole_text
-from lakegauge.llm.text import GOLDEN, spell_each
-from lakegauge.sources.scratch import materialize
+from lakegauge.llm.batches import arrow_schema, map_batches, regroup, reuse_memory, whole_text
+from lakegauge.llm.bit_trees import BitTrees
+from lakegauge.llm.phrases import (
+    Contexts,
+    joined,
+    lengths,
+    offsets,
+    pieces,
+    positions,
+    ranges,
+    spans,
+)
+from lakegauge.llm.text import spell_each
+from lakegauge.sources.scratch import materialize, short_lived_shuffles
 
-N_CONTEXTS = 4
-N_GATES = 8
+# About so many bytes of text make a block, and call for a shard.
+BLOCK_BYTES, SHARD_BYTES = 6 << 20, 12 << 20
 
-# Log-odds are stored as signed bytes, in steps of this size.
-STEP = 1 / 8
+# A task unpacks about so many stored bytes at once, and works on about so many bytes of tails.
+PACKED_BYTES, PART_BYTES = 12 << 20, 1 << 18
 
-PSEUDO_COUNT = 0.4
+# The blocks are read in up to so many passes, and the shuffles of only one lie on disk at a time.
+MAX_PASSES = 8
 
-# About so many bytes of text are hashed at once, make a block, and call for a shard.
-CHUNK_BYTES, BLOCK_BYTES, SHARD_BYTES = 1 << 16, 1 << 20, 1 << 19
-LEAST_SHARD_BITS = 9
+PHRASE_FIELDS = "shard int, roots binary, repeats binary, sizes binary, tails binary"
+COUNT_FIELDS = f"{PHRASE_FIELDS}, counts binary, position long"
+REQUEST_FIELDS = f"{PHRASE_FIELDS}, block int"
+ANSWER_FIELDS = "shard int, block int, odds binary"
 
-# What each text is preceded by, so that no context reaches into another text.
-LEAD = b"\n" * 4
 
-COUNT_FIELDS = "shard long, keys binary, counts binary"
-REQUEST_FIELDS = "shard long, block long, keys binary"
-ANSWER_FIELDS = "shard long, block long, odds binary"
-
-
-class Contexts:
-    """The ``keys`` of some spelled texts by context and byte, and each byte's gate for the mixer.
+class Counts:
+    """Some rows that have the ``COUNT_FIELDS``: each is the part of a shard from its ``position``.
 
-    The gate is the byte's place in its word. ``spans`` tell which bytes belong to each text.
+    A part stays packed until it is asked about.
     """
 
-    def __init__(self, spelled: list[bytes]) -> None:
-        stream = np.frombuffer(LEAD + LEAD.join(spelled), np.uint8)
-        starts = np.append(0, np.flatnonzero((stream == 32) | (stream == 10)) + 1)
-        lengths = np.append(starts[1:], len(stream)) - starts
-        places = np.arange(len(stream)) - starts.repeat(lengths)
-
-        wide, sums = stream.astype(np.uint64), np.zeros(len(stream) + 1, np.uint64)
-        np.cumsum(_stirred((places + 1).astype(np.uint64) << 8 | wide), out=sums[1:])
-        hashes = np.zeros((N_CONTEXTS, len(stream)), np.uint64)
-        hashes[0, 2:] = wide[:-2] << 8 | wide[1:-1]
-        hashes[1, 2:] = hashes[0, :-2] << 16 | hashes[0, 2:]
-        hashes[2] = sums[:-1] - sums.take(starts).repeat(lengths)
-        hashes[3] = hashes[2] + _stirred(hashes[2].take(starts - 1)).repeat(lengths)
-        hashes += np.arange(N_CONTEXTS, dtype=np.uint64)[:, None] << 62
-
-        sizes = [size for text in spelled for size in (len(LEAD), len(text))]
-        is_text = np.tile([False, True], len(spelled)).repeat(sizes)
-        self.keys = (_stirred(hashes) >> 8 << 8 | wide).compress(is_text, 1)
-        self.gates = np.minimum(places[is_text], N_GATES - 1)
-        self.spans = list(pairwise(np.cumsum([0, *sizes[1::2]]).tolist()))
-
-    def predictions(self, odds: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For each text, its part of the keys' odds by context, byte and bit, and its gates."""
-        odds = odds.reshape(*self.keys.shape, 8)
-        return [(odds[:, start:end], self.gates[start:end]) for start, end in self.spans]
-
-
-class Counts:
-    """The sorted ``keys`` and summed ``counts`` of some rows that have the ``COUNT_FIELDS``."""
-
     def __init__(self, rows: Iterable[dict]) -> None:
-        rows = list(rows)
-        keys = np.frombuffer(b"".join(row["keys"] for row in rows), np.uint64)
-        counts = np.frombuffer(b"".join(_unpacked(row["counts"]) for row in rows), np.int64)
-        self.keys, places = np.unique(keys, return_inverse=True)
-        self.counts = np.bincount(places, counts).astype(np.int64)
-        self._running = np.append(0, np.cumsum(self.counts))
+        self._parts = sorted(rows, key=itemgetter("position"))
+        self._cuts = np.array([part["position"] for part in self._parts[1:]], np.int64)
 
-    def odds(self, keys: np.ndarray, less: int = 0) -> np.ndarray:
-        """For each key, the log-odds in steps that its context gives to each bit of its byte.
+    def odds(self, phrases: pa.RecordBatch, less: int = 0) -> np.ndarray:
+        """For each byte of each tail, the log-odds in steps that its context gives to its bits.
 
         An unseen context gives even odds. With ``less`` = 1 a byte's own count is left out.
         """
-        keys, places = np.unique(keys.ravel(), return_inverse=True)
-        low, high = self._below(keys >> 8 << 8), self._below(keys | 255, "right")
-        own = self._below(keys, "right") - self._below(keys)
-        odds = _steps(own - less, 0)[:, None].repeat(8, 1)
-        # Only where other bytes have followed the context do the odds differ from bit to bit.
-        forked = np.flatnonzero(own < high - low)
-        keys, low, high = keys[forked], low[forked], high[forked]
-        for bit, shift in enumerate(reversed(range(8))):
-            middle, total = self._below((keys >> shift | 1) << shift), high - low
-            is_one = (keys >> shift & 1).astype(bool)
-            low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
-            odds[forked, bit] = _steps(high - low - less, total - (high - low))
-        return odds.take(places, 0)
-
-    def _below(self, keys: np.ndarray, side: str = "left") -> np.ndarray:
-        return self._running.take(self.keys.searchsorted(keys, side))
+        parts = self._cuts.searchsorted(positions(phrases["root"].to_numpy()), "right")
+        order = np.argsort(parts.astype(np.min_scalar_type(len(self._parts))), kind="stable")
+        parts, sizes = parts.take(order), lengths(phrases["tail"])
+        starts, sizes = offsets(sizes).take(order), sizes.take(order)
+        ends = offsets(sizes)
+        odds = np.zeros(ends[-1], np.uint64)
+        for first, last in spans(parts) if self._parts else ():
+            part = [self._parts[parts[first]]]
+            trees = BitTrees(_phrases(part), _column(part, "counts", np.int64), less)
+            for start, end in spans((ends[first:last] - ends[first]) // PART_BYTES):
+                some = slice(first + start, first + end)
+                found = trees.odds(phrases.take(order[some]))
+                odds[ranges(starts[some], sizes[some])] = found.view(np.uint64)
+        return odds.view(np.int8).reshape(-1, 8)
 
 
 @dataclass(frozen=True)
 class Predictors:
-    """The counts of all keys, in ``shards`` that go by the first ``shard_bits`` of a key."""
+    """The counts of all phrases, in ``n_shards`` ``shards`` that go by the position of a root."""
 
     shards: DataFrame
-    shard_bits: int
+    n_shards: int
 
 
 def fit_predictors(docs: DataFrame) -> Predictors:
-    """Count every key of every whole ``text``.
+    """Count every phrase of every whole ``text``.
 
     Tasks add up their own texts first, and each shard is then summed by one task, however hot a
     context is. The number of shards follows the corpus, so that their size does not.
     """
-    shard_bits = max((text_bytes(docs) // SHARD_BYTES).bit_length(), LEAST_SHARD_BITS)
-    tally = partial(_tally, shard_bits=shard_bits)
+    spark, schema = docs.sparkSession, arrow_schema(COUNT_FIELDS)
+    n_shards = _in_waves(text_bytes(docs) // SHARD_BYTES + 1, docs)
+    tally = partial(_tally, n_shards=n_shards, schema=schema)
     tallies = map_batches(docs.select(whole_text()), tally, COUNT_FIELDS)
-    by_shard = tallies.repartition("shard").sortWithinPartitions("shard")
-    return Predictors(materialize(by_shard.mapInArrow(_sum_shards, COUNT_FIELDS)), shard_bits)
+    by_shard = tallies.repartitionById(n_shards, "shard")
+    summed = by_shard.mapInArrow(partial(_sum_shard, schema=schema), COUNT_FIELDS)
+    with short_lived_shuffles(spark):
+        return Predictors(materialize(summed), n_shards)
 
 
 def read_blocks(
-    texts: DataFrame, predictors: Predictors, read: Callable, fields: str, less: int = 0
+    texts: DataFrame,
+    n_bytes: int,
+    predictors: Predictors,
+    read: Callable,
+    fields: str,
+    less: int = 0,
 ) -> DataFrame:
-    """The ``fields`` that ``read`` makes of each ``block`` of rows with an ``id`` and a ``text``.
+    """The ``fields`` that ``read`` makes of blocks of rows with a ``group``, ``id`` and ``text``.
 
-    It gets the block's rows in the order of their ids, and the odds and gates of each text in turn.
+    The texts have about ``n_bytes`` in all, and a block holds whole groups. ``read`` gets its rows
+    in the order of their groups and ids, and the odds and gates of each text in turn.
     """
-    shard_bits, request_schema = predictors.shard_bits, arrow_schema(REQUEST_FIELDS)
+    n_shards, columns = predictors.n_shards, ["group", "id", "text"]
+    n_passes = min(n_bytes // (_in_waves(1, texts) * BLOCK_BYTES) + 1, MAX_PASSES)
+    n_blocks = _in_waves(n_bytes // (n_passes * BLOCK_BYTES) + 1, texts)
 
     def ask(rows: pa.Table) -> pa.Table:
-        keys, _ = np.unique(_all_keys(_contexts(rows["text"].combine_chunks())), return_counts=True)
-        shards, spans = _runs(keys >> 64 - shard_bits)
-        blocks = [rows["block"][0].as_py()] * len(shards)
-        parts = [keys[span].tobytes() for span in spans]
-        return pa.table([shards, blocks, parts], schema=request_schema)
+        requests = _by_shard(_contexts(rows["text"], n_shards))
+        block = {"block": rows["block"][0].as_py()}
+        return pa.table(_batch([row | block for row, _ in requests], request_schema))
 
     def read_answered(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("id", "ascending"), ("text", "ascending")])
-        return read(rows, _predictions(rows["text"].combine_chunks(), answers))
-
-    blocks = texts.select("block", "id", "text").groupBy("block")
-    requests = blocks.applyInArrow(ask, REQUEST_FIELDS)
-    met = predictors.shards.unionByName(requests, allowMissingColumns=True)
-    by_shard = met.repartition("shard").sortWithinPartitions("shard", F.asc_nulls_first("block"))
-    answers = map_batches(by_shard, partial(_answer, less=less), ANSWER_FIELDS)
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(read_answered, fields)
+        rows = rows.sort_by([(name, "ascending") for name in columns])
+        contexts = _contexts(rows["text"], n_shards)
+        # In the order of their shards, the answers are the odds of the block's keys.
+        answers = answers.sort_by("shard").to_pylist()
+        return read(rows, contexts.each_prediction(_column(answers, "odds", np.uint8)))
+
+    request_schema, results = arrow_schema(REQUEST_FIELDS), []
+    answer = partial(_answer, less=less, schema=arrow_schema(ANSWER_FIELDS))
+    for number in range(n_passes):
+        block = F.pmod("group", F.lit(n_passes * n_blocks)).cast("int") - number * n_blocks
+        own = texts.where(block.between(0, n_blocks - 1)).select(block.alias("block"), *columns)
+        blocks = own.repartitionById(n_blocks, "block").groupBy("block")
+        requests = blocks.applyInArrow(ask, REQUEST_FIELDS)
+        met = predictors.shards.unionByName(requests, allowMissingColumns=True)
+        by_shard = met.repartitionById(n_shards, "shard").sortWithinPartitions("block")
+        answers = map_batches(by_shard, answer, ANSWER_FIELDS).repartitionById(n_blocks, "block")
+        result = blocks.cogroup(answers.groupBy("block")).applyInArrow(read_answered, fields)
+        with short_lived_shuffles(texts.sparkSession):
+            results.append(materialize(result))
+    return reduce(DataFrame.union, results)
 
 
 def text_bytes(docs: DataFrame) -> int:
@@ -166,79 +157,120 @@ def text_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.octet_length(whole_text()) + 2)).first()[0] or 0
 
 
-def _contexts(texts: pa.Array) -> list[Contexts]:
-    return [Contexts(spell_each(some)) for (some,) in chunks(texts, size=CHUNK_BYTES)]
-
-
-def _all_keys(contexts: list[Contexts]) -> np.ndarray:
-    return np.concatenate([some.keys.ravel() for some in contexts])
-
-
-def _runs(values: np.ndarray) -> tuple[list[int], list[slice]]:
-    """The value and the span of each run of equal values."""
-    cuts = [0, *(np.flatnonzero(np.diff(values)) + 1).tolist(), len(values)]
-    return values[cuts[:-1]].tolist(), [slice(*ends) for ends in pairwise(cuts)]
-
-
-def _tally(batches: Iterator[pa.RecordBatch], shard_bits: int) -> Iterator[pa.RecordBatch]:
-    for (texts,) in chain.from_iterable(chunks(batch[0], size=BLOCK_BYTES) for batch in batches):
-        keys, counts = np.unique(_all_keys(_contexts(texts)), return_counts=True)
-        shards, spans = _runs(keys >> 64 - shard_bits)
-        keys, counts = [keys[s].tobytes() for s in spans], [_packed(counts[s]) for s in spans]
-        yield pa.record_batch({"shard": shards, "keys": keys, "counts": counts})
-
-
-def _sum_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    tallies = chain.from_iterable(batch.to_pylist() for batch in batches)
-    for shard, parts in groupby(tallies, itemgetter("shard")):
-        summed = Counts(parts)
-        keys, counts = summed.keys.tobytes(), _packed(summed.counts)
-        yield pa.record_batch({"shard": [shard], "keys": [keys], "counts": [counts]})
-
-
-def _answer(batches: Iterator[pa.RecordBatch], less: int) -> Iterator[pa.RecordBatch]:
+def _in_waves(n_tasks: int, rows: DataFrame) -> int:
+    """At least so many tasks, and the same number for every core."""
+    return n_tasks + -n_tasks % rows.sparkSession.sparkContext.defaultParallelism
+
+
+def _contexts(texts: pa.ChunkedArray, n_shards: int) -> Contexts:
+    reuse_memory()
+    contexts = Contexts(spell_each(texts), n_shards)
+    pa.default_memory_pool().release_unused()
+    return contexts
+
+
+def _by_shard(contexts: Contexts) -> Iterator[tuple[dict, slice]]:
+    """The ``PHRASE_FIELDS`` of the keys of each shard, and which keys those are."""
+    for start, end in spans(contexts.shards):
+        yield _row(int(contexts.shards[start]), contexts.keys[start:end]), slice(start, end)
+
+
+def _tally(
+    batches: Iterator[pa.RecordBatch], n_shards: int, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
+    for texts in regroup(batches, BLOCK_BYTES, BLOCK_BYTES):
+        contexts = _contexts(texts[0], n_shards)
+        counts = contexts.counts()
+        rows = [row | {"counts": _packed(counts[own])} for row, own in _by_shard(contexts)]
+        del contexts
+        yield _batch(rows, schema)
+
+
+def _sum_shard(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    parts = []
+    for tallies in regroup(batches, PACKED_BYTES, PACKED_BYTES):
+        parts = list(_summed(parts + tallies.to_pylist()))
+    yield from (_batch([part], schema) for part in parts)
+    pa.default_memory_pool().release_unused()
+
+
+def _summed(rows: list[dict]) -> Iterator[dict]:
+    """Each phrase of a shard's rows once, in small parts that keep those of a root together."""
+    phrases = _phrases(rows).append_column("n", pa.array(_column(rows, "counts", np.int64)))
+    places = positions(phrases["root"].to_numpy())
+    n_parts = len(joined(phrases["tail"])) // PART_BYTES + 1
+    parts = (places - places.min()) * n_parts // (np.ptp(places) + 1)
+    parts = parts.astype(np.min_scalar_type(n_parts))
+    order = np.argsort(parts, kind="stable")
+    for start, end in spans(parts.take(order)):
+        part = phrases.take(order[start:end])
+        part = part.sort_by([("root", "ascending"), ("tail", "ascending")])
+        differs = pc.or_(*(pc.not_equal(cells[1:], cells[:-1]) for cells in part.columns[:2]))
+        firsts = np.flatnonzero(np.append(True, differs))
+        yield _row(rows[0]["shard"], part.take(firsts)) | {
+            "counts": _packed(np.add.reduceat(part["n"].to_numpy(), firsts)),
+            "position": int(places.take(order[start:end]).min()),
+        }
+
+
+def _answer(
+    batches: Iterator[pa.RecordBatch], less: int, schema: pa.Schema
+) -> Iterator[pa.RecordBatch]:
     """A shard's counts, if it has any, come first. Its requests then pass by in bounded groups."""
-    held, counts = None, None
-    for rows in regroup(batches, CHUNK_BYTES, 8 * BLOCK_BYTES):
-        for shard, span in zip(*_runs(rows["shard"].to_numpy())):
-            own = rows[span].to_pylist()
-            if shard != held:
-                held, counts = shard, Counts(row for row in own if row["block"] is None)
-            if requests := [row for row in own if row["block"] is not None]:
-                keys = [np.frombuffer(row["keys"], np.uint64) for row in requests]
-                cuts = np.cumsum([len(some) for some in keys])[:-1]
-                odds = list(map(_packed, np.split(counts.odds(np.concatenate(keys), less), cuts)))
-                blocks = [row["block"] for row in requests]
-                yield pa.record_batch({"shard": [shard] * len(odds), "block": blocks, "odds": odds})
-
-
-def _predictions(texts: pa.Array, answers: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """In the order of their shards, the answers are the odds of the texts' sorted keys."""
-    parts = map(_unpacked, answers.sort_by("shard")["odds"].to_pylist())
-    odds = np.frombuffer(b"".join(parts), np.int8).reshape(-1, 8)
-    contexts = _contexts(texts)
-    _, places = np.unique(_all_keys(contexts), return_inverse=True)
-    ends = np.cumsum([some.keys.size for some in contexts])
-    for some, own in zip(contexts, np.split(places, ends[:-1])):
-        yield from some.predictions(odds.take(own, 0))
-
-
-def _steps(own: np.ndarray, other: np.ndarray | int) -> np.ndarray:
-    odds = (np.maximum(own, 0) + PSEUDO_COUNT) / (other + PSEUDO_COUNT)
-    return np.rint(np.log(odds) / STEP).clip(-127, 127).astype(np.int8)
-
-
-def _stirred(values: np.ndarray) -> np.ndarray:
-    """Hash the values one to one. In place, as fresh memory would cost more than the arithmetic."""
-    for _ in range(2):
-        values *= np.uint64(GOLDEN)
-        values ^= values >> 32
-    return values
+    reuse_memory()
+    counts = Counts([])
+    runs = (
+        batch[start:end]
+        for batch in batches
+        for start, end in spans(batch["block"].is_null().to_numpy(zero_copy_only=False))
+    )
+    for are_requests, some in groupby(runs, lambda run: run["block"][0].is_valid):
+        if not are_requests:
+            counts = Counts(chain.from_iterable(run.to_pylist() for run in some))
+            continue
+        for group in regroup(some, PACKED_BYTES, PACKED_BYTES // 2):
+            requests = group.to_pylist()
+            cuts = np.cumsum([int(_unpacked(row["sizes"]).sum()) for row in requests])[:-1]
+            odds = np.split(counts.odds(_phrases(requests), less).view(np.uint8), cuts)
+            yield _batch([row | {"odds": _packed(own)} for row, own in zip(requests, odds)], schema)
+
+
+def _row(shard: int, phrases: pa.RecordBatch) -> dict:
+    """Some phrases as one row of the ``PHRASE_FIELDS``."""
+    roots, tails = phrases["root"].to_numpy(), phrases["tail"]
+    cuts = np.flatnonzero(np.concatenate([[True], roots[1:] != roots[:-1], [True]]))
+    return {
+        "shard": shard,
+        "roots": _packed(roots.take(cuts[:-1])),
+        "repeats": _packed(np.diff(cuts)),
+        "sizes": _packed(lengths(tails)),
+        "tails": _packed(joined(tails)),
+    }
+
+
+def _phrases(rows: list[dict]) -> pa.RecordBatch:
+    """The phrases in some rows of the ``PHRASE_FIELDS``."""
+    roots = _column(rows, "roots", np.uint64).repeat(_column(rows, "repeats", np.int64))
+    tails = pieces(_column(rows, "tails", np.uint8), _column(rows, "sizes", np.int64))
+    return pa.record_batch({"root": roots, "tail": tails})
+
+
+def _batch(rows: list[dict], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist(rows, schema)
+
+
+def _column(rows: list[dict], name: str, kind: type) -> np.ndarray:
+    parts = [np.empty(0, kind), *(_unpacked(row[name]) for row in rows)]
+    return np.concatenate(parts, dtype=kind, casting="unsafe")
 
 
 def _packed(values: np.ndarray) -> bytes:
-    return values.nbytes.to_bytes(4) + pa.compress(values.tobytes(), "zstd", asbytes=True)
+    """Numbers of zero or more, compressed in the narrowest type that holds them."""
+    values = values.astype(np.min_scalar_type(values.max()), copy=False)
+    head = bytes([values.itemsize]) + values.nbytes.to_bytes(5)
+    return head + pa.compress(values.ravel().data, "zstd", asbytes=True)
 
 
-def _unpacked(packed: bytes) -> bytes:
-    return pa.decompress(packed[4:], int.from_bytes(packed[:4]), "zstd", asbytes=True)
+def _unpacked(packed: bytes) -> np.ndarray:
+    data = pa.decompress(packed[6:], int.from_bytes(packed[1:6]), "zstd", asbytes=True)
+    return np.frombuffer(data, f"u{packed[0]}")

@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -19,16 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakegauge.llm.batches import annotate, per_worker, whole_text
-from lakegauge.llm.bit_predictors import (
-    BLOCK_BYTES,
-    N_CONTEXTS,
-    N_GATES,
-    STEP,
-    Predictors,
-    fit_predictors,
-    read_blocks,
-    text_bytes,
-)
+from lakegauge.llm.bit_predictors import Predictors, fit_predictors, read_blocks, text_bytes
+from lakegauge.llm.bit_trees import STEP
+from lakegauge.llm.phrases import N_CONTEXTS, N_GATES, spans
 from lakegauge.llm.unigram import (
     FIRST_FIELDS,
     FrequentWords,
@@ -36,9 +30,11 @@ from lakegauge.llm.unigram import (
     fit_unigrams,
     score_rare_words,
 )
-from lakegauge.sources.scratch import leaves_only_its_result, materialize
+from lakegauge.operators.joins import lookup_join
+from lakegauge.sources.scratch import leaves_only_its_result, materialize, short_lived_shuffles
 
-LEAST_WARM_UPS = 8
+# Each mixer of the warm-up reads about so many bytes, and there are at least so many mixers.
+WARM_UP_BYTES, LEAST_WARM_UPS = 1 << 20, 8
 
 # The mixer learns after each stretch of bytes. Stretches double from the first size to the last.
 FIRST_STRETCH, LAST_STRETCH = 256, 2048
@@ -125,7 +121,9 @@ def fit_text_model(docs: DataFrame) -> TextModel:
     Each different context has counts of its own. The mixer, a classifier of 256 weights, finds its
     starting state by reading every different text.
     """
-    baseline, predictors = fit_unigrams(docs), fit_predictors(docs)
+    with short_lived_shuffles(docs.sparkSession):
+        baseline = fit_unigrams(docs)
+    predictors = fit_predictors(docs)
     return TextModel(predictors, *_warm_up(docs, predictors), baseline)
 
 
@@ -136,7 +134,8 @@ def score_texts(docs: DataFrame, model: TextModel) -> DataFrame:
     ``score`` is the log10 probability of the text's words and end, and ``bits_per_byte`` the same
     per predicted byte. ``base_score`` is the baseline's log10 probability of its ``n_tokens``, of
     which ``n_known`` were seen in training. A null or empty text is the end alone. Repeated rows
-    stay and score alike. A model of no texts gives every bit even odds.
+    stay and score alike. A model of no texts gives every bit even odds. The texts are read several
+    times instead of being copied, so ``docs`` must give the same rows each time.
     """
     frequent = per_worker(docs.sparkSession, FrequentWords, model.baseline.frequent)
     state, added = (model.weights, model.seen), ["score", "bits_per_byte"]
@@ -146,38 +145,40 @@ def score_texts(docs: DataFrame, model: TextModel) -> DataFrame:
         bits, n_bytes = np.array(read).T
         return pa.table([texts["id"], -bits * math.log10(2), bits / n_bytes], ["id", *added])
 
+    digest = F.unhex(F.sha2(whole_text(), 256)).alias("id")
+    dealt = _different_texts(docs).select("text", digest, F.xxhash64("text").alias("group"))
+    fields = "id binary, score double, bits_per_byte double"
+    scores = read_blocks(dealt, text_bytes(docs), model.predictors, read_each, fields)
     begun = annotate(docs.drop(*added), lambda texts: frequent().score(texts), FIRST_FIELDS)
-    rows = materialize(
-        begun.select(
-            F.monotonically_increasing_id().alias("id"),
-            whole_text().alias("text"),
-            F.struct("*").dropFields("text").alias("row"),
-        )
-    )
-    n_blocks = text_bytes(rows) // BLOCK_BYTES + 1
-    dealt = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(n_blocks)))
-    fields = "id long, score double, bits_per_byte double"
-    scores = read_blocks(dealt, model.predictors, read_each, fields)
-    return score_rare_words(rows.join(scores, "id").select("row.*", *added), model.baseline)
+    rows = materialize(begun.select(digest, F.struct("*").dropFields("text").alias("row")))
+    scored = lookup_join(rows, scores, ["id"], "inner")
+    return score_rare_words(scored.select("row.*", *added), model.baseline)
+
+
+def _different_texts(docs: DataFrame) -> DataFrame:
+    return docs.select(whole_text().alias("text")).distinct()
 
 
 def _warm_up(docs: DataFrame, predictors: Predictors) -> tuple[np.ndarray, np.ndarray]:
-    """The mean state of one mixer for each block of texts, which reads them all in turn.
+    """The mean state of one mixer for each group of texts, which reads them all in turn.
 
     Each byte's own count is left out, so that the mixers meet odds like those of a new text.
     """
 
     def read_all(texts: pa.Table, predictions: Iterator) -> pa.Table:
-        mixer = Mixer()
-        for odds, gates in predictions:
-            mixer.read(odds, gates)
-        return pa.table({"weights": [mixer.weights.ravel()], "seen": [mixer.seen.ravel()]})
-
-    n_blocks = max(text_bytes(docs) // BLOCK_BYTES + 1, LEAST_WARM_UPS)
-    texts = docs.select(whole_text().alias("text")).distinct()
-    dealt = texts.withColumns({"id": F.hash("text"), "block": F.crc32("text") % n_blocks})
+        states = []
+        for first, last in spans(texts["group"].to_numpy()):
+            mixer = Mixer()
+            for odds, gates in islice(predictions, last - first):
+                mixer.read(odds, gates)
+            states.append({"weights": mixer.weights.ravel(), "seen": mixer.seen.ravel()})
+        return pa.Table.from_pylist(states)
+
+    n_bytes = text_bytes(docs)
+    group = F.crc32("text") % max(n_bytes // WARM_UP_BYTES + 1, LEAST_WARM_UPS)
+    dealt = _different_texts(docs).withColumns({"id": F.hash("text"), "group": group})
     fields = "weights array<float>, seen array<double>"
-    states = read_blocks(dealt, predictors, read_all, fields, less=1)
+    states = read_blocks(dealt, n_bytes, predictors, read_all, fields, less=1)
     states = states.withColumn("n_bits", F.aggregate("seen", F.lit(0.0), lambda n, more: n + more))
     figures = F.concat(F.transform("weights", lambda weight: weight * F.col("n_bits")), "seen")
     sums = states.select(F.posexplode(figures)).groupBy("pos").sum("col").collect()

@@ -18,6 +18,7 @@ from lakegauge.session import concurrently
 from lakegauge.sources import files
 
 TABLES_PER_PLAN = 32
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _owner: ContextVar[files.OwnFolders | None] = ContextVar("scratch_owner", default=None)
 
@@ -55,6 +56,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         owner.release_all()
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, Spark frees an action's shuffle files when it ends, not some time later."""
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute the rows once and read them back from shared storage.
 

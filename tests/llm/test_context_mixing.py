@@ -10,8 +10,8 @@ from random import Random
 import numpy as np
 import pytest
 
-from lakegauge.llm import context_mixing, queries, unigram
-from lakegauge.llm.bit_predictors import Contexts, Counts
+from lakegauge.llm import bit_predictors, context_mixing, queries, unigram
+from lakegauge.llm.bit_predictors import Contexts, Counts, fit_predictors, text_bytes
 from lakegauge.llm.context_mixing import Mixer, fit_text_model, score_texts
 from lakegauge.llm.text import spell
 from lakegauge.sources.scratch import scratch_scope
@@ -93,6 +93,22 @@ def test_scores_are_those_of_counting_every_context_by_itself(spark, model):
     assert [row.score for row in scored] == pytest.approx(list(map(score, texts)))
 
 
+def test_the_counts_take_less_room_than_two_copies_of_their_texts(spark):
+    texts = [prose(n, 300) for n in range(300)]
+    stored = fit_predictors(documents(spark, texts)).shards.toArrow()
+    assert stored.nbytes < 2 * sum(map(len, texts))
+
+
+def test_scores_are_the_same_when_texts_are_read_in_several_passes(spark, model, monkeypatch):
+    texts = [None, "a \0 é\0 b", "x" * 5000, *map(phrased, [7, *range(30)])]
+    docs = documents(spark, texts)
+    half_a_share = text_bytes(docs) // (2 * spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr(bit_predictors, "BLOCK_BYTES", half_a_share)
+    scored = score_texts(docs, model).orderBy("doc_id").collect()
+    alone = [-bits(model, spell((text or "").encode())) * math.log10(2) for text in texts]
+    assert [row.score for row in scored] == pytest.approx(alone)
+
+
 @pytest.mark.parametrize("length", [0, 7, 700])
 def test_the_chances_of_all_next_bytes_add_up_to_one(model, length):
     start = spell(f"{phrased('a')} {phrased('b')}".encode())[:length]
