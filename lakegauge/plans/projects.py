@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from lakegauge.functions.dates import as_day
 from lakegauge.operators import listing, quality, value
-from lakegauge.operators.days import runs_in
+from lakegauge.operators.days import days_in, runs_in
 from lakegauge.schemas import DATE, PROJECT, SCORE_COLUMNS, TABLE_DAY, VALUE_COLUMNS
 from lakegauge.session import concurrently
 from lakegauge.sources import files
 from lakegauge.sources.database import Database
 from lakegauge.sources.scratch import materialize, scratch_scope
 from lakegauge.sources.store import Store
-from lakegauge.sources.tables import Run, project_key, runs_frame
+from lakegauge.sources.tables import RUNS, SharedFiles, has_many_projects, join_keys, project_key
 
 
 def run_projects(
@@ -34,22 +34,22 @@ def run_projects(
 
     Each project is valued under weights of its own. Only the runs that have not been finished are
     done, or with ``again`` all; each replaces nothing but its own date and project, in the store
-    and in the ``database``. However many runs there are, they share one plan per stage.
+    and in the ``database``. However many runs there are, they share one plan per stage, and those
+    of many projects share their files too.
     """
     if not run_dates:
         raise ValueError("a run date is required")
-    lines = lines.where(F.col(DATE).isin([as_day(day) for day in run_dates]))
+    days = [as_day(day) for day in run_dates]
+    lines = lines.where(F.col(DATE).isin(days))
     if projects is not None:
         named = F.col(PROJECT).isin(list(projects))
         lines, counts = lines.where(named), counts.where(named)
-    runs = runs_in(lines)
-    if not again:
-        runs = {run for run in runs if not files.exists(store.spark, _marker(store, run))}
-    if runs:
-        with scratch_scope(store.spark):
+    listed = lines.select(RUNS.names).dropna().distinct()
+    with scratch_scope(store.spark):
+        runs = materialize(listed if again else _unfinished(store, listed, days))
+        if not runs.isEmpty():
             _assess(store, lines, counts, runs, database)
-        marks = [partial(files.touch, store.spark, _marker(store, run)) for run in runs]
-        concurrently(store.spark, marks)
+            _mark_finished(store, runs)
 
 
 def stored_results(store: Store, run_dates: Sequence[date | str]) -> DataFrame:
@@ -65,22 +65,38 @@ def _assess(
     store: Store,
     lines: DataFrame,
     counts: DataFrame,
-    runs: Collection[Run],
+    runs: DataFrame,
     database: Database | None,
 ) -> None:
-    wanted, days = runs_frame(store.spark, runs), [day for day, _ in runs]
-    meta = materialize(listing.harvest(lines.join(wanted, [DATE, PROJECT], "left_semi")))
-    counts = counts.join(wanted.select(PROJECT), PROJECT, "left_semi")
+    days = days_in(runs)
+    meta = materialize(listing.harvest(lines.join(runs, [DATE, PROJECT], "left_semi")))
+    counts = counts.join(runs.select(PROJECT), PROJECT, "left_semi")
     scores = materialize(quality.score_days(counts, meta, min(days), max(days)))
     values = materialize(value.value_tables(scores, per_project=True))
     results = [(store.metadata, meta), (store.scores, scores), (store.values, values)]
-    writes = [partial(table.replace_groups, rows, also=runs) for table, rows in results]
+    writes = [partial(table.replace_runs, rows, runs) for table, rows in results]
     concurrently(store.spark, writes)
     if database is not None:
-        database.replace_runs(scores, "table_scores", runs)
-        database.replace_runs(values, "table_values", runs)
+        exported = runs_in(runs)
+        database.replace_runs(scores, "table_scores", exported)
+        database.replace_runs(values, "table_values", exported)
+
+
+def _unfinished(store: Store, runs: DataFrame, days: Sequence[date]) -> DataFrame:
+    log = _finished(store)
+    marked = [(day, key) for day in days for key in files.children(log.spark, f"{log.path}/{day}")]
+    return join_keys(runs, marked, "left_anti").join(log.read_dates(days), RUNS.names, "left_anti")
+
+
+def _mark_finished(store: Store, runs: DataFrame) -> None:
+    """A few runs get a marker file each, and many get a row each."""
+    log = _finished(store)
+    if has_many_projects(runs):
+        log.add(runs, runs)
+        return
+    markers = [f"{log.path}/{day}/{project_key(project)}" for day, project in runs_in(runs)]
+    concurrently(store.spark, [partial(files.touch, store.spark, marker) for marker in markers])
 
 
-def _marker(store: Store, run: Run) -> str:
-    day, project = run
-    return f"{store.root}/_runs/projects/{day}/{project_key(project)}"
+def _finished(store: Store) -> SharedFiles:
+    return SharedFiles(store.spark, f"{store.root}/_runs/projects", RUNS)

@@ -38,7 +38,7 @@ MASTER = schema(
 class Store:
     """A folder of result tables. With ``database`` they are also registered in the catalog.
 
-    Each project has files of its own in the four daily tables. A ``pooled`` store keeps all
+    No project rewrites another's files in the four daily tables. A ``pooled`` store keeps all
     projects of a date together instead, which suits a single writer that takes them all at once.
     """
 

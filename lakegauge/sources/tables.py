@@ -8,16 +8,17 @@ from __future__ import annotations
 
 import hashlib
 import re
+import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from lakegauge import schemas
 from lakegauge.functions.cells import column, quoted, text_literal
-from lakegauge.operators.days import days_in
+from lakegauge.operators.days import days_in, runs_in
 from lakegauge.operators.joins import lookup_join
 from lakegauge.schemas import DATE, PROJECT
 from lakegauge.sizing import is_small
@@ -32,11 +33,18 @@ LAYOUT_MARKER = "_partitioned_by_"
 KEY_MARK = "upsert_key"
 KEY_HASH = "_key_hash"
 REMOVED = "_removed"
+SHARED_MARKER = "_has_shared_files"
+CLAIM = "_claim"
+WRITE_NUMBER = "_write_number"
+
+# A write for up to so many projects gives each a folder. More of them share their files.
+MAX_SEPARATE_PROJECTS = 32
 
 # A lookup of up to so many keys tells the scan their hashes, so that it can skip pages.
 MAX_PUSHED_KEYS = 1000
 
 Run = tuple[date, str]
+RUNS = schemas.schema(statis_date=schemas.DAY, project_name=schemas.TEXT)
 
 
 def project_key(project: str) -> str:
@@ -47,8 +55,26 @@ def project_key(project: str) -> str:
 
 def runs_frame(spark: SparkSession, runs: Iterable[Run]) -> DataFrame:
     """Pairs of date and project as a frame."""
-    fields = schemas.schema(statis_date=schemas.DAY, project_name=schemas.TEXT)
-    return small_frame(spark, [dict(zip(fields.names, run)) for run in runs], fields)
+    return small_frame(spark, [dict(zip(RUNS.names, run)) for run in runs], RUNS)
+
+
+def has_many_projects(runs: DataFrame) -> bool:
+    """Whether the runs are those of too many projects to make files for each."""
+    projects = runs.select(PROJECT).distinct().limit(MAX_SEPARATE_PROJECTS + 1)
+    return projects.count() > MAX_SEPARATE_PROJECTS
+
+
+def join_keys(rows: DataFrame, keys: Iterable[tuple[date, str]], how: str) -> DataFrame:
+    """Semi- or anti-join the rows to pairs of date and ``project_key``."""
+    named = runs_frame(rows.sparkSession, keys).withColumnRenamed(PROJECT, PROJECT_KEY)
+    return _with_key(rows).join(named, [DATE, PROJECT_KEY], how).select(*map(column, rows.columns))
+
+
+def _with_key(rows: DataFrame) -> DataFrame:
+    """The rows, each with what ``project_key`` gives for it."""
+    readable = F.left(F.regexp_replace(PROJECT, "[^a-z0-9_]", "_"), F.lit(40))
+    key = F.concat(readable, F.lit("-"), F.left(F.sha2(PROJECT, 256), F.lit(16)))
+    return rows.withColumn(PROJECT_KEY, key)
 
 
 class ParquetTable:
@@ -189,6 +215,10 @@ class DatedTable(ParquetTable):
         else:
             self.replace_groups(rows, also=[] if project is None else [(day, project)])
 
+    def replace_runs(self, rows: DataFrame, runs: DataFrame) -> None:
+        """Store the results of some different ``RUNS``; a run without ``rows`` is emptied."""
+        self.replace_groups(rows, also=runs_in(runs))
+
     def flag(self, day: date, name: str) -> None:
         """Put a flag on a stored date. It stays until that date is replaced."""
         files.touch(self.spark, f"{self._partition(day)}/_{name}")
@@ -213,11 +243,15 @@ class DatedTable(ParquetTable):
         writer = rows.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, "overwrite", list(self.partitioning))
         for folder, old_files in before.items():
-            if old_files and old_files == files.children(self.spark, folder):
+            may_have_rows = old_files or self._has_shared_files()
+            if may_have_rows and old_files == files.children(self.spark, folder):
                 self._empty().drop(DATE).write.parquet(folder, "overwrite")
         if self.catalog_name:
             self.spark.catalog.recoverPartitions(self.catalog_name)
 
+    def _has_shared_files(self) -> bool:
+        return files.exists(self.spark, f"{self.path}/{SHARED_MARKER}")
+
     def _check_layout(self) -> None:
         """Refuse to mix two ways of partitioning, since no reader could make sense of that."""
         layout = f"{LAYOUT_MARKER}{'_and_'.join(self.partitioning)}"
@@ -227,31 +261,92 @@ class DatedTable(ParquetTable):
         files.touch(self.spark, f"{self.path}/{layout}")
 
 
+class SharedFiles(ParquetTable):
+    """Dated rows of many projects in common files, which are never changed once they are written.
+
+    Each write adds a numbered folder to its dates. It claims its runs, even those without rows, and
+    so hides what earlier writes hold for them. Writes for different projects may overlap in time.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, fields: StructType) -> None:
+        bookkeeping = {CLAIM: schemas.BOOLEAN, WRITE_NUMBER: schemas.INT}
+        super().__init__(spark, path, schemas.schema(fields, **bookkeeping))
+
+    def add(self, rows: DataFrame, runs: DataFrame) -> None:
+        """Store the rows of some different ``RUNS``, in place of any that those had."""
+        claims = runs.withColumn(CLAIM, F.lit(True))
+        both = rows.withColumn(CLAIM, F.lit(False)).unionByName(claims, allowMissingColumns=True)
+        files.touch(self.spark, f"{self.path}/{SHARED_MARKER}")
+        for day in days_in(runs):
+            earlier = files.children(self.spark, self._folder(day))
+            number = max((int(name.partition("-")[0]) for name in earlier), default=0) + 1
+            folder = f"{self._folder(day)}/{number:08d}-{uuid.uuid4().hex}"
+            dated = both.where(F.col(DATE) == day).withColumn(WRITE_NUMBER, F.lit(number))
+            self._arrange(dated).sortWithinPartitions(CLAIM, PROJECT).write.parquet(folder)
+            files.mark_complete(self.spark, folder)
+
+    def writes(self, days: Iterable[date]) -> list[str]:
+        """The folders of the dates' complete writes."""
+        folders = [
+            f"{self._folder(day)}/{name}"
+            for day in sorted(set(days))
+            for name in files.children(self.spark, self._folder(day))
+        ]
+        return [folder for folder in folders if files.is_complete(self.spark, folder)]
+
+    def read_dates(self, days: Iterable[date]) -> DataFrame:
+        """For each run of the dates, the rows of the last write that claims it."""
+        folders, claim = self.writes(days), [*RUNS.names, WRITE_NUMBER]
+        stored = self._scan(*folders) if folders else self._empty()
+        last = F.max(WRITE_NUMBER).over(Window.partitionBy(*RUNS.names)).alias("last")
+        hidden = stored.where(CLAIM).select(*claim, last).where(F.col(WRITE_NUMBER) < F.col("last"))
+        rows = stored.where(~F.col(CLAIM)).join(hidden, claim, "left_anti")
+        return rows.select(*map(column, self.schema.names)).drop(CLAIM, WRITE_NUMBER)
+
+    def _folder(self, day: date) -> str:
+        return f"{self.path}/{DATE}={day.isoformat()}/_shared"
+
+
 class ProjectTable(DatedTable):
-    """A dated table in which every project has a folder of its own below each date.
+    """A dated table in which no project's run rewrites a file of another, so runs can overlap.
 
-    A project's run neither reads nor rewrites a file of another, so projects can run side by side.
+    A project has a folder of its own below each date, unless it ran together with very many others:
+    those get ``SharedFiles``. Its own folder, once it has one, hides its rows in these.
     """
 
     partitioning = (DATE, PROJECT_KEY)
 
+    def create(self) -> None:
+        if self.catalog_name and self._has_shared_files():
+            raise ValueError(f"a catalog would not see the rows in the shared files of {self.path}")
+        super().create()
+
+    def read_dates(self, days: Iterable[date]) -> DataFrame:
+        days = set(days)
+        rows = super().read_dates(days)
+        if not self._has_shared_files():
+            return rows
+        return rows.union(join_keys(self._shared().read_dates(days), self._keys(days), "left_anti"))
+
     def read_project(self, days: Iterable[date], project: str | None) -> DataFrame:
         if project is None:
             return self.read_dates(days)
-        folders = [self._part(day, project) for day in sorted(set(days) & set(self.dates()))]
-        return self._read([folder for folder in folders if files.exists(self.spark, folder)])
+        days = set(days) & set(self.dates())
+        own = {day for day in days if files.exists(self.spark, self._part(day, project))}
+        rows = self._read([self._part(day, project) for day in sorted(own)])
+        if own == days or not self._has_shared_files():
+            return rows
+        return rows.union(self._shared().read_dates(days - own).where(F.col(PROJECT) == project))
 
     def replace_day(self, rows: DataFrame, day: date) -> None:
         self.replace_dates(rows.withColumn(DATE, F.lit(day)), [day])
 
     def replace_dates(self, rows: DataFrame, also: Collection[date] = ()) -> None:
-        parts = [
-            f"{self._partition(day)}/{name}"
-            for day in ({*also, *days_in(rows)} if self.dates() else ())
-            for name in files.children(self.spark, self._partition(day))
-            if name.startswith(PROJECT_KEY)
-        ]
+        days = {*also, *days_in(rows)} if self.dates() else set()
+        parts = [f"{self._partition(day)}/{PROJECT_KEY}={key}" for day, key in self._keys(days)]
         self._write(self._keyed(rows), parts)
+        if (shared := self._shared()).writes(days):
+            shared.add(self._empty(), shared.read_dates(days).select(RUNS.names).distinct())
 
     def replace_groups(
         self, rows: DataFrame, group: str = PROJECT, also: Collection[Run] = ()
@@ -265,14 +360,33 @@ class ProjectTable(DatedTable):
         dated = rows.withColumn(DATE, F.lit(day))
         self.replace_groups(dated, also=[] if project is None else [(day, project)])
 
+    def replace_runs(self, rows: DataFrame, runs: DataFrame) -> None:
+        if self.catalog_name or not has_many_projects(runs):
+            super().replace_runs(rows, runs)
+            return
+        self.create()
+        keys = self._keys(days_in(runs))
+        if keys and (separate := runs_in(join_keys(runs, keys, "left_semi"))):
+            self.replace_groups(join_keys(rows, keys, "left_semi"), also=separate)
+        self._shared().add(rows, runs)
+
+    def _shared(self) -> SharedFiles:
+        return SharedFiles(self.spark, self.path, self.schema)
+
+    def _keys(self, days: Iterable[date]) -> list[tuple[date, str]]:
+        """The date and ``project_key`` of each folder that a project has to itself."""
+        return [
+            (day, name.partition("=")[2])
+            for day in days
+            for name in files.children(self.spark, self._partition(day))
+            if name.startswith(PROJECT_KEY)
+        ]
+
     def _part(self, day: date, project: str) -> str:
         return f"{self._partition(day)}/{PROJECT_KEY}={project_key(project)}"
 
     def _keyed(self, rows: DataFrame) -> DataFrame:
-        """The rows as they are to be written, each with what ``project_key`` gives for it."""
-        readable = F.left(F.regexp_replace(PROJECT, "[^a-z0-9_]", "_"), F.lit(40))
-        key = F.concat(readable, F.lit("-"), F.left(F.sha2(PROJECT, 256), F.lit(16)))
-        return self._arrange(rows, DATE, PROJECT).withColumn(PROJECT_KEY, key)
+        return _with_key(self._arrange(rows, DATE, PROJECT))
 
 
 class BatchLog(DatedTable):
@@ -449,6 +563,10 @@ class UpsertTable(ParquetTable):
 def open_table(spark: SparkSession, path: str) -> DatedTable | ReplacedTable | UpsertTable:
     """A table that has been written, of whichever kind and schema its files show."""
     parts = files.children(spark, path)
+    days = DatedTable(spark, path, RUNS).dates() if SHARED_MARKER in parts else []
+    if writes := SharedFiles(spark, path, RUNS).writes(days):
+        rows = spark.read.parquet(files.literal(writes[-1]))
+        return ProjectTable(spark, path, rows.drop(CLAIM, WRITE_NUMBER).schema)
     if any(part.startswith(f"{DATE}=") for part in parts):
         rows = spark.read.parquet(files.literal(path))
         kind = ProjectTable if PROJECT_KEY in rows.columns else DatedTable

@@ -16,13 +16,14 @@ from lakegauge.schemas import (
     schema,
 )
 from lakegauge.session import concurrently
+from lakegauge.sources import tables
 from lakegauge.sources.database import Database
 from lakegauge.sources.lake import FolderLake
 from lakegauge.sources.store import Store
 from lakegauge.sources.tables import project_key
 from lakegauge.streaming.identity import track_intake, track_master
 from tests.compare import assert_same_rows
-from tests.tables import data_files, frame, march, record, stop, write_table
+from tests.tables import data_files, frame, march, record, settings, stop, write_table
 
 
 @pytest.fixture
@@ -104,6 +105,51 @@ def test_an_early_a_stopped_and_a_corrected_run_disturb_no_other(store, lines, c
     assert_same_rows(target.read(store.spark, "table_values"), store.values.read())
 
 
+def test_many_projects_share_a_few_files_that_a_correction_leaves_alone(spark, store):
+    names, block = [f"p{n}" for n in range(60)], ["tableName:t", "columns:{ i8 n}"]
+    listed = [(name, march(1), *line) for name in names for line in enumerate(block)]
+    counts = frame(spark, TABLE_COUNTS, [(name, "t", 4, 2, 1, march(1)) for name in names])
+    run = partial(run_projects, store, frame(spark, CATALOG_LINES, listed))
+    run(counts, [march(1)])
+    shared = data_files(store.root)
+    assert len(shared) < 10
+
+    run(counts.limit(0), [march(1)], ["p7"], again=True)
+    everything = data_files(store.root)
+    run(counts, [march(1)])
+    assert shared < everything == data_files(store.root)
+    assert_same_rows(
+        stored_results(store, [march(1)]).select("project_name", "uniq_score"),
+        [(name, None if name == "p7" else 0.5) for name in names],
+    )
+
+
+def test_the_last_write_of_a_run_holds_in_shared_and_own_files(spark, store, database, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_SEPARATE_PROJECTS", 1)
+
+    def counted(sizes):
+        return [(name, "t", size, 1, 0, march(1)) for name, size in sizes.items()]
+
+    def write(projects, **sizes):
+        runs = tables.runs_frame(spark, [(march(1), name) for name in projects])
+        store.counts.replace_runs(frame(spark, TABLE_COUNTS, counted(sizes)), runs)
+
+    concurrently(spark, [partial(write, "ab", a=1, b=1), partial(write, "cd", c=1, d=1)])
+    assert projects_in(store.read("table_counts")) == ["a", "b", "c", "d"]
+    write("a", a=2)
+    write("abc", a=3, b=3)
+    unmarked = settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"})
+    with unmarked, monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(tables.files, "mark_complete", stop)
+        write("bd", b=4)
+    assert_same_rows(store.counts.read(), counted({"a": 3, "b": 3, "d": 1}))
+    assert_same_rows(store.counts.read_project([march(1)], "b"), counted({"b": 3}))
+    store.counts.replace_dates(frame(spark, TABLE_COUNTS, counted({"c": 5})))
+    assert_same_rows(store.read("table_counts"), counted({"c": 5}))
+    with pytest.raises(ValueError, match="shared files"):
+        Store(spark, store.root, database).counts.create()
+
+
 def test_projects_cannot_run_without_a_date(store, lines, counts):
     with pytest.raises(ValueError, match="date is required"):
         run_projects(store, lines, counts, [])
