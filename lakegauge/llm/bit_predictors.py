@@ -32,6 +32,7 @@ from lakegauge.llm.phrases import (
     pieces,
     positions,
     ranges,
+    run_bounds,
     spans,
 )
 from lakegauge.llm.text import spell_each
@@ -44,7 +45,8 @@ BLOCK_BYTES, SHARD_BYTES = 6 << 20, 12 << 20
 PACKED_BYTES, PART_BYTES = 12 << 20, 1 << 18
 
 # The blocks are read in up to so many passes, and the shuffles of only one lie on disk at a time.
-MAX_PASSES = 8
+# Each pass scans all texts and unpacks all counts again.
+MAX_PASSES = 4
 
 PHRASE_FIELDS = "shard int, roots binary, repeats binary, sizes binary, tails binary"
 COUNT_FIELDS = f"{PHRASE_FIELDS}, counts binary, position long"
@@ -67,8 +69,11 @@ class Counts:
 
         An unseen context gives even odds. With ``less`` = 1 a byte's own count is left out.
         """
-        parts = self._cuts.searchsorted(positions(phrases["root"].to_numpy()), "right")
-        order = np.argsort(parts.astype(np.min_scalar_type(len(self._parts))), kind="stable")
+        roots = phrases["root"].to_numpy()
+        bounds = run_bounds(roots)
+        parts = self._cuts.searchsorted(positions(roots.take(bounds[:-1])), "right")
+        parts = parts.astype(np.min_scalar_type(len(self._parts))).repeat(np.diff(bounds))
+        order = np.argsort(parts, kind="stable")
         parts, sizes = parts.take(order), lengths(phrases["tail"])
         starts, sizes = offsets(sizes).take(order), sizes.take(order)
         ends = offsets(sizes)
@@ -85,10 +90,14 @@ class Counts:
 
 @dataclass(frozen=True)
 class Predictors:
-    """The counts of all phrases, in ``n_shards`` ``shards`` that go by the position of a root."""
+    """The counts of all phrases, in ``n_shards`` ``shards`` that go by the position of a root.
+
+    The counted texts had about ``n_bytes``.
+    """
 
     shards: DataFrame
     n_shards: int
+    n_bytes: int
 
 
 def fit_predictors(docs: DataFrame) -> Predictors:
@@ -97,14 +106,14 @@ def fit_predictors(docs: DataFrame) -> Predictors:
     Tasks add up their own texts first, and each shard is then summed by one task, however hot a
     context is. The number of shards follows the corpus, so that their size does not.
     """
-    spark, schema = docs.sparkSession, arrow_schema(COUNT_FIELDS)
-    n_shards = _in_waves(text_bytes(docs) // SHARD_BYTES + 1, docs)
+    spark, schema, n_bytes = docs.sparkSession, arrow_schema(COUNT_FIELDS), text_bytes(docs)
+    n_shards = _in_waves(n_bytes // SHARD_BYTES + 1, docs)
     tally = partial(_tally, n_shards=n_shards, schema=schema)
     tallies = map_batches(docs.select(whole_text()), tally, COUNT_FIELDS)
     by_shard = tallies.repartitionById(n_shards, "shard")
     summed = by_shard.mapInArrow(partial(_sum_shard, schema=schema), COUNT_FIELDS)
     with short_lived_shuffles(spark):
-        return Predictors(materialize(summed), n_shards)
+        return Predictors(materialize(summed), n_shards, n_bytes)
 
 
 def read_blocks(
@@ -138,9 +147,9 @@ def read_blocks(
 
     request_schema, results = arrow_schema(REQUEST_FIELDS), []
     answer = partial(_answer, less=less, schema=arrow_schema(ANSWER_FIELDS))
+    block = (F.pmod("group", F.lit(n_passes * n_blocks)) / n_passes).cast("int").alias("block")
     for number in range(n_passes):
-        block = F.pmod("group", F.lit(n_passes * n_blocks)).cast("int") - number * n_blocks
-        own = texts.where(block.between(0, n_blocks - 1)).select(block.alias("block"), *columns)
+        own = texts.where(F.pmod("group", F.lit(n_passes)) == number).select(block, *columns)
         blocks = own.repartitionById(n_blocks, "block").groupBy("block")
         requests = blocks.applyInArrow(ask, REQUEST_FIELDS)
         met = predictors.shards.unionByName(requests, allowMissingColumns=True)

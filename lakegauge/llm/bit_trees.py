@@ -11,13 +11,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from lakegauge.llm.phrases import joined, lengths, offsets, ranges
+from lakegauge.llm.phrases import eights, heads, lengths, offsets, ranges, run_bounds
 
 # Log-odds are stored as signed bytes, in steps of this size.
 STEP = 1 / 8
 
 PSEUDO_COUNT = 0.4
 
+# The log-odds of counts below this are looked up instead of being worked out.
+SMALL_COUNT = 256
+
+# Tails that have reached the top of their tree are set aside after every so many forks.
+FORKS_AT_ONCE = 4
+
 
 class BitTrees:
     """The trees of some different, sorted phrases. With ``less`` = 1 a bit's own count is left out.
@@ -26,123 +32,183 @@ class BitTrees:
     """
 
     def __init__(self, phrases: pa.RecordBatch, counts: np.ndarray, less: int = 0) -> None:
-        roots, self._tails = phrases["root"].to_numpy(), phrases["tail"]
-        is_first = np.append(True, roots[1:] != roots[:-1])
-        self._roots, self._bounds = roots[is_first], np.flatnonzero(np.append(is_first, True))
-        self._heads = _heads(np.cumsum(is_first) - 1, self._tails)
+        roots, self._tails = phrases["root"].to_numpy(), _Tails(phrases["tail"])
+        self._bounds = run_bounds(roots)
+        self._roots = roots.take(self._bounds[:-1])
+        trees = np.arange(len(self._roots)).repeat(np.diff(self._bounds))
+        keys = self._sort_keys(trees, self._tails.heads)
+        self._key_bounds = run_bounds(keys)
+        self._keys = keys.take(self._key_bounds[:-1])
 
         depths, leaves = np.full(len(phrases) + 1, -1), np.arange(len(phrases))
-        forks = np.flatnonzero(~is_first)
-        depths[forks] = _common_bits(self._tails, forks - 1, self._tails, forks)
+        forks = np.flatnonzero(roots[1:] == roots[:-1]) + 1
+        depths[forks] = self._tails.common_bits(forks - 1, self._tails, forks)
         starts = np.append(leaves, _nearest_above(depths, forks, -1))
         ends = np.append(leaves + 1, _nearest_above(depths, forks, 1))
 
         left, right, running = depths.take(starts), depths.take(ends), offsets(counts)
         self._tops = np.maximum(left, right)
-        self._parents = np.where(left > right, starts, ends) + len(phrases)
+        self._parents = ends + (left > right) * (starts - ends) + len(phrases)
         self._counts = own = running.take(ends) - running.take(starts)
-        self._runs = _steps(own - less, 0)
-        at_fork = _steps(own - less, (own.take(self._parents) - own).clip(0))
-        # Entering a node changes the odds from there on, and once more for the fork's bit alone.
-        changes = [self._runs - self._runs.take(self._parents), at_fork - self._runs]
-        self._changes = np.column_stack(changes).ravel().view(np.int16)
+        kept = np.maximum(own - less, 0)
+        self._runs = _steps(kept, 0)
+        self._top_runs = _steps(np.maximum(np.diff(running.take(self._bounds)) - less, 0), 0)
+        at_fork = _steps(kept, np.maximum(own.take(self._parents) - own, 0))
+        self._changes = _changes(self._runs.take(self._parents), at_fork, self._runs)
 
     def odds(self, phrases: pa.RecordBatch) -> np.ndarray:
         """The log-odds in steps of all bits of all tails. An unseen context gives even odds."""
-        bounds = 8 * offsets(lengths(phrases["tail"]))
-        known, nodes, common = self._closest(phrases)
-        while len(deep := np.flatnonzero(self._tops.take(nodes) >= common)):
+        tails = _Tails(phrases["tail"])
+        known, trees = self._known(phrases["root"].to_numpy())
+        nodes, common = self._closest(tails, known, trees)
+        bounds = 8 * tails.bounds
+        starts, changes = bounds.take(known), np.zeros(bounds[-1] + 8, np.uint16)
+
+        # From the bit at which a tail leaves its tree, the rest of it has even odds.
+        deep = strays = np.flatnonzero(starts + common < bounds.take(known + 1))
+        while len(deep := deep.compress(self._tops.take(nodes.take(deep)) >= common.take(deep))):
             nodes[deep] = self._parents.take(nodes.take(deep))
-        starts, changes = bounds.take(known), np.zeros(bounds[-1] + 1, np.int16)
-        roots = self._climb(nodes, starts, changes)
-
-        lasting, single = changes.view(np.int8).reshape(-1, 2).T
-        lasting[starts] += self._runs.take(roots)
-        np.subtract.at(lasting, starts + common, self._runs.take(nodes))
-        strays = np.flatnonzero(starts + common < bounds.take(known + 1))
-        single[(starts + common)[strays]] = _steps(0, self._counts.take(nodes[strays]))
-        return (np.cumsum(lasting, dtype=np.int8) + single)[:-1]
-
-    def _closest(self, phrases: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The phrases of known roots, the leaf that shares most bits with each, and how many."""
-        roots, tails = phrases["root"].to_numpy(), phrases["tail"]
-        trees = self._roots.searchsorted(roots).clip(max=len(self._roots) - 1)
-        known = np.flatnonzero(self._roots.take(trees) == roots)
-        heads, trees = _heads(trees, tails).take(known), trees.take(known)
+        last_runs = self._runs.take(nodes)
+        leaving = _steps(0, self._counts.take(nodes.take(strays)))
+        changes[(starts + common).take(strays)] = _changes(last_runs.take(strays), leaving, 0)
+        last_runs[strays] = 0
+        self._climb(nodes, starts, changes)
+
+        between_tails = np.zeros(len(bounds), np.int8)
+        between_tails[known] = self._top_runs.take(trees)
+        between_tails[known + 1] ^= last_runs
+        lasting = changes.astype(np.int8)
+        lasting[bounds] ^= between_tails
+        changes >>= 8
+        return (_running_xor(lasting) ^ changes.astype(np.int8))[:-8]
+
+    def _sort_keys(self, trees: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+        """The number of each tail's tree followed by its first bits, which sorts as it does."""
+        n_bits = len(self._roots).bit_length()
+        return trees.view(np.uint64) << 64 - n_bits | firsts >> n_bits
+
+    def _known(self, roots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the roots have a tree, and the numbers of these trees."""
+        bounds = run_bounds(roots)
+        trees = self._roots.searchsorted(roots.take(bounds[:-1])).repeat(np.diff(bounds))
+        known = np.flatnonzero(self._roots.take(trees, mode="clip") == roots)
+        return known, trees.take(known)
+
+    def _closest(
+        self, tails: _Tails, known: np.ndarray, trees: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The leaf of its tree that shares most bits with each known tail, and how many."""
+        keys = self._sort_keys(trees, tails.heads.take(known))
         first, last = self._bounds.take(trees), self._bounds.take(trees + 1) - 1
-        leaves = np.minimum(self._heads.searchsorted(heads), last)
-        high = self._heads.searchsorted(heads, "right") - 1
+        places = _search(self._keys, keys)
+        leaves = np.minimum(self._key_bounds.take(places), last)
+        high = self._key_bounds.take(places + (self._keys.take(places, mode="clip") == keys)) - 1
         searched = np.flatnonzero(leaves < high)
         while len(searched):
             low, top = leaves.take(searched), high.take(searched)
-            middle = (low + top) >> 1
-            is_later = pc.less(self._tails.take(middle), tails.take(known.take(searched)))
+            middle, sought = (low + top) >> 1, tails.strings.take(known.take(searched))
+            is_later = pc.less(self._tails.strings.take(middle), sought)
             is_later = is_later.to_numpy(zero_copy_only=False)
             low += is_later * (middle + 1 - low)
             middle += is_later * (top - middle)
             leaves[searched], high[searched] = low, middle
             searched = searched[low < middle]
 
-        common = _common_bits(self._tails, leaves, tails, known)
-        missed = np.flatnonzero((common < 8 * np.int64(lengths(tails)[known])) & (leaves > first))
-        earlier = _common_bits(self._tails, leaves[missed] - 1, tails, known[missed])
+        common = self._tails.common_bits(leaves, tails, known)
+        missed = np.flatnonzero((common < 8 * tails.sizes.take(known)) & (leaves > first))
+        earlier = self._tails.common_bits(leaves[missed] - 1, tails, known[missed])
         leaves[missed] -= earlier > common[missed]
         common[missed] = np.maximum(earlier, common[missed])
-        return known, leaves, common
+        return leaves, common
+
+    def _climb(self, nodes: np.ndarray, starts: np.ndarray, changes: np.ndarray) -> None:
+        """Note the change at each fork above each node. The last of ``changes`` is a spare."""
+        places, spare = self._tops + (self._tops < 0) * len(changes), len(changes) - 1
+        while len(below := np.flatnonzero(self._tops.take(nodes) >= 0)):
+            nodes, starts = nodes.take(below), starts.take(below)
+            for _ in range(FORKS_AT_ONCE):
+                bits = places.take(nodes, mode="clip")
+                bits += starts
+                changes[np.minimum(bits, spare, out=bits)] = self._changes.take(nodes, mode="clip")
+                nodes = self._parents.take(nodes, mode="clip")
+
+
+class _Tails:
+    """Some ``strings`` with their ``heads``: the first eight bytes, which settle most questions."""
+
+    def __init__(self, strings: pa.BinaryArray) -> None:
+        self.strings, self.sizes = strings, lengths(strings).astype(np.int64)
+        self.bounds, self._eights = offsets(self.sizes), eights(strings)
+        self.heads = heads(self._eights, self.bounds)
 
-    def _climb(self, nodes: np.ndarray, starts: np.ndarray, changes: np.ndarray) -> np.ndarray:
-        """Note the change at each fork above each node, and return the top node of its tree."""
-        roots, climbers = nodes.copy(), np.arange(len(nodes))
-        while len(nodes):
-            tops = self._tops.take(nodes)
-            below = np.flatnonzero(tops >= 0)
-            nodes, climbers = nodes.take(below), climbers.take(below)
-            changes[starts.take(climbers) + tops.take(below)] = self._changes.take(nodes)
-            roots[climbers] = nodes = self._parents.take(nodes)
-        return roots
+    def common_bits(self, own: np.ndarray, others: _Tails, partners: np.ndarray) -> np.ndarray:
+        """How many leading bits the chosen strings share with their partners."""
+        shorter = np.minimum(self.sizes.take(own), others.sizes.take(partners))
+        common = _leading_zeros(self.heads.take(own) ^ others.heads.take(partners))
+        long = np.flatnonzero((common == 64) & (shorter > 8))
+        n_eights = (shorter.take(long) - 1) >> 3
+        places = 8 * ranges(1, n_eights)
+
+        def later(tails: _Tails, chosen: np.ndarray) -> np.ndarray:
+            return tails._eights[tails.bounds.take(chosen.take(long)).repeat(n_eights) + places]
+
+        unlike = later(self, own) ^ later(others, partners)
+        depths = np.where(unlike > 0, 8 * places + _leading_zeros(unlike), np.iinfo(np.int64).max)
+        common[long] = np.minimum.reduceat(depths, offsets(n_eights)[:-1])
+        return np.minimum(common, 8 * shorter)
 
 
 def _nearest_above(depths: np.ndarray, forks: np.ndarray, side: int) -> np.ndarray:
     """For each fork the nearest gap of less depth on one side, and for other gaps themselves."""
-    nearest = np.arange(len(depths))
-    nearest[forks] += side
-    while len(forks := forks.compress(depths.take(nearest.take(forks)) > depths.take(forks))):
-        nearest[forks] = nearest.take(nearest.take(forks))
+    nearest, own = np.arange(len(depths)), depths.take(forks)
+    nearest[forks] = reached = forks + side
+    while len(deeper := np.flatnonzero(depths.take(reached) > own)):
+        forks, own = forks.take(deeper), own.take(deeper)
+        nearest[forks] = reached = nearest.take(reached.take(deeper))
     return nearest
 
 
-def _common_bits(
-    some: pa.BinaryArray, own: np.ndarray, others: pa.BinaryArray, partners: np.ndarray
-) -> np.ndarray:
-    """How many leading bits the chosen strings share with their partners."""
-    shorter = np.minimum(lengths(some).take(own), lengths(others).take(partners), dtype=np.int64)
-    n_eights = (shorter + 7) >> 3
-    places = 8 * ranges(0, n_eights)
+def _search(keys: np.ndarray, sought: np.ndarray) -> np.ndarray:
+    """``searchsorted``, which is much quicker when it is asked roughly in order."""
+    n_bits = len(sought).bit_length()
+    marked = np.sort(sought >> n_bits << n_bits | np.arange(len(sought), dtype=np.uint64))
+    order = (marked & (1 << n_bits) - 1).view(np.int64)
+    places = np.empty_like(order)
+    places[order] = keys.searchsorted(sought.take(order))
+    return places
 
-    def eights(strings: pa.BinaryArray, chosen: np.ndarray) -> np.ndarray:
-        return _eights(strings, offsets(lengths(strings)).take(chosen).repeat(n_eights) + places)
 
-    unlike = eights(some, own) ^ eights(others, partners)
+def _leading_zeros(values: np.ndarray) -> np.ndarray:
     # Without two set bits in a row, a number cannot be rounded up to the next power of two.
-    n_left = np.frexp((unlike & ~(unlike >> 1)).astype(np.float64))[1]
-    depths = np.where(unlike > 0, 8 * places + 64 - n_left, np.iinfo(np.int64).max)
-    return np.minimum(np.minimum.reduceat(depths, offsets(n_eights)[:-1]), 8 * shorter)
+    exponents = (values & ~(values >> 1)).astype(np.float64).view(np.int64) >> 52
+    return np.minimum(1023 + 63 - exponents, 64)
 
 
-def _heads(trees: np.ndarray, tails: pa.BinaryArray) -> np.ndarray:
-    """The number of each tail's tree followed by its first five bytes, which sorts as it does."""
-    sizes = lengths(tails)
-    fives = (_eights(tails, offsets(sizes)[:-1]) >> 24).astype(np.int64)
-    beyond = 8 * (5 - sizes).clip(0)
-    return trees << 40 | fives >> beyond << beyond
+def _changes(before: np.ndarray, at_fork: np.ndarray, after: np.ndarray | int) -> np.ndarray:
+    """What a fork flips in the odds: from there on (low byte), and for its own bit (high byte)."""
+    lasting, single = (before ^ after).view(np.uint8), (at_fork ^ after).view(np.uint8)
+    return single.astype(np.uint16) << 8 | lasting
 
 
-def _eights(strings: pa.BinaryArray, starts: np.ndarray) -> np.ndarray:
-    """The eight bytes from each start in the joined strings, as a number."""
-    stream = joined(strings)
-    return np.ndarray(len(stream), ">u8", stream.tobytes() + bytes(7), strides=1)[starts]
+def _running_xor(values: np.ndarray) -> np.ndarray:
+    """Each byte combined with all before it, in place and eight at a time."""
+    groups = values.view("<u8")
+    for n_bits in (8, 16, 32):
+        groups ^= groups << n_bits
+    groups[1:] ^= np.bitwise_xor.accumulate(groups[:-1] >> 56) * np.uint64(0x0101010101010101)
+    return values
 
 
 def _steps(own: np.ndarray | int, other: np.ndarray | int) -> np.ndarray:
-    odds = (np.maximum(own, 0) + PSEUDO_COUNT) / (other + PSEUDO_COUNT)
+    steps = _SMALL_STEPS.take(own * SMALL_COUNT + other, mode="clip")
+    large = np.flatnonzero(own | other >= SMALL_COUNT)
+    steps[large] = _worked_steps(*(counts[large] for counts in np.broadcast_arrays(own, other)))
+    return steps
+
+
+def _worked_steps(own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    odds = (own + PSEUDO_COUNT) / (other + PSEUDO_COUNT)
     return np.rint(np.log(odds) / STEP).clip(-127, 127).astype(np.int8)
+
+
+_SMALL_STEPS = _worked_steps(*np.indices((SMALL_COUNT, SMALL_COUNT))).ravel()

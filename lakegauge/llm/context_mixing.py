@@ -56,7 +56,9 @@ class Mixer:
     """
 
     _GATE_ROWS = np.eye(N_GATES, dtype=np.float32)
-    _TOP = np.float32(TOP_LEVEL)
+    _TOPS = np.full((LAST_STRETCH, 8), TOP_LEVEL, np.float32)
+    _BOTTOMS = -_TOPS
+    _MIRRORS = np.arange(8 * N_LEVELS).reshape(8, N_LEVELS)[:, ::-1].ravel()
     _CENTRES = np.tile(np.arange(8, dtype=np.int32) * N_LEVELS + TOP_LEVEL, (LAST_STRETCH, 1))
     _CHANCES = 1 / (1 + np.exp(-np.arange(-TOP_LEVEL, TOP_LEVEL + 1) / LEVELS_PER_UNIT))
     _PULLS = np.tile(LEARNING_RATE * STEP * (1 - _CHANCES), 8).astype(np.float32)
@@ -70,39 +72,50 @@ class Mixer:
 
     def read(self, odds: np.ndarray, gates: np.ndarray) -> float:
         """The bits that some bytes cost. Each stretch is paid for before it is learned from."""
-        cost, start, size = 0.0, 0, FIRST_STRETCH
-        while start < len(gates):
-            stretch = slice(start, start + size)
-            cost += self._read_stretch(odds[:, stretch].astype(np.float32), gates[stretch])
-            start, size = start + size, min(2 * size, LAST_STRETCH)
+        cost = 0.0
+        for stretch in _stretches(len(gates)):
+            seen, known = self._mix(odds[:, stretch], gates[stretch]), self.seen.ravel()
+            chances = (known / (known + known[self._MIRRORS])).astype(np.float32)
+            cost -= float(seen.dot(np.log2(chances)))
         return cost
 
-    def _read_stretch(self, odds: np.ndarray, gates: np.ndarray) -> float:
+    def practise(self, odds: np.ndarray, gates: np.ndarray) -> None:
+        """Learn from some bytes as ``read`` does, without working out what they cost."""
+        for stretch in _stretches(len(gates)):
+            self._mix(odds[:, stretch], gates[stretch])
+
+    def _mix(self, odds: np.ndarray, gates: np.ndarray) -> np.ndarray:
+        """How often each bit of a stretch comes out at each level."""
         # Learning waits for the next stretch, so that none is spent on the end of a text.
         if self._lesson:
             self._learn(*self._lesson)
-        terms = (self.weights * (STEP * LEVELS_PER_UNIT)).take(gates, 1)
+        self._lesson, odds = None, odds.astype(np.float32)
+        terms = (self.weights * (STEP * LEVELS_PER_UNIT)).take(gates, 1, mode="clip")
         terms *= odds
-        mixed = terms[0]
-        for term in terms[1:]:
-            mixed += term
-        np.minimum(np.maximum(mixed, -self._TOP, out=mixed), self._TOP, out=mixed)
+        mixed = np.add.reduce(terms)
+        np.maximum(mixed, self._BOTTOMS[: len(gates)], out=mixed)
+        np.minimum(mixed, self._TOPS[: len(gates)], out=mixed)
         levels = np.rint(mixed, out=mixed).astype(np.int32)
         levels += self._CENTRES[: len(gates)]
         levels = levels.astype(np.intp)
-        seen = np.zeros(self.seen.shape)
-        np.add.at(seen.ravel(), levels.ravel(), 1.0)
+        seen = np.bincount(levels.ravel(), minlength=self.seen.size).astype(np.float64)
         self._lesson = odds, gates, levels, seen
-        chances = (self.seen / (self.seen + self.seen[:, ::-1])).astype(np.float32)
-        return -float(np.vdot(seen, np.log2(chances)))
+        return seen
 
     def _learn(
         self, odds: np.ndarray, gates: np.ndarray, levels: np.ndarray, seen: np.ndarray
     ) -> None:
-        odds *= self._PULLS.take(levels)
-        steps = self._GATE_ROWS.take(gates, 0).T @ odds
+        odds *= self._PULLS.take(levels, mode="clip")
+        steps = self._GATE_ROWS.take(gates, 0, mode="clip").T @ odds
         steps *= self._DAMPING.take(np.bincount(gates, minlength=N_GATES), 0)
-        self.weights, self.seen = self.weights + steps, self.seen + seen
+        self.weights, self.seen = self.weights + steps, self.seen + seen.reshape(self.seen.shape)
+
+
+def _stretches(n_bytes: int) -> Iterator[slice]:
+    start, size = 0, FIRST_STRETCH
+    while start < n_bytes:
+        yield slice(start, start + size)
+        start, size = start + size, min(2 * size, LAST_STRETCH)
 
 
 @dataclass(frozen=True)
@@ -170,11 +183,11 @@ def _warm_up(docs: DataFrame, predictors: Predictors) -> tuple[np.ndarray, np.nd
         for first, last in spans(texts["group"].to_numpy()):
             mixer = Mixer()
             for odds, gates in islice(predictions, last - first):
-                mixer.read(odds, gates)
+                mixer.practise(odds, gates)
             states.append({"weights": mixer.weights.ravel(), "seen": mixer.seen.ravel()})
         return pa.Table.from_pylist(states)
 
-    n_bytes = text_bytes(docs)
+    n_bytes = predictors.n_bytes
     group = F.crc32("text") % max(n_bytes // WARM_UP_BYTES + 1, LEAST_WARM_UPS)
     dealt = _different_texts(docs).withColumns({"id": F.hash("text"), "group": group})
     fields = "weights array<float>, seen array<double>"

@@ -8,6 +8,7 @@ is a root itself and its tails are single bytes. After a longer one, the tail is
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -22,6 +23,9 @@ N_GATES = 8
 # The odds of about so many bytes of text are laid out at once.
 CHUNK_BYTES = 1 << 16
 
+# Runs of five bytes that were met before are recognised by a table of 2 to this power slots.
+RECENT_BITS = 20
+
 # What each text is preceded by, so that no context reaches into another text.
 LEAD = b"\n" * 4
 
@@ -39,39 +43,50 @@ class Contexts:
         self._sizes = np.array([len(text) for text in spelled])
         grams, self._gram_ids = _grams(spelled)
         words, ids = _words(spelled)
-        pairs, pair_ids = np.unique(ids[:-1] << 32 | ids[1:], return_inverse=True)
+        self._words, n_bits = words, len(words).bit_length()
+        pairs, pair_ids = _numbered(ids[:-1] << n_bits | ids[1:])
 
         # A use is a word by itself or after another. Every token has one of each.
         self._uses = np.array([ids[1:], pair_ids + len(words)], np.int32)
-        used = np.append(np.arange(len(words)), pairs & 0xFFFFFFFF)
-        before = np.append(np.full(len(words), len(words)), pairs >> 32)
-        sizes, heads = lengths(words), _heads(words)
-        roots = np.append(_pair_roots(words), np.uint64(WORD)).take(before)
-        heads, n_short = heads.take(used), np.append((5 - sizes).clip(0), 4).take(before)
-        self._n_short = np.minimum(n_short, sizes.take(used)).astype(np.int32)
-        self._n_rest = sizes.take(used) - self._n_short
-
-        owners = np.arange(len(used)).repeat(self._n_short)
+        used = np.append(np.arange(len(words)), pairs & (1 << n_bits) - 1)
+        before = np.append(np.full(len(words), len(words)), pairs >> n_bits)
+        sizes = lengths(words)
+        fours = heads(eights(words), offsets(sizes)) >> 32
+        roots = np.append(_pair_roots(words, fours), np.uint64(WORD)).take(before)
+        n_short = np.append((5 - sizes).clip(0), np.int32(4)).take(before)
+        sizes = sizes.take(used)
+        self._n_short = np.minimum(n_short, sizes)
+        self._n_rest = sizes - self._n_short
+
+        short = np.flatnonzero(self._n_short > 0)
+        n_short = self._n_short.take(short)
+        roots[short] = grown = _extended(roots.take(short), fours.take(used.take(short)), n_short)
         singles = [
             grams & 0xFFFFFF | TWO_BYTES << 24,
             grams | FOUR_BYTES << 40,
-            _extended(roots.take(owners), heads.take(owners), ranges(1, self._n_short)),
+            grown.repeat(n_short) >> (-8 * ranges(1 - n_short, n_short)).view(np.uint64),
         ]
-        singles, self._single_ids = np.unique(np.concatenate(singles), return_inverse=True)
-        self._long = np.flatnonzero(self._n_rest)
-        n_short = self._n_short.take(self._long)
-        roots = _extended(roots.take(self._long), heads.take(self._long), n_short)
-        roots = np.append(singles >> 8, roots)
-        rests = 256 + n_short * np.int64(len(words)) + used.take(self._long)
-        tails = np.append(singles.astype(np.uint8), rests)
-        spellings = [pa.array([bytes([byte]) for byte in range(256)])]
-        spellings += [pc.binary_replace_slice(words, 0, n, b"") for n in range(5)]
-
-        shards = (positions(roots) * n_shards >> 32).astype(np.min_scalar_type(n_shards))
+        encoded = pa.array(np.concatenate(singles)).dictionary_encode()
+        self._singles, numbers = _numbered(encoded.dictionary.to_numpy())
+        self._single_ids = numbers.take(encoded.indices.to_numpy())
+        self._long = np.flatnonzero(self._n_rest > 0)
+        self._long_words = used.take(self._long).astype(np.int32)
+        self._roots = np.append(self._singles >> 8, roots.take(self._long))
+
+        shards = (positions(self._roots) * n_shards >> 32).astype(np.min_scalar_type(n_shards))
         self._order = np.argsort(shards, kind="stable")
         self.shards = shards.take(self._order)
+
+    @cached_property
+    def keys(self) -> pa.RecordBatch:
+        """Each phrase's ``root`` and ``tail``. Laying out their odds does not need them."""
+        n_cut = self._n_short.take(self._long).astype(np.int64)
+        rests = 256 + n_cut * len(self._words) + self._long_words
+        tails = np.append(self._singles.astype(np.uint8), rests)
+        spellings = [pa.array([bytes([byte]) for byte in range(256)]), self._words]
+        spellings += [pc.binary_replace_slice(self._words, 0, n, b"") for n in range(1, 5)]
         tails = pa.concat_arrays(spellings).take(tails.take(self._order))
-        self.keys = pa.record_batch({"root": roots.take(self._order), "tail": tails})
+        return pa.record_batch({"root": self._roots.take(self._order), "tail": tails})
 
     def counts(self) -> np.ndarray:
         """How often the texts have each of the keys."""
@@ -90,28 +105,33 @@ class Contexts:
         A byte's gate for the mixer is its place in its word.
         """
         odds, starts = odds.ravel().view(np.uint64), np.empty(len(self._order), np.int64)
-        starts[self._order] = offsets(lengths(self.keys["tail"]))[:-1]
-        singles, n_odds = odds.take(starts.take(self._single_ids)), len(odds)
+        key_sizes = np.append(np.ones(len(self._singles), np.int32), self._n_rest.take(self._long))
+        starts[self._order] = offsets(key_sizes.take(self._order))[:-1]
+        singles, n_odds = odds.take(starts[: len(self._singles)]).take(self._single_ids), len(odds)
         n_grams = (len(singles) - self._n_short.sum()) // 2
         odds = np.append(odds, singles[2 * n_grams :])
 
         # The odds of a use are two runs: of its bytes after short contexts, and of the rest.
-        runs = np.zeros((len(self._n_short), 4), np.min_scalar_type(-len(odds) - 1))
-        runs[:, 0] = n_odds + offsets(self._n_short)[:-1]
-        runs[self._long, 1] = starts[len(starts) - len(self._long) :]
-        runs[:, 2], runs[:, 3] = self._n_short, self._n_rest
-        sizes, ends = (self._n_short + self._n_rest).take(self._uses[0]), offsets(self._sizes)
+        runs = np.zeros((len(self._n_short), 2, 2), np.min_scalar_type(-len(odds) - 1))
+        runs[:, 0, 0] = n_odds + offsets(self._n_short)[:-1]
+        runs[:, 1, 0][self._long] = starts[len(self._singles) :]
+        runs[:, 0, 1], runs[:, 1, 1] = self._n_short, self._n_rest
+        word_odds = odds.take(ranges(*runs[: len(self._words)].reshape(-1, 2).T))
+        word_starts = offsets(lengths(self._words))
+        sizes, ends = lengths(self._words).take(self._uses[0]), offsets(self._sizes)
         last_tokens = offsets(sizes).searchsorted(ends)
         for first, last in spans(ends[1:] // CHUNK_BYTES):
             tokens = slice(last_tokens[first], last_tokens[last])
+            (words, pairs), places = self._uses[:, tokens], ranges(0, sizes[tokens])
             grams = self._gram_ids[ends[first] : ends[last]].astype(np.intp)
             found = np.empty((N_CONTEXTS, len(grams)), np.uint64)
             singles.take(grams, out=found[0], mode="clip")
             singles[n_grams:].take(grams, out=found[1], mode="clip")
-            for own, row in zip(runs.take(self._uses[:, tokens], 0), found[2:]):
-                odds.take(ranges(own[:, :2].ravel(), own[:, 2:].ravel()), out=row, mode="clip")
+            in_words = word_starts.take(words).repeat(sizes[tokens]) + places
+            word_odds.take(in_words, out=found[2], mode="clip")
+            odds.take(ranges(*runs.take(pairs, 0).reshape(-1, 2).T), out=found[3], mode="clip")
             found = found.view(np.int8).reshape(N_CONTEXTS, len(grams), 8)
-            gates = np.minimum(ranges(0, sizes[tokens]), N_GATES - 1)
+            gates = places.clip(0, N_GATES - 1)
             for start, end in pairwise((ends[first : last + 1] - ends[first]).tolist()):
                 yield found[:, start:end], gates[start:end]
 
@@ -147,26 +167,72 @@ def joined(strings: pa.BinaryArray) -> np.ndarray:
     return np.frombuffer(data or b"", np.uint8)[ends[0] : ends[-1]]
 
 
+def eights(strings: pa.BinaryArray) -> np.ndarray:
+    """The eight bytes from each place in the joined strings, as a number."""
+    stream = joined(strings)
+    return np.ndarray(len(stream), ">u8", stream.tobytes() + bytes(7), strides=1)
+
+
+def heads(numbers: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Of the ``eights`` of some strings, those at their starts, with zeros beyond their ends."""
+    beyond = np.maximum(64 - 8 * np.diff(bounds), 0).view(np.uint64)
+    return numbers[bounds[:-1]] >> beyond << beyond
+
+
 def pieces(stream: np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
     """The bytes as strings of these sizes."""
     buffers = [None, pa.py_buffer(offsets(sizes).astype(np.int32)), pa.py_buffer(stream)]
     return pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
 
 
+def run_bounds(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins, and where the last one ends."""
+    is_bound = np.ones(len(values) + 1, bool)
+    np.not_equal(values[1:], values[:-1], out=is_bound[1:-1])
+    return np.flatnonzero(is_bound)
+
+
 def spans(values: np.ndarray) -> list[tuple[int, int]]:
     """The start and the end of each run of equal values."""
-    cuts = np.flatnonzero(values[1:] != values[:-1]) + 1
-    return list(pairwise([0, *cuts.tolist(), len(values)])) if len(values) else []
+    return list(pairwise(run_bounds(values).tolist()))
+
+
+def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different values in order, and the number of each value among them."""
+    n_bits = len(values).bit_length()
+    if int(values.max(initial=0)) >> 63 - n_bits:
+        return np.unique(values, return_inverse=True)
+    # Values that carry their places in spare bits sort several times faster than by argsort.
+    marked = values << n_bits | np.arange(len(values), dtype=values.dtype)
+    marked.sort()
+    places, numbers = (marked & (1 << n_bits) - 1).view(np.int64), np.zeros(len(values), np.int64)
+    marked >>= n_bits
+    numbers[places[1:]] = np.cumsum(marked[1:] != marked[:-1])
+    return marked.take(run_bounds(marked)[:-1]), numbers
 
 
 def _grams(spelled: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The different runs of five bytes, and the number of the one that each byte ends."""
-    lead = bytes(7 - len(LEAD)) + LEAD
-    eights = [np.ndarray(len(text), ">u8", lead + text, strides=1) for text in spelled]
-    grams = np.concatenate(eights, dtype=np.uint64)
-    grams &= (1 << 40) - 1
-    encoded = pa.array(grams).dictionary_encode()
-    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+    """The runs of five bytes, and the number of the one that each byte ends.
+
+    A run is listed again only if another has taken its slot in the table of recent ones.
+    """
+    lead, ends = bytes(7 - len(LEAD)) + LEAD, offsets([len(text) for text in spelled])
+    listed, ids = np.zeros(ends[-1] + 1, np.uint64), np.empty(ends[-1], np.int32)
+    # Free slots name the last entry, which equals no run.
+    recent, listed[-1], n_listed = np.full(1 << RECENT_BITS, ends[-1], np.int32), 1 << 40, 0
+    for first, last in spans(ends[1:] // CHUNK_BYTES):
+        texts = spelled[first:last]
+        grams = [np.ndarray(len(text), ">u8", lead + text, strides=1) for text in texts]
+        grams = np.concatenate(grams, dtype=np.uint64)
+        grams &= (1 << 40) - 1
+        slots = (grams * np.uint64(GOLDEN) >> 64 - RECENT_BITS).view(np.int64)
+        own = recent.take(slots, out=ids[ends[first] : ends[last]], mode="clip")
+        missed = np.flatnonzero(listed.take(own, mode="clip") != grams)
+        new = pa.array(grams.take(missed)).dictionary_encode()
+        own[missed] = recent[slots.take(missed)] = new.indices.to_numpy() + n_listed
+        listed[n_listed : n_listed + len(new.dictionary)] = new.dictionary.to_numpy()
+        n_listed += len(new.dictionary)
+    return listed[:n_listed].copy(), ids
 
 
 def _words(spelled: list[bytes]) -> tuple[pa.BinaryArray, np.ndarray]:
@@ -175,30 +241,35 @@ def _words(spelled: list[bytes]) -> tuple[pa.BinaryArray, np.ndarray]:
     is_last = (stream == 32) | (stream == 10)
     is_last[-1] = True
     tokens = pieces(stream, np.diff(np.flatnonzero(is_last), prepend=-1)).dictionary_encode()
-    order = pc.sort_indices(tokens.dictionary).to_numpy()
-    return tokens.dictionary.take(order), np.argsort(order).take(tokens.indices.to_numpy())
+    order = _sorting(tokens.dictionary)
+    numbers = np.empty_like(order)
+    numbers[order] = np.arange(len(order))
+    return tokens.dictionary.take(order), numbers.take(tokens.indices.to_numpy())
 
 
-def _heads(words: pa.BinaryArray) -> np.ndarray:
-    """The four bytes from the start of each word, as a number."""
-    stream = joined(words)
-    fours = np.ndarray(len(stream), ">u4", stream.tobytes() + bytes(3), strides=1)
-    return fours[offsets(lengths(words))[:-1]].astype(np.uint64)
+def _sorting(words: pa.BinaryArray) -> np.ndarray:
+    """The order of different words. Only those that begin alike are compared as strings."""
+    firsts = heads(eights(words), offsets(lengths(words)))
+    order = np.argsort(firsts)
+    n_alike = np.diff(run_bounds(firsts.take(order)))
+    tied = np.flatnonzero((n_alike > 1).repeat(n_alike))
+    order[tied] = order[tied].take(pc.sort_indices(words.take(order[tied])).to_numpy())
+    return order
 
 
-def _pair_roots(words: pa.BinaryArray) -> np.ndarray:
+def _pair_roots(words: pa.BinaryArray, fours: np.ndarray) -> np.ndarray:
     """The root that each word is to the word after it."""
     sizes = lengths(words)
     terms = _stirred(ranges(1, sizes).view(np.uint64) << 8 | joined(words))
     hashes = np.add.reduceat(terms, offsets(sizes)[:-1])
-    spelled = _extended(np.uint64(WORD_PAIR), _heads(words), sizes.clip(max=4))
+    spelled = _extended(np.uint64(WORD_PAIR), fours, sizes.clip(max=4))
     return np.where(sizes <= 4, spelled, hashes >> 8 | WORD_PAIR << 56)
 
 
-def _extended(roots: np.ndarray, heads: np.ndarray, n_bytes: np.ndarray) -> np.ndarray:
-    """Each root followed by so many bytes of a head."""
+def _extended(roots: np.ndarray, fours: np.ndarray, n_bytes: np.ndarray) -> np.ndarray:
+    """Each root followed by so many of a word's first four bytes."""
     bits = 8 * n_bytes.astype(np.uint64)
-    return roots << bits | heads >> 32 - bits
+    return roots << bits | fours >> 32 - bits
 
 
 def _stirred(values: np.ndarray) -> np.ndarray:

@@ -36,3 +36,17 @@ def test_odds_are_those_of_counting_bit_by_bit(seen, others, less):
 
     for asked in (seen, others):
         assert trees.odds(as_batch(asked)).tolist() == [steps(*bit) for bit in each_bit(asked)]
+
+
+@given(st.dictionaries(PHRASES, st.sampled_from([1, 255, 256, 257, 10**10]), min_size=1))
+def test_odds_of_large_counts_are_exact_until_they_fill_a_byte(seen):
+    counts, phrases = Counter(), sorted(seen)
+    for phrase in phrases:
+        counts.update(dict.fromkeys(each_bit([phrase]), seen[phrase]))
+
+    def steps(root, path, bit):
+        odds = (counts[root, path, bit] + 0.4) / (counts[root, path, 1 - bit] + 0.4)
+        return max(-127, min(round(8 * math.log(odds)), 127))
+
+    trees = BitTrees(as_batch(phrases), np.array([seen[phrase] for phrase in phrases]))
+    assert trees.odds(as_batch(phrases)).tolist() == [steps(*bit) for bit in each_bit(phrases)]

@@ -109,6 +109,26 @@ def test_scores_are_the_same_when_texts_are_read_in_several_passes(spark, model,
     assert [row.score for row in scored] == pytest.approx(alone)
 
 
+def test_the_counts_are_read_four_times_at_most_however_many_blocks_there_are(
+    spark, model, monkeypatch
+):
+    docs, passes = documents(spark, TRAINING), []
+    monkeypatch.setattr(bit_predictors, "materialize", lambda rows: passes.append(rows) or rows)
+    texts = docs.selectExpr("doc_id AS group", "doc_id AS id", "text")
+    bit_predictors.read_blocks(texts, 10**10, model.predictors, lambda rows, _: rows, "id long")
+    assert len(passes) == 4
+
+
+def test_practice_leaves_a_mixer_as_reading_does(model):
+    contexts = Contexts([spell(prose(n, 900).encode()) for n in range(3)])
+    reader, learner = Mixer(), Mixer()
+    for prediction in contexts.predictions(all_counts(model.predictors).odds(contexts.keys)):
+        reader.read(*prediction)
+        learner.practise(*prediction)
+    assert (learner.weights == reader.weights).all() and (learner.seen == reader.seen).all()
+    assert (learner.weights != Mixer().weights).any()
+
+
 @pytest.mark.parametrize("length", [0, 7, 700])
 def test_the_chances_of_all_next_bytes_add_up_to_one(model, length):
     start = spell(f"{phrased('a')} {phrased('b')}".encode())[:length]
