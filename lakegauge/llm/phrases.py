@@ -23,7 +23,7 @@ N_GATES = 8
 # The odds of about so many bytes of text are laid out at once.
 CHUNK_BYTES = 1 << 16
 
-# Runs of five bytes that were met before are recognised by a table of 2 to this power slots.
+# Strings and runs of five bytes that recur are recognised by tables of up to 2 to this power slots.
 RECENT_BITS = 20
 
 # What each text is preceded by, so that no context reaches into another text.
@@ -58,24 +58,30 @@ class Contexts:
         self._n_short = np.minimum(n_short, sizes)
         self._n_rest = sizes - self._n_short
 
-        short = np.flatnonzero(self._n_short > 0)
+        # Neighbouring uses mostly begin alike, and then share their bytes after short contexts.
+        self._short = short = np.flatnonzero(self._n_short > 0)
         n_short = self._n_short.take(short)
         roots[short] = grown = _extended(roots.take(short), fours.take(used.take(short)), n_short)
+        self._alike = run_bounds(grown)
+        self._n_begun = n_begun = n_short.take(self._alike[:-1])
+        begun = grown.take(self._alike[:-1]).repeat(n_begun)
         singles = [
             grams & 0xFFFFFF | TWO_BYTES << 24,
             grams | FOUR_BYTES << 40,
-            grown.repeat(n_short) >> (-8 * ranges(1 - n_short, n_short)).view(np.uint64),
+            begun >> (-8 * ranges(1 - n_begun, n_begun)).view(np.uint64),
         ]
-        encoded = pa.array(np.concatenate(singles)).dictionary_encode()
-        self._singles, numbers = _numbered(encoded.dictionary.to_numpy())
-        self._single_ids = numbers.take(encoded.indices.to_numpy())
+        self._singles, self._single_ids = _numbered(np.concatenate(singles))
         self._long = np.flatnonzero(self._n_rest > 0)
         self._long_words = used.take(self._long).astype(np.int32)
         self._roots = np.append(self._singles >> 8, roots.take(self._long))
 
-        shards = (positions(self._roots) * n_shards >> 32).astype(np.min_scalar_type(n_shards))
-        self._order = np.argsort(shards, kind="stable")
-        self.shards = shards.take(self._order)
+        bounds = run_bounds(self._roots)
+        shards = positions(self._roots.take(bounds[:-1])) * n_shards >> 32
+        shards = shards.astype(np.min_scalar_type(n_shards))
+        order = np.argsort(shards, kind="stable")
+        n_keys = np.diff(bounds).take(order)
+        self._order = ranges(bounds.take(order), n_keys)
+        self.shards = shards.take(order).repeat(n_keys)
 
     @cached_property
     def keys(self) -> pa.RecordBatch:
@@ -92,7 +98,8 @@ class Contexts:
         """How often the texts have each of the keys."""
         grams = np.bincount(self._gram_ids)
         uses = np.bincount(self._uses.ravel(), minlength=len(self._n_short))
-        singles = np.bincount(self._single_ids, np.r_[grams, grams, uses.repeat(self._n_short)])
+        begun = np.add.reduceat(uses.take(self._short), self._alike[:-1]).repeat(self._n_begun)
+        singles = np.bincount(self._single_ids, np.r_[grams, grams, begun])
         return np.append(singles.astype(np.int64), uses.take(self._long)).take(self._order)
 
     def predictions(self, odds: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -108,12 +115,13 @@ class Contexts:
         key_sizes = np.append(np.ones(len(self._singles), np.int32), self._n_rest.take(self._long))
         starts[self._order] = offsets(key_sizes.take(self._order))[:-1]
         singles, n_odds = odds.take(starts[: len(self._singles)]).take(self._single_ids), len(odds)
-        n_grams = (len(singles) - self._n_short.sum()) // 2
+        n_grams = (len(singles) - self._n_begun.sum()) // 2
         odds = np.append(odds, singles[2 * n_grams :])
 
         # The odds of a use are two runs: of its bytes after short contexts, and of the rest.
         runs = np.zeros((len(self._n_short), 2, 2), np.min_scalar_type(-len(odds) - 1))
-        runs[:, 0, 0] = n_odds + offsets(self._n_short)[:-1]
+        begun = n_odds + offsets(self._n_begun)[:-1]
+        runs[:, 0, 0][self._short] = begun.repeat(np.diff(self._alike))
         runs[:, 1, 0][self._long] = starts[len(self._singles) :]
         runs[:, 0, 1], runs[:, 1, 1] = self._n_short, self._n_rest
         word_odds = odds.take(ranges(*runs[: len(self._words)].reshape(-1, 2).T))
@@ -197,18 +205,43 @@ def spans(values: np.ndarray) -> list[tuple[int, int]]:
     return list(pairwise(run_bounds(values).tolist()))
 
 
+def find_twins(strings: pa.BinaryArray) -> np.ndarray:
+    """For each string the place of an equal one, which is its own twin.
+
+    Equal strings share their twin, unless another string has taken their slot.
+    """
+    numbers, sizes = eights(strings), lengths(strings)
+    bounds = offsets(sizes)
+    firsts, long = heads(numbers, bounds), np.flatnonzero(sizes > 8)
+    hashes = firsts.astype(np.uint64)
+    hashes[long] += numbers[bounds.take(long + 1) - 8] * np.uint64(GOLDEN)
+    hashes ^= hashes >> 32
+    hashes *= np.uint64(GOLDEN)
+    n_bits = min(len(strings).bit_length() + 1, RECENT_BITS)
+    hashes >>= 64 - n_bits
+    slots, holders = hashes.view(np.int64), np.empty(1 << n_bits, np.int32)
+    holders[slots] = np.arange(len(strings), dtype=np.int32)
+    twins = holders.take(slots).astype(np.int64)
+    unlike = np.flatnonzero((firsts.take(twins) != firsts) | (sizes.take(twins) != sizes))
+    twins[unlike] = unlike
+    long = long.compress(twins.take(long) != long)
+    unlike = long.compress(pc.not_equal(strings.take(long), strings.take(twins.take(long))))
+    twins[unlike] = unlike
+    return twins
+
+
 def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different values in order, and the number of each value among them."""
     n_bits = len(values).bit_length()
-    if int(values.max(initial=0)) >> 63 - n_bits:
+    if int(values.max(initial=0)) >> 64 - n_bits:
         return np.unique(values, return_inverse=True)
     # Values that carry their places in spare bits sort several times faster than by argsort.
-    marked = values << n_bits | np.arange(len(values), dtype=values.dtype)
+    marked = values.view(np.uint64) << n_bits | np.arange(len(values), dtype=np.uint64)
     marked.sort()
     places, numbers = (marked & (1 << n_bits) - 1).view(np.int64), np.zeros(len(values), np.int64)
     marked >>= n_bits
     numbers[places[1:]] = np.cumsum(marked[1:] != marked[:-1])
-    return marked.take(run_bounds(marked)[:-1]), numbers
+    return marked.take(run_bounds(marked)[:-1]).view(values.dtype), numbers
 
 
 def _grams(spelled: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -217,22 +250,27 @@ def _grams(spelled: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     A run is listed again only if another has taken its slot in the table of recent ones.
     """
     lead, ends = bytes(7 - len(LEAD)) + LEAD, offsets([len(text) for text in spelled])
-    listed, ids = np.zeros(ends[-1] + 1, np.uint64), np.empty(ends[-1], np.int32)
-    # Free slots name the last entry, which equals no run.
-    recent, listed[-1], n_listed = np.full(1 << RECENT_BITS, ends[-1], np.int32), 1 << 40, 0
+    listed, n_listed, ids = [np.empty(0, np.uint64)], 0, np.empty(ends[-1], np.int32)
+    # A run is hashed one to one. Its slot holds the other bits of that hash, and then its number.
+    free = (1 << 24 + RECENT_BITS) - 1
+    recent = np.full(1 << RECENT_BITS, free, np.uint64)
     for first, last in spans(ends[1:] // CHUNK_BYTES):
         texts = spelled[first:last]
         grams = [np.ndarray(len(text), ">u8", lead + text, strides=1) for text in texts]
         grams = np.concatenate(grams, dtype=np.uint64)
-        grams &= (1 << 40) - 1
-        slots = (grams * np.uint64(GOLDEN) >> 64 - RECENT_BITS).view(np.int64)
-        own = recent.take(slots, out=ids[ends[first] : ends[last]], mode="clip")
-        missed = np.flatnonzero(listed.take(own, mode="clip") != grams)
-        new = pa.array(grams.take(missed)).dictionary_encode()
-        own[missed] = recent[slots.take(missed)] = new.indices.to_numpy() + n_listed
-        listed[n_listed : n_listed + len(new.dictionary)] = new.dictionary.to_numpy()
-        n_listed += len(new.dictionary)
-    return listed[:n_listed].copy(), ids
+        marks = grams * (np.uint64(GOLDEN) << 24)
+        slots = (marks >> 64 - RECENT_BITS).view(np.int64)
+        marks <<= RECENT_BITS
+        own = recent.take(slots, mode="clip")
+        own ^= marks
+        missed = np.flatnonzero(own >= free)
+        new, numbers = _numbered(grams.take(missed) & (1 << 40) - 1)
+        own[missed] = numbers = (numbers + n_listed).view(np.uint64)
+        recent[slots.take(missed)] = marks.take(missed) | numbers
+        ids[ends[first] : ends[last]] = own
+        listed.append(new)
+        n_listed += len(new)
+    return np.concatenate(listed), ids
 
 
 def _words(spelled: list[bytes]) -> tuple[pa.BinaryArray, np.ndarray]:
@@ -240,11 +278,16 @@ def _words(spelled: list[bytes]) -> tuple[pa.BinaryArray, np.ndarray]:
     stream = np.frombuffer(b"".join([b"\n", *spelled]), np.uint8)
     is_last = (stream == 32) | (stream == 10)
     is_last[-1] = True
-    tokens = pieces(stream, np.diff(np.flatnonzero(is_last), prepend=-1)).dictionary_encode()
-    order = _sorting(tokens.dictionary)
-    numbers = np.empty_like(order)
-    numbers[order] = np.arange(len(order))
-    return tokens.dictionary.take(order), numbers.take(tokens.indices.to_numpy())
+    tokens = pieces(stream, np.diff(np.flatnonzero(is_last), prepend=-1))
+    twins = find_twins(tokens)
+    kept = np.flatnonzero(twins == np.arange(len(twins)))
+    words = tokens.take(kept)
+    order = _sorting(words)
+    words = words.take(order)
+    is_new = np.append(True, pc.not_equal(words[1:], words[:-1]))
+    numbers = np.empty(len(twins), np.int32)
+    numbers[kept.take(order)] = np.cumsum(is_new) - 1
+    return words.filter(is_new), numbers.take(twins).astype(np.int64)
 
 
 def _sorting(words: pa.BinaryArray) -> np.ndarray:

@@ -1,6 +1,10 @@
 """The short cuts in finding the phrases of some texts change none of them."""
 
 import numpy as np
+import pyarrow as pa
+import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from lakegauge.llm import phrases
 from lakegauge.llm.phrases import Contexts, joined
@@ -9,6 +13,8 @@ from tests.llm.corpus import prose
 
 TEXTS = [spell(text.encode()) for text in ["", *(prose(n, 200) for n in range(20))]]
 
+STRINGS = st.lists(st.sampled_from([b"\0", b"a", b"b", b"a" * 8]), min_size=1, max_size=4)
+
 
 def laid_out(contexts, n_bytes):
     odds = np.arange(n_bytes, dtype=np.uint64)
@@ -36,3 +42,36 @@ def test_words_that_begin_alike_give_the_same_keys_in_any_order():
     words = [b"understands", b"understanding", b"understand", b"overlooked", b"overlooking"]
     texts = list(map(spell, words))
     assert Contexts(texts).keys == Contexts(texts[::-1]).keys
+
+
+@given(st.lists(STRINGS.map(b"".join), min_size=1), st.integers(1, 8))
+def test_twins_are_equal_however_few_slots_there_are(strings, n_bits):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(phrases, "RECENT_BITS", n_bits)
+        twins = phrases.find_twins(pa.array(strings))
+    assert [strings[twin] for twin in twins] == strings
+    assert twins[twins].tolist() == twins.tolist()
+
+
+def test_words_that_differ_only_in_the_middle_keep_their_own_counts():
+    words = [b"abcdefgh%dstuvwxyz " % n for n in (1, 2, 2, 3, 3, 3)]
+    contexts = Contexts([spell(b"".join(words))])
+    root = int.from_bytes(bytes([phrases.WORD]) + b"abcd")
+    counted = zip(contexts.keys.to_pylist(), contexts.counts())
+    found = [(key["tail"], n) for key, n in counted if key["root"] == root]
+    assert found == [(b"efgh%dstuvwxyz " % n, n) for n in (1, 2, 3)]
+
+
+def test_the_many_phrases_of_one_root_are_given_their_shard_together(monkeypatch):
+    words = [b"word%d" % n for n in range(100)]
+    texts = [spell(b" ".join([first, second])) for first in words for second in words]
+    positions, placed = phrases.positions, []
+    monkeypatch.setattr(phrases, "positions", lambda some: placed.extend(some) or positions(some))
+    contexts = Contexts(texts, 7)
+    roots = contexts.keys["root"].to_numpy()
+    assert contexts.shards.tolist() == (positions(roots) * 7 >> 32).tolist()
+    assert len(placed) < len(roots) / 10
+
+
+def test_a_whole_block_of_equal_strings_shares_one_twin():
+    assert len(set(phrases.find_twins(pa.array([b"understanding "] * 100_000)))) == 1
