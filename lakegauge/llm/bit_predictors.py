@@ -5,7 +5,8 @@ with the word before. Every context that occurs has counts of its own. They are
 that a word or a pair of words is stored and shuffled once, not once for each of its bytes.
 
 The counts grow with the corpus, so no task holds them all. They are stored in shards, and each
-block of texts sends its different phrases to their shards and gets their log-odds back.
+block of texts sends its different phrases to their shards and gets their log-odds back. The shards
+are buckets of a table, so a task reads its own from storage and no look-up shuffles them.
 """
 
 from __future__ import annotations
@@ -19,10 +20,17 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakegauge.llm.batches import arrow_schema, map_batches, regroup, reuse_memory, whole_text
+from lakegauge.llm.batches import (
+    arrow_schema,
+    limit_batches,
+    map_batches,
+    regroup,
+    reuse_memory,
+    whole_text,
+)
 from lakegauge.llm.bit_trees import BitTrees
 from lakegauge.llm.phrases import (
     Contexts,
@@ -36,7 +44,8 @@ from lakegauge.llm.phrases import (
     spans,
 )
 from lakegauge.llm.text import spell_each
-from lakegauge.sources.scratch import materialize, short_lived_shuffles
+from lakegauge.sizing import reducer_count
+from lakegauge.sources.scratch import materialize, materialize_in_buckets, short_lived_shuffles
 
 # About so many bytes of text make a block, and call for a shard.
 BLOCK_BYTES, SHARD_BYTES = 6 << 20, 12 << 20
@@ -48,6 +57,9 @@ PACKED_BYTES, PART_BYTES = 12 << 20, 1 << 18
 # Each pass scans all texts and unpacks all counts again.
 MAX_PASSES = 4
 
+# So many numbers are tried for each bucket, to find one that Spark's hash sends there.
+TRIES_PER_BUCKET = 32
+
 PHRASE_FIELDS = "shard int, roots binary, repeats binary, sizes binary, tails binary"
 COUNT_FIELDS = f"{PHRASE_FIELDS}, counts binary, position long"
 REQUEST_FIELDS = f"{PHRASE_FIELDS}, block int"
@@ -92,12 +104,13 @@ class Counts:
 class Predictors:
     """The counts of all phrases, in ``n_shards`` ``shards`` that go by the position of a root.
 
-    The counted texts had about ``n_bytes``.
+    The counted texts had about ``n_bytes``. The shards are stored under the ``bucket_keys``.
     """
 
     shards: DataFrame
     n_shards: int
     n_bytes: int
+    bucket_keys: tuple[int, ...]
 
 
 def fit_predictors(docs: DataFrame) -> Predictors:
@@ -112,8 +125,10 @@ def fit_predictors(docs: DataFrame) -> Predictors:
     tallies = map_batches(docs.select(whole_text()), tally, COUNT_FIELDS)
     by_shard = tallies.repartitionById(n_shards, "shard")
     summed = by_shard.mapInArrow(partial(_sum_shard, schema=schema), COUNT_FIELDS)
+    keys = _bucket_keys(spark, max(n_shards, reducer_count(docs)))
     with short_lived_shuffles(spark):
-        return Predictors(materialize(summed), n_shards, n_bytes)
+        shards = materialize_in_buckets(summed.select("*", _bucket(keys)), len(keys), "bucket")
+    return Predictors(shards, n_shards, n_bytes, keys)
 
 
 def read_blocks(
@@ -129,7 +144,7 @@ def read_blocks(
     The texts have about ``n_bytes`` in all, and a block holds whole groups. ``read`` gets its rows
     in the order of their groups and ids, and the odds and gates of each text in turn.
     """
-    n_shards, columns = predictors.n_shards, ["group", "id", "text"]
+    n_shards, keys, columns = predictors.n_shards, predictors.bucket_keys, ["group", "id", "text"]
     n_passes = min(n_bytes // (_in_waves(1, texts) * BLOCK_BYTES) + 1, MAX_PASSES)
     n_blocks = _in_waves(n_bytes // (n_passes * BLOCK_BYTES) + 1, texts)
 
@@ -138,6 +153,9 @@ def read_blocks(
         block = {"block": rows["block"][0].as_py()}
         return pa.table(_batch([row | block for row, _ in requests], request_schema))
 
+    def answer(shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _answer(shard, less, answer_schema)
+
     def read_answered(rows: pa.Table, answers: pa.Table) -> pa.Table:
         rows = rows.sort_by([(name, "ascending") for name in columns])
         contexts = _contexts(rows["text"], n_shards)
@@ -145,16 +163,20 @@ def read_blocks(
         answers = answers.sort_by("shard").to_pylist()
         return read(rows, contexts.each_prediction(_column(answers, "odds", np.uint8)))
 
-    request_schema, results = arrow_schema(REQUEST_FIELDS), []
-    answer = partial(_answer, less=less, schema=arrow_schema(ANSWER_FIELDS))
+    limit_batches(texts.sparkSession)
+    request_schema, answer_schema = arrow_schema(REQUEST_FIELDS), arrow_schema(ANSWER_FIELDS)
+    results = []
     block = (F.pmod("group", F.lit(n_passes * n_blocks)) / n_passes).cast("int").alias("block")
     for number in range(n_passes):
         own = texts.where(F.pmod("group", F.lit(n_passes)) == number).select(block, *columns)
         blocks = own.repartitionById(n_blocks, "block").groupBy("block")
-        requests = blocks.applyInArrow(ask, REQUEST_FIELDS)
-        met = predictors.shards.unionByName(requests, allowMissingColumns=True)
-        by_shard = met.repartitionById(n_shards, "shard").sortWithinPartitions("block")
-        answers = map_batches(by_shard, answer, ANSWER_FIELDS).repartitionById(n_blocks, "block")
+        requests = blocks.applyInArrow(ask, REQUEST_FIELDS).select("*", _bucket(keys))
+        dealt = requests.repartition(len(keys), "bucket")
+        met = dealt.unionByName(predictors.shards, allowMissingColumns=True)
+        # With the requests first, Spark sees that both parts lie like this already and moves none.
+        met = met.repartition(len(keys), "bucket")
+        by_shard = met.sortWithinPartitions("bucket", "shard", "block").groupBy("bucket", "shard")
+        answers = by_shard.applyInArrow(answer, ANSWER_FIELDS).repartitionById(n_blocks, "block")
         result = blocks.cogroup(answers.groupBy("block")).applyInArrow(read_answered, fields)
         with short_lived_shuffles(texts.sparkSession):
             results.append(materialize(result))
@@ -171,6 +193,19 @@ def _in_waves(n_tasks: int, rows: DataFrame) -> int:
     return n_tasks + -n_tasks % rows.sparkSession.sparkContext.defaultParallelism
 
 
+def _bucket_keys(spark: SparkSession, wanted: int) -> tuple[int, ...]:
+    """A key for each bucket. The shards' own numbers would collide, and give some tasks several."""
+    n_buckets = min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    bucket = F.pmod(F.hash("id"), F.lit(n_buckets))
+    found = dict(spark.range(TRIES_PER_BUCKET * n_buckets).groupBy(bucket).min("id").collect())
+    return tuple(found.get(number, number) for number in range(n_buckets))
+
+
+def _bucket(keys: tuple[int, ...]) -> Column:
+    listed = F.expr(f"array({', '.join(f'{key}L' for key in keys)})")
+    return listed[F.col("shard") % len(keys)].alias("bucket")
+
+
 def _contexts(texts: pa.ChunkedArray, n_shards: int) -> Contexts:
     reuse_memory()
     contexts = Contexts(spell_each(texts), n_shards)

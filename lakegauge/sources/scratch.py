@@ -79,6 +79,21 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(files.literal(folder))
 
 
+def materialize_in_buckets(rows: DataFrame, n_buckets: int, key: str) -> DataFrame:
+    """As ``materialize``, but later steps that group the rows by ``key`` need not shuffle them.
+
+    Spark learns of buckets only from a catalog, so the table is listed there until it is open.
+    """
+    spark, name = rows.sparkSession, f"lakegauge_{uuid.uuid4().hex}"
+    # A table's location cannot be escaped, so its reader is told not to take it for a pattern.
+    options = {"path": files.absolute(spark, scratch_folder(spark)), "__globPaths__": "false"}
+    rows.write.bucketBy(n_buckets, key).saveAsTable(name, "parquet", **options)
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 def leaves_only_its_result[**P](
     operator: Callable[Concatenate[DataFrame, P], DataFrame],
 ) -> Callable[Concatenate[DataFrame, P], DataFrame]:

@@ -31,9 +31,10 @@ def event_log_settings(folder: Path) -> dict[str, str]:
 
 @dataclass
 class Work:
-    """The rows scanned from files, and the shuffled rows that each task read, by stage."""
+    """The rows scanned from files, the bytes shuffled, and each task's shuffled rows by stage."""
 
     scanned: int = 0
+    shuffled_bytes: int = 0
     stages: dict[int, list[int]] = field(default_factory=lambda: defaultdict(list))
 
     @property
@@ -57,6 +58,8 @@ def measured(spark: SparkSession, folder: Path) -> Iterator[Work]:
                 task = json.loads(line)
                 metrics = task.get("Task Metrics", {})
                 shuffled = metrics.get("Shuffle Read Metrics", {})
+                written = metrics.get("Shuffle Write Metrics", {})
+                work.shuffled_bytes += written.get("Shuffle Bytes Written", 0)
                 work.scanned += metrics.get("Input Metrics", {}).get("Records Read", 0)
                 work.stages[task["Stage ID"]].append(shuffled.get("Total Records Read", 0))
 

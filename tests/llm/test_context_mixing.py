@@ -17,8 +17,9 @@ from lakegauge.llm.text import spell
 from lakegauge.sources.scratch import scratch_scope
 from tests.by_hand import rows_of
 from tests.compare import assert_same_rows
+from tests.event_log import measured
 from tests.llm.corpus import DOCUMENTS, documents, odd_rows, prose, with_clashes
-from tests.tables import frame
+from tests.tables import frame, settings
 
 PHRASES = [prose(n, 5) for n in range(40)]
 
@@ -119,6 +120,36 @@ def test_the_counts_are_read_four_times_at_most_however_many_blocks_there_are(
     assert len(passes) == 4
 
 
+def test_scoring_does_not_shuffle_the_counts(spark, model, event_log_dir):
+    predictors = fit_predictors(documents(spark, [prose(n, 300) for n in range(300)]))
+    with measured(spark, event_log_dir) as work:
+        score_texts(documents(spark, [PHRASES[0]]), replace(model, predictors=predictors))
+    assert work.shuffled_bytes < predictors.shards.toArrow().nbytes / 4
+
+
+def test_no_two_shards_share_a_bucket_or_leave_a_table_in_the_catalog(spark, model):
+    buckets = {name.rpartition("_")[2] for name in model.predictors.shards.inputFiles()}
+    assert len(buckets) == model.predictors.n_shards
+    assert spark.catalog.listTables(pattern="lakegauge_*") == []
+
+
+@pytest.mark.parametrize(
+    "setting",
+    [
+        {"spark.sql.sources.bucketing.enabled": "false"},
+        {"spark.sql.sources.bucketing.maxBuckets": "3"},
+        {"spark.sql.shuffle.partitions": "37"},
+    ],
+)
+def test_odd_texts_score_alike_however_the_shards_are_bucketed(spark, model, setting):
+    texts = [None, "", " ", phrased(3), phrased(3), prose(0, 50, "de")]
+    with settings(spark, setting):
+        refitted = replace(model, predictors=fit_predictors(documents(spark, TRAINING)))
+        scored = score_texts(documents(spark, texts), refitted).orderBy("doc_id").collect()
+    alone = [-bits(model, spell((text or "").encode())) * math.log10(2) for text in texts]
+    assert [row.score for row in scored] == pytest.approx(alone)
+
+
 def test_practice_leaves_a_mixer_as_reading_does(model):
     contexts = Contexts([spell(prose(n, 900).encode()) for n in range(3)])
     reader, learner = Mixer(), Mixer()
