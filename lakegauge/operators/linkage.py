@@ -81,11 +81,14 @@ def match_keyless(staging: DataFrame, master: DataFrame) -> DataFrame:
     )
 
 
-def resolve_records(records: DataFrame, repaired: DataFrame, merged: DataFrame) -> DataFrame:
+def resolve_records(
+    records: DataFrame, repaired: DataFrame, merged: DataFrame, keyless: DataFrame | None = None
+) -> DataFrame:
     """Each validated record's person in the ``merged`` master, by its clean key or its documents.
 
     ``kept_oneid`` is the person's id if the ``repaired`` master, which the merge began with, has
-    them under their old id. Both masters have one row per person and one person per id.
+    them under their old id. Both masters have one row per person and one person per id. The records
+    without a clean key are read several times, so pass a stored copy of them as ``keyless``.
     """
     before = repaired.select(PERSON_KEY, (F.col("status") == "kept").alias("kept"))
     people = merged.join(before, PERSON_KEY, "left").select(
@@ -98,10 +101,21 @@ def resolve_records(records: DataFrame, repaired: DataFrame, merged: DataFrame)
     )
     own = ["record_id", "source_system", "verdict"]
     keyed = records.select(*own, F.col("clean_key").alias("person_key")).dropna(subset="person_key")
-    others = records.where(F.isnull("clean_key")).withColumn(PERSON_KEY, F.col("clean_key"))
-    matches = materialize(match_keyless(others, merged).join(others.select(own), "record_id"))
-    rescued = lookup_join(matches.drop("matched_by"), people.drop("status"), ["oneid"])
-    return lookup_join(keyed, people, ["person_key"], "inner").unionByName(rescued)
+    if keyless is None:
+        keyless = records.where(F.isnull("clean_key"))
+    others = keyless.withColumn(PERSON_KEY, F.col("clean_key"))
+    # A key names a person as well as their id does, and lets all records share one join to people.
+    by_key = merged.dropna(subset="oneid").withColumn("oneid", F.col(PERSON_KEY))
+    matches = match_keyless(others, by_key).join(others.select(own), "record_id")
+    matches = materialize(matches.select(*own, F.col("oneid").alias("person_key"), "status"))
+    rescued = matches.dropna(subset="person_key").withColumnRenamed("status", "match")
+    placed = keyed.unionByName(rescued, allowMissingColumns=True)
+    return (
+        lookup_join(placed, people, ["person_key"], "inner")
+        .withColumn("status", F.coalesce("match", "status"))
+        .drop("match")
+        .unionByName(matches.where(F.isnull("person_key")), allowMissingColumns=True)
+    )
 
 
 @leaves_only_its_result

@@ -98,7 +98,8 @@ def repair_master(
         .agg(F.min(PERSON_KEY).alias("keeper"), F.count("*").alias("claimants"))
         .where(F.col("claimants") > 1)
     )
-    rivals = lookup_join(claims, contested, ["claimed_oneid"], "inner")
+    held = keyed.select(F.col("oneid").alias("claimed_oneid"))
+    rivals = lookup_join(claims, contested, ["claimed_oneid"], "inner", source=held)
     losers = rivals.where(F.col(PERSON_KEY) != F.col("keeper")).select(PERSON_KEY)
     reissued = issue_ids(losers, [PERSON_KEY], reserve, promised)
     return people.join(reissued, PERSON_KEY, "left").select(
@@ -112,5 +113,6 @@ def repair_master(
 
 def id_mapping(master: DataFrame, repaired: DataFrame) -> DataFrame:
     """The final ``oneid`` for each pair of key and ``old_oneid``, for re-stamping other tables."""
-    old = master.where(has_key()).select(PERSON_KEY, F.col("oneid").alias("old_oneid")).distinct()
-    return lookup_join(old, repaired.select(PERSON_KEY, "oneid"), [PERSON_KEY], "inner")
+    keyed, final = master.where(has_key()), repaired.select(PERSON_KEY, "oneid")
+    old = keyed.select(PERSON_KEY, F.col("oneid").alias("old_oneid")).distinct()
+    return lookup_join(old, final, [PERSON_KEY], "inner", source=keyed.select(PERSON_KEY))

@@ -136,12 +136,14 @@ def repair_identities(
     day, stored = as_day(run_date), store.master(project)
     if not stored.read(day).where(F.col("last_seen") == day).isEmpty():
         raise ValueError(f"project {project} was merged on {day}; repair it into a later date")
-    return repair_into(stored, store, lake, day, project)
+    master, reserve = starting_point(store, lake, project, before=day)
+    return repair_into(stored, store, master, reserve, day, project)
 
 
-def repair_into(target: DatedTable, store: Store, lake: Lake, day: date, project: str) -> DataFrame:
-    """Repair the newest snapshot before ``day`` into that date of ``target``. Reruns keep ids."""
-    master, reserve = starting_point(store, lake, project, before=day)
+def repair_into(
+    target: DatedTable, store: Store, master: DataFrame, reserve: Reserve, day: date, project: str
+) -> DataFrame:
+    """Repair a ``master`` snapshot into the date ``day`` of ``target``. Reruns keep ids."""
     promised = target.read(day).where("status = 'reissued'") if day in target.dates() else None
     with scratch_scope(store.spark):
         repaired = master_care.repair_master(master, reserve, promised)

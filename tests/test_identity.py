@@ -18,6 +18,7 @@ from lakegauge.sources.lake import CatalogLake, FolderLake
 from lakegauge.sources.store import Store
 from tests.by_hand import is_real, linked_groups, newest_master, rows_of
 from tests.compare import assert_same_rows, plan_of
+from tests.event_log import measured
 from tests.tables import data_files, frame, march, person, record, stop, write_table
 
 MASTER = [person("11", "7", xm="Ann", sjhm="1"), person("22", "L-99"), person(None, "0041")]
@@ -192,6 +193,59 @@ def test_the_identity_chain_restarts_and_reruns_with_the_same_ids(store, lake_wi
     assert ids_in(store.master().read(march(2))) == {ann: "7", bo: "9", cy: "10", di: "11"}
 
 
+@pytest.mark.usefixtures("large_plans")
+def test_the_identity_chain_picks_out_keyless_records_once(spark, store, lake_with, event_log_dir):
+    ann, n_records = "1" * 18, 2000
+    staged = [record(n, ann if n % 200 else None, jkkh="C1") for n in range(n_records)]
+    lake = lake_with(staged, [person(ann, "7")])
+    with measured(spark, event_log_dir) as work:
+        resolution.resolve_identities(store, lake, march(2))
+    # To validate, to merge, to pick out the keyless, to find hot keys and to map.
+    assert work.scanned < 6 * n_records
+
+
+def test_the_identity_chain_looks_for_the_highest_id_once(store, lake_with, monkeypatch):
+    find, calls = jobs.first_free_id, []
+    monkeypatch.setattr(jobs, "first_free_id", lambda rows: calls.append(rows) or find(rows))
+    resolution.resolve_identities(store, lake_with(LOADS, MASTER), march(2))
+    assert len(calls) == 1
+
+
+def test_a_chain_restarted_at_the_merge_gives_no_reissued_id_away(store, lake_with, monkeypatch):
+    ann, bo, cy = (digit * 18 for digit in "123")
+    lake = lake_with([record(1, cy)], [person(ann, "7"), person(bo, "7")])
+    with monkeypatch.context() as patch, pytest.raises(StageFailed, match="merge"):
+        patch.setattr(resolution.identity, "merge_master", stop)
+        resolution.resolve_identities(store, lake, march(2))
+    resolution.resolve_identities(store, lake, march(2))
+    assert ids_in(store.master().read(march(2))) == {ann: "7", bo: "8", cy: "9"}
+
+
+@pytest.mark.usefixtures("large_plans")
+def test_the_identity_chain_on_null_ids_copies_and_reused_record_numbers(store, lake_with):
+    ann, bo = (digit * 18 for digit in "12")
+    master = [person(ann, "7", jkkh="C1"), person(bo, None)]
+    staged = [
+        record(1, bo),
+        record(2, None, jkkh="C1"),
+        record(2, ann),
+        record(3, ""),
+        record(None, "N/A", jkkh="C1"),
+    ]
+    resolved = resolution.resolve_identities(store, lake_with(staged * 2, master * 2), march(2))
+    assert_same_rows(
+        resolved.select("record_id", "status", "person_key", "oneid"),
+        [
+            (1, "known", bo, None),
+            (2, "matched", ann, "7"),
+            (2, "known", ann, "7"),
+            (3, "unmatched", None, None),
+        ],
+    )
+    unresolved = store.read("default_unresolved_records").select("record_id", "jmsfzh")
+    assert_same_rows(unresolved, [(3, "")])
+
+
 def test_a_replay_or_repair_that_would_undo_a_merge_is_refused(store, lake_with):
     jobs.merge_identities(store, lake_with(LOADS[:1]), march(9))
     with pytest.raises(ValueError, match="later than 2024-03-01"):
