person_overview: shuffle records and checkups once instead of twice

Symptom: The overview shuffled 107 MB for 0.07 GB of input.
Evidence: Dropping copies scattered each person's records and checkups over all tasks (40 MB), so summing them per identifier moved as much again (42 MB).
Fix: Drop the copies in the shuffle and sort that the join to the master needs anyway. Hot identifiers stay spread over the tasks. The identity merge shares this join and now drops its copies in the sort too.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 524 -> 355 s, shuffle 1.11 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.44 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 252 -> 243 MB; at 6 GB of input CPU 1812 -> 1052 s, shuffle 6.72 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 2.66 GB, longest task 22 -> 14 s, peak JVM execution memory of a task 503 -> 285 MB; with hot keys, at 1 GB of input CPU 549 -> 545 s, shuffle 1.04 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.62 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 252 -> 243 MB.

@@ -10,7 +10,7 @@ import math
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakegauge.functions.cells import column
@@ -26,6 +26,7 @@ LEAST_HOT_SHARE = 0.0005
 SALT = "_salt"
 PART = "_part"
 FOUND = "_found"
+COPY = "_copy"
 
 
 def join_daily(rows: DataFrame, daily: DataFrame) -> DataFrame:
@@ -75,7 +76,7 @@ def distinct_lookup_join(
         return rows.distinct().join(lookup, list(keys), how)
     key = F.xxhash64(*keys)
     hot = list(_frequent(rows, key, _least_hot_share(rows)))
-    ordinary = rows.where(~key.isin(hot)).repartition(*keys).distinct()
+    ordinary = _distinct_in_order(rows.where(~key.isin(hot)).repartition(*keys), keys)
     few = F.broadcast(lookup.where(key.isin(hot)))
     joined = ordinary.join(lookup, list(keys), how)
     return joined.union(rows.where(key.isin(hot)).distinct().join(few, list(keys), how))
@@ -106,6 +107,13 @@ def salt_counts(rows: DataFrame, key: Column) -> Column | None:
     return F.coalesce(*counts, F.lit(1)) if counts else None
 
 
+def _distinct_in_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop copies in the sort that a join on ``keys`` needs anyway, so without a hash table."""
+    cells = [column(name) for name in (*keys, *rows.drop(*keys).columns)]
+    copy = F.row_number().over(Window.partitionBy(*cells).orderBy(F.lit(0)))
+    return rows.withColumn(COPY, copy).where(F.col(COPY) == 1).drop(COPY)
+
+
 def _least_hot_share(rows: DataFrame) -> float:
     return max(1 / (PIECES_PER_REDUCER * reducer_count(rows)), LEAST_HOT_SHARE)
 

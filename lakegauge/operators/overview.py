@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakegauge.functions.identifiers import real
-from lakegauge.operators.joins import lookup_join
+from lakegauge.operators.joins import distinct_lookup_join, lookup_join
 from lakegauge.operators.linkage import sole
 from lakegauge.schemas import PERSON_KEY
 
@@ -20,39 +20,28 @@ def person_overview(
 
     A row belongs to a person if its national id or health card is a real one that the master
     knows under that person's id alone. Repeated rows count once, and people to whom nothing belongs
-    have zeros. Records and checkups are summed up per identifier first, so a hot one joins lightly.
+    have zeros. Records and checkups lose their copies in the shuffle that finds their person.
     """
-    records = (
-        _by_link(staging, PERSON_KEY, "record_id", "source_system")
-        .groupBy("link")
-        .agg(F.count("*").alias("records"), F.collect_set("source_system").alias("feeds"))
-    )
+    by_key, by_card = _holders(master, PERSON_KEY), _holders(master, "jkkh")
     visit = ("checked_at", "check_id", "risk_class")
-    last = F.max(F.struct(*visit)).alias("last")
-    visits = (
-        _by_link(checkups, "jkkh", *visit, "fee")
-        .groupBy("link")
-        .agg(F.count("*").alias("visits"), F.sum("fee").alias("fees"), last)
-    )
+    records = _owned(_links(staging, PERSON_KEY, "record_id", "source_system"), by_key)
+    visits = _owned(_links(checkups, "jkkh", *visit, "fee"), by_card)
     companies = _by_link(corps, "rep_jmsfzh", "corp_id")
-    by_key, by_card = _holders(master, PERSON_KEY), _holders(master, "jkkh")
     owned = lookup_join(companies, by_key, ["link"], "inner", source=_links(corps, "rep_jmsfzh"))
-    each_feed = F.posexplode_outer("feeds").alias("feed_no", "feed")
     parts = [
         master.select("oneid"),
-        records.join(by_key, "link").select("oneid", "records", each_feed),
-        visits.join(by_card, "link"),
+        records.select("oneid", F.lit(1).alias("records"), "source_system"),
+        visits.select("oneid", F.lit(1).alias("visits"), "fee", F.struct(*visit).alias("last")),
         owned.groupBy("oneid").agg(F.count_distinct("corp_id").alias("corps")),
     ]
-    records_once = F.when(F.zeroifnull("feed_no") == 0, F.col("records"))
     return (
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
         .groupBy("oneid")
         .agg(
-            _total(records_once).alias("record_cnt"),
-            F.sort_array(F.collect_set("feed")).alias("source_systems"),
+            _total("records").alias("record_cnt"),
+            F.sort_array(F.collect_set("source_system")).alias("source_systems"),
             _total("visits").alias("checkup_cnt"),
-            _total("fees").cast("decimal(20,2)").alias("total_fee"),
+            _total("fee").cast("decimal(20,2)").alias("total_fee"),
             F.max("last")["checked_at"].alias("last_checked_at"),
             F.max("last")["risk_class"].alias("last_risk_class"),
             _total("corps").alias("corp_cnt"),
@@ -72,5 +61,9 @@ def _holders(master: DataFrame, link: str) -> DataFrame:
     return _links(master, link, "oneid").groupBy("link").agg(sole("oneid").alias("oneid")).dropna()
 
 
-def _total(amount: Column | str) -> Column:
+def _owned(rows: DataFrame, holders: DataFrame) -> DataFrame:
+    return distinct_lookup_join(rows, holders, ["link"], "inner")
+
+
+def _total(amount: str) -> Column:
     return F.zeroifnull(F.sum(amount))
